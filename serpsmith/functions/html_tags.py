@@ -1,7 +1,7 @@
 """Finds tags and attributes in stored HTML with Spark's regular expressions, inside the JVM.
 
 Each search steps over the document token by token from its start, so look-alikes in comments, script
-text and attribute values are never taken for elements. The quantifiers are possessive: matching
+text and attribute values are never taken for elements. Tokens match atomically, so a search
 takes linear time and no stack, whatever the size or state of the page.
 """
 
@@ -21,27 +21,28 @@ from serpsmith.functions.arrow import map_values
 TEXT_ELEMENTS = ("script", "style", "title", "textarea")
 
 NAME_END = r"(?=[\s/>])"
-VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-INSIDE_TAG = rf"[^>=]*+(?:=\s*+{VALUE}[^>=]*+)*+"
-COMMENT = r"<!--[^-]*+(?:-(?!->)[^-]*+)*+(?:-->)?"
+VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+INSIDE_TAG = rf"(?>[^>=]*(?:=\s*{VALUE}[^>=]*)*+)"
+ATTRIBUTE_NAME = r"[^\s/>][^\s/=>]*"
+COMMENT = r"<!--[^-]*(?:-(?!->)[^-]*)*+(?:-->)?"
 
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*[;=]?))")
 
 
 def _text_of(name: str) -> str:
-    return rf"[^<]*+(?:<(?!/{name}{NAME_END})[^<]*+)*+"
+    return rf"(?>[^<]*(?:<(?!/{name}{NAME_END})[^<]*)*+)"
 
 
 _TEXT_ELEMENT = "|".join(
     rf"{name}{NAME_END}{INSIDE_TAG}(?<!/)>{_text_of(name)}" for name in TEXT_ELEMENTS
 )
 # One comment or tag with the text that follows it.
-_TOKEN = rf"(?>{COMMENT}|<(?:{_TEXT_ELEMENT}|/?[a-z]{INSIDE_TAG})?)[^<]*+"
+_TOKEN = rf"(?>(?:{COMMENT}|<(?:{_TEXT_ELEMENT}|/?[a-z]{INSIDE_TAG})?)[^<]*)"
 
 
 def _up_to(names: str) -> str:
     """A pattern for everything before the next tag with one of the names."""
-    return rf"[^<]*+(?:(?!<(?:{names}){NAME_END}){_TOKEN})*+"
+    return rf"(?>[^<]*)(?:(?!<(?:{names}){NAME_END}){_TOKEN})*+"
 
 
 def tags(document: Column | str, *names: str) -> Column:
@@ -76,20 +77,24 @@ def tag_name(tag: Column | str) -> Column:
     return F.lower(F.regexp_extract(tag, r"\A<(/?[^\s/>]+)", 1))
 
 
-def _attribute_pattern(name: str) -> str:
-    wanted = rf"{name}(?=[\s/=>])"
-    other = rf"(?!{wanted})[^\s/>][^\s/=>]*+(?:\s*+=\s*+{VALUE})?"
-    return rf"(?i)\A<[^\s/>]++[\s/]*+(?:{other}[\s/]*+)*+{wanted}"
+def attributes(tag: Column | str) -> Column:
+    """A start tag's lower-case attribute ``names`` and their undecoded ``values``."""
+    value = r"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
+    pattern = F.lit(rf"\G(?>\A<[^\s/>]+|)[\s/]*({ATTRIBUTE_NAME}){value}")
+    return F.struct(
+        F.regexp_extract_all(F.lower(tag), pattern, 1).alias("names"),
+        F.regexp_extract_all(tag, pattern, 2).alias("values"),
+    )
 
 
-def has_attribute(tag: Column, name: str) -> Column:
-    return tag.rlike(_attribute_pattern(name))
+def has_attribute(of_tag: Column, name: str) -> Column:
+    """Whether the result of :func:`attributes` holds the attribute."""
+    return F.array_contains(of_tag["names"], name)
 
 
-def attribute(tag: Column, name: str) -> Column:
-    """An attribute's undecoded value: '' if it has none, null if the tag lacks the attribute."""
-    value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    return F.get(F.regexp_extract_all(tag, F.lit(_attribute_pattern(name) + value), 1), 0)
+def attribute(of_tag: Column, name: str) -> Column:
+    """A value from :func:`attributes`: '' if the attribute has none, null if the tag lacks it."""
+    return F.get(of_tag["values"], F.array_position(of_tag["names"], name).cast("int") - 1)
 
 
 def decoded(column: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 
 from serpsmith.functions.arrow import map_values
 from serpsmith.functions.html_tags import (
+    ATTRIBUTE_NAME,
     COMMENT,
     INSIDE_TAG,
     NAME_END,
@@ -31,7 +32,7 @@ _MARKUP = re.compile(
     rf"|<(/?)([a-z][^\s/>]*+)({INSIDE_TAG})>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(rf"([^\s/>][^\s/=>]*+)(?:\s*+=\s*+({VALUE}))?", re.ASCII)
+_ATTRIBUTE = re.compile(rf"({ATTRIBUTE_NAME})(?:\s*=\s*({VALUE}))?", re.ASCII)
 _SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 _LINK = pa.struct([("text", pa.string()), ("url", pa.string())])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +39,13 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
             }
         )
         .filter(is_asset | tag.isNull() if keep_bare_pages else is_asset)
+        .withColumn("attributes", html_tags.attributes(tag))
     )
 
-    def has(attribute: str) -> Column:
-        return html_tags.has_attribute(tag, attribute)
-
-    written = {each: html_tags.attribute(tag, each) for each in ("rel", "media", "type", "style")}
-    written["address"] = F.when(name == "link", html_tags.attribute(tag, "href")).otherwise(
-        html_tags.attribute(tag, "src")
-    )
+    has = partial(html_tags.has_attribute, F.col("attributes"))
+    value = partial(html_tags.attribute, F.col("attributes"))
+    written = {each: value(each) for each in ("rel", "media", "type", "style")}
+    written["address"] = F.when(name == "link", value("href")).otherwise(value("src"))
     css_urls = F.regexp_extract_all(
         html_tags.decoded("style"), F.lit(r"""(?i)url\((\s*"[^"]*"\s*|\s*'[^']*'\s*|[^)]*)\)"""), 1
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import seconds_between, utc_day
-from serpsmith.operators.sessions import EVENT_ORDER, SESSION_KEY, SLOT_KEY, over_session
-from serpsmith.operators.skew import join_lookup
-from serpsmith.workspace import materialize
+from serpsmith.functions.dates import seconds_between
+from serpsmith.operators.sessions import FIRST_EVENT, FUNNEL_MARKS, LAST_EVENT, SESSION_KEY, over_session
 
 # Each step's event, the amount that counts it, and the amount that its rate is taken against.
 _STEPS = (
@@ -34,82 +34,61 @@ def count_steps(activity: DataFrame) -> DataFrame:
     return activity.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
-def follow_funnel(slots: DataFrame, events: DataFrame) -> DataFrame:
+def follow_funnel(spans: DataFrame) -> DataFrame:
     """Per device and kind of visitor, how many sessions took the steps in order and how many gave up.
 
-    Order is settled without sorting a session. A cart addition is in order if it follows the first
-    view, and a checkout if it follows the first such addition. The funnel is complete if one of those
-    checkouts precedes the last purchase. ``events`` are the slotted events behind ``slots``.
+    A cart addition is in order if it follows the first view, and a checkout if it follows the first
+    such addition. The funnel is complete if one of those checkouts precedes the last purchase.
+    ``spans`` must keep the funnel's order.
     """
-    visitor = ("device", "is_new")
-    marked = materialize(
-        slots.select(
-            *SLOT_KEY,
-            "session_start",
-            "opens_session",
-            "device",
-            over_session("bool_or(holds_first_visit)").alias("is_new"),
-            over_session("min(first_view)").alias("first_view"),
-            over_session("max(last_purchase)").alias("last_purchase"),
-            over_session("bool_or(cart_removals > 0)").alias("removed"),
-            F.expr("cart_additions + checkouts > 0 AS mid_funnel"),
-        ),
-        "funnel-slots",
-    )
-    entered = (
-        marked.filter("opens_session")
-        .groupBy(*visitor)
-        .agg(F.count("*").alias("session_count"), F.count("first_view").alias("viewed"))
-    )
-    middle_steps = events.filter("event_name IN ('add_to_cart', 'begin_checkout')").selectExpr(
-        *SLOT_KEY, "event_name = 'add_to_cart' AS is_cart", f"{EVENT_ORDER} AS moment"
-    )
-    progressed = (
-        join_lookup(middle_steps, marked.filter("mid_funnel"), SLOT_KEY, "inner", spread_by=["moment"])
-        .groupBy(*SESSION_KEY, *visitor, "removed", F.expr("last_purchase IS NULL AS unbought"))
+    is_cart, is_checkout = "event_name = 'add_to_cart'", "event_name = 'begin_checkout'"
+    abandoned = "cart IS NOT NULL AND NOT bought"
+    return (
+        _with_marks(spans)
+        .groupBy(*SESSION_KEY, "device")
         .agg(
-            F.expr("min(if(is_cart AND moment > first_view, moment, NULL)) AS cart"),
-            F.expr("max(if(NOT is_cart, moment, NULL)) AS checkout"),
-            F.expr("max(if(NOT is_cart AND moment < last_purchase, moment, NULL)) AS paid_checkout"),
+            F.expr("bool_or(is_earliest_visit) AS is_new"),
+            F.expr("sum(item_views) > 0 AS viewed"),
+            F.expr("sum(purchases) > 0 AS bought"),
+            F.expr("sum(cart_removals) > 0 AS removed"),
+            F.expr(f"min({FIRST_EVENT}) FILTER (WHERE {is_cart} AND {FIRST_EVENT} > first_view) AS cart"),
+            F.expr(f"max({LAST_EVENT}) FILTER (WHERE {is_checkout}) AS checkout"),
+            F.expr(f"max({LAST_EVENT}) FILTER (WHERE {is_checkout} AND {LAST_EVENT} < last_purchase) AS paid"),
         )
-        .filter("cart IS NOT NULL")
-        .groupBy(*visitor)
+        .groupBy("device", "is_new")
         .agg(
-            F.expr("count(*) AS carted"),
+            F.expr("count(*) AS session_count"),
+            F.expr("count_if(viewed) AS viewed"),
+            F.expr("count(cart) AS carted"),
             F.expr("count_if(checkout > cart) AS checked_out"),
-            F.expr("count_if(paid_checkout > cart) AS purchased"),
-            F.expr("count_if(unbought AND removed) AS abandoned_active"),
-            F.expr("count_if(unbought AND NOT removed) AS abandoned_passive"),
+            F.expr("count_if(paid > cart) AS purchased"),
+            F.expr(f"count_if({abandoned} AND removed) AS abandoned_active"),
+            F.expr(f"count_if({abandoned} AND NOT removed) AS abandoned_passive"),
         )
     )
-    return entered.join(progressed, list(visitor), "left").fillna(0)
 
 
-def started_checkouts(slots: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per session with a checkout: what was known when it began, and whether it was ``completed``."""
-    known = ("device", "traffic_source", "browser", "country")
-    first_checkout = over_session("min(first_checkout)")
-    marked = slots.select(
-        *SLOT_KEY,
-        "session_start",
-        *known,
-        "holds_first_visit",
-        first_checkout.alias("checkout"),
-        F.coalesce(over_session("max(last_purchase)") > first_checkout, F.lit(False)).alias("completed"),
-    )
-    marked = materialize(marked.filter("checkout IS NOT NULL"), "checkout-slots")
-    moments = events.selectExpr(*SLOT_KEY, "event_name", "quantity", f"{EVENT_ORDER} AS moment")
+def started_checkouts(spans: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per session with a checkout: what was known when it began, and whether it was ``completed``.
+
+    ``spans`` must keep the funnel's order.
+    """
+    completed = F.expr("coalesce(last_purchase > first_checkout, false) AS completed")
     return (
-        join_lookup(moments, marked, SLOT_KEY, "inner", spread_by=["moment"])
-        .filter("moment <= checkout")
-        .groupBy(*SESSION_KEY, *known, "completed")
+        _with_marks(spans)
+        .filter(f"{LAST_EVENT} <= first_checkout")
+        .groupBy(*SESSION_KEY, "session_date", *attributes, completed)
         .agg(
-            F.expr("bool_or(holds_first_visit AND event_name = 'first_visit') AS is_new"),
-            F.expr("count_if(event_name = 'view_item') AS item_views"),
-            F.expr("count_if(event_name = 'add_to_cart') AS cart_additions"),
-            F.expr("count_if(event_name = 'remove_from_cart') AS cart_removals"),
-            F.expr("greatest(max(if(moment = checkout, quantity, NULL)), 0) AS units"),
-            seconds_between("session_start", F.max("moment.event_ts")).alias("seconds_browsing"),
+            F.expr("bool_or(is_earliest_visit) AS is_new"),
+            *(F.sum(name).alias(name) for name in ("item_views", "cart_additions", "cart_removals")),
+            F.expr("greatest(sum(quantity) FILTER (WHERE event_name = 'begin_checkout'), 0) AS units"),
+            seconds_between("session_start", F.max("last_ts")).alias("seconds_browsing"),
         )
-        .withColumn("session_date", utc_day("session_start"))
     )
+
+
+def _with_marks(spans: DataFrame) -> DataFrame:
+    """The spans that bear on the funnel, at least one per session, with their session's marks."""
+    in_funnel = F.col("event_name").isin([event for event, _, _ in _STEPS])
+    relevant = spans.filter(in_funnel | F.expr("opens_session OR is_earliest_visit"))
+    return relevant.withColumns({name: over_session(mark) for name, mark in FUNNEL_MARKS.items()})

@@ -41,7 +41,7 @@ def build_link_graph(fetches: DataFrame, shop: Shop) -> LinkGraph:
     anchors = (
         fetches.filter(SERVED)
         .select("url", F.explode_outer(html_tags.tags("html", "a")).alias("tag"))
-        .select("url", html_tags.attribute(F.col("tag"), "href").alias("href"))
+        .select("url", html_tags.attribute(html_tags.attributes("tag"), "href").alias("href"))
         .select("url", address.alias("address"))
         .select("url", F.concat(host, "address").alias("target_url"))
     )

@@ -105,11 +105,14 @@ def count_issues(master: DataFrame) -> DataFrame:
     URLs are counted once per combination of issues, and the totals are sums over those few counts.
     """
     codes = F.array_remove(F.array_distinct(F.transform(F.split("issue", ","), strip)), "")
+    # Gives a master without rows its overall total too.
+    nothing = master.sparkSession.sql("SELECT :all AS url_type, :all AS issue, 0L AS count", {"all": ALL})
     return (
         master.groupBy("url_type", "issue")
         .count()
         .withColumn("url_type", F.explode(F.array("url_type", F.lit(ALL))))
         .withColumn("issue", F.explode(F.array_append(codes, ALL)))
+        .unionByName(nothing)
         .groupBy("url_type", "issue")
         .agg(F.sum("count").alias("url_count"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
@@ -60,7 +62,7 @@ def expect_clicks(training: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def predict_completion(checkouts: DataFrame, is_training: Column) -> DataFrame:
+def predict_completion(checkouts: DataFrame, attributes: Sequence[str], is_training: Column) -> DataFrame:
     """Learn from some started checkouts, and give the others a ``completion_probability``.
 
     The model is a logistic regression. Values are hashed, so one never seen before needs no handling,
@@ -72,7 +74,7 @@ def predict_completion(checkouts: DataFrame, is_training: Column) -> DataFrame:
         return checkouts.withColumn("completion_probability", F.lit(0.5)).limit(0)
 
     damped = {f"log_{amount}": F.log1p(amount) for amount in amounts}
-    inputs = ["device", "traffic_source", "browser", "country", "is_new", *damped]
+    inputs = [*attributes, "is_new", *damped]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 13)
     examples = hasher.transform(checkouts.withColumns(damped | {"label": F.expr("double(completed)")}))
     regression = LogisticRegression(

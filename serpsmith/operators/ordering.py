@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serpsmith.workspace import materialize
+from serpsmith.operators.skew import split_hot
+from serpsmith.workspace import materialize, materialize_measured
+
+# The most values of one group that a task is asked to hold.
+VALUES_PER_TASK = 100_000
 
 
 def top_per_group(
@@ -62,32 +66,39 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str = "rank_
     return with_running_totals(rows, order, **{name: F.lit(1)}).drop(f"{name}_total")
 
 
-def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, percent: int) -> DataFrame:
+def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, share: float) -> DataFrame:
     """Per group, ``value_count`` and ``percentile``: the smallest value with that share up to it."""
-    reached = F.col("up_to") * 100 >= F.col("up_to_total") * percent
-    return (
-        _distribution(rows, by, value)
-        .filter(reached)
-        .groupBy(*by)
-        .agg(F.max("up_to").alias("value_count"), F.min(value).alias("percentile"))
+    return _order_statistic(
+        rows,
+        by,
+        value,
+        of_values=f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {value}) AS percentile",
+        of_ranks=f"min({value}) FILTER (WHERE up_to >= up_to_total * {share}D)",
     )
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, ``value_count`` and ``median``: the middle value, or the mean of the middle two."""
-    lower = F.min(F.when(F.col("up_to") * 2 >= F.col("up_to_total"), F.col(value)))
-    upper = F.min(F.when(F.col("up_to") * 2 > F.col("up_to_total"), F.col(value)))
-    return (
-        _distribution(rows, by, value)
-        .groupBy(*by)
-        .agg(F.max("up_to").alias("value_count"), ((lower + upper) / 2).alias("median"))
+    lower, upper = (f"min({value}) FILTER (WHERE 2 * up_to {past} up_to_total)" for past in (">=", ">"))
+    return _order_statistic(
+        rows, by, value, of_values=f"median({value}) AS median", of_ranks=f"({lower} + {upper}) / 2"
     )
 
 
-def _distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with the number of rows ``up_to`` them. Null and NaN are no values.
+def _order_statistic(rows: DataFrame, by: Sequence[str], value: str, of_values: str, of_ranks: str) -> DataFrame:
+    """Spark's exact aggregate for groups that fit a task, and a distributed ranking for the others.
 
-    Spark's exact percentile functions would hold all of a group's distinct values in one task.
+    The aggregate holds all of a group's values in memory. The ranking gives each distinct value the
+    number of rows ``up_to`` it. Null and NaN are no values; a group that has only those gets a null.
     """
-    numbers = rows.filter(F.col(value).isNotNull() & ~F.isnan(value))
-    return with_running_totals(numbers.groupBy(*by, value).count(), [value], by, up_to=F.col("count"))
+    numbers, counted = materialize_measured(
+        rows.select(*by, F.nanvl(value, F.lit(None)).alias(value)), "values", count=F.count("*")
+    )
+    direct = F.count(value).alias("value_count"), F.expr(of_values)
+    if counted["count"] <= VALUES_PER_TASK:
+        return numbers.groupBy(*by).agg(*direct)
+
+    small, large = split_hot(numbers, by, VALUES_PER_TASK)
+    distinct = large.groupBy(*by, value).agg(F.count(value).alias("count"))
+    ranked = with_running_totals(distinct, [value], by, up_to=F.col("count"))
+    return small.groupBy(*by).agg(*direct).union(ranked.groupBy(*by).agg(F.max("up_to"), F.expr(of_ranks)))

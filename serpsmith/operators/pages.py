@@ -34,18 +34,15 @@ def fetched_metadata(fetches: DataFrame) -> DataFrame:
     An absent text is ''. Both are null unless the fetch ``served`` a page. Works on streams too.
     """
 
-    def title(document: Column) -> Column:
-        return html_tags.title_text(html_tags.head(document))
-
-    def description(document: Column) -> Column:
+    def description(head: Column) -> Column:
         candidates = F.filter(
-            html_tags.tags(html_tags.head(document), "meta"),
-            lambda tag: html_tags.attribute(tag, "name").rlike(r"(?i)\Adescription\z"),
+            F.transform(html_tags.tags(head, "meta"), html_tags.attributes),
+            lambda meta: html_tags.attribute(meta, "name").rlike(r"(?i)\Adescription\z"),
         )
-        return html_tags.attribute(F.get(candidates, 0), "content")
+        return F.get(F.transform(candidates, lambda meta: html_tags.attribute(meta, "content")), 0)
 
-    extracts = {"title": title, "meta_description": description}
-    return _extracted(fetches, extracts).withColumns(
+    extracts = {"title": html_tags.title_text, "meta_description": description}
+    return _extracted(fetches.withColumn("html", html_tags.head("html")), extracts).withColumns(
         {text: F.when(F.col("served"), squeeze(or_empty(html_tags.decoded(text)))) for text in extracts}
     )
 
@@ -99,19 +96,19 @@ def find_duplicates(metadata: DataFrame) -> DataFrame:
 def audit_alternates(fetches: DataFrame, shop: Shop) -> DataFrame:
     """Judge each ``hreflang`` link: its target must exist, be in that language and link back."""
 
+    def is_alternate(link: Column) -> Column:
+        complete = html_tags.has_attribute(link, "hreflang") & html_tags.has_attribute(link, "href")
+        return complete & html_tags.attribute(link, "rel").rlike(r"(?i)\A\s*alternate\s*\z")
+
     def alternate_links(document: Column) -> Column:
-        return F.filter(
-            html_tags.tags(document, "link"),
-            lambda tag: html_tags.has_attribute(tag, "hreflang")
-            & html_tags.has_attribute(tag, "href")
-            & html_tags.attribute(tag, "rel").rlike(r"(?i)\A\s*alternate\s*\z"),
-        )
+        candidates = F.filter(html_tags.tags(document, "link"), lambda tag: tag.rlike("(?i)hreflang"))
+        return F.filter(F.transform(candidates, html_tags.attributes), is_alternate)
 
     # A page without alternates keeps one row with nulls, since it may be some other page's target.
     links = (
         current_pages(fetches, links=alternate_links)
-        .select("url", F.explode_outer("links").alias("tag"))
-        .withColumns({name: html_tags.attribute(F.col("tag"), name) for name in ("hreflang", "href")})
+        .select("url", F.explode_outer("links").alias("link"))
+        .withColumns({name: html_tags.attribute(F.col("link"), name) for name in ("hreflang", "href")})
         .select(
             "url",
             F.lower(strip(html_tags.decoded("hreflang"))).alias("hreflang"),

@@ -130,12 +130,12 @@ def error_log(results: DataFrame) -> DataFrame:
 
 
 def collapse_changes(plan: DataFrame) -> DataFrame:
-    """One change per resource and language that is sent, whatever the content system answers.
+    """One change per resource and language, from the rows of the plan that can be written.
 
     Of several URLs, the last with a value wins each field.
     """
     return (
-        plan.filter("outcome IN ('ok', 'put_failed')")
+        plan.filter("outcome = 'ok'")
         .groupBy(F.col("url_type").alias("resource_type"), "resource_id", "lang_id")
         .agg(
             *(

@@ -1,125 +1,129 @@
-"""Groups analytics events into sessions without ever bringing a user's events to one task.
+"""Groups analytics events into sessions, in one shuffle by user that no user can overload.
 
-Time is cut into slots no longer than the inactivity gap, so all of a user's events in one slot belong
-to one session. Events are first summed per user and slot, which is a plain aggregation that combines
-before the shuffle. Only those sums are then put in order, and the calendar bounds their number: a
-terminal or a robot with billions of events still has at most 48 half hours a day.
+The unit of work is a *span*: events of one user and one name that are sure to lie in one session. For
+nearly all users each event is its own span. The events of very busy users, such as a terminal in the
+shop or a robot, are first condensed into a span per name and slot of time, by aggregations that spread
+over the whole cluster. The calendar bounds what is left of them: at most 48 half hours a day.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serpsmith.functions.dates import DAY_SECONDS, seconds_between, time_slot, utc_day
 from serpsmith.functions.urls import ECOMMERCE, content_segment
+from serpsmith.operators.skew import join_lookup, split_hot
 from serpsmith.settings import SessionRules, Settings
 
 NOT_SET = "(not set)"
 SESSION_KEY = ("user_id", "session_start")
-SLOT_KEY = ("user_id", "slot")
-# What a session takes from its first event.
-LANDING_ATTRIBUTES = (
-    "landing_page",
-    "device",
-    "traffic_source",
-    "browser",
-    "country",
-    "city",
-    "segment",
-)
-# An event's place in time. Equal timestamps are ordered by id.
-EVENT_ORDER = "struct(event_ts, event_id)"
-
-# What is summed per slot and then per session. The optimizer drops those that a job does not use.
-_AMOUNTS = {
-    "event_count": "count(*)",
-    "first_visits": "count_if(event_name = 'first_visit')",
-    "page_views": "count_if(event_name = 'page_view')",
-    "item_views": "count_if(event_name = 'view_item')",
-    "cart_additions": "count_if(event_name = 'add_to_cart')",
-    "cart_removals": "count_if(event_name = 'remove_from_cart')",
-    "checkouts": "count_if(event_name = 'begin_checkout')",
-    "purchases": "count_if(event_name = 'purchase')",
-    "units_purchased": "coalesce(sum(if(event_name = 'purchase', quantity, NULL)), 0)",
-    "revenue": "coalesce(sum(if(event_name = 'purchase', revenue, NULL)), 0)",
-}
-# Where a slot starts and ends, and where the funnel's steps lie in it.
-_MARKS = {
-    "first_ts": "min(event_ts)",
-    "last_ts": "max(event_ts)",
-    "lowest_name": "min(event_name)",
-    "first_view": f"min(if(event_name = 'view_item', {EVENT_ORDER}, NULL))",
-    "first_checkout": f"min(if(event_name = 'begin_checkout', {EVENT_ORDER}, NULL))",
-    "last_purchase": f"max(if(event_name = 'purchase', {EVENT_ORDER}, NULL))",
+# What a session can take from its first event, besides its content segment.
+LANDING_ATTRIBUTES = ("landing_page", "device", "traffic_source", "browser", "country", "city")
+# The places in time of a span's first and last event. Equal timestamps are ordered by id.
+FIRST_EVENT = "struct(event_ts, event_id)"
+LAST_EVENT = "struct(last_ts AS event_ts, last_id AS event_id)"
+# The events of a session that the funnel's other steps are compared with.
+FUNNEL_MARKS = {
+    "first_view": f"min(if(event_name = 'view_item', {FIRST_EVENT}, NULL))",
+    "first_checkout": f"min(if(event_name = 'begin_checkout', {FIRST_EVENT}, NULL))",
+    "last_purchase": f"max(if(event_name = 'purchase', {LAST_EVENT}, NULL))",
 }
 
+# A user with more events than this is condensed before the shuffle.
+BUSY_USER_EVENTS = 20_000
 
-def slotted_events(events: DataFrame, rules: SessionRules) -> DataFrame:
-    """The events that have a user and a name, each once, with their ``slot``."""
-    # Slots also divide the day, so that each lies within one date.
-    slot_seconds = math.gcd(rules.gap_seconds, DAY_SECONDS)
-    return (
-        events.filter("user_id IS NOT NULL AND event_name != ''")
-        .dropDuplicates(["event_id"])
-        .withColumn("slot", time_slot("event_ts", slot_seconds))
-    )
+# What each span adds to its session. The optimizer drops those that a job does not use.
+_AMOUNTS = {
+    "first_visits": "if(event_name = 'first_visit', event_count, 0)",
+    "page_views": "if(event_name = 'page_view', event_count, 0)",
+    "item_views": "if(event_name = 'view_item', event_count, 0)",
+    "cart_additions": "if(event_name = 'add_to_cart', event_count, 0)",
+    "cart_removals": "if(event_name = 'remove_from_cart', event_count, 0)",
+    "checkouts": "if(event_name = 'begin_checkout', event_count, 0)",
+    "purchases": "if(event_name = 'purchase', event_count, 0)",
+    "units_purchased": "if(event_name = 'purchase', coalesce(quantity, 0), 0)",
+    "revenue": "if(event_name = 'purchase', coalesce(revenue, 0), 0)",
+}
 
 
-def activity_slots(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per user and slot, with its ``event_date``, its amounts and its session's attributes.
+def session_spans(
+    events: DataFrame,
+    settings: Settings,
+    attributes: Sequence[str] = LANDING_ATTRIBUTES,
+    funnel_order: bool = False,
+) -> DataFrame:
+    """The spans of all events with a user and a name, each event counted once.
 
-    Reports by event date need nothing more, so they never join events back to their sessions.
+    A span has its own ``event_date``, ``event_name`` and amounts, and its session's start, date,
+    ``segment`` and ``attributes``. With ``funnel_order``, no span reaches across any of the
+    ``FUNNEL_MARKS``, so comparing spans with these is as exact as comparing events.
     """
-    landing = {name: f"min_by({name}, {EVENT_ORDER})" for name in LANDING_ATTRIBUTES}
-    aggregates = _AMOUNTS | _MARKS | landing
-    # The segment is taken first, so that most jobs need not shuffle the addresses.
-    segmented = events.withColumn("segment", content_segment("page_url", settings.shop))
-    slots = (
-        slotted_events(segmented, settings.sessions)
+    landing, rules = ["segment", *attributes], settings.sessions
+    singles = (
+        events.filter("user_id IS NOT NULL AND event_name != ''")
+        .withColumn("segment", content_segment("page_url", settings.shop))
         .withColumnRenamed("page_url", "landing_page")
-        .groupBy(*SLOT_KEY)
-        .agg(
-            F.bool_or(F.col("event_name") == settings.sessions.conversion_event).alias("converted"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
+        .selectExpr(
+            "user_id",
+            "event_name",
+            "event_ts",
+            "event_id",
+            "event_ts AS last_ts",
+            "event_id AS last_id",
+            "1L AS event_count",
+            "quantity",
+            "revenue",
+            *landing,
         )
     )
+    ordinary, busy = split_hot(singles, ["user_id"], BUSY_USER_EVENTS)
+    spans = ordinary.unionByName(_condense(busy, landing, rules, funnel_order))
 
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    pause = seconds_between(F.lag("last_ts").over(in_order), "first_ts")
-    first_visits = F.col("first_visits")
-
-    def of_opening_slot(value: str) -> Column:
-        return F.expr(f"last(if(opens_session, {value}, NULL), true)").over(so_far)
-
+    timeline = "PARTITION BY user_id ORDER BY event_ts, event_id"
+    before = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = seconds_between(F.expr(f"max(last_ts) {before}"), "event_ts")
+    is_first_visit = "event_name = 'first_visit'"
     marks = {
-        "event_date": utc_day("first_ts"),
-        "opens_session": F.coalesce(pause > settings.sessions.gap_seconds, F.lit(True)),
-        "holds_first_visit": (first_visits > 0) & (F.sum(first_visits).over(so_far) == first_visits),
+        "is_copy": F.expr(f"event_id <=> lag(event_id) OVER ({timeline})"),
+        "opens_session": F.coalesce(pause > rules.gap_seconds, F.lit(True)),
+        "is_earliest_visit": F.expr(f"{is_first_visit} AND count_if({is_first_visit}) {before} = 0"),
     }
-    of_session = {"session_start": of_opening_slot("first_ts")} | {
-        name: of_opening_slot(f"coalesce({name}, '{NOT_SET}')") for name in LANDING_ATTRIBUTES
+    opening = {"session_start": "event_ts"} | {name: f"coalesce({name}, '{NOT_SET}')" for name in landing}
+    of_session = {
+        name: F.expr(f"last(if(opens_session, {value}, NULL), true) OVER ({timeline} ROWS UNBOUNDED PRECEDING)")
+        for name, value in opening.items()
     }
+    dates = {"event_date": utc_day("event_ts"), "session_date": utc_day("session_start")}
     return (
-        slots.withColumns(marks)
+        spans.withColumns(marks)
+        .filter("NOT is_copy")
         .withColumns(of_session)
-        .withColumn("session_date", utc_day("session_start"))
+        .withColumns(dates | {name: F.expr(amount) for name, amount in _AMOUNTS.items()})
+        .drop("is_copy")
     )
 
 
-def merge_slots(slots: DataFrame, rules: SessionRules) -> DataFrame:
-    """One row per session from its slots. They already lie together, so nothing is shuffled."""
+def sessionize(
+    events: DataFrame, settings: Settings, attributes: Sequence[str] = LANDING_ATTRIBUTES
+) -> DataFrame:
+    """One row per session: a user's events up to a pause longer than the gap.
+
+    Only the ``attributes`` asked for are read and shuffled. A session ``is_new`` if it holds the user's
+    earliest ``first_visit``, which is why sessions are formed from all events before a period is chosen.
+    """
+    rules = settings.sessions
     return (
-        slots.groupBy(*SESSION_KEY)
+        session_spans(events, settings, attributes)
+        .groupBy(*SESSION_KEY, "segment", *attributes)
         .agg(
             F.expr("max(last_ts) AS session_end"),
-            F.expr("bool_or(holds_first_visit) AS is_new"),
-            F.expr("bool_or(converted) AS converted"),
-            *(F.expr(f"sum({name}) AS {name}") for name in _AMOUNTS),
-            *(F.expr(f"any_value({name}) AS {name}") for name in LANDING_ATTRIBUTES),
+            F.expr("bool_or(is_earliest_visit) AS is_new"),
+            F.bool_or(F.col("event_name") == rules.conversion_event).alias("converted"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("event_count", *_AMOUNTS)),
         )
         .withColumns(
             {
@@ -131,15 +135,6 @@ def merge_slots(slots: DataFrame, rules: SessionRules) -> DataFrame:
     )
 
 
-def sessionize(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per session: a user's events up to a pause longer than the gap.
-
-    A session ``is_new`` if it holds the user's earliest ``first_visit``, which is why sessions must be
-    formed from all events before a period is chosen.
-    """
-    return merge_slots(activity_slots(events, settings), settings.sessions)
-
-
 def is_engaged(rules: SessionRules) -> Column:
     """Whether a session lasted, saw several pages or converted. Any other session is a bounce."""
     return (
@@ -150,10 +145,33 @@ def is_engaged(rules: SessionRules) -> Column:
 
 
 def over_session(aggregate: str) -> Column:
-    """An aggregate of all slots of a slot's session. The calendar bounds their number."""
+    """An aggregate of all rows of a row's session. They already lie together, so nothing is shuffled."""
     return F.expr(aggregate).over(Window.partitionBy(*SESSION_KEY))
 
 
 def without_blog(rows: DataFrame) -> DataFrame:
-    """The sessions, slots or search facts of the shop proper."""
+    """The sessions, or the spans of sessions, that land in the shop proper."""
     return rows.filter(F.col("segment") == ECOMMERCE)
+
+
+def _condense(
+    singles: DataFrame, landing: Sequence[str], rules: SessionRules, funnel_order: bool
+) -> DataFrame:
+    # A slot is no longer than the gap, so it cannot hold a pause, and it lies within one date.
+    slot = time_slot("event_ts", math.gcd(rules.gap_seconds, DAY_SECONDS))
+    events = singles.dropDuplicates(["event_id"]).withColumn("slot", slot)
+    slot_key, sides = ["user_id", "slot"], []
+    if funnel_order:
+        # A session's mark is also that of its slot, so it is enough to split spans at each slot's marks.
+        marks = events.groupBy(*slot_key).agg(*(F.expr(sql).alias(name) for name, sql in FUNNEL_MARKS.items()))
+        events = join_lookup(events, marks, slot_key, "inner", spread_by=["event_id"])
+        sides = [F.expr(f"{FIRST_EVENT} {side} {mark}") for mark in FUNNEL_MARKS for side in "<>"]
+    return (
+        events.groupBy(*slot_key, "event_name", *sides)
+        .agg(
+            F.min(F.struct("event_ts", "event_id", *landing)).alias("first"),
+            F.max(F.struct("last_ts", "last_id")).alias("last"),
+            *(F.sum(name).alias(name) for name in ("event_count", "quantity", "revenue")),
+        )
+        .select("user_id", "event_name", "first.*", "last.*", "event_count", "quantity", "revenue")
+    )

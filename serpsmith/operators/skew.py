@@ -1,8 +1,4 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows.
-
-Adaptive execution splits a skewed join only if both sides are shuffled just for that join, which is
-not so when the lookup was aggregated on the key. Hot keys are therefore salted explicitly.
-"""
+"""Finds hot keys, and keeps joins and per-group work balanced when there are some."""
 
 from __future__ import annotations
 
@@ -11,52 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Any key beyond this many hot ones holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MIN_ROWS_PER_SHARE = 1_000
+# Bounds what is broadcast to 16 MB. Any further key holds under a millionth of the rows.
+MAX_HOT_KEYS = 1_000_000
+ROWS_PER_SHARE = 2_000
+
+
+def split_hot(rows: DataFrame, key: Sequence[str], most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that have up to ``most_rows`` rows, and those of all other keys.
+
+    Only counts per key are shuffled. ``rows`` is read three times, so it should be a scan.
+    """
+    hot = _hot_keys(rows, key, most_rows)
+    is_listed = F.xxhash64(*key) == F.col("_key_hash")
+    return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """``rows.join(lookup, on, how)`` for a lookup with few rows per key.
+    """``rows.join(lookup, on, how)`` for a lookup with few rows per key, and rows with any number.
 
     A lookup under the session's broadcast limit is left for Spark to broadcast. Otherwise the rows
     of each hot key are dealt into shares by the ``spread_by`` columns, which should tell those rows
     apart, and only the hot keys' lookup rows are copied, once per share. ``rows`` is then read twice,
-    so an expensive one should be materialized first.
+    so an expensive one should be materialized first. Adaptive execution could not be relied on for
+    this: it splits no join whose lookup was just aggregated on the key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if _under_broadcast_limit(lookup):
         return rows.join(lookup, list(on), how)
 
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    hot = _hot_keys(rows, on, ROWS_PER_SHARE)
     most_shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
-        .filter(F.col("count") > MIN_ROWS_PER_SHARE)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {MIN_ROWS_PER_SHARE}), {most_shares}) _shares")
-    )
-    shares = F.coalesce("_shares", F.lit(1))
+    shares = F.expr(f"least(coalesce(ceil(_rows / {ROWS_PER_SHARE}), 1), {most_shares})")
     # Both sides must hash a key alike, so the lookup's keys are hashed as the rows' types.
-    typed_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 
-    def with_shares(side: DataFrame) -> DataFrame:
-        # At most MAX_HOT_KEYS pairs of numbers are broadcast.
-        return side.withColumn("_key_hash", typed_hash).join(
-            F.broadcast(hot_keys), "_key_hash", "left"
-        )
+    def with_counts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
 
-    dealt = with_shares(rows).withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))
-    copied = with_shares(lookup).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    helpers = ("_key_hash", "_shares")
+    dealt = with_counts(rows).withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))
+    copied = with_counts(lookup).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    helpers = ("_key_hash", "_rows")
     return dealt.drop(*helpers).join(copied.drop(*helpers), [*on, "_share"], how).drop("_share")
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
+    """The hash and the row count of the most frequent keys. A null key is a key like any other."""
+    return F.broadcast(
+        rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
+        .agg(F.count("*").alias("_rows"))
+        .filter(F.col("_rows") > most_rows)
+        .orderBy(F.desc("_rows"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def _under_broadcast_limit(table: DataFrame) -> bool:
     """The size test that Spark's planner applies before it broadcasts a side of a join."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -172,17 +172,15 @@ def tabulate_lab_results(runs: DataFrame) -> DataFrame:
         .selectExpr("device", "page_type", "CAST(score AS double) AS score", "timings.*")
         .unpivot(["device", "page_type"], ["score", *LAB_TIMINGS], "metric", "value")
     )
-    medians = exact_median(values, ["device", "metric", "page_type"], "value")
-    # A metric without any value still gets its row.
     return (
-        medians.unionByName(values.select("device", "metric"), allowMissingColumns=True)
+        exact_median(values, ["device", "metric", "page_type"], "value")
         .groupBy("device", "metric")
         .agg(
             *(
                 F.expr(f"max(if(page_type = '{page_type}', median, NULL)) AS {page_type}_median")
                 for page_type in LAB_PAGE_TYPES
             ),
-            F.zeroifnull(F.sum("value_count")).alias("value_count"),
+            F.sum("value_count").alias("value_count"),
         )
     )
 
@@ -193,7 +191,7 @@ def compare_lab_with_field(runs: DataFrame, samples: DataFrame) -> DataFrame:
     values = runs.select(
         *page, *(F.col(f"timings.{metric.lower()}").alias(metric) for metric in SHARED_METRICS)
     ).unpivot(page, list(SHARED_METRICS), "metric", "value")
-    lab = exact_median(values, [*page, "metric"], "value")
+    lab = exact_median(values, [*page, "metric"], "value").filter("value_count > 0")
     field = materialize(origin_percentiles(samples), "percentiles")
     return join_lookup(lab, field, _ORIGIN_METRIC, "left", spread_by=["url"]).selectExpr(
         *page,
@@ -260,4 +258,4 @@ def relate_bounces_to_speed(
 
 def _p75(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     names = {"value_count": "sample_count", "percentile": "p75"}
-    return exact_percentile(samples, by, "reading", 75).withColumnsRenamed(names)
+    return exact_percentile(samples, by, "reading", 0.75).withColumnsRenamed(names)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.operators.periods import trailing_windows
-from serpsmith.operators.sessions import SESSION_KEY, SLOT_KEY, over_session
+from serpsmith.operators.sessions import SESSION_KEY, over_session
 
 ALL = "(all)"
 ENGAGEMENT_RATIOS = ("engagement_rate", "bounce_rate", "events_per_session", "mean_duration_s")
@@ -36,7 +36,7 @@ def session_kpis(sessions: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def commerce_kpis(activity: DataFrame, *by: Column | str) -> DataFrame:
-    """Revenue, units and the conversion ratios per group of slots or sessions.
+    """Revenue, units and the conversion ratios per group of spans or sessions.
 
     Purchases count units while views and cart additions count events, and nobody is followed from one
     to the next, so a ratio may exceed 1.
@@ -58,24 +58,16 @@ def with_total(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column, F.lit(ALL))))
 
 
-def break_down(slots: DataFrame, events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Sessions, new users and events by each value of the session dimensions, and by event name.
-
-    ``slots`` are those of the sessions to report on, and ``events`` what they were made from.
-    """
-    names = events.groupBy(*SLOT_KEY, "event_name").agg(F.count("*").alias("named_events"))
+def break_down(spans: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Sessions, new users and events by each value of the session dimensions, and by event name."""
     per_name = (
-        slots.select(
-            *SLOT_KEY,
-            "session_start",
-            *dimensions,
-            over_session("bool_or(holds_first_visit)").alias("is_new"),
-            over_session("min(lowest_name)").alias("standing_name"),
+        spans.groupBy(*SESSION_KEY, *dimensions, "event_name")
+        .agg(
+            F.sum("event_count").alias("events"),
+            F.bool_or("opens_session").alias("stands_for_session"),
+            F.bool_or("is_earliest_visit").alias("is_new"),
         )
-        .join(names, list(SLOT_KEY))
-        .groupBy(*SESSION_KEY, *dimensions, "is_new", "standing_name", "event_name")
-        .agg(F.sum("named_events").alias("events"))
-        .withColumn("stands_for_session", F.expr("event_name = standing_name"))
+        .withColumn("is_new", over_session("bool_or(is_new)"))
     )
     # A session has a row per event name. In its own dimensions only one of these counts as a session.
     counts = "(stands_for_session OR dimension = 'event_name')"

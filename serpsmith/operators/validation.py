@@ -39,11 +39,16 @@ def validate(master: DataFrame, shop: Shop) -> DataFrame:
 
 
 def count_actions(validated: DataFrame) -> DataFrame:
-    """How many validated rows carry each title and description action, and how many of them fail."""
+    """How many validated rows carry each title and description action, and how many pass and fail."""
     return (
-        validated.unpivot("validation_ok", ["title_action", "meta_action"], "field_name", "action")
+        validated.filter("validation_ok IS NOT NULL")
+        .unpivot("validation_ok", ["title_action", "meta_action"], "field_name", "action")
         .groupBy("field_name", "action")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count_if(NOT validation_ok) AS failed_count"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(validation_ok) AS passed_count"),
+            F.expr("count_if(NOT validation_ok) AS failed_count"),
+        )
     )
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from serpsmith.functions import urls
 from serpsmith.functions.text import or_empty
 from serpsmith.operators import master, menus, pages, prompts, publishing, purge, replies, validation
-from serpsmith.plans.metadata_job import JobInputs, MetadataJob
+from serpsmith.operators.worklists import list_open_work
+from serpsmith.plans.metadata_job import REVIEW_ROWS, JobInputs, MetadataJob
 from serpsmith.settings import DEFAULTS, Settings
+from serpsmith.sources.csv_files import read_csv, read_master_csv
 from serpsmith.sources.schemas import MASTER_TEXT_COLUMNS, TABLES
 from serpsmith.sources.tables import read_fetches, read_table
 from serpsmith.sources.versioned import VersionedTable
@@ -23,7 +25,7 @@ from serpsmith.workspace import materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
 
-_INPUT_TABLES = {
+INPUT_TABLES = {
     "menus": "nav_menus",
     "issue_rows": "crawl_issues",
     "saved_master": "master_urls",
@@ -34,7 +36,7 @@ _INPUT_TABLES = {
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> JobInputs:
     """The named inputs of the metadata job, from the folder of tables."""
-    tables = {name: read_table(spark, data_dir, _INPUT_TABLES[name]) for name in names}
+    tables = {name: read_table(spark, data_dir, INPUT_TABLES[name]) for name in names}
     if "issue_rows" in tables:
         tables["issue_rows"] = master.issue_rows(tables["issue_rows"])
     return JobInputs(**tables)
@@ -77,6 +79,19 @@ def crawl_master_build(
     return built.select("url", "seq", *MASTER_TEXT_COLUMNS[1:])
 
 
+def master_csv_round_trip(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """Export the master as CSV for editors and read it back, numbered by position, as a later stage would."""
+    return read_master_csv(spark, _job(spark, data_dir, settings, work_dir, "saved_master").export_master())
+
+
+def stage_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of the saved master that each stage would pick up if it ran now."""
+    listed = list_open_work(read_table(spark, data_dir, "master_urls"), settings.shop)
+    return listed.select("stage", "seq", "url", "url_type", "issue")
+
+
 def url_pattern_purge(
     spark: SparkSession,
     data_dir: str,
@@ -203,6 +218,24 @@ def metadata_validation(
     return result.rows.select("url", "url_type", "validation_ok", "validation_notes")
 
 
+def validation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Passing and failing proposals per title and description action, to show which rule needs work."""
+    saved = read_table(spark, data_dir, "master_urls")
+    return validation.count_actions(validation.validate(saved, settings.shop))
+
+
+def review_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first proposals with their check results: the sample that editors read before publishing."""
+    proposals = read_table(spark, data_dir, "master_urls").filter(master.has_proposal())
+    return validation.first_rows(validation.validate(proposals, settings.shop), REVIEW_ROWS)
+
+
+def duplicate_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pages that would share a proposed text, as happens when trimming cuts what set editions apart."""
+    saved = read_table(spark, data_dir, "master_urls")
+    return pages.find_duplicates(saved.selectExpr("url", "new_title AS title", "new_meta AS meta_description"))
+
+
 def publish_dry_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
 ) -> DataFrame:
@@ -221,6 +254,16 @@ def publish_live(
     return job.publish(live=True).select("url", "status", "outcome")
 
 
+def publish_logs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """The success log and the error log of a dry run, read back as one table. A row has one message."""
+    job = _job(spark, data_dir, settings, work_dir, "saved_master", "resources")
+    job.publish()
+    successes, errors = (read_csv(spark, f"{job.logs.path()}/{name}") for name in ("success", "errors"))
+    return successes.unionByName(errors, allowMissingColumns=True).fillna("", ["url", "url_type"])
+
+
 def change_set_export(
     spark: SparkSession,
     data_dir: str,

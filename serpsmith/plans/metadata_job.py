@@ -3,11 +3,16 @@
 Every stage saves its result as a new version under the work folder, and its last write marks it as
 finished. A job that is stopped at any point can be started again on the same folder::
 
-    lookup/        labels by language           validated/   proposals with their check results
-    master/        the master after each stage  review/      sample and summaries for editors (CSV)
-    dry_run/       what publishing would do     logs/        success and error logs (CSV)
-    published/     what publishing did          change_set/  update records for the loader (JSON)
-    catalog/       the catalog with the accepted changes
+    lookup/         labels by language
+    master/         the master after each stage
+    master_csv/     the master for editors (CSV)
+    model_replies/  every reply that a language model was paid for
+    validated/      proposals with their check results
+    review/         a sample, the first failures and counts per action, for editors (CSV)
+    plan/           what publishing is going to do
+    logs/           success and error logs of dry and live runs (CSV)
+    change_set/     update records for the content system's loader (JSON)
+    catalog/        the catalog with the accepted changes
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ from serpsmith.sources.versioned import (
     VersionedTable,
     empty_table,
 )
-from serpsmith.workspace import materialize, write_measured
+from serpsmith.workspace import materialize, write_measured, write_together
 
 log = logging.getLogger(__name__)
 
@@ -94,13 +99,13 @@ class MetadataJob:
         self.lookup = PartitionedTable(spark, f"{work_dir}/lookup", menus.LOOKUP_SCHEMA, "lang")
         self.masters = VersionedTable(spark, f"{work_dir}/master", with_outcome)
         self.validated = VersionedTable(spark, f"{work_dir}/validated", with_checks)
-        self.dry_runs = VersionedTable(spark, f"{work_dir}/dry_run", with_outcome)
-        self.published = VersionedTable(spark, f"{work_dir}/published", with_outcome)
+        self.plans = VersionedTable(spark, f"{work_dir}/plan", with_outcome)
         self.catalogs = VersionedTable(spark, f"{work_dir}/catalog", TABLES["cms_resources"])
         self.master_exports = VersionedFolder(spark, f"{work_dir}/master_csv")
         self.reviews = VersionedFolder(spark, f"{work_dir}/review")
         self.logs = VersionedFolder(spark, f"{work_dir}/logs")
         self.change_sets = VersionedFolder(spark, f"{work_dir}/change_set")
+        self._saved_plans: dict[int, DataFrame] = {}
 
     def run(self, stage: str | None = None, live: bool = False) -> None:
         """Run all stages that have not finished yet, or run the one named stage (again).
@@ -240,6 +245,7 @@ class MetadataJob:
         return result
 
     def plan_publication(self) -> DataFrame:
+        """The pending proposals, routed to their resources and checked against the catalog."""
         return publishing.plan_publication(self.current_master(), self._input("resources"), self.shop)
 
     def publish(self, live: bool = False) -> DataFrame:
@@ -249,19 +255,22 @@ class MetadataJob:
         change set, and returns the master with the new statuses. The master is saved last, so a run
         that stops earlier is repeated with the same change set, which the loader can apply twice.
         """
-        plan = self.plan_publication()
+        # A live run that follows a dry run of the same master publishes exactly what that showed.
+        version = self.masters.version_count()
+        if version not in self._saved_plans:
+            self._saved_plans[version] = self.plans.write(self.plan_publication())
+        plan = self._saved_plans[version]
+        if not live:
+            self._write_logs(plan, live)
+            log.info("dry_run: see %s", self.logs.path())
+            return plan
+
+        results = publishing.with_answers(plan)
+        write_together(self.spark, lambda: self.export_changes(plan), lambda: self._write_logs(results, live))
         counts = {
             "successes": F.expr("count_if(outcome = 'ok')"),
             "errors": F.expr("count_if(outcome != 'ok')"),
         }
-        if not live:
-            plan, counted = write_measured(plan, self.dry_runs.write, **counts)
-            self._write_logs(plan, live)
-            log.info("dry_run: %s", counted)
-            return plan
-        results = self.published.write(publishing.with_answers(plan))
-        self.export_changes(results)
-        self._write_logs(results, live)
         rows = publishing.reconcile_status(self.current_master(), results, self.shop)
         return self._save_master("publish", rows, counts)
 
@@ -347,8 +356,8 @@ class MetadataJob:
 
 def _write_csv_tables(output: VersionedFolder, label: str, tables: dict[str, DataFrame]) -> None:
     with output.next_version(label) as version:
-        for name, table in tables.items():
-            write_csv(table, f"{output.path(version)}/{name}")
+        writes = [partial(write_csv, rows, f"{output.path(version)}/{name}") for name, rows in tables.items()]
+        write_together(output.spark, *writes)
 
 
 def _counts_of(column: str, values: Sequence[str]) -> dict[str, Column]:

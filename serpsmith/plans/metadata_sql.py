@@ -241,3 +241,46 @@ WITH noted AS (
     FROM master_urls WHERE new_title || new_meta <> '')
 SELECT url, url_type, validation_notes = '' AS validation_ok, validation_notes FROM noted
 """
+
+VALIDATED = f"master_urls JOIN ({METADATA_VALIDATION_SQL}) USING (url, url_type)"
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT field_name, action, count(*) AS row_count, count(*) FILTER (validation_ok) AS passed_count,
+       count(*) FILTER (NOT validation_ok) AS failed_count
+FROM (SELECT * FROM {VALIDATED}) UNPIVOT (action FOR field_name IN (title_action, meta_action))
+GROUP BY field_name, action
+"""
+
+REVIEW_SAMPLE_SQL = f"""
+SELECT master_urls.*, validation_notes, validation_ok FROM {VALIDATED} ORDER BY seq LIMIT 50
+"""
+
+MASTER_CSV_ROUND_TRIP_SQL = "SELECT * REPLACE (row_number() OVER (ORDER BY seq) AS seq) FROM master_urls"
+
+DUPLICATE_PROPOSALS_SQL = """
+SELECT field_name, url, shared_text, count(*) OVER sharers AS page_count, min(url) OVER sharers AS first_url
+FROM master_urls UNPIVOT (shared_text FOR field_name IN (new_title AS title, new_meta AS meta_description))
+WHERE shared_text <> ''
+WINDOW sharers AS (PARTITION BY field_name, shared_text)
+QUALIFY page_count > 1
+"""
+
+STAGE_WORKLIST_SQL = f"""
+WITH conditions AS (
+    SELECT seq, url, url_type, issue,
+           status IN ('pending', 'title_fetch_404') AND url_type <> 'category' AS repairable,
+           status = 'pending' AND url_type = 'product' AND title = '' AS backfill,
+           repairable AND title_action = '' AND ({has_issue("missing_title")}
+               OR {has_issue("title_too_short")} OR {has_issue("title_too_long")}) AS title_repair,
+           repairable AND meta_action = ''
+               AND ({has_issue("meta_too_short")} OR {has_issue("meta_too_long")}) AS description_repair,
+           title_action = 'needs_ai' AS title_generation,
+           contains(issue, 'missing_meta') AND meta_action = '' AND url_type <> 'category' AS description_fill,
+           url_type = 'category' AND category_label <> '' AS category_generation,
+           new_title || new_meta <> '' AS validation,
+           validation AND status = 'pending' AS publish
+    FROM master_urls)
+SELECT stage, seq, url, url_type, issue
+FROM conditions UNPIVOT (met FOR stage IN (COLUMNS(* EXCLUDE (seq, url, url_type, issue, repairable))))
+WHERE met
+"""

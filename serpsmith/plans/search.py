@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from serpsmith.functions.dates import day_in
 from serpsmith.operators import models, search
 from serpsmith.operators.master import issue_rows
-from serpsmith.operators.sessions import NOT_SET
-from serpsmith.plans.traffic import shop_sessions
+from serpsmith.operators.sessions import NOT_SET, sessionize, without_blog
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.search_store import SearchStore
 from serpsmith.sources.tables import read_table
@@ -91,7 +90,8 @@ def repair_priority(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def landing_page_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each page's search exposure beside the sessions and revenue that it opened in the same days."""
-    sessions = shop_sessions(spark, data_dir, settings).filter(
+    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings, ["landing_page"])
+    sessions = without_blog(sessions).filter(
         day_in("session_date", settings.calendar.current_search) & (F.col("landing_page") != NOT_SET)
     )
     return search.value_landing_pages(_current_facts(spark, data_dir, settings), sessions, settings.shop)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.functions.dates import day_in
 from serpsmith.operators import assets, speed
-from serpsmith.plans.traffic import shop_sessions
+from serpsmith.operators.sessions import sessionize, without_blog
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.tables import read_fetches, read_table
 
@@ -89,8 +89,8 @@ def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def bounce_by_speed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether sessions that land on pages with a slow largest paint bounce more and buy less."""
-    sessions = shop_sessions(spark, data_dir, settings)
-    sessions = sessions.filter(day_in("session_date", settings.calendar.field_vitals))
+    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings, ["landing_page", "device"])
+    sessions = without_blog(sessions).filter(day_in("session_date", settings.calendar.field_vitals))
     samples = _field_samples(spark, data_dir, settings, "LCP")
     limits = next(each for each in settings.vitals if each.metric == "LCP")
     rates = speed.relate_bounces_to_speed(sessions, speed.page_percentiles(samples), limits)

@@ -14,9 +14,8 @@ from serpsmith.operators.periods import compare_periods
 from serpsmith.operators.sessions import (
     LANDING_ATTRIBUTES,
     SESSION_KEY,
-    activity_slots,
+    session_spans,
     sessionize,
-    slotted_events,
     without_blog,
 )
 from serpsmith.settings import DEFAULTS, Settings
@@ -24,6 +23,8 @@ from serpsmith.sources.event_store import EventStore
 from serpsmith.sources.tables import read_table
 from serpsmith.workspace import new_folder
 
+_ORIGIN = ("device", "traffic_source", "browser", "country")
+
 
 def web_event_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
@@ -46,14 +47,10 @@ def web_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         "converted",
         "engaged",
         *LANDING_ATTRIBUTES,
+        "segment",
     )
 
 
-def shop_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sessions that land outside the blog, with all their amounts."""
-    return without_blog(sessionize(read_table(spark, data_dir, "web_events"), settings))
-
-
 def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Audience and engagement in the current period against the one before."""
 
@@ -61,7 +58,7 @@ def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
         return traffic.session_kpis(sessions, key).withColumnRenamed("session_count", "sessions")
 
     return compare_periods(
-        shop_sessions(spark, data_dir, settings),
+        without_blog(_sessions(spark, data_dir, settings)),
         "session_date",
         settings.calendar.current,
         measure,
@@ -73,7 +70,7 @@ def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def conversion_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, units and conversion ratios in the current period against the one before."""
     return compare_periods(
-        _shop_slots(read_table(spark, data_dir, "web_events"), settings),
+        _shop_spans(spark, data_dir, settings),
         "event_date",
         settings.calendar.current,
         traffic.commerce_kpis,
@@ -84,13 +81,13 @@ def conversion_report(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current period's events at each step of the funnel, to show where it narrows."""
-    slots = _shop_slots(read_table(spark, data_dir, "web_events"), settings)
-    return funnel.count_steps(slots.filter(day_in("event_date", settings.calendar.current)))
+    spans = _shop_spans(spark, data_dir, settings)
+    return funnel.count_steps(spans.filter(day_in("event_date", settings.calendar.current)))
 
 
 def audience_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Users and sessions per month, by device and in all, without the period that robots spoiled."""
-    sessions = shop_sessions(spark, data_dir, settings)
+    sessions = without_blog(_sessions(spark, data_dir, settings, "device"))
     sessions = sessions.filter(~day_in("session_date", settings.calendar.spoiled))
     month = F.trunc("session_date", "month").alias("month_start")
     return traffic.session_kpis(traffic.with_total(sessions, "device"), month, "device").select(
@@ -100,7 +97,7 @@ def audience_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def engagement_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Engagement by source and device, for blog and shop, without the period that robots spoiled."""
-    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings)
+    sessions = _sessions(spark, data_dir, settings, "traffic_source", "device")
     sessions = sessions.filter(~day_in("session_date", settings.calendar.spoiled))
     by = ("segment", "traffic_source", "device")
     return traffic.session_kpis(sessions, *by).select(
@@ -110,41 +107,37 @@ def engagement_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def ecommerce_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's sales and conversion ratios, by the source that brought the session."""
-    slots = _shop_slots(read_table(spark, data_dir, "web_events"), settings)
-    return traffic.commerce_kpis(slots, "event_date", "traffic_source")
+    spans = _shop_spans(spark, data_dir, settings, "traffic_source")
+    return traffic.commerce_kpis(spans, "event_date", "traffic_source")
 
 
 def traffic_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current period's sessions by device, source, browser, city, landing page and event name."""
-    events = read_table(spark, data_dir, "web_events")
-    slots = _shop_slots(events, settings).filter(day_in("session_date", settings.calendar.current))
     dimensions = ("device", "traffic_source", "browser", "city", "landing_page")
-    return traffic.break_down(slots, slotted_events(events, settings.sessions), dimensions)
+    spans = _shop_spans(spark, data_dir, settings, *dimensions)
+    return traffic.break_down(spans.filter(day_in("session_date", settings.calendar.current)), dimensions)
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far sessions get through the funnel in order, and whether carts are emptied or just left."""
-    events = read_table(spark, data_dir, "web_events")
-    return funnel.follow_funnel(_shop_slots(events, settings), slotted_events(events, settings.sessions))
+    return funnel.follow_funnel(_shop_spans(spark, data_dir, settings, "device", funnel_order=True))
 
 
 def checkout_completion_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The chance that each recent checkout ends in a purchase, learned from the earlier ones."""
-    events = read_table(spark, data_dir, "web_events")
-    checkouts = funnel.started_checkouts(
-        _shop_slots(events, settings), slotted_events(events, settings.sessions)
-    )
+    spans = _shop_spans(spark, data_dir, settings, *_ORIGIN, funnel_order=True)
+    checkouts = funnel.started_checkouts(spans, _ORIGIN)
     earlier = F.col("session_date") < settings.calendar.checkouts_scored_from
-    return models.predict_completion(checkouts, earlier).select(
+    return models.predict_completion(checkouts, _ORIGIN, earlier).select(
         *SESSION_KEY, "completed", "completion_probability"
     )
 
 
 def rolling_users_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's user count as it stood on every day, estimated, by device and in all."""
-    sessions = shop_sessions(spark, data_dir, settings)
+    sessions = without_blog(_sessions(spark, data_dir, settings, "device"))
     return traffic.rolling_users(sessions, settings.calendar.period_days)
 
 
@@ -152,30 +145,37 @@ def traffic_spike_episodes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The runs of days with far more new users than usual, and whether revenue followed."""
-    return anomalies.find_spike_episodes(shop_sessions(spark, data_dir, settings))
+    return anomalies.find_spike_episodes(without_blog(_sessions(spark, data_dir, settings)))
 
 
 def traffic_anomaly_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What sets the sessions of the spike under investigation apart from normal ones."""
-    dimensions = ("landing_page", "traffic_source", "device", "browser", "country", "city")
-    sessions, calendar = shop_sessions(spark, data_dir, settings), settings.calendar
-    return anomalies.profile_spike(sessions, dimensions, calendar.spike, calendar.spoiled)
+    sessions = without_blog(_sessions(spark, data_dir, settings, *LANDING_ATTRIBUTES))
+    calendar = settings.calendar
+    return anomalies.profile_spike(sessions, LANDING_ATTRIBUTES, calendar.spike, calendar.spoiled)
 
 
 def bot_session_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every session, those on the blog too, with each sign of the known robot and the verdict."""
-    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings)
+    sessions = _sessions(spark, data_dir, settings, *_ORIGIN)
     flagged = anomalies.flag_bots(sessions, settings.bots)
     return flagged.select(*SESSION_KEY, *anomalies.bot_signals(settings.bots), "is_bot")
 
 
 def traffic_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of similar sessions, those on the blog too, to find robots that the fixed signs miss."""
-    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings)
+    sessions = _sessions(spark, data_dir, settings, *_ORIGIN)
     return models.cluster_sessions(anomalies.flag_bots(sessions, settings.bots))
 
 
-def _shop_slots(events: DataFrame, settings: Settings) -> DataFrame:
-    return without_blog(activity_slots(events, settings))
+def _sessions(spark: SparkSession, data_dir: str, settings: Settings, *attributes: str) -> DataFrame:
+    return sessionize(read_table(spark, data_dir, "web_events"), settings, attributes)
+
+
+def _shop_spans(
+    spark: SparkSession, data_dir: str, settings: Settings, *attributes: str, funnel_order: bool = False
+) -> DataFrame:
+    events = read_table(spark, data_dir, "web_events")
+    return without_blog(session_spans(events, settings, attributes, funnel_order))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from serpsmith.functions.dates import DAY_SECONDS, seconds_between, utc_day
 from serpsmith.sources.schemas import TABLES
 from serpsmith.sources.versioned import read_if_written
-from serpsmith.workspace import materialize_measured
+from serpsmith.workspace import materialize_measured, write_together
 
 _EVENT_SCHEMA = f"{TABLES['web_events']}, event_date date"
 _VERDICT = """CASE WHEN user_id IS NULL THEN 'no_user'
@@ -45,11 +45,14 @@ class EventStore:
         def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
             return rows.dropDuplicates(["event_id"]).join(stored.filter(covered), "event_id", "left_anti")
 
-        usable = unseen(judged.filter("verdict = 'loaded'").drop("verdict"), self.events())
         # Rebalancing gives a quiet day one file, and splits a busy one over many tasks.
-        usable.hint("rebalance", "event_date").write.parquet(self.events_path, "append", "event_date")
+        usable = unseen(judged.filter("verdict = 'loaded'"), self.events()).hint("rebalance", "event_date")
         unusable = unseen(judged.filter("verdict != 'loaded'"), self.quarantine())
-        unusable.write.parquet(self.quarantine_path, "append")
+        write_together(
+            self.spark,
+            lambda: usable.drop("verdict").write.parquet(self.events_path, "append", "event_date"),
+            lambda: unusable.write.parquet(self.quarantine_path, "append"),
+        )
         return report
 
 

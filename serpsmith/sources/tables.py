@@ -11,22 +11,18 @@ from serpsmith.sources import filesystem
 from serpsmith.sources.schemas import TABLES
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return filesystem.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan ``site_pages`` for work on its HTML.
-
-    HTML compresses so well that a small crawl is one split with a lot of work in it. Such a crawl
-    is dealt out over the cores first; one that has enough splits is not shuffled.
-    """
-    fetches = read_table(spark, data_dir, "site_pages")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * fetches.rdd.getNumPartitions() > cores:
-        return fetches
-    return fetches.repartition(cores, "fetch_id")
+    """Scan ``site_pages`` for work on its HTML."""
+    return _spread_if_tiny(read_table(spark, data_dir, "site_pages"), "url")
 
 
 def stream_table(
@@ -39,3 +35,13 @@ def stream_table(
         path = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
+
+
+def _spread_if_tiny(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table of one or two splits out over the cores. Any larger one is not shuffled.
+
+    Markup compresses so well that a few megabytes, which Spark would leave to one task, hold seconds
+    of parsing.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= 2 < cores else table

@@ -38,14 +38,22 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known_versions = 0
+        self._latest: Version | None = None
 
     def latest(self) -> Version | None:
-        count = self._version_count()
-        return self._load(count) if count else None
+        number = known = self._latest.number if self._latest else 0
+        while filesystem.exists(self.spark, self._record(number + 1)):
+            number += 1
+        if number > known:
+            self._latest = self._load(number)
+        return self._latest
+
+    def version_count(self) -> int:
+        latest = self.latest()
+        return latest.number if latest else 0
 
     def history(self) -> list[Version]:
-        return [self._load(number) for number in range(1, self._version_count() + 1)]
+        return [self._load(number) for number in range(1, self.version_count() + 1)]
 
     def path(self, version: Version | None = None) -> str:
         """Where the files of a version lie; by default those of the current one."""
@@ -57,10 +65,11 @@ class VersionedFolder:
     @contextmanager
     def next_version(self, label: str = "") -> Iterator[Version]:
         """Yield a version to write to, and commit it if the block ends without an error."""
-        number = self._version_count() + 1
+        number = self.version_count() + 1
         version = Version(number, label, f"version={number:06d}-{uuid.uuid4().hex[:8]}")
         yield version
         filesystem.create_text(self.spark, self._record(number), json.dumps(asdict(version)))
+        self._latest = version
 
     def _record(self, number: int) -> str:
         return f"{self.root}/_commits/{number:06d}.json"
@@ -68,11 +77,6 @@ class VersionedFolder:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(filesystem.read_text(self.spark, self._record(number))))
 
-    def _version_count(self) -> int:
-        while filesystem.exists(self.spark, self._record(self._known_versions + 1)):
-            self._known_versions += 1
-        return self._known_versions
-
 
 class VersionedTable(VersionedFolder):
     """A Parquet table that is replaced as a whole. It reads as empty until it is written."""

@@ -12,9 +12,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Written = TypeVar("Written")
@@ -65,3 +67,11 @@ def write_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return write(rows.observe(observation, *named)), observation.get
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes side by side, so that small ones do not leave the cluster idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(in_callers_job_group(write)) for write in writes]:
+            running.result()
