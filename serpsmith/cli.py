@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.plans import catalog, markup, metadata, pages, search, speed, streams, traffic
 from serpsmith.plans.metadata_job import STAGES, JobInputs, MetadataJob
-from serpsmith.settings import DEFAULTS, Shop, load_settings
-from serpsmith.sources.csv_files import read_issue_exports, read_master_csv
-from serpsmith.sources.menu_files import read_menu_files
+from serpsmith.settings import DEFAULTS, load_settings
+from serpsmith.sources.csv_files import read_master_csv
 from serpsmith.sources.tables import has_table
 
 
@@ -57,21 +56,18 @@ def _run_job(options: argparse.Namespace) -> int:
 
 def _run_metadata(options: argparse.Namespace) -> int:
     spark, shop = _session(), options.settings.shop
-    job = MetadataJob(spark, options.work, _metadata_inputs(spark, options, shop), shop)
+    job = MetadataJob(spark, options.work, _metadata_inputs(spark, options), shop)
     if options.stage == "validation":
         return 0 if job.validate().ok else 1
     job.run(options.stage, options.live)
     return 0
 
 
-def _metadata_inputs(spark: SparkSession, options: argparse.Namespace, shop: Shop) -> JobInputs:
+def _metadata_inputs(spark: SparkSession, options: argparse.Namespace) -> JobInputs:
     """The tables that the data folder has, with any files named on the command line in their place."""
     names = [name for name, table in metadata.INPUT_TABLES.items() if has_table(spark, options.data, table)]
-    inputs = metadata.read_inputs(spark, options.data, *names)
-    if options.menus:
-        inputs = replace(inputs, menus=read_menu_files(spark, options.menus, shop))
-    if options.exports:
-        inputs = replace(inputs, issue_rows=read_issue_exports(spark, options.exports))
+    files = {"menus_dir": options.menus, "exports_dir": options.exports}
+    inputs = metadata.read_inputs(spark, options.data, *names, **files)
     if options.master_csv:
         return replace(inputs, saved_master=read_master_csv(spark, options.master_csv))
     return inputs if options.resume else replace(inputs, saved_master=None)
@@ -98,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
     staged = commands.add_parser("metadata", parents=[common], help="run or continue the metadata job")
     staged.add_argument("--work", required=True, help="folder for the batch's saved stages and outputs")
-    staged.add_argument("--stage", choices=STAGES, help="run only this stage; a failed validation exits with 1")
+    staged.add_argument("--stage", choices=STAGES, help="run only this stage; failed checks exit with 1")
     staged.add_argument("--live", action="store_true", help="publish instead of ending after the dry run")
     staged.add_argument("--exports", help="folder with the crawler's CSV exports, instead of crawl_issues")
     staged.add_argument("--menus", help="folder with menu_<lang>.html files, instead of nav_menus")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ def map_values(helper: Callable[..., object], result: pa.DataType, *columns: Col
     """``helper`` applied to each row's values. A null first argument gives null without a call."""
 
     def apply(*batches: pa.Array) -> pa.Array:
-        rows = zip(*(batch.to_pylist() for batch in batches))
-        return pa.array([None if row[0] is None else helper(*row) for row in rows], result)
+        present = batches[0].is_valid()
+        arguments = [batch.filter(present).to_pylist() for batch in batches]
+        results = pa.array([None, *map(helper, *arguments)], result)
+        return results.take(pc.if_else(present, pc.cumulative_sum(present.cast("int32")), 0))
 
     # Query plans then show which helper runs.
     apply.__name__ = getattr(helper, "func", helper).__name__.lstrip("_")

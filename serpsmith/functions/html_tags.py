@@ -26,7 +26,7 @@ INSIDE_TAG = rf"(?>[^>=]*(?:=\s*{VALUE}[^>=]*)*+)"
 ATTRIBUTE_NAME = r"[^\s/>][^\s/=>]*"
 COMMENT = r"<!--[^-]*(?:-(?!->)[^-]*)*+(?:-->)?"
 
-_REFERENCE = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*[;=]?))")
+_ENTITY = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*[;=]?))")
 
 
 def _text_of(name: str) -> str:
@@ -98,7 +98,7 @@ def attribute(of_tag: Column, name: str) -> Column:
 
 
 def decoded(column: str) -> Column:
-    """A text column with its character references decoded.
+    """A text column with its entities decoded.
 
     Spark has no table of HTML entities, so the few values that hold an ampersand go to Python.
     """
@@ -107,9 +107,9 @@ def decoded(column: str) -> Column:
 
 
 def unescape(text: str) -> str:
-    """Decode complete character references, leaving query strings like ``?a=1&copy=2`` alone."""
-    return _REFERENCE.sub(_decode_reference, text) if "&" in text else text
+    """Decode complete entities, leaving query strings like ``?a=1&copy=2`` alone."""
+    return _ENTITY.sub(_decode_entity, text) if "&" in text else text
 
 
-def _decode_reference(found: re.Match[str]) -> str:
+def _decode_entity(found: re.Match[str]) -> str:
     return html.unescape(found[0]) if found[1] is None or found[1] in html5 else found[0]

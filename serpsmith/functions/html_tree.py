@@ -6,6 +6,7 @@ Regular expressions cannot follow nesting, so these helpers build an element tre
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import partial
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -24,8 +25,8 @@ from serpsmith.functions.html_tags import (
 )
 from serpsmith.settings import Shop
 
-# HTML elements that have no content and no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The HTML elements that have no content and no end tag, and the nameless one that stands for a comment.
+_EMPTY = {*"area base br col embed hr img input link meta source track wbr".split(), ""}
 _MARKUP = re.compile(
     rf"{COMMENT}"
     rf"|<({'|'.join(TEXT_ELEMENTS)}){NAME_END}({INSIDE_TAG})(?<!/)>(.*?)(?=</\1{NAME_END}|\Z)"
@@ -41,22 +42,27 @@ _TRAILS = pa.list_(pa.list_(_LINK))
 
 def parse(document: str) -> Element:
     """The document's element tree. An end tag closes all that was left open inside its element."""
-    builder, open_names, position = TreeBuilder(), [], 0
+    builder, open_names, open_counts, position = TreeBuilder(), [], defaultdict(int), 0
     root = builder.start("", {})
     for token in _MARKUP.finditer(document):
         builder.data(document[position : token.start()])
         position = token.end()
-        text_name, text_source, text, is_end, name, source = token.groups()
+        text_name, text_source, text, closes, name, source = token.groups()
         # A comment becomes an empty element, which keeps the texts around it apart.
         name, source = (name or text_name or "").lower(), source or text_source or ""
-        if not is_end:
+        if not closes:
             builder.start(name, {"source": source})
-            builder.data(text or "")
-            open_names.append(name)
-            is_end = not name or name in _VOID or source[-1:] == "/" and _SELF_CLOSED.search(source)
-        if is_end and name in reversed(open_names):
-            while builder.end(open_names.pop()).tag != name:
-                pass
+            if name in _EMPTY or source.endswith("/") and _SELF_CLOSED.search(source):
+                builder.end(name)
+            else:
+                builder.data(text or "")
+                open_names.append(name)
+                open_counts[name] += 1
+        while closes and open_counts[name]:
+            innermost = open_names.pop()
+            builder.end(innermost)
+            open_counts[innermost] -= 1
+            closes = innermost != name
     builder.data(document[position:])
     builder.end("")
     return root

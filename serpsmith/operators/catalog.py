@@ -27,7 +27,9 @@ _TRANSLATED_COLUMNS = {
     "meta_title": "meta_title",
     "meta_description": "meta_description",
 }
-_PLAIN_FIELDS = ("author", "image", "id_parent", "id_category_default", "price", "quantity")
+# The field that names the category above a resource of each type.
+_PARENT_FIELDS = {"category": "id_parent", "product": "id_category_default"}
+_PLAIN_FIELDS = ("author", "image", "price", "quantity", *_PARENT_FIELDS.values())
 
 
 def language_id(lang: str, shop: Shop) -> Column:
@@ -47,7 +49,6 @@ def flatten_catalog(resources: DataFrame, shop: Shop) -> DataFrame:
         F.struct(F.lit(language.code).alias("lang"), F.lit(language.cms_id).alias("lang_id"))
         for language in shop.languages
     ]
-    parents = {"category": F.col("fields.id_parent"), "product": F.col("fields.id_category_default")}
     read_state = (
         F.when(F.col("fields").isNotNull(), "ok")
         .when(F.col("get_status") == 200, "bad_xml")
@@ -69,7 +70,7 @@ def flatten_catalog(resources: DataFrame, shop: Shop) -> DataFrame:
             ),
             strip("fields.author").alias("author"),
             strip("fields.image").alias("image_url"),
-            strip(recode("resource_type", parents)).try_cast("bigint").alias("parent_id"),
+            _parent_id(),
             strip("fields.price").try_cast("decimal(18,2)").alias("price"),
             strip("fields.quantity").try_cast("bigint").alias("quantity"),
         )
@@ -121,17 +122,17 @@ def backfill_titles(
     return replace_rows(master, selected, handled)
 
 
-def resolve_category_tree(catalog: DataFrame, shop: Shop) -> DataFrame:
-    """Place each readable category of the flattened catalog in the tree, by its parent ids.
+def resolve_category_tree(resources: DataFrame) -> DataFrame:
+    """Place each readable category in the tree, by its parent ids.
 
     ``tree_state`` is ``rooted``, ``broken`` (a parent is missing) or ``loop``. A rooted category gets
     its depth, its path of ids from the root, and the number of products in it or below it.
     """
-    readable = catalog.filter(
-        (F.col("lang") == shop.default_language.code)
-        & F.expr("read_state = 'ok' AND resource_type IN ('category', 'product')")
-    )
-    members = materialize(readable.select("resource_type", "resource_id", "parent_id"), "parents")
+    parsed = resources.withColumn("fields", readable_fields((), list(_PARENT_FIELDS.values())))
+    members = materialize(
+        parsed.select("resource_type", "resource_id", _parent_id(), F.expr("fields IS NOT NULL AS readable")),
+        "parents",
+    ).filter("readable")
     categories = members.filter("resource_type = 'category'")
     roots = categories.filter("parent_id = 0")
     pointers = categories.filter("parent_id IS DISTINCT FROM 0").selectExpr(
@@ -166,3 +167,8 @@ def resolve_category_tree(catalog: DataFrame, shop: Shop) -> DataFrame:
         "array_join(CAST(lineage AS array<string>), '/') AS id_path",
         "if(tree_state = 'rooted', coalesce(products, 0), NULL) AS product_count",
     )
+
+
+def _parent_id() -> Column:
+    written = {kind: F.col(f"fields.{field}") for kind, field in _PARENT_FIELDS.items()}
+    return strip(recode("resource_type", written)).try_cast("bigint").alias("parent_id")

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from serpsmith.operators.prompts import pair_requests, title_requests
 from serpsmith.operators.replies import PAIR_TASK, TITLE_TASK
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
-from serpsmith.sources.versioned import read_if_written
+from serpsmith.sources.appended import AppendedTable
 from serpsmith.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,7 @@ def generate_replies(
     with its error and fails only its own pages. ``store`` is an append-only Parquet folder. The result
     has the columns of ``known`` and higher ids, so it can be appended to it.
     """
+    paid_for = AppendedTable(master.sparkSession, store, STORE_SCHEMA)
     received, last_id = known.limit(0), known.agg(F.zeroifnull(F.max("reply_id"))).first()[0]
     for attempt in (1, 2):
         per_task = [
@@ -72,10 +74,9 @@ def generate_replies(
             .withColumn("request_key", F.sha2("prompt", 256)),
             "requests",
         )
-        _ask_and_store(requests.select("request_key", "prompt", "max_tokens"), model, store)
-        stored = read_if_written(master.sparkSession, store, STORE_SCHEMA)
+        _ask_and_store(requests.select("request_key", "prompt", "max_tokens"), model, paid_for)
         answered, numbered = materialize_measured(
-            join_lookup(requests, stored, ["request_key"], "inner", spread_by=["url"])
+            join_lookup(requests, paid_for.read(), ["request_key"], "inner", spread_by=["url"])
             .withColumn("reply_id", F.monotonically_increasing_id() + last_id + 1)
             .select(*known.columns),
             "replies",
@@ -85,20 +86,17 @@ def generate_replies(
     return received
 
 
-def _ask_and_store(requests: DataFrame, model: LanguageModel, store: str) -> None:
-    stored = read_if_written(requests.sparkSession, store, STORE_SCHEMA)
-    unasked = requests.distinct().join(stored, "request_key", "left_anti")
-    unasked, counted = materialize_measured(unasked, "calls", calls=F.count("*"))
+def _ask_and_store(requests: DataFrame, model: LanguageModel, store: AppendedTable) -> None:
+    unasked = requests.distinct().join(store.read(), "request_key", "left_anti")
+    unasked, counted = materialize_measured(unasked.orderBy("request_key"), "calls", calls=F.count("*"))
     saves = math.ceil(counted["calls"] / model.calls_per_save)
     log.info("Asking the model %d times, saving %d times", counted["calls"], saves)
-    for number in range(saves):
-        (
-            unasked.filter(F.pmod(F.xxhash64("request_key"), saves) == number)
-            .repartition(model.concurrent_calls, "request_key")
-            .mapInPandas(_paced_caller(model), STORE_SCHEMA)
-            .write.mode("append")
-            .parquet(store)
-        )
+    # Digests are even, so equal ranges hold about equally many. Each reads only its part of the table.
+    borders = [f"{number * 16**8 // saves:08x}" for number in range(saves)]
+    for first, beyond in pairwise([*borders, "g"]):
+        portion = unasked.filter((F.col("request_key") >= first) & (F.col("request_key") < beyond))
+        callers = portion.repartition(model.concurrent_calls, "request_key")
+        store.append(callers.mapInPandas(_paced_caller(model), STORE_SCHEMA))
 
 
 def _paced_caller(model: LanguageModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

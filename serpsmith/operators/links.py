@@ -73,27 +73,28 @@ def measure_click_depth(graph: LinkGraph, start_urls: Sequence[str]) -> DataFram
 def _breadth_first(graph: LinkGraph, start_urls: Sequence[str]) -> DataFrame:
     """The reachable pages with their ``click_depth``. Only the newly reached ones are saved per level."""
     links = graph.links
-    frontier = graph.pages.filter(F.col("url").isin(*start_urls)).select("page")
-    reached = frontier.withColumn("click_depth", F.lit(0))
-    linked_to = frontier
+    frontier = graph.pages.filter(F.col("url").isin(*start_urls)).selectExpr("page", "0 AS click_depth")
+    # Links may still lead to the recent pages, but none is left that leads to a settled one.
+    settled, recent = frontier.limit(0), frontier
     for depth in itertools.count(1):
         onward = join_lookup(links, frontier, ["page"], "left_semi", spread_by=["target"])
+        shortest = (
+            recent.union(onward.select("target", F.lit(depth)))
+            .groupBy("page")
+            .agg(F.min("click_depth").alias("click_depth"))
+        )
         frontier, counted = materialize_measured(
-            onward.selectExpr("target AS page").distinct().join(linked_to, "page", "left_anti"),
-            "frontier",
-            pages=F.count("*"),
+            shortest.filter(F.col("click_depth") == depth), "frontier", pages=F.count("*")
         )
         if not counted["pages"]:
-            return reached
-        reached = reached.union(frontier.withColumn("click_depth", F.lit(depth)))
-        linked_to = linked_to.union(frontier)
+            return settled.union(recent)
+        recent = recent.union(frontier)
         if depth % _LEVELS_PER_COMPACTION == 0:
             # What is left by now are long thin chains, such as pagination. Dropping all links into
             # reached pages lets the remaining levels read those chains instead of the whole graph.
-            reached = materialize(reached, "reached")
-            done = linked_to.selectExpr("page AS target")
-            links = join_lookup(links, done, ["target"], "left_anti", spread_by=["page"])
-            links, linked_to = materialize(links, "links"), frontier.limit(0)
+            reached = recent.selectExpr("page AS target")
+            links = materialize(join_lookup(links, reached, ["target"], "left_anti", spread_by=["page"]), "links")
+            settled, recent = materialize(settled.union(recent), "depths"), recent.limit(0)
 
 
 def rank_pages(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

@@ -16,9 +16,8 @@ from serpsmith.operators.menus import last_entry_per_page
 from serpsmith.operators.ordering import with_rank
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
-from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT_COLUMNS
+from serpsmith.sources.schemas import ALL, EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT_COLUMNS
 
-ALL = "(all)"
 # The working columns of a row that no stage has handled yet.
 UNHANDLED = {
     "new_title": "",

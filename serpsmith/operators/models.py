@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,11 +13,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.operators.ordering import top_per_group
 from serpsmith.workspace import materialize, materialize_measured, new_folder
 
 # Predictions are rounded, so that the order in which tasks finish cannot show in them.
 _DECIMALS = 6
+_PATTERNS_PER_TASK = 100_000
 # The traits by which sessions are grouped: where they come from and what they do.
 _TRAITS = {
     "device": "device",
@@ -98,20 +99,20 @@ def cluster_sessions(flagged_sessions: DataFrame, clusters: int = 12, seed: int
     clustered as one weighted point.
     """
     patterns, counted = materialize_measured(
-        flagged_sessions.groupBy(*(F.expr(sql).alias(name) for name, sql in _TRAITS.items()))
-        .agg(
+        flagged_sessions.groupBy(*(F.expr(sql).alias(name) for name, sql in _TRAITS.items())).agg(
             F.count("*").alias("sessions"),
             F.count_if("engaged").alias("engaged"),
             F.count_if("converted").alias("converted"),
             F.count_if("is_bot").alias("flagged"),
-        )
-        .orderBy(*_TRAITS),
+        ),
         "session-patterns",
         patterns=F.count("*"),
     )
     if counted["patterns"]:
         hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=1 << 12)
-        points = hasher.transform(patterns)
+        # The first centres are drawn by position, so a fixed layout makes the result repeatable.
+        tasks = math.ceil(counted["patterns"] / _PATTERNS_PER_TASK)
+        points = hasher.transform(patterns.repartition(tasks, *_TRAITS).sortWithinPartitions(*_TRAITS))
         k_means = KMeans(k=clusters, seed=seed, weightCol="sessions", predictionCol="cluster_id")
         assigned = materialize(k_means.fit(points).transform(points).drop("features"), "clusters")
     else:
@@ -131,11 +132,8 @@ def _describe_clusters(patterns: DataFrame) -> DataFrame:
         .groupBy("cluster_id", "trait", "value")
         .agg(F.sum("sessions").alias("sessions"))
     )
-    typical = (
-        top_per_group(values, ["cluster_id", "trait"], [F.desc("sessions"), "value"], 1)
-        .groupBy("cluster_id")
-        .agg(*(F.expr(f"max(if(trait = '{name}', struct(value, sessions), NULL)) AS {name}") for name in _TRAITS))
-    )
+    commonest = "max(struct(sessions, value)) FILTER (WHERE trait = '{0}') AS {0}"
+    typical = values.groupBy("cluster_id").agg(*(F.expr(commonest.format(name)) for name in _TRAITS))
     shown = [
         column
         for name in _TRAITS

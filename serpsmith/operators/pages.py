@@ -94,7 +94,7 @@ def find_duplicates(metadata: DataFrame) -> DataFrame:
 
 
 def audit_alternates(fetches: DataFrame, shop: Shop) -> DataFrame:
-    """Judge each ``hreflang`` link: its target must exist, be in that language and link back."""
+    """Check each ``hreflang`` link: its target must exist, be in that language and link back."""
 
     def is_alternate(link: Column) -> Column:
         complete = html_tags.has_attribute(link, "hreflang") & html_tags.has_attribute(link, "href")

@@ -198,8 +198,11 @@ def prioritise_repairs(issue_rows: DataFrame, facts: DataFrame, shop: Shop) -> D
     key = urls.url_key("url", shop).alias("url_key")
     faulty = (
         issue_rows.groupBy(key)
-        # At most the six issue codes are collected.
-        .agg(issue_list(F.collect_set("issue")).alias("issue"), F.count_distinct("url").alias("address_count"))
+        .agg(
+            # At most the six issue codes are collected.
+            issue_list(F.collect_set("issue")).alias("issue"),
+            F.count_distinct("url").alias("address_count"),
+        )
         .filter((F.col("url_key") != "") & ~F.col("url_key").contains(shop.blog_marker))
     )
     exposed = faulty.join(_exposure(facts, shop), "url_key", "left").fillna(0)

@@ -85,6 +85,7 @@ def session_spans(
 
     timeline = "PARTITION BY user_id ORDER BY event_ts, event_id"
     before = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
     pause = seconds_between(F.expr(f"max(last_ts) {before}"), "event_ts")
     is_first_visit = "event_name = 'first_visit'"
     marks = {
@@ -94,8 +95,7 @@ def session_spans(
     }
     opening = {"session_start": "event_ts"} | {name: f"coalesce({name}, '{NOT_SET}')" for name in landing}
     of_session = {
-        name: F.expr(f"last(if(opens_session, {value}, NULL), true) OVER ({timeline} ROWS UNBOUNDED PRECEDING)")
-        for name, value in opening.items()
+        name: F.expr(f"last(if(opens_session, {value}, NULL), true) {so_far}") for name, value in opening.items()
     }
     dates = {"event_date": utc_day("event_ts"), "session_date": utc_day("session_start")}
     return (

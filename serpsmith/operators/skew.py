@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serpsmith.sources.sizes import fits_broadcast
+
 # Bounds what is broadcast to 16 MB. Any further key holds under a millionth of the rows.
 MAX_HOT_KEYS = 1_000_000
 ROWS_PER_SHARE = 2_000
@@ -35,7 +37,7 @@ def join_lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _under_broadcast_limit(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
 
     hot = _hot_keys(rows, on, ROWS_PER_SHARE)
@@ -62,9 +64,3 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
         .orderBy(F.desc("_rows"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
-
-
-def _under_broadcast_limit(table: DataFrame) -> bool:
-    """The size test that Spark's planner applies before it broadcasts a side of a join."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

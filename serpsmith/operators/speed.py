@@ -12,7 +12,7 @@ from serpsmith.functions.text import SPACE_PATTERN, recode
 from serpsmith.operators.ordering import exact_median, exact_percentile, last_per_key, top_per_group
 from serpsmith.operators.periods import trailing_windows
 from serpsmith.operators.skew import join_lookup
-from serpsmith.settings import Period, VitalThreshold
+from serpsmith.settings import LabThresholds, Period, VitalThreshold
 from serpsmith.workspace import materialize
 
 LAB_PAGE_TYPES = ("home", "category", "product")
@@ -21,8 +21,8 @@ LAB_TIMINGS = ("fcp", "lcp", "tbt", "cls", "speed_index", "tti", "ttfb")
 SHARED_METRICS = ("LCP", "FCP", "CLS", "TTFB")
 
 _ORIGIN_METRIC = ["origin", "device", "metric"]
-# A sketch of this size errs by about 0.15% of the ranks.
-_SKETCH_SIZE = 2_000
+# A sketch of this size errs by about 0.3% of the ranks.
+_SKETCH_SIZE = 1_000
 
 
 def usable_samples(samples: DataFrame, period: Period | None = None) -> DataFrame:
@@ -107,6 +107,21 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     return last_per_key(runs.filter("timings IS NOT NULL"), ["url", "device"], ["run_at", "run_id"])
 
 
+def rate_lab_runs(runs: DataFrame, thresholds: Sequence[LabThresholds]) -> DataFrame:
+    """Each timing of the latest runs for which their device has limits, with its ``rating``."""
+    ratings = {
+        each.device: recode("metric", {limits.metric: rating("lab_value", limits) for limits in each.limits})
+        for each in thresholds
+    }
+    return (
+        latest_runs(runs)
+        .select("url", "device", "timings.*")
+        .unpivot(["url", "device"], list(LAB_TIMINGS), "metric", "lab_value")
+        .withColumn("rating", recode("device", ratings))
+        .filter("rating IS NOT NULL AND NOT isnan(lab_value)")
+    )
+
+
 def weigh_pages(runs: DataFrame) -> DataFrame:
     """The latest runs with their requests and bytes, and whether phones get the desktop's payload.
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from serpsmith.operators.periods import trailing_windows
 from serpsmith.operators.sessions import SESSION_KEY, over_session
+from serpsmith.sources.schemas import ALL
 
-ALL = "(all)"
 ENGAGEMENT_RATIOS = ("engagement_rate", "bounce_rate", "events_per_session", "mean_duration_s")
 # 2^15 buckets give a standard error of 0.6%.
 _SKETCH_BITS = 15

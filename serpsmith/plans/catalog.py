@@ -25,4 +25,4 @@ def catalog_text_proposals(
 
 def category_ancestry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's path from the root and the products below it, or why it has no such path."""
-    return catalog.resolve_category_tree(catalog_flatten(spark, data_dir, settings), settings.shop)
+    return catalog.resolve_category_tree(read_table(spark, data_dir, "cms_resources"))

@@ -17,11 +17,12 @@ from serpsmith.operators import master, menus, pages, prompts, publishing, purge
 from serpsmith.operators.worklists import list_open_work
 from serpsmith.plans.metadata_job import REVIEW_ROWS, JobInputs, MetadataJob
 from serpsmith.settings import DEFAULTS, Settings
-from serpsmith.sources.csv_files import read_csv, read_master_csv
+from serpsmith.sources.csv_files import read_csv, read_issue_exports, read_master_csv
+from serpsmith.sources.menu_files import read_menu_files
 from serpsmith.sources.schemas import MASTER_TEXT_COLUMNS, TABLES
 from serpsmith.sources.tables import read_fetches, read_table
 from serpsmith.sources.versioned import VersionedTable
-from serpsmith.workspace import materialize_measured, new_folder
+from serpsmith.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +35,29 @@ INPUT_TABLES = {
 }
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> JobInputs:
-    """The named inputs of the metadata job, from the folder of tables."""
-    tables = {name: read_table(spark, data_dir, INPUT_TABLES[name]) for name in names}
-    if "issue_rows" in tables:
-        tables["issue_rows"] = master.issue_rows(tables["issue_rows"])
-    return JobInputs(**tables)
+def read_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    menus_dir: str | None = None,
+    exports_dir: str | None = None,
+) -> JobInputs:
+    """The named inputs of the metadata job, from the folder of tables.
+
+    Menus come from ``menu_<lang>.html`` files instead if ``menus_dir`` is given, and issue rows from the
+    crawler's CSV exports if ``exports_dir`` is.
+    """
+
+    def read(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, INPUT_TABLES[name])
+        return master.issue_rows(table) if name == "issue_rows" else table
+
+    from_files = {}
+    if menus_dir:
+        from_files["menus"] = read_menu_files(spark, menus_dir)
+    if exports_dir:
+        from_files["issue_rows"] = read_issue_exports(spark, exports_dir)
+    return JobInputs(**from_files, **{name: read(name) for name in names if name not in from_files})
 
 
 def url_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,17 +80,27 @@ def label_templates(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def menu_label_lookup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    menus_dir: str | None = None,
 ) -> DataFrame:
     """Write the lookup from each menu link to its category or place label, per language."""
-    return _job(spark, data_dir, settings, work_dir, "menus").build_lookup()
+    return _job(spark, data_dir, settings, work_dir, "menus", menus_dir=menus_dir).build_lookup()
 
 
 def crawl_master_build(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    menus_dir: str | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Merge the crawler's exports into a new, labelled master, and export it as CSV for editors."""
-    job = _job(spark, data_dir, settings, work_dir, "menus", "issue_rows")
+    files = {"menus_dir": menus_dir, "exports_dir": exports_dir}
+    job = _job(spark, data_dir, settings, work_dir, "menus", "issue_rows", **files)
     job.build_lookup()
     built = job.build_master()
     job.export_master()
@@ -122,13 +150,8 @@ def url_pattern_purge(
         .selectExpr("'master_urls' AS source_table", "'master_urls' AS file_name", "*")
         .union(per_export.selectExpr("'crawl_issues'", "*"))
     )
-    report, totals = materialize_measured(
-        report,
-        "purge-report",
-        rows_removed=F.sum("rows_removed"),
-        files_affected=F.expr("count_if(rows_removed > 0)"),
-    )
-    log.info("purge of %r%s: %s", pattern, " (dry run)" if dry_run else "", totals)
+    removed, affected = report.agg(F.sum("rows_removed"), F.expr("count_if(rows_removed > 0)")).first()
+    log.info("%d rows in %d files hold %r%s", removed, affected, pattern, " (dry run)" if dry_run else "")
     return report
 
 
@@ -325,10 +348,15 @@ def recrawl_master_merge(
 
 
 def _job(
-    spark: SparkSession, data_dir: str, settings: Settings, work_dir: str | None, *inputs: str
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    work_dir: str | None,
+    *names: str,
+    **files: str | None,
 ) -> MetadataJob:
     work_dir = work_dir or new_folder(spark, "metadata")
-    return MetadataJob(spark, work_dir, read_inputs(spark, data_dir, *inputs), settings.shop)
+    return MetadataJob(spark, work_dir, read_inputs(spark, data_dir, *names, **files), settings.shop)
 
 
 def _final_rows(job: MetadataJob) -> DataFrame:

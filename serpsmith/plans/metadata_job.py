@@ -32,12 +32,8 @@ from serpsmith.settings import Shop
 from serpsmith.sources.change_sets import read_change_set, write_change_set
 from serpsmith.sources.csv_files import write_csv, write_master_csv
 from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, TABLES
-from serpsmith.sources.versioned import (
-    PartitionedTable,
-    VersionedFolder,
-    VersionedTable,
-    empty_table,
-)
+from serpsmith.sources.tables import empty_table
+from serpsmith.sources.versioned import PartitionedTable, Version, VersionedFolder, VersionedTable
 from serpsmith.workspace import materialize, write_measured, write_together
 
 log = logging.getLogger(__name__)
@@ -90,7 +86,11 @@ class ValidationResult:
 
 
 class MetadataJob:
-    """Runs the stages on one batch of pages, all together or one at a time."""
+    """Runs the stages on one batch of pages, all together or one at a time.
+
+    A stage that changes the master returns the saved rows. It logs what it did, and leaves the same
+    figures in ``counts`` under its name.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, inputs: JobInputs, shop: Shop):
         self.spark, self.work_dir, self.inputs, self.shop = spark, work_dir, inputs, shop
@@ -105,6 +105,7 @@ class MetadataJob:
         self.reviews = VersionedFolder(spark, f"{work_dir}/review")
         self.logs = VersionedFolder(spark, f"{work_dir}/logs")
         self.change_sets = VersionedFolder(spark, f"{work_dir}/change_set")
+        self.counts: dict[str, dict[str, int]] = {}
         self._saved_plans: dict[int, DataFrame] = {}
 
     def run(self, stage: str | None = None, live: bool = False) -> None:
@@ -118,9 +119,19 @@ class MetadataJob:
             self._stage_method(name)()
 
     def remaining_stages(self, live: bool = False) -> list[str]:
-        last_writes = (self.lookup, self.masters, self.reviews, self.logs, self.catalogs)
-        skipped = {version.label for output in last_writes for version in output.history()}
-        if self.inputs.saved_master is not None:
+        """The stages still to run. A new crawl reopens the repairs, and any repair all that follows them."""
+        versions = self._versions_since_crawl()
+        edits = [version for version in versions if version.label != "publish"]
+        skipped = {version.label for version in edits + versions[-1:]}
+        last_edit = edits[-1].number if edits else 0
+        # These outputs are labelled with the number of the master that they were made from.
+        outputs = {"validation": self.reviews, "dry_run": self.logs, "catalog_update": self.catalogs}
+        for stage, output in outputs.items():
+            if (made := output.latest()) and int(made.label) >= last_edit:
+                skipped.add(stage)
+        if self.lookup.latest():
+            skipped.add("lookup_build")
+        if versions or self.inputs.saved_master is not None:
             skipped.update(BUILD_STAGES)
         if not live:
             skipped.update(LIVE_STAGES)
@@ -142,7 +153,7 @@ class MetadataJob:
         def write(parsed: DataFrame) -> None:
             entries = menus.label_entries(menus.menu_entries(parsed))
             in_order = entries.sortWithinPartitions("lang", "menu_id", "entry_no")
-            self.lookup.replace(codes, in_order, "lookup_build")
+            self.lookup.replace(codes, in_order)
 
         _, seen = write_measured(
             menus.parse_menus(self._input("menus"), self.shop),
@@ -165,7 +176,11 @@ class MetadataJob:
         rows = master.build_master(self._input("issue_rows"), self.lookup.read(), self.shop)
         by_type = _counts_of("url_type", ("product", "category", "geo", "cms"))
         by_issue = {code: F.count_if(has_issue(code)) for code in EXPORT_ISSUES.values()}
-        return self._save_master("master_build", rows, by_type | by_issue)
+        built = self._save_master("master_build", rows, by_type | by_issue)
+        for export, code in EXPORT_ISSUES.items():
+            if not self.counts["master_build"][code]:
+                log.warning("The export %s is absent or empty", export)
+        return built
 
     def export_master(self) -> str:
         """Write the master as CSV for editors, and return the folder."""
@@ -189,20 +204,24 @@ class MetadataJob:
         return self._save_master("backfill_pilot" if pilot else "backfill", rows, counts)
 
     def repair_titles(self) -> DataFrame:
+        """Fix titles by rule, and pass the rest on to the model or an editor."""
         rows = repair.repair_titles(self.current_master(), self.shop)
         return self._save_master("title_repair", rows, _repair_counts("needs_ai", "manual_review"))
 
     def repair_descriptions(self) -> DataFrame:
+        """Fix descriptions of the wrong length by rule, and pass the rest on to an editor."""
         rows = repair.repair_descriptions(self.current_master(), self.shop)
         return self._save_master("description_repair", rows, _repair_counts("manual_review"))
 
     def generate_titles(self) -> DataFrame:
+        """Settle the titles that were passed on to the model."""
         answers = self._replies(replies.TITLE_TASK)
         rows = replies.apply_generated_titles(self.current_master(), answers, self.shop)
         counts = _counts_of("outcome", ("ai_generated", "ai_failed"))
         return self._save_master("title_generation", rows, counts)
 
     def fill_descriptions(self) -> DataFrame:
+        """Write missing descriptions. It builds on the titles, so it follows the title stages."""
         rows = repair.fill_descriptions(self.current_master(), self.shop)
         counts = _counts_of("outcome", ("generated", "manual_review"))
         return self._save_master("description_fill", rows, counts)
@@ -233,7 +252,7 @@ class MetadataJob:
             "first_failures": validation.first_rows(rows.filter("NOT validation_ok"), FAILURES_SHOWN),
             "action_counts": validation.count_actions(rows),
         }
-        _write_csv_tables(self.reviews, "validation", handouts)
+        self._write_csv_tables(self.reviews, handouts)
         result = ValidationResult(rows, **counted)
         log.log(
             logging.INFO if result.ok else logging.WARNING,
@@ -288,7 +307,7 @@ class MetadataJob:
         if changes is None:
             changes = read_change_set(self.spark, self.change_sets.path())
         updated = publishing.apply_changes(self.current_catalog(), changes)
-        return self.catalogs.write(updated, "catalog_update")
+        return self.catalogs.write(updated, str(self.masters.version_count()))
 
     def outcome_counts(self) -> DataFrame:
         """The run report, from the saved versions: how many rows each stage gave each outcome."""
@@ -297,7 +316,7 @@ class MetadataJob:
         )
         stages = [
             self.masters.read(version).select(F.lit(version.label), "outcome")
-            for version in self.masters.history()
+            for version in self._versions_since_crawl()
         ]
         return (
             reduce(DataFrame.union, stages, verdicts)
@@ -322,6 +341,12 @@ class MetadataJob:
             "catalog_update": self.update_catalog,
         }[stage]
 
+    def _versions_since_crawl(self) -> list[Version]:
+        """The master's versions from the one that last took in a crawl."""
+        history = self.masters.history()
+        crawls = [version.number for version in history if version.label in ("master_build", "recrawl")]
+        return history[max(crawls, default=1) - 1 :]
+
     def _input(self, name: str) -> DataFrame:
         table = getattr(self.inputs, name)
         if table is None:
@@ -342,8 +367,8 @@ class MetadataJob:
         return known.union(received)
 
     def _save_master(self, stage: str, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
-        saved, counted = write_measured(rows, partial(self.masters.write, label=stage), **counts)
-        log.info("%s: %s", stage, counted)
+        saved, self.counts[stage] = write_measured(rows, partial(self.masters.write, label=stage), **counts)
+        log.info("%s: %s", stage, self.counts[stage])
         return saved
 
     def _write_logs(self, results: DataFrame, live: bool) -> None:
@@ -351,13 +376,13 @@ class MetadataJob:
             "success": publishing.success_log(results, live),
             "errors": publishing.error_log(results),
         }
-        _write_csv_tables(self.logs, "live" if live else "dry_run", tables)
-
+        self._write_csv_tables(self.logs, tables)
 
-def _write_csv_tables(output: VersionedFolder, label: str, tables: dict[str, DataFrame]) -> None:
-    with output.next_version(label) as version:
-        writes = [partial(write_csv, rows, f"{output.path(version)}/{name}") for name, rows in tables.items()]
-        write_together(output.spark, *writes)
+    def _write_csv_tables(self, output: VersionedFolder, tables: dict[str, DataFrame]) -> None:
+        with output.next_version(str(self.masters.version_count())) as version:
+            folder = output.path(version)
+            writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()]
+            write_together(self.spark, *writes)
 
 
 def _counts_of(column: str, values: Sequence[str]) -> dict[str, Column]:

@@ -40,15 +40,18 @@ def publish_verification(spark: SparkSession, data_dir: str, settings: Settings
 
 def click_depth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many clicks each page lies from a home page; null for pages that no way leads to."""
-    graph = links.build_link_graph(read_fetches(spark, data_dir), settings.shop)
-    return links.measure_click_depth(graph, settings.shop.home_urls)
+    return links.measure_click_depth(_link_graph(spark, data_dir, settings), settings.shop.home_urls)
 
 
 def internal_link_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weight that the site's own links give each page, with 1 as the average."""
-    return links.rank_pages(links.build_link_graph(read_fetches(spark, data_dir), settings.shop))
+    return links.rank_pages(_link_graph(spark, data_dir, settings))
 
 
 def redirect_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where each redirect finally leads, which exposes long chains, dead ends and loops."""
     return links.resolve_redirects(read_table(spark, data_dir, "site_pages"))
+
+
+def _link_graph(spark: SparkSession, data_dir: str, settings: Settings) -> links.LinkGraph:
+    return links.build_link_graph(read_fetches(spark, data_dir, all_fetches=True), settings.shop)

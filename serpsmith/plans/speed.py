@@ -8,6 +8,7 @@ from serpsmith.functions.dates import day_in
 from serpsmith.operators import assets, speed
 from serpsmith.operators.sessions import sessionize, without_blog
 from serpsmith.settings import DEFAULTS, Settings
+from serpsmith.sources.sizes import fits_broadcast
 from serpsmith.sources.tables import read_fetches, read_table
 
 
@@ -53,6 +54,11 @@ def lab_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return speed.tabulate_lab_results(read_table(spark, data_dir, "lab_runs"))
 
 
+def lab_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each timing of a page's latest lab run is good, needs improvement or is poor for its device."""
+    return speed.rate_lab_runs(read_table(spark, data_dir, "lab_runs"), settings.lab)
+
+
 def field_vitals_p75(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each page's 75th percentile per device and metric, or its origin's if it has few samples."""
     return speed.page_percentiles(_field_samples(spark, data_dir, settings))
@@ -79,11 +85,15 @@ def lab_field_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole audit on one line per tested page and device: lab, payload, field verdict and causes."""
-    listed = assets.extract_assets(read_fetches(spark, data_dir), keep_bare_pages=True)
+    runs, fetches = read_table(spark, data_dir, "lab_runs"), read_fetches(spark, data_dir)
+    tested = runs.select("url").distinct()
+    # Pages that were never tested need no parsing, but skipping them is not worth a shuffle of HTML.
+    if fits_broadcast(tested):
+        fetches = fetches.join(tested, "url", "left_semi")
     return speed.audit_speed(
-        speed.weigh_pages(read_table(spark, data_dir, "lab_runs")),
+        speed.weigh_pages(runs),
         vitals_assessment(spark, data_dir, settings),
-        assets.count_slowdowns(listed),
+        assets.count_slowdowns(assets.extract_assets(fetches, keep_bare_pages=True)),
     )
 
 

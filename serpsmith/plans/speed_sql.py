@@ -94,6 +94,21 @@ SELECT device, metric, median(amount) FILTER (page_type = 'home') AS home_median
 FROM {LAB_VALUES} WHERE page_type IN ('home', 'category', 'product') GROUP BY device, metric
 """
 
+LAB_RATINGS_SQL = f"""
+SELECT url, device, metric, lab_value,
+       CASE WHEN lab_value <= good THEN 'good' WHEN lab_value <= poor THEN 'needs_improvement' ELSE 'poor'
+       END AS rating
+FROM (SELECT url, device, timings.* FROM {LATEST_RUNS})
+UNPIVOT (lab_value FOR metric IN (fcp, lcp, tbt, cls, speed_index))
+JOIN (VALUES ('mobile', 'fcp', 1800, 3000), ('desktop', 'fcp', 900, 1600),
+             ('mobile', 'lcp', 2500, 4000), ('desktop', 'lcp', 1200, 2400),
+             ('mobile', 'tbt', 200, 600), ('desktop', 'tbt', 150, 350),
+             ('mobile', 'cls', 0.1, 0.25), ('desktop', 'cls', 0.1, 0.25),
+             ('mobile', 'speed_index', 3400, 5800), ('desktop', 'speed_index', 1300, 2300)
+     ) AS limits(device, metric, good, poor) USING (device, metric)
+WHERE NOT isnan(lab_value)
+"""
+
 LAB_FIELD_GAP_SQL = f"""
 WITH lab AS (
     SELECT origin, url, device, upper(metric) AS metric, median(amount) AS lab_value

@@ -208,6 +208,39 @@ WEB_VITALS = (
 )
 
 
+@dataclass(frozen=True)
+class LabThresholds:
+    """The limits for lab timings on one device. The desktop test has a faster line, and stricter ones."""
+
+    device: str
+    limits: tuple[VitalThreshold, ...]
+
+
+# Customary limits for synthetic tests, named like the lab's timings.
+LAB_THRESHOLDS = (
+    LabThresholds(
+        "mobile",
+        (
+            VitalThreshold("fcp", 1800, 3000),
+            VitalThreshold("lcp", 2500, 4000),
+            VitalThreshold("tbt", 200, 600),
+            VitalThreshold("cls", 0.1, 0.25),
+            VitalThreshold("speed_index", 3400, 5800),
+        ),
+    ),
+    LabThresholds(
+        "desktop",
+        (
+            VitalThreshold("fcp", 900, 1600),
+            VitalThreshold("lcp", 1200, 2400),
+            VitalThreshold("tbt", 150, 350),
+            VitalThreshold("cls", 0.1, 0.25),
+            VitalThreshold("speed_index", 1300, 2300),
+        ),
+    ),
+)
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of one shop."""
@@ -217,6 +250,7 @@ class Settings:
     sessions: SessionRules = SessionRules()
     bots: BotProfile = BotProfile()
     vitals: tuple[VitalThreshold, ...] = WEB_VITALS
+    lab: tuple[LabThresholds, ...] = LAB_THRESHOLDS
 
 
 DEFAULTS = Settings()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serpsmith.functions.dates import DAY_SECONDS, seconds_between, utc_day
+from serpsmith.sources.appended import AppendedTable
 from serpsmith.sources.schemas import TABLES
-from serpsmith.sources.versioned import read_if_written
 from serpsmith.workspace import materialize_measured, write_together
 
 _EVENT_SCHEMA = f"{TABLES['web_events']}, event_date date"
@@ -24,14 +24,8 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events_path = f"{root}/events"
-        self.quarantine_path = f"{root}/quarantine"
-
-    def events(self) -> DataFrame:
-        return read_if_written(self.spark, self.events_path, _EVENT_SCHEMA)
-
-    def quarantine(self) -> DataFrame:
-        return read_if_written(self.spark, self.quarantine_path, f"{_EVENT_SCHEMA}, verdict string")
+        self.events = AppendedTable(spark, f"{root}/events", _EVENT_SCHEMA, "event_date")
+        self.quarantine = AppendedTable(spark, f"{root}/quarantine", f"{_EVENT_SCHEMA}, verdict string")
 
     def load(self, deliveries: DataFrame) -> DataFrame:
         """Store each delivered event once. Returns the events, repeats and late ones per day and verdict."""
@@ -42,16 +36,14 @@ class EventStore:
         # Copies share their day, so only the stored days that this load covers need checking.
         covered = F.col("event_date").between(span["first"], span["last"])
 
-        def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-            return rows.dropDuplicates(["event_id"]).join(stored.filter(covered), "event_id", "left_anti")
+        def append_unseen(table: AppendedTable, rows: DataFrame) -> None:
+            stored = table.read().filter(covered)
+            table.append(rows.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti"))
 
-        # Rebalancing gives a quiet day one file, and splits a busy one over many tasks.
-        usable = unseen(judged.filter("verdict = 'loaded'"), self.events()).hint("rebalance", "event_date")
-        unusable = unseen(judged.filter("verdict != 'loaded'"), self.quarantine())
         write_together(
             self.spark,
-            lambda: usable.drop("verdict").write.parquet(self.events_path, "append", "event_date"),
-            lambda: unusable.write.parquet(self.quarantine_path, "append"),
+            lambda: append_unseen(self.events, judged.filter("verdict = 'loaded'").drop("verdict")),
+            lambda: append_unseen(self.quarantine, judged.filter("verdict != 'loaded'")),
         )
         return report
 

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serpsmith.settings import Shop
-from serpsmith.sources import filesystem
-from serpsmith.sources.schemas import TABLES
-from serpsmith.sources.versioned import empty_table
-
-log = logging.getLogger(__name__)
 
+def read_menu_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the folder's UTF-8 files named ``menu_<lang>.html`` as a menus table.
 
-def read_menu_files(spark: SparkSession, folder: str, shop: Shop) -> DataFrame:
-    """Read the UTF-8 files ``menu_<lang>.html`` as a menus table, skipping absent ones with a warning."""
-    menus = empty_table(spark, TABLES["nav_menus"])
-    for menu_id, code in enumerate(shop.language_codes, 1):
-        path = f"{folder}/menu_{code}.html"
-        if filesystem.exists(spark, path):
-            document = spark.read.text(path, wholetext=True)
-            menus = menus.union(document.select(F.lit(menu_id), F.lit(code), "value"))
-        else:
-            log.warning("Skipping language %s, since %s is absent", code, path)
-    return menus
+    ``menu_id`` only orders the menus of one language, so it is 1 for all.
+    """
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="menu_*.html").select(
+        F.lit(1).cast("bigint").alias("menu_id"),
+        F.regexp_extract("_metadata.file_name", r"menu_(.*)\.html", 1).alias("lang"),
+        F.col("value").alias("html"),
+    )

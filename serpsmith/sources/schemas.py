@@ -69,6 +69,9 @@ MASTER_TEXT_COLUMNS = (
 )
 MASTER_COLUMNS = ("seq", *MASTER_TEXT_COLUMNS)
 
+# Stands in a grouping column on the rows that total over it.
+ALL = "(all)"
+
 # The crawler's exports in reading order, and the issue that each one reports.
 EXPORT_ISSUES = {
     "page_titles_missing": "missing_title",

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.operators import search
 from serpsmith.settings import Shop
+from serpsmith.sources.appended import AppendedTable
 from serpsmith.sources.schemas import TABLES
-from serpsmith.sources.versioned import PartitionedTable, read_if_written
+from serpsmith.sources.versioned import PartitionedTable
+from serpsmith.workspace import write_together
 
 
 class SearchStore:
@@ -21,19 +23,17 @@ class SearchStore:
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         self.spark, self.shop = spark, shop
         self.facts = PartitionedTable(spark, f"{root}/facts", search.FACT_SCHEMA, "search_date")
-        self.quarantine_path = f"{root}/quarantine"
-
-    def quarantine(self) -> DataFrame:
-        return read_if_written(self.spark, self.quarantine_path, TABLES["search_daily"])
+        self.quarantine = AppendedTable(spark, f"{root}/quarantine", TABLES["search_daily"])
 
     def load(self, report: DataFrame) -> list[date]:
         """Upsert a batch of report rows. Only the days that it touches, which are returned, are rewritten."""
         invalid = report.filter(~search.is_valid_report_row())
-        invalid.join(self.quarantine(), "row_id", "left_anti").write.parquet(self.quarantine_path, "append")
-
         rows = search.web_rows(report, self.shop)
         days = self.facts.partitions_of(rows)
-        if days:
-            merged = search.latest_statements(self.facts.read(days).unionByName(rows))
-            self.facts.replace(days, merged.hint("rebalance", "search_date"))
+        merged = search.latest_statements(self.facts.read(days).unionByName(rows))
+        write_together(
+            self.spark,
+            lambda: self.facts.replace(days, merged.hint("rebalance", "search_date")),
+            lambda: self.quarantine.append(invalid.join(self.quarantine.read(), "row_id", "left_anti")),
+        )
         return days

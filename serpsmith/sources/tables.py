@@ -6,9 +6,20 @@ A table may be a single file or a folder of files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serpsmith.sources import filesystem
 from serpsmith.sources.schemas import TABLES
+from serpsmith.sources.sizes import estimated_bytes
+
+TINY_TABLE_BYTES = 4 << 20
+# Bounds what is broadcast to about 10 MB. Older fetches of further URLs are dropped after parsing.
+MAX_REFETCHED_URLS = 100_000
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -20,9 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan ``site_pages`` for work on its HTML."""
-    return _spread_if_tiny(read_table(spark, data_dir, "site_pages"), "url")
+def read_fetches(spark: SparkSession, data_dir: str, all_fetches: bool = False) -> DataFrame:
+    """Scan ``site_pages`` so that parsing its HTML, which dwarfs all other work on it, costs least.
+
+    HTML compresses so well that a table which Spark would leave to one task holds seconds of parsing,
+    so a tiny one is dealt out over the cores. A larger one is never shuffled. Unless ``all_fetches``
+    matter, it is spared most fetches that a later one supersedes; each URL's latest is always there.
+    """
+    fetches = read_table(spark, data_dir, "site_pages")
+    if estimated_bytes(fetches) <= TINY_TABLE_BYTES:
+        return fetches.repartition(spark.sparkContext.defaultParallelism, "url")
+    return fetches if all_fetches else _without_superseded(fetches)
 
 
 def stream_table(
@@ -37,11 +56,15 @@ def stream_table(
     return reader.parquet(path)
 
 
-def _spread_if_tiny(table: DataFrame, key: str) -> DataFrame:
-    """Deal a table of one or two splits out over the cores. Any larger one is not shuffled.
-
-    Markup compresses so well that a few megabytes, which Spark would leave to one task, hold seconds
-    of parsing.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= 2 < cores else table
+def _without_superseded(fetches: DataFrame) -> DataFrame:
+    """The fetches without the older ones of the most often fetched URLs, found from two narrow columns."""
+    page = F.sha2("url", 256)
+    refetched = (
+        fetches.groupBy(page.alias("page"))
+        .agg(F.count("*").alias("fetch_count"), F.max("fetched_at").alias("newest"))
+        .filter("fetch_count > 1")
+        .orderBy(F.desc("fetch_count"))
+        .limit(MAX_REFETCHED_URLS)
+    )
+    superseded = (page == F.col("page")) & (F.col("fetched_at") < F.col("newest"))
+    return fetches.join(F.broadcast(refetched), superseded, "left_anti")

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder and becomes current when a small commit record names it::
 
-    root/version=000002-3f9a1c0b/part-....parquet
-    root/_commits/000002.json
+    root/version=000000002-3f9a1c0b/part-....parquet
+    root/_commits/000000002.json
 
 A job that stops half way therefore leaves the earlier version intact, and a job may read the table
 that it is about to replace. Earlier versions are kept. There must be one writer at a time.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.sources import filesystem
+from serpsmith.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,17 @@ class VersionedFolder:
         self._latest: Version | None = None
 
     def latest(self) -> Version | None:
-        number = known = self._latest.number if self._latest else 0
-        while filesystem.exists(self.spark, self._record(number + 1)):
-            number += 1
-        if number > known:
-            self._latest = self._load(number)
+        """The current version. Records are numbered without gaps, so a search finds it without listing."""
+
+        def is_unwritten(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._record(number))
+
+        known, ahead = self._latest.number if self._latest else 0, 1
+        while not is_unwritten(known + ahead):
+            ahead *= 2
+        if ahead > 1:
+            newer = bisect_left(range(known + 1, known + ahead), True, key=is_unwritten)
+            self._latest = self._load(known + newer)
         return self._latest
 
     def version_count(self) -> int:
@@ -62,17 +70,27 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
         return f"{self.root}/{version.folder}"
 
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded and abandoned writes, for a retention job to archive or remove."""
+        current = self.latest()
+        if current is None:
+            return []
+        needed = {current.folder, *current.partitions.values()}
+        names = filesystem.child_names(self.spark, self.root)
+        earlier = [name for name in names if "version=" < name < f"version={current.number + 1:09d}"]
+        return [f"{self.root}/{name}" for name in sorted(earlier) if name not in needed]
+
     @contextmanager
     def next_version(self, label: str = "") -> Iterator[Version]:
         """Yield a version to write to, and commit it if the block ends without an error."""
         number = self.version_count() + 1
-        version = Version(number, label, f"version={number:06d}-{uuid.uuid4().hex[:8]}")
+        version = Version(number, label, f"version={number:09d}-{uuid.uuid4().hex[:8]}")
         yield version
         filesystem.create_text(self.spark, self._record(number), json.dumps(asdict(version)))
         self._latest = version
 
     def _record(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:06d}.json"
+        return f"{self.root}/_commits/{number:09d}.json"
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(filesystem.read_text(self.spark, self._record(number))))
@@ -140,15 +158,3 @@ class PartitionedTable(VersionedFolder):
             for name in filesystem.child_names(self.spark, self.path(version)):
                 if name.startswith(prefix):
                     version.partitions[name.removeprefix(prefix)] = version.folder
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan a plain append-only Parquet table that may not exist yet."""
-    if not filesystem.exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)

@@ -19,7 +19,8 @@ from serpsmith.functions.dates import (
 from serpsmith.operators.anomalies import origin_signals, shows_all
 from serpsmith.operators.sessions import NOT_SET, is_engaged
 from serpsmith.settings import Settings
-from serpsmith.sources.versioned import PartitionedTable, VersionedTable, read_if_written
+from serpsmith.sources.appended import AppendedTable
+from serpsmith.sources.versioned import PartitionedTable, VersionedTable
 from serpsmith.streaming.live_table import LiveTable, cached
 
 _SEEN_SCHEMA = "event_id bigint, batch_id bigint, week date"
@@ -39,6 +40,7 @@ class LiveEventTable(LiveTable):
     ):
         super().__init__(spark, root, settings)
         self.in_arrival_order = in_arrival_order
+        self.seen = AppendedTable(spark, f"{root}/seen", _SEEN_SCHEMA, "week")
 
     @abstractmethod
     def relevant(self, events: DataFrame) -> DataFrame:
@@ -70,9 +72,8 @@ class LiveEventTable(LiveTable):
             return once
         # The calendar bounds the number of weeks.
         weeks = [row[0] for row in batch.select(utc_week("event_ts")).distinct().collect()]
-        seen = read_if_written(self.spark, f"{self.root}/seen", _SEEN_SCHEMA)
         # A replayed batch must not find its own ids.
-        earlier = seen.filter(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
+        earlier = self.seen.read().filter(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
         return once.join(earlier, "event_id", "left_anti")
 
     def _remember(self, events: DataFrame, batch_id: int) -> None:
@@ -81,7 +82,7 @@ class LiveEventTable(LiveTable):
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             utc_week("event_ts").alias("week"),
         )
-        ids.hint("rebalance", "week").write.parquet(f"{self.root}/seen", "append", "week")
+        self.seen.append(ids)
 
 
 class LiveSessions(LiveEventTable):

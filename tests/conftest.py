@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import os
+import random
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import session_settings
+from tests import odd_tables
+from tests.helpers import load, session_settings, write_tables
+
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "odd").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -34,13 +40,25 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLE_SETS", "sf0.01,odd").split(","))
+@pytest.fixture(scope="session", params=TABLE_SETS)
 def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """Each set of sample tables in turn. ``odd`` has extra nulls and repeated rows."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("this copy of the sample tables has no odd set")
-    return str(folder)
+    """Each chosen set of sample tables."""
+    return _sample_set(data_root, request.param)
+
+
+@pytest.fixture(scope="session", params=[*TABLE_SETS, "generated"])
+def any_dir(request: pytest.FixtureRequest, spark, data_root: Path, tmp_path_factory) -> str:
+    """Each chosen set of sample tables, and one whose pages, search rows and speed readings are generated."""
+    if request.param != "generated":
+        return _sample_set(data_root, request.param)
+    chance = random.Random(2)
+    return write_tables(
+        tmp_path_factory.mktemp("generated"),
+        web_events=load(str(data_root / "sf0.001"), "web_events"),
+        site_pages=odd_tables.site_pages(chance),
+        **odd_tables.search_tables(chance),
+        **odd_tables.speed_tables(chance),
+    )
 
 
 @pytest.fixture
@@ -48,3 +66,8 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast, as on a cluster."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+def _sample_set(root: Path, name: str) -> str:
+    """``odd`` is ``sf0.01`` plus nulls and repeated rows. Where it is absent, ``sf0.01`` stands in."""
+    return str(root / ("sf0.01" if name == "odd" and not (root / name).exists() else name))

@@ -139,5 +139,6 @@ def _sort_key(value: object) -> tuple:
 
 def _same(found: object, sought: object) -> bool:
     if isinstance(found, float) and isinstance(sought, int | float):
-        return math.isclose(found, sought, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(found) and math.isnan(sought)
+        return both_nan or math.isclose(found, sought, rel_tol=1e-9, abs_tol=1e-12)
     return found == sought

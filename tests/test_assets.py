@@ -45,29 +45,29 @@ def blocking(page: crawl.Page) -> tuple[int, int, int]:
 
 
 @pytest.fixture(scope="module")
-def current(data_dir) -> dict[str, crawl.Page]:
-    return crawl.current_pages(data_dir)
+def current(any_dir) -> dict[str, crawl.Page]:
+    return crawl.current_pages(any_dir)
 
 
-def test_assets_match_brute_force(spark, data_dir, current):
-    assert_rows(speed.page_assets(spark, data_dir), [row for page in current.values() for row in page.assets()])
+def test_assets_match_brute_force(spark, any_dir, current):
+    assert_rows(speed.page_assets(spark, any_dir), [row for page in current.values() for row in page.assets()])
 
 
-def test_findings_match_brute_force(spark, data_dir, current):
+def test_findings_match_brute_force(spark, any_dir, current):
     expected = [row for page in current.values() for row in findings(page)]
-    assert_rows(speed.asset_findings(spark, data_dir), expected)
+    assert_rows(speed.asset_findings(spark, any_dir), expected)
 
 
-def test_blocking_counts_match_brute_force(spark, data_dir, current):
+def test_blocking_counts_match_brute_force(spark, any_dir, current):
     expected = [(url, *blocking(page)) for url, page in current.items()]
-    assert_rows(speed.render_blocking_counts(spark, data_dir), expected)
+    assert_rows(speed.render_blocking_counts(spark, any_dir), expected)
 
 
-def test_speed_audit_matches_brute_force(spark, data_dir, current):
-    runs = {run["run_id"]: run for run in load(data_dir, "lab_runs")}
-    assessed = run_sql(speed_sql.VITALS_ASSESSMENT_SQL, data_dir).to_pylist()
+def test_speed_audit_matches_brute_force(spark, any_dir, current):
+    runs = {run["run_id"]: run for run in load(any_dir, "lab_runs")}
+    assessed = run_sql(speed_sql.VITALS_ASSESSMENT_SQL, any_dir).to_pylist()
     expected = []
-    for weight in run_sql(speed_sql.PAGE_WEIGHT_SQL, data_dir).to_pylist():
+    for weight in run_sql(speed_sql.PAGE_WEIGHT_SQL, any_dir).to_pylist():
         run, page = runs[weight["run_id"]], current.get(weight["url"])
         field = [row for row in assessed if (row["origin"], row["device"]) == (run["origin"], run["device"])]
         counts = Counter(finding[2] for finding in findings(page)) if page else None
@@ -80,7 +80,7 @@ def test_speed_audit_matches_brute_force(spark, data_dir, current):
             "font_findings": page and counts["font_no_swap"] + counts["font_no_preconnect"],
         }
         expected.append(run | weight | results)
-    assert_rows(speed.speed_audit(spark, data_dir), expected)
+    assert_rows(speed.speed_audit(spark, any_dir), expected)
 
 
 def test_odd_assets(spark, tmp_path):

@@ -6,9 +6,10 @@ import pytest
 
 from serpsmith.operators.purge import purge_urls
 from serpsmith.plans import metadata
+from serpsmith.sources.appended import AppendedTable
 from serpsmith.sources.csv_files import read_issue_exports, read_master_csv, write_master_csv
 from serpsmith.sources.schemas import TABLES
-from serpsmith.sources.versioned import PartitionedTable, VersionedTable
+from serpsmith.sources.versioned import PartitionedTable, VersionedFolder, VersionedTable
 from tests.helpers import assert_rows, frame, master_row, session_settings, write_tables
 
 AWKWARD = ['"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " ", "\t x\xa0", "NA", "null", "#x", ""]
@@ -90,3 +91,22 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert_rows(table.read(), [(days[0], 1), (days[2], 2)])
     assert_rows(table.read(days[1:]), [(days[2], 2)])
     assert table.partitions()["2026-01-01"] == untouched
+    assert table.unused_paths() == []
+    table.replace(days[:1], spark.createDataFrame([], schema))
+    assert table.unused_paths() == [f"{tmp_path}/{untouched}"]
+
+
+def test_the_current_version_is_found_among_many(spark, tmp_path):
+    writer = VersionedFolder(spark, str(tmp_path))
+    for number in range(1, 10):
+        with writer.next_version(str(number)):
+            pass
+        assert VersionedFolder(spark, str(tmp_path)).latest().label == str(number)
+
+
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path):
+    staged = tmp_path / "_temporary" / "0" / "task_20260101_0001_m_000000"
+    spark.range(5).write.parquet(str(staged))
+    table = AppendedTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1))
+    assert_rows(table.read(), [(0,)])

@@ -42,7 +42,7 @@ def test_lookup_matches_brute_force(spark, data_dir):
 
 
 def test_templates_match_brute_force(spark, data_dir):
-    entries = {key: entry for key, entry in shop.last_entries(shop.menu_entries(data_dir)).items()}
+    entries = shop.last_entries(shop.menu_entries(data_dir))
     subjects = [
         master_row(
             0,
@@ -101,7 +101,7 @@ def test_a_menu_may_nest_deeper_than_python_recurses(spark, tmp_path):
 
 def test_menu_files_and_a_missing_language(spark, tmp_path, caplog):
     (tmp_path / "menu_es.html").write_text(MENU.replace("menu-geo", "other"), encoding="utf-8")
-    inputs = JobInputs(menus=read_menu_files(spark, str(tmp_path), Shop()))
+    inputs = JobInputs(menus=read_menu_files(spark, str(tmp_path)))
     job = MetadataJob(spark, str(tmp_path / "work"), inputs, Shop())
     job.build_lookup()
     assert [row["label"] for row in records(job.lookup.read(["es"]))] == [row[3] for row in ENTRIES[:-1]]

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from serpsmith.plans import metadata
-from serpsmith.plans.metadata_job import LIVE_STAGES, JobInputs, MetadataJob
+from serpsmith.plans.metadata_job import CHECK_STAGES, LIVE_STAGES, REPAIR_STAGES, JobInputs, MetadataJob
 from serpsmith.settings import Shop
 from serpsmith.sources import filesystem
 from serpsmith.sources.change_sets import read_change_set
@@ -95,6 +95,15 @@ def test_a_finished_master_publishes_nothing_more(spark, data_root, tmp_path):
     assert read_change_set(spark, second.change_sets.path()).isEmpty()
 
 
+def test_a_later_crawl_reopens_a_finished_job(spark, data_root, tmp_path):
+    data, work = str(data_root / "sf0.001"), str(tmp_path)
+    job = MetadataJob(spark, work, JobInputs(), Shop())
+    metadata.metadata_resume_run(spark, data, work_dir=work)
+    assert job.remaining_stages(live=True) == []
+    metadata.recrawl_master_merge(spark, data, work_dir=work)
+    assert job.remaining_stages(live=True) == [*REPAIR_STAGES, *CHECK_STAGES, *LIVE_STAGES]
+
+
 def test_validation_hands_editors_a_sample_and_a_verdict(spark, tmp_path, caplog):
     master = [
         master_row(seq, new_title="x" * (29 + seq % 2), title_action="trimmed" * (seq < 10))

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.operators import ordering, repair, skew
-from serpsmith.plans import markup, metadata, pages, search, speed, traffic
+from serpsmith.operators import markup, ordering, repair, skew
+from serpsmith.plans import metadata, pages, search, speed, traffic
 from serpsmith.settings import Shop
+from serpsmith.sources import tables
 from serpsmith.sources.tables import read_table
 from tests.helpers import assert_rows, records, session_settings
 
@@ -31,6 +32,7 @@ JOINING_JOBS = [
     speed.field_vitals_p75,
     speed.lab_matrix,
     speed.lab_field_gap,
+    speed.speed_audit,
 ]
 
 
@@ -66,6 +68,8 @@ def test_the_paths_for_large_data_give_the_same_rows(spark, small, monkeypatch,
     expected = records(job(spark, small))
     monkeypatch.setattr(skew, "ROWS_PER_SHARE", 1)
     monkeypatch.setattr(ordering, "VALUES_PER_TASK", 2)
+    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_REFETCHED_URLS", 2)
     with session_settings(spark, UNMERGED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(job(spark, small), expected)
 
@@ -108,8 +112,7 @@ def test_rule_stages_neither_shuffle_nor_leave_the_jvm(spark, small, capsys):
 
 
 def test_html_is_parsed_once_and_before_the_only_shuffle(spark, small, capsys):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        plan = plan_of(markup.markup_audit(spark, small), capsys)
+    plan = plan_of(markup.audit_markup(markup.extract_markup(read_table(spark, small, "site_pages"), Shop())), capsys)
     assert re.findall("Exchange|ArrowEvalPython|FileScan", plan) == ["Exchange", "ArrowEvalPython", "FileScan"]
 
 

@@ -92,7 +92,8 @@ def test_funnel_rates(spark, tmp_path):
 def test_the_report_date_and_period_are_settings(spark, tmp_path):
     data = write_tables(tmp_path, web_events=[event(1, at(0, "2020-02-29"), "purchase", quantity=2)])
     settings = replace(DEFAULTS, calendar=Calendar(report_date=date(2020, 3, 7), period_days=7))
-    report = {row.pop("metric"): tuple(row.values()) for row in records(traffic.conversion_report(spark, data, settings))}
+    rows = records(traffic.conversion_report(spark, data, settings))
+    report = {row.pop("metric"): tuple(row.values()) for row in rows}
     assert report["units_purchased"] == (0, 2, -1)
     assert report["item_views"] == (0, 0, None)
     assert report["purchase_per_view"] == (None, None, None)

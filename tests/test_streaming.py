@@ -118,8 +118,8 @@ def test_events_are_stored_once_however_often_they_are_loaded(spark, tmp_path):
     for batch in (events[2:4], events, events):
         report = store.load(frame(spark, "web_events", batch))
     today, yesterday = at().date(), at(-1).date()
-    assert_rows(store.events().select("event_id", "event_date"), [(1, today), (2, yesterday)])
-    assert_rows(store.quarantine().select("event_id", "verdict"), [(3, "no_user"), (4, "no_name")])
+    assert_rows(store.events.read().select("event_id", "event_date"), [(1, today), (2, yesterday)])
+    assert_rows(store.quarantine.read().select("event_id", "verdict"), [(3, "no_user"), (4, "no_name")])
     assert (tmp_path / "events" / f"event_date={yesterday}").is_dir()
     counted = [(today, verdict, 1, 0, 0) for verdict in ("loaded", "no_user", "no_name")]
     assert_rows(report, [*counted, (yesterday, "loaded", 1, 1, 1)])
@@ -137,4 +137,4 @@ def test_search_exports_load_in_any_order_and_twice(spark, tmp_path):
     facts = store.facts.read().drop("exported_at")
     assert_matches_sql(facts, search_sql.SEARCH_FACT_LOAD_SQL, write_tables(tmp_path, search_daily=rows))
     assert_rows(facts.select("row_id"), [(1,), (5,), (6,)])
-    assert_rows(store.quarantine().select("row_id"), [(7,), (8,), (9,), (10,)])
+    assert_rows(store.quarantine.read().select("row_id"), [(7,), (8,), (9,), (10,)])
