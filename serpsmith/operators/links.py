@@ -157,7 +157,7 @@ def rank_pages(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.01)
             **sums,
         )
         if _rank_error(measured, floor, damping**_STEPS_PER_SAVE) <= tolerance:
-            link_rank = F.col("rank") * (measured["pages"] / measured["total"])
+            link_rank = F.greatest(F.col("rank") * (measured["pages"] / measured["total"]), F.lit(1 - damping))
             return graph.pages.join(state, "page").select("url", link_rank.alias("link_rank"))
 
 

@@ -159,7 +159,8 @@ def _condense(
 ) -> DataFrame:
     # A slot is no longer than the gap, so it cannot hold a pause, and it lies within one date.
     slot = time_slot("event_ts", math.gcd(rules.gap_seconds, DAY_SECONDS))
-    events = singles.dropDuplicates(["event_id"]).withColumn("slot", slot)
+    # The id alone decides. With the texts in the key as well, Spark hashes the rows instead of sorting them.
+    events = singles.dropDuplicates(["event_id", "event_name", *landing]).withColumn("slot", slot)
     slot_key, sides = ["user_id", "slot"], []
     if funnel_order:
         # A session's mark is also that of its slot, so it is enough to split spans at each slot's marks.

@@ -19,6 +19,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
     if batch.is_cached:
         yield batch
         return
+    # Lets a small batch be cached in few partitions. The session is the stream's own copy.
+    batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     try:
         yield batch.persist()
     finally:

@@ -16,9 +16,9 @@ TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "odd").split(",")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session in a time zone far from UTC, which no result may depend on. Tasks get one retry."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

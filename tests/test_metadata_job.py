@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from serpsmith.plans import metadata
 from serpsmith.plans.metadata_job import CHECK_STAGES, LIVE_STAGES, REPAIR_STAGES, JobInputs, MetadataJob
@@ -78,6 +79,19 @@ def test_a_run_stopped_at_every_write_ends_like_an_unbroken_one(spark, data_root
         assert_rows(output, records(unbroken[name]))
 
 
+def test_retried_tasks_neither_double_rows_nor_counts(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("this task's executor is lost")
+
+    saved = frame(spark, "master_urls", [master_row(seq, title="Mar", issue="title_too_short") for seq in range(40)])
+    inputs = JobInputs(saved_master=saved.mapInArrow(fail_once, saved.schema))
+    job = MetadataJob(spark, str(tmp_path), inputs, Shop())
+    assert column(job.repair_titles(), "seq") == list(range(40))
+    assert job.counts["title_repair"] == {"fixed": 40, "needs_ai": 0, "manual_review": 0}
+
+
 def test_a_finished_master_publishes_nothing_more(spark, data_root, tmp_path):
     inputs = metadata.read_inputs(spark, str(data_root / "sf0.001"), "saved_master", "resources", "replies")
     first = MetadataJob(spark, str(tmp_path / "first"), inputs, Shop())

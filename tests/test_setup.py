@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,15 @@ from serpsmith.sources.schemas import TABLES
 from tests.helpers import assert_rows, records, write_tables
 
 EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "examples" / "shop.toml")
+JOB_DOCS = Path(__file__).parents[1] / "docs" / "jobs.md"
+# The reports whose lines are there even without data.
+FIXED_ROWS = {
+    "overview_report": 9,
+    "conversion_report": 7,
+    "funnel_steps": 5,
+    "url_pattern_purge": 1,
+    "crawl_issue_summary": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +33,11 @@ def no_rows(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", cli.jobs())
-def test_every_job_copes_with_empty_tables(spark, no_rows, name):
-    fixed_rows = {"overview_report": 9, "conversion_report": 7, "funnel_steps": 5, "url_pattern_purge": 1}
-    fixed_rows["crawl_issue_summary"] = 1
-    assert len(records(cli.jobs()[name](spark, no_rows))) == fixed_rows.get(name, 0)
+def test_every_job_copes_with_empty_tables_and_returns_its_documented_columns(spark, no_rows, name):
+    result = cli.jobs()[name](spark, no_rows)
+    assert len(records(result)) == FIXED_ROWS.get(name, 0)
+    documented = re.search(rf"### {name}\n.*?- Returns `(.*?)`", JOB_DOCS.read_text("utf-8"), re.DOTALL)[1]
+    assert ", ".join(map(" ".join, result.dtypes)) == documented
 
 
 def test_settings_from_a_file(tmp_path):
@@ -51,6 +62,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_running_a_job_from_the_command_line(spark, data_root, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "funnel_steps" in capsys.readouterr().out
