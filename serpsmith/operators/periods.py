@@ -12,6 +12,14 @@ from serpsmith.settings import Period
 from serpsmith.workspace import materialize
 
 
+def select_period(
+    rows: DataFrame, day: str, period: Period | None = None, without: Period | None = None
+) -> DataFrame:
+    """The rows whose ``day`` lies in the period, if one is given, and not in the one to go ``without``."""
+    rows = rows.filter(day_in(day, period)) if period else rows
+    return rows.filter(~day_in(day, without)) if without else rows
+
+
 def compare_periods(
     rows: DataFrame,
     day: str,
@@ -25,7 +33,7 @@ def compare_periods(
     ``measure(rows, key)`` computes the metrics per value of a key. In a period without rows, those
     named in ``totals`` are 0 and those in ``ratios`` are null.
     """
-    both = rows.filter(day_in(day, Period(period.previous().first, period.last)))
+    both = select_period(rows, day, period.with_previous())
     per_period = measure(both.withColumn("is_current", day_in(day, period)), "is_current")
 
     def value(metric: str, condition: str) -> str:

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import DAY_SECONDS, seconds_between, time_slot, utc_day
+from serpsmith.functions.dates import DAY_SECONDS, instant_in, seconds_between, time_slot, utc_day
 from serpsmith.functions.urls import ECOMMERCE, content_segment
 from serpsmith.operators.skew import join_lookup, split_hot
-from serpsmith.settings import SessionRules, Settings
+from serpsmith.settings import Period, SessionRules, Settings
+from serpsmith.workspace import materialize_measured
 
 NOT_SET = "(not set)"
 SESSION_KEY = ("user_id", "session_start")
@@ -35,6 +37,7 @@ FUNNEL_MARKS = {
 
 # A user with more events than this is condensed before the shuffle.
 BUSY_USER_EVENTS = 20_000
+_SLOTS_PER_MARGIN = 48
 
 # What each span adds to its session. The optimizer drops those that a job does not use.
 _AMOUNTS = {
@@ -50,6 +53,30 @@ _AMOUNTS = {
 }
 
 
+def events_around(events: DataFrame, period: Period, rules: SessionRules, first_visits: bool = False) -> DataFrame:
+    """The events from which all sessions that touch the period come out as from the whole table.
+
+    These are the period's events and a margin on either side, a filter that reaches the scan. A session
+    can only cross a margin if its user is active in every slot of it, and those few users keep their
+    whole history. With ``first_visits``, all of these are kept too, which ``is_new`` depends on.
+    """
+    margin = timedelta(days=math.ceil(_SLOTS_PER_MARGIN * rules.gap_seconds / DAY_SECONDS))
+    near = instant_in("event_ts", Period(period.first - margin, period.last + margin))
+    restless, counted = materialize_measured(
+        events.filter(near & ~instant_in("event_ts", period) & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count_distinct(time_slot("event_ts", rules.gap_seconds)).alias("slots"))
+        .filter(F.col("slots") >= _SLOTS_PER_MARGIN - 1),
+        "restless-users",
+        users=F.count("*"),
+    )
+    needed = near | F.col("event_name").eqNullSafe("first_visit") if first_visits else near
+    if not counted["users"]:
+        return events.filter(needed)
+    histories = join_lookup(events.filter(~needed), restless, ["user_id"], "left_semi", spread_by=["event_id"])
+    return events.filter(needed).unionByName(histories)
+
+
 def session_spans(
     events: DataFrame,
     settings: Settings,
@@ -113,7 +140,7 @@ def sessionize(
     """One row per session: a user's events up to a pause longer than the gap.
 
     Only the ``attributes`` asked for are read and shuffled. A session ``is_new`` if it holds the user's
-    earliest ``first_visit``, which is why sessions are formed from all events before a period is chosen.
+    earliest ``first_visit``. Never cut ``events`` to a period other than with :func:`events_around`.
     """
     rules = settings.sessions
     return (

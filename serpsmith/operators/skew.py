@@ -55,6 +55,14 @@ def join_lookup(
     return dealt.drop(*helpers).join(copied.drop(*helpers), [*on, "_share"], how).drop("_share")
 
 
+def narrow_without_shuffle(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the documents with one of the keys if those can be broadcast, and otherwise all of them.
+
+    It spares parsing documents that a later join would drop, which is not worth shuffling them for.
+    """
+    return documents.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else documents
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
     """The hash and the row count of the most frequent keys. A null key is a key like any other."""
     return F.broadcast(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import day_in
 from serpsmith.operators import models, search
 from serpsmith.operators.master import issue_rows
-from serpsmith.operators.sessions import NOT_SET, sessionize, without_blog
+from serpsmith.operators.periods import select_period
+from serpsmith.operators.sessions import NOT_SET, events_around, sessionize, without_blog
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.search_store import SearchStore
 from serpsmith.sources.tables import read_table
@@ -90,10 +90,10 @@ def repair_priority(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def landing_page_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each page's search exposure beside the sessions and revenue that it opened in the same days."""
-    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings, ["landing_page"])
-    sessions = without_blog(sessions).filter(
-        day_in("session_date", settings.calendar.current_search) & (F.col("landing_page") != NOT_SET)
-    )
+    period = settings.calendar.current_search
+    events = events_around(read_table(spark, data_dir, "web_events"), period, settings.sessions)
+    sessions = without_blog(sessionize(events, settings, ["landing_page"]))
+    sessions = select_period(sessions, "session_date", period).filter(F.col("landing_page") != NOT_SET)
     return search.value_landing_pages(_current_facts(spark, data_dir, settings), sessions, settings.shop)
 
 
@@ -111,8 +111,7 @@ def _facts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 
 
 def _current_facts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    in_period = day_in("search_date", settings.calendar.current_search)
-    return _facts(spark, data_dir, settings).filter(in_period)
+    return select_period(_facts(spark, data_dir, settings), "search_date", settings.calendar.current_search)
 
 
 def _watched(spark: SparkSession, data_dir: str, kind: str, column: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serpsmith.functions.dates import day_in
 from serpsmith.operators import assets, speed
-from serpsmith.operators.sessions import sessionize, without_blog
+from serpsmith.operators.periods import select_period
+from serpsmith.operators.sessions import events_around, sessionize, without_blog
+from serpsmith.operators.skew import narrow_without_shuffle
 from serpsmith.settings import DEFAULTS, Settings
-from serpsmith.sources.sizes import fits_broadcast
 from serpsmith.sources.tables import read_fetches, read_table
 
 
@@ -85,11 +85,8 @@ def lab_field_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole audit on one line per tested page and device: lab, payload, field verdict and causes."""
-    runs, fetches = read_table(spark, data_dir, "lab_runs"), read_fetches(spark, data_dir)
-    tested = runs.select("url").distinct()
-    # Pages that were never tested need no parsing, but skipping them is not worth a shuffle of HTML.
-    if fits_broadcast(tested):
-        fetches = fetches.join(tested, "url", "left_semi")
+    runs = read_table(spark, data_dir, "lab_runs")
+    fetches = narrow_without_shuffle(read_fetches(spark, data_dir), runs.select("url"))
     return speed.audit_speed(
         speed.weigh_pages(runs),
         vitals_assessment(spark, data_dir, settings),
@@ -99,8 +96,10 @@ def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def bounce_by_speed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether sessions that land on pages with a slow largest paint bounce more and buy less."""
-    sessions = sessionize(read_table(spark, data_dir, "web_events"), settings, ["landing_page", "device"])
-    sessions = without_blog(sessions).filter(day_in("session_date", settings.calendar.field_vitals))
+    period = settings.calendar.field_vitals
+    events = events_around(read_table(spark, data_dir, "web_events"), period, settings.sessions)
+    sessions = without_blog(sessionize(events, settings, ["landing_page", "device"]))
+    sessions = select_period(sessions, "session_date", period)
     samples = _field_samples(spark, data_dir, settings, "LCP")
     limits = next(each for each in settings.vitals if each.metric == "LCP")
     rates = speed.relate_bounces_to_speed(sessions, speed.page_percentiles(samples), limits)

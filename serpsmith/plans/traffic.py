@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import day_in
 from serpsmith.operators import anomalies, funnel, models, traffic
-from serpsmith.operators.periods import compare_periods
+from serpsmith.operators.periods import compare_periods, select_period
 from serpsmith.operators.sessions import (
     LANDING_ATTRIBUTES,
     SESSION_KEY,
+    events_around,
     session_spans,
     sessionize,
     without_blog,
@@ -57,10 +57,13 @@ def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
     def measure(sessions: DataFrame, key: str) -> DataFrame:
         return traffic.session_kpis(sessions, key).withColumnRenamed("session_count", "sessions")
 
+    period = settings.calendar.current
+    events = read_table(spark, data_dir, "web_events")
+    events = events_around(events, period.with_previous(), settings.sessions, first_visits=True)
     return compare_periods(
-        without_blog(_sessions(spark, data_dir, settings)),
+        without_blog(sessionize(events, settings, attributes=())),
         "session_date",
-        settings.calendar.current,
+        period,
         measure,
         totals=("total_users", "new_users", "sessions", "engaged_sessions"),
         ratios=("sessions_per_user", *traffic.ENGAGEMENT_RATIOS),
@@ -69,10 +72,12 @@ def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def conversion_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, units and conversion ratios in the current period against the one before."""
+    period = settings.calendar.current
+    events = events_around(read_table(spark, data_dir, "web_events"), period.with_previous(), settings.sessions)
     return compare_periods(
-        _shop_spans(spark, data_dir, settings),
+        without_blog(session_spans(events, settings, attributes=())),
         "event_date",
-        settings.calendar.current,
+        period,
         traffic.commerce_kpis,
         totals=("revenue", "units_purchased", "item_views", "cart_additions"),
         ratios=("cart_per_view", "purchase_per_cart", "purchase_per_view"),
@@ -81,14 +86,16 @@ def conversion_report(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current period's events at each step of the funnel, to show where it narrows."""
-    spans = _shop_spans(spark, data_dir, settings)
-    return funnel.count_steps(spans.filter(day_in("event_date", settings.calendar.current)))
+    period = settings.calendar.current
+    events = events_around(read_table(spark, data_dir, "web_events"), period, settings.sessions)
+    spans = without_blog(session_spans(events, settings, attributes=()))
+    return funnel.count_steps(select_period(spans, "event_date", period))
 
 
 def audience_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Users and sessions per month, by device and in all, without the period that robots spoiled."""
     sessions = without_blog(_sessions(spark, data_dir, settings, "device"))
-    sessions = sessions.filter(~day_in("session_date", settings.calendar.spoiled))
+    sessions = select_period(sessions, "session_date", without=settings.calendar.spoiled)
     month = F.trunc("session_date", "month").alias("month_start")
     return traffic.session_kpis(traffic.with_total(sessions, "device"), month, "device").select(
         "month_start", "device", "total_users", "new_users", "session_count", "sessions_per_user"
@@ -98,7 +105,7 @@ def audience_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def engagement_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Engagement by source and device, for blog and shop, without the period that robots spoiled."""
     sessions = _sessions(spark, data_dir, settings, "traffic_source", "device")
-    sessions = sessions.filter(~day_in("session_date", settings.calendar.spoiled))
+    sessions = select_period(sessions, "session_date", without=settings.calendar.spoiled)
     by = ("segment", "traffic_source", "device")
     return traffic.session_kpis(sessions, *by).select(
         *by, "session_count", "engaged_sessions", *traffic.ENGAGEMENT_RATIOS
@@ -114,8 +121,10 @@ def ecommerce_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def traffic_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current period's sessions by device, source, browser, city, landing page and event name."""
     dimensions = ("device", "traffic_source", "browser", "city", "landing_page")
-    spans = _shop_spans(spark, data_dir, settings, *dimensions)
-    return traffic.break_down(spans.filter(day_in("session_date", settings.calendar.current)), dimensions)
+    period = settings.calendar.current
+    events = events_around(read_table(spark, data_dir, "web_events"), period, settings.sessions, first_visits=True)
+    spans = without_blog(session_spans(events, settings, dimensions))
+    return traffic.break_down(select_period(spans, "session_date", period), dimensions)
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

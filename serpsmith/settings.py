@@ -129,6 +129,9 @@ class Period:
         """The period of the same length that ends the day before this one starts."""
         return Period.ending(self.first - timedelta(days=1), self.days)
 
+    def with_previous(self) -> Period:
+        return Period(self.previous().first, self.last)
+
 
 @dataclass(frozen=True)
 class Calendar:

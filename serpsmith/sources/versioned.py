@@ -154,7 +154,8 @@ class PartitionedTable(VersionedFolder):
         prefix = f"{self.partition_by}="
         with self.next_version(label) as version:
             rows.write.partitionBy(self.partition_by).parquet(self.path(version))
-            version.partitions.update(kept)
-            for name in filesystem.child_names(self.spark, self.path(version)):
-                if name.startswith(prefix):
-                    version.partitions[name.removeprefix(prefix)] = version.folder
+            names = filesystem.child_names(self.spark, self.path(version))
+            written = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+            if strays := kept.keys() & written:
+                raise ValueError(f"Rows fall into stored partitions that are not being replaced: {strays}")
+            version.partitions.update(kept | dict.fromkeys(written, version.folder))

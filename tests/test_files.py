@@ -91,9 +91,13 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert_rows(table.read(), [(days[0], 1), (days[2], 2)])
     assert_rows(table.read(days[1:]), [(days[2], 2)])
     assert table.partitions()["2026-01-01"] == untouched
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace([], spark.createDataFrame([(days[0], 9)], schema))
     assert table.unused_paths() == []
     table.replace(days[:1], spark.createDataFrame([], schema))
-    assert table.unused_paths() == [f"{tmp_path}/{untouched}"]
+    superseded, rejected = table.unused_paths()
+    assert superseded == f"{tmp_path}/{untouched}"
+    assert spark.read.parquet(rejected).first()["amount"] == 9
 
 
 def test_the_current_version_is_found_among_many(spark, tmp_path):

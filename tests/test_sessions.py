@@ -80,6 +80,22 @@ def test_the_gap_and_engagement_are_exact_to_the_microsecond(spark, gap):
     assert_rows(result.select("user_id", "duration_s", "engaged"), expected)
 
 
+@pytest.mark.parametrize("name", ["overview_report", "conversion_report", "funnel_steps", "traffic_breakdown"])
+def test_period_reports_see_sessions_and_first_visits_far_outside_the_period(spark, tmp_path, name):
+    def unbroken(user: int, day: str, days: int, landing: str) -> list[dict]:
+        pages = [SITE + landing] + [f"{SITE}/es/"] * (48 * days)
+        return [
+            event(10_000 * user + step, at(1800 * step, day), "view_item", user_id=user, page_url=page)
+            for step, page in enumerate(pages)
+        ]
+
+    events = unbroken(1, "2026-04-01", 40, "/es/blog/a") + unbroken(2, "2026-05-01", 5, "/es/")
+    events += unbroken(3, "2026-05-30", 6, "/ca/")
+    events += [event(n, at(0, day), "first_visit", user_id=4) for n, day in enumerate(["2026-01-01", "2026-05-10"])]
+    data = write_tables(tmp_path, web_events=events)
+    assert_matches_sql(getattr(traffic, name)(spark, data), getattr(traffic_sql, f"{name.upper()}_SQL"), data)
+
+
 def test_funnel_rates(spark, tmp_path):
     counts = {"view_item": 3027, "add_to_cart": 385, "begin_checkout": 362, "purchase": 100, "remove_from_cart": 54}
     names = [name for name, count in counts.items() for _ in range(count)]
