@@ -11,7 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.plans import catalog, markup, metadata, pages, search, speed, streams, traffic
-from serpsmith.plans.metadata_job import STAGES, JobInputs, MetadataJob
+from serpsmith.plans.metadata_job import LIVE_STAGES, STAGES, JobInputs, MetadataJob
+from serpsmith.session import session_builder
 from serpsmith.settings import DEFAULTS, load_settings
 from serpsmith.sources.csv_files import read_master_csv
 from serpsmith.sources.tables import has_table
@@ -46,7 +47,7 @@ def _run_job(options: argparse.Namespace) -> int:
     job = jobs()[options.job]
     keeps_state = "work_dir" in inspect.signature(job).parameters
     extra = {"work_dir": options.work} if keeps_state else {}
-    result = job(_session(), options.data, options.settings, **extra)
+    result = job(session_builder().getOrCreate(), options.data, options.settings, **extra)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -55,7 +56,9 @@ def _run_job(options: argparse.Namespace) -> int:
 
 
 def _run_metadata(options: argparse.Namespace) -> int:
-    spark, shop = _session(), options.settings.shop
+    if options.stage in LIVE_STAGES and not options.live:
+        raise SystemExit(f"The stage {options.stage} changes the shop and needs --live")
+    spark, shop = session_builder().getOrCreate(), options.settings.shop
     job = MetadataJob(spark, options.work, _metadata_inputs(spark, options), shop)
     if options.stage == "validation":
         return 0 if job.validate().ok else 1
@@ -73,10 +76,6 @@ def _metadata_inputs(spark: SparkSession, options: argparse.Namespace) -> JobInp
     return inputs if options.resume else replace(inputs, saved_master=None)
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("serpsmith").config("spark.ui.enabled", "false").getOrCreate()
-
-
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables")

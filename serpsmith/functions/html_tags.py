@@ -22,6 +22,7 @@ TEXT_ELEMENTS = ("script", "style", "title", "textarea")
 
 NAME_END = r"(?=[\s/>])"
 VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+# All up to the closing bracket. Quotes count only after "=", and hide any bracket between them.
 INSIDE_TAG = rf"(?>[^>=]*(?:=\s*{VALUE}[^>=]*)*+)"
 ATTRIBUTE_NAME = r"[^\s/>][^\s/=>]*"
 COMMENT = r"<!--[^-]*(?:-(?!->)[^-]*)*+(?:-->)?"
@@ -30,6 +31,7 @@ _ENTITY = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-
 
 
 def _text_of(name: str) -> str:
+    """A pattern for everything before the element's end tag."""
     return rf"(?>[^<]*(?:<(?!/{name}{NAME_END})[^<]*)*+)"
 
 
@@ -47,6 +49,7 @@ def _up_to(names: str) -> str:
 
 def tags(document: Column | str, *names: str) -> Column:
     """The tags with any of the names, as written, in document order. ``/head`` is an end tag."""
+    # Each match starts where the last ended (\G), captures the tag, and steps over it and its text.
     pattern = rf"(?is)\G{_up_to('|'.join(names))}(?=(<{INSIDE_TAG}>)){_TOKEN}"
     return F.regexp_extract_all(document, F.lit(pattern), 1)
 
@@ -62,8 +65,8 @@ def script_text(script: Column) -> Column:
 
 
 def head(document: Column | str) -> Column:
-    """The content of the ``head`` element, or '' if there is none."""
-    pattern = rf"(?is)\A{_up_to('head|body')}<head{INSIDE_TAG}>({_up_to('/head|body')})"
+    """The content of the ``head`` element. If a minifier dropped its tag, all that precedes the body."""
+    pattern = rf"(?is)\A(?:{_up_to('head|body')}<head{INSIDE_TAG}>)?({_up_to('/head|body')})"
     return F.regexp_extract(document, pattern, 1)
 
 
@@ -79,6 +82,7 @@ def tag_name(tag: Column | str) -> Column:
 
 def attributes(tag: Column | str) -> Column:
     """A start tag's lower-case attribute ``names`` and their undecoded ``values``."""
+    # Looking back at the opening quote lets one group capture all three spellings of a value.
     value = r"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
     pattern = F.lit(rf"\G(?>\A<[^\s/>]+|)[\s/]*({ATTRIBUTE_NAME}){value}")
     return F.struct(

@@ -20,13 +20,13 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
     """One row per script, link and image of each current page, numbered in document order.
 
     With ``keep_bare_pages``, a page without any gets one row of nulls, so that it shows in totals.
-    The rows stay partitioned by ``url``; grouping them by page needs no further shuffle.
     """
     pages = current_pages(
         fetches, tags=lambda document: html_tags.tags(document, *_ASSET_TAGS, *_SECTION_TAGS)
     )
     tag, name = F.col("tag"), F.col("tag_name")
     is_asset = name.isin(*_ASSET_TAGS)
+    # A partition is one document, and the pages already lie by URL.
     so_far = Window.partitionBy("url").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     # Each page gets a leading null, which is the row that stands for a bare page.
     numbered = (

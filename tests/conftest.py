@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from serpsmith.session import session_builder
 from tests import odd_tables
 from tests.helpers import load, session_settings, write_tables
 
@@ -18,15 +19,13 @@ TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "odd").split(",")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, which no result may depend on. Tasks get one retry."""
     session = (
-        SparkSession.builder.master("local[*,2]")
+        session_builder()
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
