@@ -61,6 +61,7 @@ def scripts(document: Column | str) -> Column:
 
 
 def script_text(script: Column) -> Column:
+    """The text of one result of :func:`scripts`."""
     return F.regexp_replace(script, rf"\A<{INSIDE_TAG}>", "")
 
 
@@ -77,6 +78,7 @@ def title_text(document: Column | str) -> Column:
 
 
 def tag_name(tag: Column | str) -> Column:
+    """The tag's name in lower case, with a leading slash for an end tag."""
     return F.lower(F.regexp_extract(tag, r"\A<(/?[^\s/>]+)", 1))
 
 

@@ -43,7 +43,8 @@ def translation(field: Column | str, lang_id: Column) -> Column:
 def with_translations(body: Column, updates: Column) -> Column:
     """The body with each (``field_name``, ``lang_id``, ``text``) set; null if it is not well-formed.
 
-    A missing language is added to its field. A missing field is not created.
+    A missing language is added to its field. A missing field is not created. Characters that XML
+    cannot carry become spaces.
     """
     return map_values(_patch_resource, pa.string(), body, updates)
 

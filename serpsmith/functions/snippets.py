@@ -26,10 +26,12 @@ def leading_segments(text: Column, limit: Column | int) -> Column:
 
 
 def with_ellipsis(text: Column, limit: int) -> Column:
+    """The text cut to the limit and ended with dots, which it gets even if nothing was cut."""
     return F.concat(F.substring(text, 1, limit - len(ELLIPSIS)), F.lit(ELLIPSIS))
 
 
 def long_suffix(lang: Column, shop: Shop) -> Column:
+    """The language's long brand suffix, or the short one for a language without."""
     return recode(lang, {each.code: each.long_suffix for each in shop.languages}, shop.short_suffix)
 
 
@@ -58,14 +60,17 @@ def shortened_title(title: Column, lang: Column, shop: Shop) -> Column:
 
 
 def extended_title(title: Column, lang: Column, shop: Shop) -> Column:
+    """A short title tidied and branded afresh."""
     return branded_title(without_brand(strip(title), shop), lang, shop)
 
 
 def place_label(label: Column, shop: Shop) -> Column:
+    """What a place's page is about, which its bare name would not say."""
     return F.concat(F.lit(shop.place_prefix), label)
 
 
 def label_title(label: Column, lang: Column, shop: Shop) -> Column:
+    """The template title: the label, cut to the limit even inside a word, and branded."""
     return branded_title(F.substring(label, 1, shop.title_length.longest), lang, shop)
 
 
@@ -96,6 +101,7 @@ def product_description(name: Column, lang: Column, shop: Shop) -> Column:
 
 
 def extended_description(description: Column, lang: Column, shop: Shop) -> Column:
+    """The description with the long suffix if that fits, else with as much of the short one as does."""
     longest = shop.description_length.longest
     long, short = _suffixes(lang, shop)
     suffix = F.when(F.length(description) + F.length(long) <= longest, long).otherwise(short)

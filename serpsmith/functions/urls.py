@@ -47,6 +47,7 @@ def content_segment(url: str, shop: Shop) -> Column:
 
 
 def slug(path: Column) -> Column:
+    """The path's last segment, which may be empty."""
     return F.substring_index(path, "/", -1)
 
 

@@ -84,6 +84,7 @@ def named_products(resources: DataFrame, shop: Shop) -> DataFrame:
 
 
 def needs_backfill() -> Column:
+    """Pending products whose title is empty. One of only white space counts as a title."""
     return F.expr("title = '' AND url_type = 'product' AND status = 'pending'")
 
 

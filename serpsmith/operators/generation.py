@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from serpsmith.workspace import materialize, materialize_measured
 log = logging.getLogger(__name__)
 
 STORE_SCHEMA = "request_key string, reply_text string, error_text string"
+_AFTER_ALL_DIGESTS = "g"
 _REQUESTS = {TITLE_TASK: title_requests, PAIR_TASK: pair_requests}
 
 
@@ -44,7 +45,7 @@ class LanguageModel:
     complete: Callable[[str, int, str], str]
     calls_per_second: float = 10.0
     concurrent_calls: int = 4
-    calls_per_save: int = 10_000
+    calls_per_save: int = 300
 
 
 def generate_replies(
@@ -92,8 +93,8 @@ def _ask_and_store(requests: DataFrame, model: LanguageModel, store: AppendedTab
     saves = math.ceil(counted["calls"] / model.calls_per_save)
     log.info("Asking the model %d times, saving %d times", counted["calls"], saves)
     # Digests are even, so equal ranges hold about equally many. Each reads only its part of the table.
-    borders = [f"{number * 16**8 // saves:08x}" for number in range(saves)]
-    for first, beyond in pairwise([*borders, "g"]):
+    borders = (f"{number * 16**8 // saves:08x}" for number in range(saves))
+    for first, beyond in pairwise(chain(borders, [_AFTER_ALL_DIGESTS])):
         portion = unasked.filter((F.col("request_key") >= first) & (F.col("request_key") < beyond))
         callers = portion.repartition(model.concurrent_calls, "request_key")
         store.append(callers.mapInPandas(_paced_caller(model), STORE_SCHEMA))
@@ -112,6 +113,7 @@ def _paced_caller(model: LanguageModel) -> Callable[[Iterator[pd.DataFrame]], It
                 last_call = time.monotonic()
                 try:
                     reply = complete(request.prompt, request.max_tokens, request.request_key)
+                    # A reply that is no storable text must fail here, for its own row alone.
                     answers.append((request.request_key, reply.encode().decode(), None))
                 except Exception as error:
                     answers.append((request.request_key, None, repr(error)))

@@ -118,6 +118,7 @@ def count_issues(master: DataFrame) -> DataFrame:
 
 
 def has_proposal() -> Column:
+    """Whether the row has a draft of either field."""
     return F.expr("new_title != '' OR new_meta != ''")
 
 

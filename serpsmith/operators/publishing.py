@@ -37,6 +37,7 @@ _FAILURES = {
 
 
 def needs_publishing(shop: Shop) -> Column:
+    """Pending proposals. A row that was written, or failed to be, is never sent again."""
     pending = has_proposal() & (F.col("status") == "pending")
     return pending & (validation_notes(shop) == "") if shop.publish_valid_only else pending
 
@@ -115,6 +116,7 @@ def reconcile_status(master: DataFrame, results: DataFrame, shop: Shop) -> DataF
 
 
 def success_log(results: DataFrame, live: bool) -> DataFrame:
+    """The rows that were written with the content system's answer, or would be with a preview."""
     result = (
         F.format_string("HTTP %d", "put_status")
         if live
@@ -124,6 +126,7 @@ def success_log(results: DataFrame, live: bool) -> DataFrame:
 
 
 def error_log(results: DataFrame) -> DataFrame:
+    """The other rows, each with its outcome and what that means."""
     messages = {outcome: f"{outcome}: {message}" for outcome, (_, message) in _FAILURES.items()}
     error = recode("outcome", messages).alias("error")
     return results.filter("outcome != 'ok'").select("url", "url_type", error)

@@ -20,15 +20,18 @@ _LABELLED_PLACE = "url_type = 'geo' AND category_label != ''"
 
 
 def needs_title_repair() -> Column:
+    """Open rows with any title issue whose title is unhandled."""
     return F.expr(f"{_OPEN_FOR_REPAIR} AND title_action = ''") & has_issue(*TITLE_ISSUES)
 
 
 def needs_description_repair() -> Column:
+    """Open rows with a description of the wrong length that is unhandled."""
     wrong_length = has_issue("meta_too_long", "meta_too_short")
     return F.expr(f"{_OPEN_FOR_REPAIR} AND meta_action = ''") & wrong_length
 
 
 def needs_description() -> Column:
+    """Rows of any status, other than categories, with a missing description that is unhandled."""
     return F.expr("contains(issue, 'missing_meta') AND meta_action = '' AND url_type != 'category'")
 
 

@@ -83,10 +83,12 @@ def attempts_per_url(replies: DataFrame, task: str, shop: Shop) -> DataFrame:
 
 
 def needs_generated_title() -> Column:
+    """Rows of any status whose title the rules passed on."""
     return F.col("title_action") == "needs_ai"
 
 
 def needs_generated_pair(shop: Shop) -> Column:
+    """Labelled pages of the generated type, whatever their issues, actions or status."""
     return (F.col("url_type") == shop.generated_page_type) & (F.col("category_label") != "")
 
 

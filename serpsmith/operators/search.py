@@ -28,6 +28,7 @@ _POSITION_DECIMALS = 8
 
 
 def is_valid_report_row() -> Column:
+    """Whether clicks, impressions and position are all there and possible. An invalid row restates nothing."""
     return F.expr(
         """coalesce(url_clicks BETWEEN 0 AND impressions
                     AND avg_position >= 1 AND avg_position < double('Infinity'), false)"""

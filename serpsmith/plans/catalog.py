@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.operators import catalog, repair
 from serpsmith.settings import DEFAULTS, Settings
-from serpsmith.sources.tables import read_table
+from serpsmith.sources.tables import read_resources
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The XML resources as typed rows per language, with the unreadable ones flagged."""
-    return catalog.flatten_catalog(read_table(spark, data_dir, "cms_resources"), settings.shop)
+    return catalog.flatten_catalog(read_resources(spark, data_dir), settings.shop)
 
 
 def catalog_text_proposals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A rule-made title and description for every named product, whether a crawl faulted it or not."""
-    products = catalog.named_products(read_table(spark, data_dir, "cms_resources"), settings.shop)
+    products = catalog.named_products(read_resources(spark, data_dir), settings.shop)
     proposed = repair.propose_product_texts(products, settings.shop)
     return proposed.select("resource_id", "lang", "new_title", "new_meta")
 
 
 def category_ancestry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's path from the root and the products below it, or why it has no such path."""
-    return catalog.resolve_category_tree(read_table(spark, data_dir, "cms_resources"))
+    return catalog.resolve_category_tree(read_resources(spark, data_dir))

@@ -20,7 +20,7 @@ from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.csv_files import read_csv, read_issue_exports, read_master_csv
 from serpsmith.sources.menu_files import read_menu_files
 from serpsmith.sources.schemas import MASTER_TEXT_COLUMNS, TABLES
-from serpsmith.sources.tables import read_fetches, read_table
+from serpsmith.sources.tables import read_fetches, read_resources, read_table
 from serpsmith.sources.versioned import VersionedTable
 from serpsmith.workspace import new_folder
 
@@ -49,6 +49,8 @@ def read_inputs(
     """
 
     def read(name: str) -> DataFrame:
+        if name == "resources":
+            return read_resources(spark, data_dir)
         table = read_table(spark, data_dir, INPUT_TABLES[name])
         return master.issue_rows(table) if name == "issue_rows" else table
 
@@ -312,7 +314,11 @@ def catalog_upsert(
 def metadata_full_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
 ) -> DataFrame:
-    """The whole job, live: build the master from a crawl, repair, generate, validate and publish."""
+    """The whole job, live: build the master from a crawl, repair, generate, validate and publish.
+
+    Called again with the same ``work_dir``, it goes on after the last finished stage. ``MetadataJob.run``
+    also runs single stages, and stops after the dry run unless it is asked to publish.
+    """
     job = _job(spark, data_dir, settings, work_dir, "menus", "issue_rows", "resources", "replies")
     job.run(live=True)
     return _final_rows(job)

@@ -151,6 +151,7 @@ class Calendar:
 
     @property
     def current(self) -> Period:
+        """The period that ends on the report date."""
         return Period.ending(self.report_date, self.period_days)
 
     @property

@@ -12,7 +12,8 @@ from serpsmith.sources import filesystem
 from serpsmith.sources.schemas import TABLES
 from serpsmith.sources.sizes import estimated_bytes
 
-TINY_TABLE_BYTES = 4 << 20
+# Spark gives no task less than this to scan.
+SPLIT_BYTES = 4 << 20
 # Bounds what is broadcast to about 10 MB. Older fetches of further URLs are dropped after parsing.
 MAX_REFETCHED_URLS = 100_000
 
@@ -31,17 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``cms_resources`` for work on its XML."""
+    return _on_all_cores(read_table(spark, data_dir, "cms_resources"), "resource_id")
+
+
 def read_fetches(spark: SparkSession, data_dir: str, all_fetches: bool = False) -> DataFrame:
-    """Scan ``site_pages`` so that parsing its HTML, which dwarfs all other work on it, costs least.
+    """Scan ``site_pages`` for work on its HTML.
 
-    HTML compresses so well that a table which Spark would leave to one task holds seconds of parsing,
-    so a tiny one is dealt out over the cores. A larger one is never shuffled. Unless ``all_fetches``
-    matter, it is spared most fetches that a later one supersedes; each URL's latest is always there.
+    Unless ``all_fetches`` matter, most fetches that a later one supersedes are left out, so that they
+    are not parsed in vain. Each URL's latest fetch is always there.
     """
     fetches = read_table(spark, data_dir, "site_pages")
-    if estimated_bytes(fetches) <= TINY_TABLE_BYTES:
-        return fetches.repartition(spark.sparkContext.defaultParallelism, "url")
-    return fetches if all_fetches else _without_superseded(fetches)
+    if estimated_bytes(fetches) <= SPLIT_BYTES:
+        # Too small for any URL to be hot, so this one shuffle can also serve the grouping by URL.
+        return _on_all_cores(fetches, "url")
+    return _on_all_cores(fetches if all_fetches else _without_superseded(fetches), "fetch_id")
 
 
 def stream_table(
@@ -56,6 +62,16 @@ def stream_table(
     return reader.parquet(path)
 
 
+def _on_all_cores(documents: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that would leave most cores idle. Any larger one is not shuffled.
+
+    Markup compresses so well that a single split holds many seconds of parsing.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    few_splits = 2 * estimated_bytes(documents) < cores * SPLIT_BYTES
+    return documents.repartition(cores, key) if few_splits else documents
+
+
 def _without_superseded(fetches: DataFrame) -> DataFrame:
     """The fetches without the older ones of the most often fetched URLs, found from two narrow columns."""
     page = F.sha2("url", 256)

@@ -104,6 +104,7 @@ class VersionedTable(VersionedFolder):
         self.schema = schema
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """Scan a version; by default the current one."""
         version = version or self.latest()
         if version is None:
             return empty_table(self.spark, self.schema)

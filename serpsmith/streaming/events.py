@@ -56,6 +56,7 @@ class LiveEventTable(LiveTable):
         return marked.dropDuplicates(["event_id", "event_ts"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge the batch's unseen events. Noting their ids again on a replay does no harm."""
         if self.in_arrival_order:
             with cached(batch):
                 # The state store saves a batch only if all of it is read, also when it is replayed.
@@ -213,6 +214,7 @@ class LiveBotAlerts(LiveEventTable):
         self.table.write(_add_up(self.table.read(), additions, "hour_start"), label)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Update the hourly counts, and derive the alerts from them afresh."""
         super().apply_batch(batch, batch_id)
         profile = self.settings.bots
         hours = self.table.read().withColumn("suspect_share", F.expr("suspect_visits / first_visits"))

@@ -54,6 +54,7 @@ class LiveTable(ABC):
         return self.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge the batch unless the table already holds it."""
         latest = self.table.latest()
         if latest is None or int(latest.label) < batch_id:
             with cached(batch):
@@ -68,4 +69,5 @@ class LiveTable(ABC):
         """Merge the batch. The last write must be that of ``table``, under ``label``."""
 
     def read(self) -> DataFrame:
+        """The table as of its last finished batch."""
         return self.table.read()

@@ -68,7 +68,7 @@ def test_the_paths_for_large_data_give_the_same_rows(spark, small, monkeypatch,
     expected = records(job(spark, small))
     monkeypatch.setattr(skew, "ROWS_PER_SHARE", 1)
     monkeypatch.setattr(ordering, "VALUES_PER_TASK", 2)
-    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 0)
     monkeypatch.setattr(tables, "MAX_REFETCHED_URLS", 2)
     with session_settings(spark, UNMERGED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(job(spark, small), expected)

@@ -61,7 +61,7 @@ def test_texts_at_the_limits(spark, build):
 
 
 @pytest.mark.parametrize("stage", STAGES, ids=lambda stage: stage.__name__)
-@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(random=st.randoms(use_true_random=True))
 def test_rules_on_random_rows_match_sql_and_settle_at_once(spark, stage, random):
     def text() -> str:
