@@ -19,7 +19,7 @@ def split_hot(rows: DataFrame, key: Sequence[str], most_rows: int) -> tuple[Data
 
     Only counts per key are shuffled. ``rows`` is read three times, so it should be a scan.
     """
-    hot = _hot_keys(rows, key, most_rows)
+    hot = hot_keys(rows, key, most_rows)
     is_listed = F.xxhash64(*key) == F.col("_key_hash")
     return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
@@ -40,11 +40,11 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
 
-    hot = _hot_keys(rows, on, ROWS_PER_SHARE)
+    hot = hot_keys(rows, on, ROWS_PER_SHARE)
     most_shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.expr(f"least(coalesce(ceil(_rows / {ROWS_PER_SHARE}), 1), {most_shares})")
     # Both sides must hash a key alike, so the lookup's keys are hashed as the rows' types.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
 
     def with_counts(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
@@ -63,8 +63,8 @@ def narrow_without_shuffle(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return documents.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else documents
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
-    """The hash and the row count of the most frequent keys. A null key is a key like any other."""
+def hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
+    """``_key_hash`` and ``_rows`` of the keys with over ``most_rows`` rows, to broadcast. Null is a key too."""
     return F.broadcast(
         rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
         .agg(F.count("*").alias("_rows"))

@@ -7,37 +7,41 @@ column, and has a true size from which Spark picks join strategies.
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from serpsmith.sources import filesystem
+
 Written = TypeVar("Written")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_local_folder: str | None = None
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def use_local_folder(folder: str | None) -> None:
+    """Name the folder for single-machine sessions that set no ``spark.checkpoint.dir``. No cluster uses it."""
+    global _local_folder
+    _local_folder = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not folder and context.master.split("[")[0] == "local":
+        folder = _local_folder
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _own_temporary_folder()
-
-
-@cache
-def _own_temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="serpsmith-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,7 +54,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _own_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of :func:`materialize` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _own_tables.pop(table, None):
+            system, location = filesystem.resolve(table.sparkSession, folder)
+            system.delete(location, True)
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step, not that of all steps together.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def materialize_measured(
