@@ -60,7 +60,8 @@ class Layout:
         known = self
         if not all(child.key in self.parts for child in element.children):
             known = Layout(generalise(loads(dumps(element))))
-        return [(child, known.parts[child.key]) for child in element.children if not known.parts[child.key].is_furniture]
+        paired = [(child, known.parts[child.key]) for child in element.children]
+        return [(child, part) for child, part in paired if not part.is_furniture]
 
 
 def main_text(markup: str, layout: Layout | None = None) -> str:
@@ -74,7 +75,7 @@ def main_text(markup: str, layout: Layout | None = None) -> str:
 
 
 def _article_parts(element: Term, layout: Layout) -> list[tuple[Term, Layout]]:
-    """Go down while one box holds most of the prose. A headline before that box is taken along, with what follows it."""
+    """Go down while one box holds most of the prose. All from a headline up to that box is taken along."""
     children = layout.of_children(element)
     weights = [part.prose / part.term.seen for _, part in children]
     total = sum(weights)
@@ -93,9 +94,8 @@ def _article_parts(element: Term, layout: Layout) -> list[tuple[Term, Layout]]:
     else:
         main = next((at for at in boxes if weights[at] >= _MAIN_SHARE * total), None)
 
-    if main is None:
-        return [(element, layout)]
-    if main not in named and any(_continues(children[main][1], part) for at, (_, part) in enumerate(children) if at != main):
+    siblings = [part for at, (_, part) in enumerate(children) if at != main]
+    if main is None or main not in named and any(_continues(children[main][1], part) for part in siblings):
         return [(element, layout)]
     return children[main if headline is None else headline : main] + _article_parts(*children[main])
 

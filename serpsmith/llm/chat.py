@@ -48,7 +48,8 @@ def format_chats(
     any length are kept whole. Other columns are ignored.
     """
     # A message's place is its turn and then a hash. Places strung together make the keys that chats are sorted by.
-    place = F.array(F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST)), F.xxhash64("role", F.isnull("role"), "text"))
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))
+    place = F.array(turn, F.xxhash64("role", F.isnull("role"), "text"))
     payload = F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json("text"))
     messages = turns.select(
         F.struct("conv_id").alias("chat"), place.alias("place"), "role", "text", payload.alias("payload")
@@ -64,10 +65,9 @@ def format_chats(
 
     placed = messages.join(ordered.select(*_MESSAGE, "position", "link_faults"), _MESSAGE)
     arguments = F.try_parse_json(F.coalesce(_field("arguments"), F.lit("{}")))
+    message = F.struct("position", "role", _message_json().alias("json"), _problems(tools).alias("problems"))
     rendered = placed.withColumn("arguments", F.when(F.col("role") == CALL, arguments)).select(
-        "chat",
-        F.expr(f"(position - 1) DIV {messages_per_part}").alias("part"),
-        F.struct("position", "role", _message_json().alias("json"), _problems(tools).alias("problems")).alias("message"),
+        "chat", F.expr(f"(position - 1) DIV {messages_per_part:d} AS part"), message.alias("message")
     )
     parts = rendered.groupBy("chat", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
     problems = F.flatten("messages.problems")

@@ -21,6 +21,8 @@ from serpsmith.workspace import dropping_shuffle_files, materialize, materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+_MINIMUM_CHANGES = "NOT get(minima, i) <=> get(minima, i - 1)"
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
@@ -122,7 +124,7 @@ def _winnow(texts: DataFrame, spans: Collection[int], gram: int) -> DataFrame:
             texts.withColumn("hashes", F.expr(f"transform(words, (word, i) -> xxhash64({gram_words}))"))
             .withColumn("starts", F.expr(f"greatest(size(words) - {span - 1}, 0)"))
             .withColumn("minima", F.expr(f"transform(slice(hashes, 1, starts), (hash, i) -> {smallest})"))
-            .withColumn("changes", F.expr("filter(sequence(0, starts), i -> NOT get(minima, i) <=> get(minima, i - 1))"))
+            .withColumn("changes", F.expr(f"filter(sequence(0, starts), i -> {_MINIMUM_CHANGES})"))
             .withColumn(
                 f"runs_{span}",
                 F.expr("""transform(slice(changes, 2, size(changes)), (next, i) ->
@@ -146,11 +148,11 @@ def _passage(start: Column, length: Column) -> Column:
 
 
 def _summarise(occurrences: DataFrame) -> DataFrame:
-    covered = "array_sort(array_distinct(flatten(transform(places, at -> sequence(at.start, at.start + at.length - 1)))))"
+    covered = "flatten(transform(places, at -> sequence(at.start, at.start + at.length - 1)))"
     return (
         occurrences.groupBy("doc")
         .agg(F.expr("collect_set(struct(start, length)) AS places"), F.collect_set("item_id").alias("item_ids"))
-        .selectExpr("doc", "item_ids", f"{covered} AS covered")
+        .selectExpr("doc", "item_ids", f"sort_array(array_distinct({covered})) AS covered")
         .selectExpr(
             "doc",
             "size(covered) AS n_hit",

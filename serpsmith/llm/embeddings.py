@@ -72,7 +72,7 @@ def group_similar_vectors(
             .join(stars.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(stars), "node", "left")
             .filter("copies > 1 OR links > 0")
-            .selectExpr("digest", "first_id", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, node) AS root")
+            .selectExpr("digest", "first_id", "copies - 1 + nvl(links, 0) AS links", "nvl(root, node) AS root")
         )
         linked = materialize(linked, "linked")
         smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))
@@ -127,7 +127,8 @@ def _link_on_lists(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> Da
     listed = nodes.select(
         "*", F.size("embedding").alias("length"), F.explode(F.slice("pivots", 1, index.lists)).alias("pivot")
     )
-    sized = listed.join(hot_keys(listed, list_key, index.block_rows), F.xxhash64(*list_key) == F.col("_key_hash"), "left")
+    long_lists = hot_keys(listed, list_key, index.block_rows)
+    sized = listed.join(long_lists, F.xxhash64(*list_key) == F.col("_key_hash"), "left")
     blocks = F.coalesce(F.ceil(F.col("_rows") / index.block_rows), F.lit(1))
     dealt = sized.withColumn("block", F.pmod("digest.high", blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))

@@ -20,7 +20,7 @@ from serpsmith.llm.batches import byte_lengths, offsets_of, spans
 from serpsmith.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
-# A text in none of the languages parses about equally badly in all, and scores near 0. Prose scores over ten times this.
+# A text in none of the languages parses about equally badly in all, and scores near 0. Prose scores about 0.5.
 MIN_SCORE = 0.02
 # Bounds on what is collected and broadcast. A model that would pass them is refused, not cut.
 MAX_LANGUAGES = 400

@@ -13,7 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from serpsmith.llm.batches import binary_array, by_text_size, byte_lengths, flat_bytes, offsets_of, ranges, scramble, spans
+from serpsmith.llm.batches import (
+    binary_array,
+    by_text_size,
+    byte_lengths,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    scramble,
+    spans,
+)
 from serpsmith.llm.documents import WORD_SEPARATORS
 
 SIGNATURE = "number bigint, place bigint, digest bigint, size int, bitmap binary, prefix binary"
@@ -162,7 +171,7 @@ def candidate_pairs(entries: np.ndarray, threshold: Fraction, most: int) -> tupl
 
 def _hash_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's line and hash. Words are read eight bytes at a time, so most take a single step."""
-    data, offsets = flat_bytes(pc.binary_join_element_wise(lines, pa.scalar("", lines.type), pa.scalar(" ", lines.type)))
+    data, offsets = flat_bytes(pc.binary_join_element_wise(lines.cast(pa.string()), "", " "))
     text = b" " + data.tobytes().translate(_FOLDED) + b" " * 8
     in_word = np.frombuffer(text, np.uint8) != 32
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -174,7 +183,8 @@ def _hash_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     long = np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) // 8
     skip = ranges(1, more) * 8
-    rest = eight_bytes[np.repeat(starts[long], more) + skip] & masks[np.minimum(np.repeat(lengths[long], more) - skip, 8)]
+    rest = eight_bytes[np.repeat(starts[long], more) + skip]
+    rest &= masks[np.minimum(np.repeat(lengths[long], more) - skip, 8)]
     values[long] += np.add.reduceat(scramble(rest ^ scramble(skip)), offsets_of(more)[:-1])
     line = np.repeat(np.arange(len(lines)), np.diff(np.searchsorted(starts, offsets, "right")))
     return line, scramble(values) >> (64 - _HASH_BITS)

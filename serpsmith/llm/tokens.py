@@ -57,7 +57,8 @@ def new_encoder(vocabulary: str, by_word: bool) -> Encoder:
     tokenizer.no_padding()
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4") for text in texts.to_pylist()]
+        encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
 
     return _WordEncoder(tokenizer) if by_word else encode_whole

@@ -75,8 +75,8 @@ def align(wrapper: Term, other: Term) -> Term:
             _align_siblings(one, another)
         return wrapper
 
-    merged = []
-    for verdict, start, stop, their_start, their_stop in SequenceMatcher(None, our_keys, their_keys, False).get_opcodes():
+    merged, matcher = [], SequenceMatcher(None, our_keys, their_keys, autojunk=False)
+    for verdict, start, stop, their_start, their_stop in matcher.get_opcodes():
         if verdict == "equal":
             merged += map(_align_siblings, ours[start:stop], theirs[their_start:their_stop])
         else:

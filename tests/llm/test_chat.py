@@ -41,8 +41,8 @@ def test_chats_worked_out_by_hand(spark):
     rows += chat(2, call("a", "b"), call("b", "a"), call("c", "c", "gone"), result("a"), result("b"), result("c"))
     rows += chat(3, call("a"), call("a", name="odd"), result("b"), (CALL, "{cut"), (RESULT, None))
     rows += chat(4, call("a", name="add", arguments={"a": "1"}), result("a"), result("a", 2), call("b", arguments="{"))
-    rows += [(None, None, "user", "last"), (None, 5, None, None), (None, 5, None, None), (5, 0, "user", "x" * 2_000_000)]
-    rows += [(6, 0, "user", "tie"), (6, 0, "assistant", "tie")]
+    rows += [(None, None, "user", "last"), (None, 5, None, None), (None, 5, None, None)]
+    rows += [(5, 0, "user", "x" * 2_000_000), (6, 0, "user", "tie"), (6, 0, "assistant", "tie")]
     formatted = format_chats(table(spark, rows, TURNS, extra="chat place call_id position"), TOOLS)
     assert not runs_python(formatted)
     found = {row["conv_id"]: row for row in records(formatted)}
@@ -58,7 +58,11 @@ def test_chats_worked_out_by_hand(spark):
         "problems": [],
         "valid": True,
     }
-    assert found[2]["problems"] == ["b: circular dependency a", "c: circular dependency c", "c: unknown dependency gone"]
+    assert found[2]["problems"] == [
+        "b: circular dependency a",
+        "c: circular dependency c",
+        "c: unknown dependency gone",
+    ]
     assert found[3]["problems"] == [
         "a: no result",
         "a: repeated id",
@@ -67,7 +71,12 @@ def test_chats_worked_out_by_hand(spark):
         "?: malformed tool_call",
         "?: malformed tool_result",
     ]
-    assert found[4]["problems"] == ["a: $.a: type", "a: no call for this result", "b: no result", "b: malformed arguments"]
+    assert found[4]["problems"] == [
+        "a: $.a: type",
+        "a: no call for this result",
+        "b: no result",
+        "b: malformed arguments",
+    ]
     assert found[None]["chat_json"] == '{"messages":[{},{"content":"last","role":"user"}]}'
     assert json.loads(found[5]["chat_json"])["messages"][0]["content"] == "x" * 2_000_000
     assert [found[conv_id]["n_messages"] for conv_id in (2, 3, 4, 6)] == [6, 5, 4, 2]
@@ -81,8 +90,9 @@ def test_shuffled_calls_end_up_after_what_they_need(spark, no_broadcast):
     messages = [message for own in needs for message in (call(own, *needs[own]), result(own))]
     rows = [row for conv_id in (1, 2) for row in chat(conv_id, *chance.sample(messages, len(messages)))]
     parts = records(format_chats(table(spark, rows, TURNS), TOOLS, messages_per_part=128).orderBy("conv_id", "part"))
-    assert [(part["part"], part["n_messages"], part["valid"]) for part in parts] == [(0, 128, 1), (1, 128, 1), (2, 44, 1)] * 2
+    assert [(part["part"], part["n_messages"]) for part in parts] == [(0, 128), (1, 128), (2, 44)] * 2
     for part in parts:
+        assert part["valid"]
         assert part["chat_json"] == json.dumps(json.loads(part["chat_json"]), sort_keys=True, separators=(",", ":"))
     for own_parts in (parts[:3], parts[3:]):
         ordered = [message for part in own_parts for message in json.loads(part["chat_json"])["messages"]]

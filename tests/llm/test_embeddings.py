@@ -33,7 +33,8 @@ def test_results_worked_out_by_hand(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     lonely = [(vector, 1) for vector in unusable] * 2 + [(turned(0), None)] * 2
     rows += [(number, *row) for number, row in enumerate(lonely, 10)]
-    expected = [(3, 1, 1, False), (2, 2, 1, False), (1, 1, 1, True), (6, 2, 6, True), (6, 2, 6, True), (None, 2, 6, False)]
+    expected = [(3, 1, 1, False), (2, 2, 1, False), (1, 1, 1, True)]
+    expected += [(6, 2, 6, True), (6, 2, 6, True), (None, 2, 6, False)]
     expected += [(number, 0, number, True) for number in (4, 5, 7, *range(10, 10 + len(lonely)))]
     data_dir = save(tmp_path, "embeddings", [(*row, 0, 0) for row in rows], f"{VECTORS}, node int, digest int")
     assert_rows(jobs.similar_vector_groups(spark, data_dir), expected)
@@ -42,7 +43,8 @@ def test_results_worked_out_by_hand(spark, tmp_path):
 def test_recall_just_above_the_limit(spark):
     chance = np.random.default_rng(1)
     centres = unit(chance.normal(size=(3000, 64)))
-    points = np.concatenate([centres, at_cosine(chance, centres[:2000], 0.9801), at_cosine(chance, centres[2000:], 0.9799)])
+    above, below = at_cosine(chance, centres[:2000], 0.9801), at_cosine(chance, centres[2000:], 0.9799)
+    points = np.concatenate([centres, above, below])
     found = records(group_similar_vectors(table(spark, [(*row, 0) for row in enumerate(points.tolist())], VECTORS)))
     dropped = [row for row in found if not row["kept"]]
     assert all(row["component_id"] == row["vec_id"] - 3000 < 2000 and row["n_links"] == 1 for row in dropped)

@@ -19,17 +19,21 @@ from tests.helpers import assert_rows, load, records
 from tests.llm.corpus import prose, table
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = "<p>x <h2>y <h3>z <h4>z <ul> </ul> <li>w </p>v".split()
 TEMPLATES = {
     "semantic": """<!DOCTYPE html><html><head><title>{title}</title><script>a = "</p><article>"</script></head><body>
-        <header><h1>The Site</h1><nav>{links}</nav></header><!-- <p>{advert}</p> --><div class="cookie-notice">{notice}</div>
+        <header><h1>The Site</h1><nav>{links}</nav></header><!-- <p>{advert}</p> -->
+        <div class="cookie-notice">{notice}</div>
         <main><article><header><h1>{title}</h1></header>{first}<div class="adSlot">{advert}</div>{rest}
         <footer>{advert}</footer></article><section id="comments"><article>{comments}</article></section></main>
-        <aside>{teaser}</aside><form><label>Your name</label><textarea>{advert}</textarea></form><footer>{notice}</footer>""",
+        <aside>{teaser}</aside><form><label>Your name</label><textarea>{advert}</textarea></form>
+        <footer>{notice}</footer>""",
     "named boxes": """<div id="top">{links}</div><div class="page has-sidebar"><div class="sidebar">{teaser}</div>
         <div class="post post-{number}"><h1>{title}</h1><div class="entry">{first}<p class="legal">{notice}</p>{rest}
         <div class="more">{links}</div></div><div class="comment-list">{comments}</div></div></div>""",
     "meaningless names": """<div class="c1">{links}</div><div class="c2">{notice}</div><div class="c3">{teaser}</div>
-        <div class="c4"><h1>{title}</h1>{first}<div class="c5">{notice}</div>{rest}</div><div class="c6">{comments}</div>""",
+        <div class="c4"><h1>{title}</h1>{first}<div class="c5">{notice}</div>{rest}</div>
+        <div class="c6">{comments}</div>""",
     "bare boxes": """<div>{links}</div><div><div>{teaser}</div><div><h1>{title}</h1>{first}{rest}</div>
         <div><h3>Readers say</h3>{comments}</div></div><div>{notice}</div>""",
     "table": """<FORM><TABLE><TR><TD COLSPAN=2>{links}<TR><TD>{teaser}<TD><H1>{title}</H1>{first}{rest}
@@ -67,7 +71,7 @@ def test_mismatches_become_slots_options_and_repeats():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p>x <h2>y <h3>z <h4>z <ul> </ul> <li>w </p>v".split()), max_size=7), min_size=2))
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=7), min_size=2))
 def test_a_wrapper_matches_every_page_that_it_was_aligned_with(soups):
     pages = ["".join(soup) for soup in soups]
     pattern = to_pattern(align(wrapper_of(*pages[::2]), wrapper_of(*pages[1::2])))
@@ -86,7 +90,7 @@ def test_articles_come_back_from_their_templates(template):
     ("markup", "text"),
     [
         ("<article><p> a&amp;b&nbsp;\n&#x41;&lt;p&gt; <i>c</i>d<br>e<p><p title='x>y'>f < g", "a&b A<p> cd e\n\nf < g"),
-        ("<article><p>see <a href=/>this</a></p><p><a href=/>a link</a></p><p>and more</p>", "see this\n\na link\n\nand more"),
+        ("<article><p>see <a href=/>this</a><p><a href=/>a link</a><p>and more", "see this\n\na link\n\nand more"),
         ("<article>a<hr>b<p hidden>c</p><style>p {}</style></div><svg/>d<!-- never closed <p>e", "a\n\nb\n\nd"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("no markup at all", "no markup at all"),
@@ -120,7 +124,8 @@ def test_stored_wrappers_serve_later_pages(spark):
     earlier = [(n, "http://a.example", f"<p>story {n}</p><p class=x>Thanks for reading</p>") for n in range(4)]
     wrappers = infer_wrappers(table(spark, earlier, PAGES))
     assert_rows(wrappers.drop("wrapper"), [("a.example", "<page><p>#text</p><p x>#text</p></page>")])
-    later = [(n, url, "<p>news</p><p class=x>Thanks for reading</p>") for n, url in enumerate(["http://a.example", "http://b"])]
+    news = "<p>news</p><p class=x>Thanks for reading</p>"
+    later = [(0, "http://a.example", news), (1, "http://b.example", news)]
     texts = extract_main_text(table(spark, later, PAGES), wrappers).drop("url")
     assert_rows(texts, [(0, "news"), (1, "news\n\nThanks for reading")])
 

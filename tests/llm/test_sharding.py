@@ -39,7 +39,8 @@ def test_the_median_is_weighted_by_bytes(spark):
 def test_hot_values_and_odd_metadata_are_balanced(spark, no_broadcast):
     chance = random.Random(1)
     scores = [None, math.nan, math.inf, -math.inf, 0.0, 0.5]
-    rows = [(n, prose(chance, 9), chance.choice(["hot", "hot", "other", None]), chance.choice(scores)) for n in range(1200)]
+    sources = ["hot", "hot", "other", None]
+    rows = [(n, prose(chance, 9), chance.choice(sources), chance.choice(scores)) for n in range(1200)]
     rows += [(None, prose(random.Random(2), 9), "hot", 0.5)] * 800
     documents = table(spark, rows, "doc_id bigint, text string, source string, score double")
     placed = records(assign_shards(documents, ["score", "source"], shards=5))
@@ -59,7 +60,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     rows = [(number, f"text {number}") for number in range(10)] + [(3, "text 3"), (None, None)]
     write_shards(table(spark, rows, extra="doc size"), str(tmp_path / "out"), shards=2)
     assert {path.name for path in (tmp_path / "out").glob("shard=*")} == {"shard=0", "shard=1"}
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).drop("shard", "slot"), [(*row, "doc", "size") for row in rows])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_rows(written.drop("shard", "slot"), [(*row, "doc", "size") for row in rows])
 
 
 def test_the_job_balances_bytes(spark, data_dir):

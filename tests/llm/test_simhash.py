@@ -41,7 +41,8 @@ def test_odd_rows_and_near_copies_match_brute_force(spark, no_broadcast):
     base = prose(chance, 1_500)
     rows = [(number, altered(chance, base, number % 7)) for number in range(20, 50)]
     rows += [(3, None), (2, ""), (4, " \t\n"), (5, "One"), (6, "oNE "), (7, "a b"), (8, "a\xa0b"), (9, "É"), (10, "é")]
-    rows += [(11, "a b c d"), (11, "a b c d"), (11, "another text"), (None, "a\x0bb"), (None, "only without an id")]
+    rows += [(11, "a b c d"), (11, "a b c d"), (11, "another text")]
+    rows += [(None, "a\x0bb"), (None, "only without an id")]
     rows += [(12, " ".join(prose(chance, 1) * 200 for _ in range(2_500)))]
     expected = brute_force(rows)
     assert len({bits for _, bits, _ in expected}) > len({first for _, _, first in expected}) + 3
@@ -82,4 +83,5 @@ def test_an_empty_table(spark):
 def test_the_job_matches_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     expected = brute_force([(row["doc_id"], row["text"]) for row in load(data_dir, "documents")])
-    assert_rows(jobs.simhash_groups(spark, data_dir), [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in expected])
+    in_hex = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in expected]
+    assert_rows(jobs.simhash_groups(spark, data_dir), in_hex)
