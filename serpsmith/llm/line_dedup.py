@@ -122,8 +122,8 @@ def _candidates(
     asked = listed if first_pass else _count_prefixes(asking)
     least_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(least_buckets, math.ceil(listed[asked > 0].sum() / cell_size))
-    grid = -(-np.stack([listed, np.minimum(asked, 1) if first_pass else asked]) // cell_size)
-    shared_grid = spark.sparkContext.broadcast(grid.astype(np.min_scalar_type(grid.max())))
+    grid = np.stack([_shares(listed, cell_size), asked > 0 if first_pass else _shares(asked, cell_size)])
+    shared_grid = spark.sparkContext.broadcast(grid)
 
     def deal(batches: _Batches) -> _Batches:
         for batch in batches:
@@ -150,6 +150,11 @@ def _candidates(
     )
 
 
+def _shares(counts: np.ndarray, cell_size: int) -> np.ndarray:
+    shares = np.ceil(counts / cell_size)
+    return shares.astype(np.min_scalar_type(int(shares.max())))
+
+
 def _pack_cells(entries: np.ndarray, width: int, grid: np.ndarray, buckets: int, first_pass: bool) -> pa.RecordBatch:
     """One row per cell. Tokens that fit share the cells from 0 on, and a split token has negative ones.
 
@@ -195,7 +200,8 @@ def _count_slots(rows: DataFrame, tokens: Callable[[_Batches], Iterator[np.ndarr
                 total[slots] += counts
         yield pa.record_batch(sparse(part["block"][0].as_py(), total))
 
-    schema, table = "block bigint, counts binary", np.zeros((_COUNT_BLOCKS, block_size), np.int64)
+    # The counts only order tokens and size cells, for which seven digits are plenty.
+    schema, table = "block bigint, counts binary", np.zeros((_COUNT_BLOCKS, block_size), np.float32)
     for block, packed in rows.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).collect():
         slots, counts = np.frombuffer(packed, np.int64).reshape(2, -1)
         table[block, slots] = counts
