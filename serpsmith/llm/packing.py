@@ -52,13 +52,14 @@ def cut_into_pieces(
     """
     vocabulary = read_vocabulary(tokenizer_path)
     by_word = splits_at_spaces(vocabulary)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
+        if "encode" not in shared.value:
+            shared.value["encode"] = new_encoder(shared.value["vocabulary"], by_word)
         for batch in by_text_size(batches, _BATCH_BYTES):
-            encode = encode or new_encoder(shared.value, by_word)
-            ids, offsets = encode(batch["text"])
+            ids, offsets = shared.value["encode"](batch["text"])
             ids, totals = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             row = np.repeat(np.arange(len(batch)), counts)

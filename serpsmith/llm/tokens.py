@@ -15,7 +15,7 @@ from serpsmith.llm.batches import binary_array, byte_lengths, flat_bytes, offset
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A task forgets the words that it has encoded when they and their ids pass this size.
+# When its words and their ids pass this size, an encoder forgets the half that it met last, which is the rarer.
 _CACHE_BYTES = 32 << 20
 _CALL_BYTES = 4 << 10
 
@@ -46,7 +46,7 @@ def splits_at_spaces(vocabulary: str) -> bool:
 
 
 def new_encoder(vocabulary: str, by_word: bool) -> Encoder:
-    """An encoder for one task. It adds no special tokens, cuts nothing, and takes null as empty.
+    """An encoder for one worker. It adds no special tokens, cuts nothing, and takes null as empty.
 
     ``by_word`` gives the same ids several times faster, where :func:`splits_at_spaces` holds.
     """
@@ -75,11 +75,12 @@ class _WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, added in tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         known = len(self._words)
@@ -89,10 +90,6 @@ class _WordEncoder:
         ids = self._ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _encode(self, words: pa.Array) -> pa.Array:
         sizes, spelled = byte_lengths(words), words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = (
