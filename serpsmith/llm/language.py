@@ -40,8 +40,8 @@ LanguageModel = dict[str, Automaton]
 def train(labelled: DataFrame, rows_per_language: int = 500, bytes_per_language: int = 32_000) -> LanguageModel:
     """One automaton per value of ``lang``, learned from a bounded sample of ``text``.
 
-    The sample is the middle of ``rows_per_language`` rows that a hash picks from the whole table, and holds at
-    most ``bytes_per_language``. Rows without a language, with ``und`` or without a letter teach nothing, and
+    The sample is the middle of up to ``rows_per_language`` rows that a hash picks from the whole table, and holds
+    at most ``bytes_per_language``. Rows without a language, with ``und`` or without a letter teach nothing, and
     copies count once. An empty table gives an empty model.
     """
     middle = F.greatest(F.lit(1), (F.length("text") - _EXCERPT_LENGTH) / 2).cast("int")
@@ -50,9 +50,11 @@ def train(labelled: DataFrame, rows_per_language: int = 500, bytes_per_language:
         F.xxhash64("doc_id", "text").alias("draw"),
         F.substring("text", middle, _EXCERPT_LENGTH).alias("excerpt"),
     )
-    sample = top_per_group(usable, ["lang"], ["draw"], rows_per_language)
+    # One row wins each lot, so even the commonest language is spread over many groups.
+    lots = usable.withColumn("lot", F.pmod("draw", F.lit(rows_per_language)))
+    sample = top_per_group(lots, ["lang", "lot"], ["draw"], 1)
     excerpts = defaultdict(dict)
-    for lang, _, excerpt, _ in sorted(sample.limit(MAX_LANGUAGES * rows_per_language + 1).collect()):
+    for lang, _, excerpt, *_ in sorted(sample.limit(MAX_LANGUAGES * rows_per_language + 1).collect()):
         excerpts[lang][normalise(excerpt)] = None
     if len(excerpts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
