@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from serpsmith.functions.arrow import map_values
 
 _TRANSLATIONS = pa.list_(pa.struct([("lang_id", pa.int32()), ("text", pa.string())]))
-_LANGUAGE_ID = re.compile(r"[0-9]{1,9}")
+_LANGUAGE_ID = re.compile(r"0*([0-9]{1,10})")
 # Characters that XML 1.0 cannot carry, even escaped.
 _UNWRITABLE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
@@ -50,8 +50,8 @@ def with_translations(body: Column, updates: Column) -> Column:
 
 
 def _language_id(element: ElementTree.Element) -> int | None:
-    written = element.get("id", "")
-    return int(written) if _LANGUAGE_ID.fullmatch(written) else None
+    written = _LANGUAGE_ID.fullmatch(element.get("id", ""))
+    return int(written[1]) if written and int(written[1]) < 2**31 else None
 
 
 def _fields(root: ElementTree.Element) -> dict[str, ElementTree.Element]:

@@ -15,7 +15,8 @@ from serpsmith.functions.resource_xml import read_fields, translation
 from serpsmith.functions.text import recode, strip
 from serpsmith.operators.chains import follow_chains
 from serpsmith.operators.master import replace_rows
-from serpsmith.operators.skew import join_lookup, narrow_without_shuffle
+from serpsmith.operators.pruning import only_wanted
+from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
 from serpsmith.sources.schemas import MASTER_COLUMNS
 from serpsmith.workspace import materialize
@@ -104,7 +105,7 @@ def backfill_titles(
     product_id = urls.resource_id(urls.url_path("url"), F.col("url_type"))
     untitled = master.filter(selected).withColumn("resource_id", product_id)
     listed = resources.filter("resource_type = 'product' AND get_status IS DISTINCT FROM 404")
-    products = narrow_without_shuffle(listed, untitled.select("resource_id")).select(
+    products = only_wanted(listed, untitled.select("resource_id")).select(
         "resource_id", F.lit(True).alias("listed"), readable_fields(["name"])["name"].alias("names")
     )
     name = F.coalesce(translation("names", language_id("lang", shop)), F.get("names", 0)["text"])

@@ -26,8 +26,6 @@ UNHANDLED = {
     "meta_action": "",
     "status": "pending",
 }
-# Each export has its own stretch of seq values, so ordering the master needs no global sort.
-_SEQ_PER_EXPORT = 10**15
 
 
 def issue_rows(crawl_lines: DataFrame) -> DataFrame:
@@ -62,25 +60,18 @@ def classify_urls(pages: DataFrame, shop: Shop) -> DataFrame:
 
 
 def merge_issue_rows(rows: DataFrame) -> DataFrame:
-    """One row per exact URL, with all its issues and its first title and description that say anything."""
-    position = F.when(
-        F.abs("line_no") < _SEQ_PER_EXPORT // 2,
-        F.col("export_rank") * _SEQ_PER_EXPORT + F.col("line_no"),
-    ).otherwise(F.raise_error("An export's line_no is missing or out of range"))
+    """One row per exact URL: its ``first_line``, its issues, and its first title and description that say anything."""
+    line = F.struct("export_rank", "line_no")
 
     def first_filled(text: str) -> Column:
-        return or_empty(F.min_by(text, F.when(strip(text) != "", F.col("seq")))).alias(text)
-
-    return (
-        rows.withColumn("seq", position)
-        .groupBy("url")
-        .agg(
-            F.min("seq").alias("seq"),
-            # At most the six issue codes are collected.
-            issue_list(F.collect_set("issue")).alias("issue"),
-            first_filled("title"),
-            first_filled("meta_description"),
-        )
+        return or_empty(F.min_by(text, F.when(strip(text) != "", line))).alias(text)
+
+    return rows.groupBy("url").agg(
+        F.min(line).alias("first_line"),
+        # At most the six issue codes are collected.
+        issue_list(F.collect_set("issue")).alias("issue"),
+        first_filled("title"),
+        first_filled("meta_description"),
     )
 
 
@@ -92,8 +83,9 @@ def attach_labels(pages: DataFrame, lookup: DataFrame, shop: Shop) -> DataFrame:
 
 
 def build_master(rows: DataFrame, lookup: DataFrame, shop: Shop) -> DataFrame:
-    """A new master from issue rows and the label lookup."""
-    pages = attach_labels(classify_urls(merge_issue_rows(rows), shop), lookup, shop)
+    """A new master from issue rows and the label lookup, numbered in the order of first appearance."""
+    numbered = with_rank(merge_issue_rows(rows), ["first_line", "url"], "seq")
+    pages = attach_labels(classify_urls(numbered, shop), lookup, shop)
     blank = {name: F.lit(value) for name, value in UNHANDLED.items()}
     return pages.withColumns(blank).select(*MASTER_COLUMNS)
 

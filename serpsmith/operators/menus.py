@@ -21,6 +21,8 @@ def parse_menus(menus: DataFrame, shop: Shop) -> DataFrame:
     """The ``categories`` and ``places`` of each menu in one of the shop's languages."""
     return (
         menus.filter(F.col("lang").isin(shop.language_codes))
+        # Menus compress so well that a single split can hold all of them.
+        .repartition(menus.sparkSession.sparkContext.defaultParallelism, "menu_id")
         .select("menu_id", "lang", menu_trails("html", shop).alias("lists"))
         .select("menu_id", "lang", "lists.*")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serpsmith.operators.skew import split_hot
+from serpsmith.operators.skew import hot_keys, split_hot
 from serpsmith.workspace import materialize, materialize_measured
 
 # The most values of one group that a task is asked to hold.
@@ -98,7 +98,7 @@ def _order_statistic(rows: DataFrame, by: Sequence[str], value: str, of_values:
     if counted["count"] <= VALUES_PER_TASK:
         return numbers.groupBy(*by).agg(*direct)
 
-    small, large = split_hot(numbers, by, VALUES_PER_TASK)
+    small, large = split_hot(numbers, by, hot_keys(numbers, by, VALUES_PER_TASK))
     distinct = large.groupBy(*by, value).agg(F.count(value).alias("count"))
     ranked = with_running_totals(distinct, [value], by, up_to=F.col("count"))
     return small.groupBy(*by).agg(*direct).union(ranked.groupBy(*by).agg(F.max("up_to"), F.expr(of_ranks)))

@@ -11,6 +11,7 @@ from serpsmith.functions import html_tags, urls
 from serpsmith.functions.issues import description_issue, title_issue
 from serpsmith.functions.text import or_empty, squeeze, strip
 from serpsmith.operators.ordering import last_per_key
+from serpsmith.operators.pruning import only_wanted
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
 from serpsmith.workspace import materialize
@@ -136,7 +137,8 @@ def audit_alternates(fetches: DataFrame, shop: Shop) -> DataFrame:
 
 def verify_published(master: DataFrame, fetches: DataFrame) -> DataFrame:
     """Say for each published title and description what a later crawl found in its place."""
-    crawled = latest_metadata(fetches).selectExpr(
+    written = master.filter("status = 'written'")
+    crawled = latest_metadata(only_wanted(fetches, written.select("url"))).selectExpr(
         "url", "served", "title AS live_title", "meta_description AS live_description"
     )
     fields = """stack(2,
@@ -151,8 +153,7 @@ def verify_published(master: DataFrame, fetches: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        master.filter("status = 'written'")
-        .join(crawled, "url", "left")
+        written.join(crawled, "url", "left")
         .selectExpr("url", "served", fields)
         .filter("published_text != ''")
         .select("url", "field_name", "published_text", "live_text", verdict.alias("verdict"))

@@ -1,4 +1,4 @@
-"""Semi-joins that keep most unwanted rows of a wide table out of the shuffle."""
+"""Drops the unwanted rows of a wide table before they are parsed or shuffled."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 18
 
 
+def only_wanted(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents that have one of the keys. Adaptive execution picks the join from the keys' true size."""
+    return documents.join(keys, keys.columns, "left_semi")
+
+
 def mark_possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that is true for every row whose key is in ``keys``, and for few others.
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from serpsmith.functions.dates import DAY_SECONDS, instant_in, seconds_between, time_slot, utc_day
 from serpsmith.functions.urls import ECOMMERCE, content_segment
-from serpsmith.operators.skew import join_lookup, split_hot
+from serpsmith.operators.skew import hot_keys, join_lookup, split_hot
 from serpsmith.settings import Period, SessionRules, Settings
-from serpsmith.workspace import materialize_measured
+from serpsmith.workspace import materialize_measured, release
 
 NOT_SET = "(not set)"
 SESSION_KEY = ("user_id", "session_start")
@@ -72,6 +72,7 @@ def events_around(events: DataFrame, period: Period, rules: SessionRules, first_
     )
     needed = near | F.col("event_name").eqNullSafe("first_visit") if first_visits else near
     if not counted["users"]:
+        release(restless)
         return events.filter(needed)
     histories = join_lookup(events.filter(~needed), restless, ["user_id"], "left_semi", spread_by=["event_id"])
     return events.filter(needed).unionByName(histories)
@@ -107,8 +108,11 @@ def session_spans(
             *landing,
         )
     )
-    ordinary, busy = split_hot(singles, ["user_id"], BUSY_USER_EVENTS)
-    spans = ordinary.unionByName(_condense(busy, landing, rules, funnel_order))
+    # Counting reads two narrow columns. The others are read once, and once more only for any busy users.
+    spans, busy_users = singles, hot_keys(singles, ["user_id"], BUSY_USER_EVENTS)
+    if listed := busy_users.toArrow():
+        ordinary, busy = split_hot(singles, ["user_id"], events.sparkSession.createDataFrame(listed))
+        spans = ordinary.unionByName(_condense(busy, landing, rules, funnel_order))
 
     timeline = "PARTITION BY user_id ORDER BY event_ts, event_id"
     before = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -14,12 +14,9 @@ MAX_HOT_KEYS = 1_000_000
 ROWS_PER_SHARE = 2_000
 
 
-def split_hot(rows: DataFrame, key: Sequence[str], most_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of keys that have up to ``most_rows`` rows, and those of all other keys.
-
-    Only counts per key are shuffled. ``rows`` is read three times, so it should be a scan.
-    """
-    hot = hot_keys(rows, key, most_rows)
+def split_hot(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the ``hot`` ones from :func:`hot_keys`, without a shuffle."""
+    hot = F.broadcast(hot)
     is_listed = F.xxhash64(*key) == F.col("_key_hash")
     return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
@@ -55,14 +52,6 @@ def join_lookup(
     return dealt.drop(*helpers).join(copied.drop(*helpers), [*on, "_share"], how).drop("_share")
 
 
-def narrow_without_shuffle(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """Only the documents with one of the keys if those can be broadcast, and otherwise all of them.
-
-    It spares parsing documents that a later join would drop, which is not worth shuffling them for.
-    """
-    return documents.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else documents
-
-
 def hot_keys(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
     """``_key_hash`` and ``_rows`` of the keys with over ``most_rows`` rows, to broadcast. Null is a key too."""
     return F.broadcast(

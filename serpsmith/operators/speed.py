@@ -26,11 +26,12 @@ _SKETCH_SIZE = 1_000
 
 
 def usable_samples(samples: DataFrame, period: Period | None = None) -> DataFrame:
-    """The samples with a device and a finite, non-negative reading, each once."""
+    """The samples with a device and a finite, non-negative reading, each once. Pass only the columns needed."""
     usable = samples.filter("device IS NOT NULL AND reading >= 0 AND reading < double('Infinity')")
     if period is not None:
         usable = usable.filter(instant_in("sampled_at", period))
-    return usable.dropDuplicates(["sample_id"])
+    # Copies are equal in all columns, and grouping by all is done by hashing where grouping by id would sort.
+    return usable.distinct()
 
 
 def origin_percentiles(samples: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serpsmith.operators import assets, speed
 from serpsmith.operators.periods import select_period
+from serpsmith.operators.pruning import only_wanted
 from serpsmith.operators.sessions import events_around, sessionize, without_blog
-from serpsmith.operators.skew import narrow_without_shuffle
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.tables import read_fetches, read_table
 
@@ -66,27 +66,27 @@ def field_vitals_p75(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def vitals_assessment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rating of each field metric per origin and device, and the verdict on the core ones."""
-    return speed.assess_vitals(_field_samples(spark, data_dir, settings), settings.vitals)
+    return speed.assess_vitals(_field_samples(spark, data_dir, settings, by_page=False), settings.vitals)
 
 
 def rolling_vitals_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The field percentiles as they stood on every day, estimated, to follow the effect of fixes."""
-    samples = speed.usable_samples(read_table(spark, data_dir, "vitals_samples"))
+    samples = speed.usable_samples(read_table(spark, data_dir, "vitals_samples").drop("url"))
     return speed.rolling_percentiles(samples, settings.calendar.field_vitals.days)
 
 
 def lab_field_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far real visitors' experience lies from each page's lab measurement."""
     runs = read_table(spark, data_dir, "lab_runs")
-    return speed.compare_lab_with_field(runs, _field_samples(spark, data_dir, settings))
+    return speed.compare_lab_with_field(runs, _field_samples(spark, data_dir, settings, by_page=False))
 
 
 def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole audit on one line per tested page and device: lab, payload, field verdict and causes."""
     runs = read_table(spark, data_dir, "lab_runs")
-    fetches = narrow_without_shuffle(read_fetches(spark, data_dir), runs.select("url"))
+    fetches = only_wanted(read_fetches(spark, data_dir), runs.select("url"))
     return speed.audit_speed(
         speed.weigh_pages(runs),
         vitals_assessment(spark, data_dir, settings),
@@ -106,8 +106,10 @@ def bounce_by_speed(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return rates.withColumnRenamed("rating", "lcp_rating")
 
 
-def _field_samples(spark: SparkSession, data_dir: str, settings: Settings, *only: str) -> DataFrame:
+def _field_samples(
+    spark: SparkSession, data_dir: str, settings: Settings, *only: str, by_page: bool = True
+) -> DataFrame:
     samples = read_table(spark, data_dir, "vitals_samples")
     if only:
         samples = samples.filter(samples["metric"].isin(*only))
-    return speed.usable_samples(samples, settings.calendar.field_vitals)
+    return speed.usable_samples(samples if by_page else samples.drop("url"), settings.calendar.field_vitals)

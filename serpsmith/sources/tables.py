@@ -44,9 +44,6 @@ def read_fetches(spark: SparkSession, data_dir: str, all_fetches: bool = False)
     are not parsed in vain. Each URL's latest fetch is always there.
     """
     fetches = read_table(spark, data_dir, "site_pages")
-    if estimated_bytes(fetches) <= SPLIT_BYTES:
-        # Too small for any URL to be hot, so this one shuffle can also serve the grouping by URL.
-        return _on_all_cores(fetches, "url")
     return _on_all_cores(fetches if all_fetches else _without_superseded(fetches), "fetch_id")
 
 
@@ -63,7 +60,7 @@ def stream_table(
 
 
 def _on_all_cores(documents: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that would leave most cores idle. Any larger one is not shuffled.
+    """Deal out a table that would leave most cores idle. This changes where rows are parsed, never which.
 
     Markup compresses so well that a single split holds many seconds of parsing.
     """

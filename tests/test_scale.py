@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.operators import markup, ordering, repair, skew
+from serpsmith.operators import catalog, markup, ordering, publishing, repair, sessions, skew
 from serpsmith.plans import metadata, pages, search, speed, traffic
 from serpsmith.settings import Shop
 from serpsmith.sources import tables
@@ -74,6 +74,26 @@ def test_the_paths_for_large_data_give_the_same_rows(spark, small, monkeypatch,
         assert_rows(job(spark, small), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["backfill", "publication", "speed audit", "verification"])
+def test_documents_are_pruned_before_they_are_parsed(spark, small, capsys, name):
+    master, resources = read_table(spark, small, "master_urls"), tables.read_resources(spark, small)
+    build, parse = {
+        "backfill": (lambda: catalog.backfill_titles(master, resources, Shop()), r"read_resource\("),
+        "publication": (lambda: publishing.plan_publication(master, resources, Shop()), r"read_resource\("),
+        "speed audit": (lambda: speed.speed_audit(spark, small), r"regexp_extract.*html#"),
+        "verification": (lambda: pages.publish_verification(spark, small), r"regexp_extract.*html#"),
+    }[name]
+    *above, below = re.split(parse, plan_of(build(), capsys))
+    assert above and "LeftSemi" in below.split("FileScan")[0]
+
+
+def test_sessions_scan_the_events_once_unless_a_user_is_busy(spark, small, capsys, monkeypatch):
+    assert plan_of(traffic.web_sessions(spark, small), capsys).count("FileScan") == 1
+    monkeypatch.setattr(sessions, "BUSY_USER_EVENTS", 10)
+    assert re.search(r"Exchange hashpartitioning\(.*event_id", plan_of(traffic.web_sessions(spark, small), capsys))
+
+
 def test_running_totals_cross_range_borders(spark):
     rows = [(group, place, place % 7) for group, size in (("big", 3_000), (None, 40)) for place in range(size)]
     expected = []

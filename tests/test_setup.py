@@ -62,9 +62,25 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
-    assert Path(workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+def test_only_a_local_session_falls_back_on_the_applications_folder(monkeypatch):
+    def folder_for(master: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+    monkeypatch.setattr(workspace, "_local_folder", None)
+    with pytest.raises(RuntimeError):
+        folder_for("local[2]")
+    workspace.use_local_folder("/scratch")
+    assert folder_for("local[2]") == "/scratch"
+    with pytest.raises(RuntimeError):
+        folder_for("yarn")
+
+
+def test_only_own_intermediate_tables_are_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), workspace.materialize(spark.range(1), "released")
+    workspace.release(given, own)
+    assert given.count() == 1 and not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("released-*"))
 
 
 def test_running_a_job_from_the_command_line(spark, data_root, tmp_path, capsys):
