@@ -21,13 +21,16 @@ def origin_signals(profile: BotProfile) -> dict[str, Column]:
         "is_direct": F.col("traffic_source") == profile.traffic_source,
         "is_desktop": F.col("device") == profile.device,
         "is_profile_browser": F.col("browser") == profile.browser,
-        "unusual_country": ~F.col("country").isin(NOT_SET, *profile.usual_markets),
+        "unusual_country": ~F.col("country").isin(*profile.usual_markets),
     }
 
 
 def bot_signals(profile: BotProfile) -> dict[str, Column]:
     """All signs of the robot in a session: where it comes from, and that it leaves at once."""
-    return origin_signals(profile) | {
+    signals = origin_signals(profile)
+    return signals | {
+        # A session has this in the place of a null country.
+        "unusual_country": signals["unusual_country"] & (F.col("country") != NOT_SET),
         "near_zero_duration": F.col("duration_s") <= profile.max_duration_seconds,
         "only_first_visit": F.col("first_visits") == F.col("event_count"),
     }

@@ -28,6 +28,9 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
     is_asset = name.isin(*_ASSET_TAGS)
     # A partition is one document, and the pages already lie by URL.
     so_far = Window.partitionBy("url").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    # If a minifier dropped the head's tag, the head begins with the document.
+    whole_page = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_part = F.first(F.when(name.isin("head", "body"), name), ignorenulls=True).over(whole_page)
     # Each page gets a leading null, which is the row that stands for a bare page.
     numbered = (
         pages.selectExpr("url", "posexplode(array_prepend(tags, NULL)) AS (position, tag)")
@@ -36,6 +39,7 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
             {
                 "asset_no": F.count_if(is_asset).over(so_far).cast("int"),
                 "section": F.last(F.when(~is_asset, name), ignorenulls=True).over(so_far),
+                "first_part": first_part,
             }
         )
         .filter(is_asset | tag.isNull() if keep_bare_pages else is_asset)
@@ -53,7 +57,7 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
         "url",
         "asset_no",
         "tag_name",
-        F.col("section").eqNullSafe("head").alias("in_head"),
+        F.expr("coalesce(section = 'head', first_part IS DISTINCT FROM 'head') AS in_head"),
         strip(html_tags.decoded("address")).alias("asset_url"),
         F.lower(strip(html_tags.decoded("rel"))).alias("rel"),
         F.lower(strip(html_tags.decoded("media"))).alias("media"),

@@ -8,6 +8,7 @@ therefore be a folder of part files.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,6 +22,9 @@ from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT
 
 log = logging.getLogger(__name__)
 
+_HEADER_BYTES = 1 << 16
+_CRLF_HEADER = re.compile(rb"[^\r\n]*\r\n")
+
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers."""
@@ -36,7 +40,19 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, as text columns. Empty cells are null."""
-    return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    lines = spark.read.csv(path, **options)
+    if not lines.columns or not _CRLF_HEADER.match(filesystem.read_start(spark, lines.inputFiles()[0], _HEADER_BYTES)):
+        return lines
+
+    # Spark would turn this file's CRLF into LF inside cells too. Ending records at LF leaves cells as they are,
+    # but for a CR after an unquoted last cell, or alone on a blank line.
+    lines = spark.read.csv(path, lineSep="\n", **options)
+    names = [name.removesuffix("\r") for name in lines.columns]
+    lines = lines.toDF(*(f"cell_{position}" for position in range(len(names))))
+    is_blank = F.concat_ws("", *lines.columns).eqNullSafe("\r") & F.col("cell_0").isNotNull()
+    last = F.nullif(F.regexp_replace(lines.columns[-1], r"\r\z", ""), F.lit(""))
+    return lines.filter(~is_blank).withColumn(lines.columns[-1], last).toDF(*names)
 
 
 def write_master_csv(master: DataFrame, path: str) -> None:

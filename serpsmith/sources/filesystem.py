@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_start(spark: SparkSession, file_uri: str, most_bytes: int) -> bytes:
+    """The first bytes of one of a DataFrame's ``inputFiles()``."""
+    system, location = resolve(spark, unquote(file_uri))
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(most_bytes))
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = resolve(spark, path)

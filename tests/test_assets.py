@@ -102,3 +102,11 @@ def test_every_inclusion_of_a_file_blocks(spark, tmp_path):
     head = '<link rel="stylesheet" href="/a.css">' * 27 + '<script src="/a.js"></script>' * 24
     data = write_tables(tmp_path, site_pages=[fetch(1, "/", head, '<script src="/late.js"></script>')])
     assert_rows(speed.render_blocking_counts(spark, data).drop("url"), [(27, 24, 51)])
+
+
+def test_a_page_without_a_head_tag_still_has_a_head(spark, tmp_path):
+    files = "<link rel=stylesheet href=a.css><script src=a.js></script>"
+    pages = [fetch(1, "/minified", html=f"<title>T</title>{files}<body>{files}")]
+    pages += [fetch(2, "/early", html=f"{files}<head>")]
+    counts = speed.render_blocking_counts(spark, write_tables(tmp_path, site_pages=pages))
+    assert_rows(counts, [(f"{SITE}/minified", 1, 1, 2), (f"{SITE}/early", 0, 0, 0)])

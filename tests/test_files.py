@@ -35,6 +35,17 @@ def test_exports_are_matched_by_header_and_kept_in_order(spark, tmp_path, caplog
     assert read_issue_exports(spark, str(tmp_path), ["NA"]).filter("title = 'NA'").isEmpty()
 
 
+def test_line_breaks_in_cells_survive_in_a_crlf_export(spark, tmp_path):
+    content = b'Address,Title 1\r\n/a,"x\r\ny"\r\n"/b\rc\r\n",plain\r\n\r\n/c,\r\n/d,"\nz"'
+    (tmp_path / "page_titles_missing.csv").mkdir()
+    (tmp_path / "page_titles_missing.csv" / "part 1.csv").write_bytes(content)
+    (tmp_path / "page_titles_missing.csv" / "part 2.csv").write_bytes(b"Address,Title 1\r\n/e,last\r\n")
+    assert_rows(
+        read_issue_exports(spark, str(tmp_path)).select("line_no", "url", "title"),
+        [(1, "/a", "x\r\ny"), (2, "/b\rc\r\n", "plain"), (3, "/c", ""), (4, "/d", "\nz"), (5, "/e", "last")],
+    )
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_issue_exports(spark, str(tmp_path))
