@@ -28,11 +28,6 @@ def utc_hour(timestamp: str) -> Column:
     return F.timestamp_seconds(time_slot(timestamp, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def utc_week(timestamp: str) -> Column:
-    """The Monday of the timestamp's week."""
-    return F.trunc(utc_day(timestamp), "week")
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

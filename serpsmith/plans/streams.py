@@ -1,7 +1,8 @@
 """The live tables, caught up with all files that have arrived.
 
 With a ``work_dir``, a later call goes on from the saved progress and reads only new files. To follow
-a stream without stopping, call ``start`` on the classes in :mod:`serpsmith.streaming`.
+a stream without stopping, call ``start`` on the classes in :mod:`serpsmith.streaming`. Where event files
+come ``in_arrival_order``, the ids of old events can be forgotten, and the state stays bounded.
 """
 
 from __future__ import annotations
@@ -17,26 +18,38 @@ from serpsmith.workspace import new_folder
 
 
 def stream_sessions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    in_arrival_order: bool = False,
 ) -> DataFrame:
     """All sessions so far, kept right through repeated and late events."""
-    table = LiveSessions(spark, work_dir or new_folder(spark, "sessions"), settings)
+    table = LiveSessions(spark, work_dir or new_folder(spark, "sessions"), settings, in_arrival_order)
     return table.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
 def stream_daily_funnel(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    in_arrival_order: bool = False,
 ) -> DataFrame:
     """The funnel's events and the revenue so far, per day and device."""
-    table = LiveFunnel(spark, work_dir or new_folder(spark, "funnel"), settings)
+    table = LiveFunnel(spark, work_dir or new_folder(spark, "funnel"), settings, in_arrival_order)
     return table.catch_up(stream_table(spark, data_dir, "web_events"))
 
 
 def stream_bot_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    in_arrival_order: bool = False,
 ) -> DataFrame:
     """The hours so far in which most first visits looked like the known robot's."""
-    table = LiveBotAlerts(spark, work_dir or new_folder(spark, "alerts"), settings)
+    table = LiveBotAlerts(spark, work_dir or new_folder(spark, "alerts"), settings, in_arrival_order)
     return table.catch_up(stream_table(spark, data_dir, "web_events"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,15 @@ class AppendedTable:
     schema: str
     partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.path):
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """Scan the table, or just the given partitions without listing the files of the others."""
+        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
+        if paths and only is not None:
+            wanted = {f"{self.partition_by}={value}" for value in only}
+            paths = [f"{self.path}/{name}" for name in filesystem.child_names(self.spark, self.path) if name in wanted]
+        if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
         if self.partition_by:

@@ -15,7 +15,7 @@ from serpsmith.workspace import write_together
 
 
 class SearchStore:
-    """``facts``, split by ``search_date``, and an append-only ``quarantine`` of invalid rows.
+    """``facts``, and an append-only ``quarantine`` of invalid rows, both split by ``search_date``.
 
     Each fact keeps its latest statement, so batches may be loaded in any order and more than once.
     """
@@ -23,7 +23,7 @@ class SearchStore:
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         self.spark, self.shop = spark, shop
         self.facts = PartitionedTable(spark, f"{root}/facts", search.FACT_SCHEMA, "search_date")
-        self.quarantine = AppendedTable(spark, f"{root}/quarantine", TABLES["search_daily"])
+        self.quarantine = AppendedTable(spark, f"{root}/quarantine", TABLES["search_daily"], "search_date")
 
     def load(self, report: DataFrame) -> list[date]:
         """Upsert a batch of report rows. Only the days that it touches, which are returned, are rewritten."""
@@ -31,9 +31,10 @@ class SearchStore:
         rows = search.web_rows(report, self.shop)
         days = self.facts.partitions_of(rows)
         merged = search.latest_statements(self.facts.read(days).unionByName(rows))
+        set_aside = self.quarantine.read(self.facts.partitions_of(invalid))
         write_together(
             self.spark,
             lambda: self.facts.replace(days, merged.hint("rebalance", "search_date")),
-            lambda: self.quarantine.append(invalid.join(self.quarantine.read(), "row_id", "left_anti")),
+            lambda: self.quarantine.append(invalid.join(set_aside, "row_id", "left_anti")),
         )
         return days

@@ -8,14 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import (
-    HOUR_SECONDS,
-    seconds_between,
-    time_slot,
-    utc_day,
-    utc_hour,
-    utc_week,
-)
+from serpsmith.functions.dates import HOUR_SECONDS, seconds_between, time_slot, utc_day, utc_hour
 from serpsmith.operators.anomalies import origin_signals, shows_all
 from serpsmith.operators.sessions import NOT_SET, is_engaged
 from serpsmith.settings import Settings
@@ -23,14 +16,14 @@ from serpsmith.sources.appended import AppendedTable
 from serpsmith.sources.versioned import PartitionedTable, VersionedTable
 from serpsmith.streaming.live_table import LiveTable, cached
 
-_SEEN_SCHEMA = "event_id bigint, batch_id bigint, week date"
+_SEEN_SCHEMA = "event_id bigint, batch_id bigint, event_date date"
 
 
 class LiveEventTable(LiveTable):
     """A live table that counts each event once, unless it took too long to arrive.
 
-    By default the ids seen so far are kept in a table split by week, and a batch is checked against
-    its own weeks only. That is right for files in any order, as in a backfill, where a watermark would
+    By default the ids seen so far are kept in a table split by day, and a batch is checked against
+    its own days only. That is right for files in any order, as in a backfill, where a watermark would
     silently drop whole files. If batches come ``in_arrival_order``, no event that counts can lie
     behind the watermark, and Spark's state store does the same job with less reading.
     """
@@ -40,7 +33,7 @@ class LiveEventTable(LiveTable):
     ):
         super().__init__(spark, root, settings)
         self.in_arrival_order = in_arrival_order
-        self.seen = AppendedTable(spark, f"{root}/seen", _SEEN_SCHEMA, "week")
+        self.seen = AppendedTable(spark, f"{root}/seen", _SEEN_SCHEMA, "event_date")
 
     @abstractmethod
     def relevant(self, events: DataFrame) -> DataFrame:
@@ -71,17 +64,17 @@ class LiveEventTable(LiveTable):
         once = batch.dropDuplicates(["event_id"])
         if batch_id == 0:
             return once
-        # The calendar bounds the number of weeks.
-        weeks = [row[0] for row in batch.select(utc_week("event_ts")).distinct().collect()]
+        # The calendar bounds the number of days.
+        days = [row[0] for row in batch.select(utc_day("event_ts")).distinct().collect()]
         # A replayed batch must not find its own ids.
-        earlier = self.seen.read().filter(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
+        earlier = self.seen.read(days).filter(F.col("batch_id") < batch_id)
         return once.join(earlier, "event_id", "left_anti")
 
     def _remember(self, events: DataFrame, batch_id: int) -> None:
         ids = events.select(
             "event_id",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
-            utc_week("event_ts").alias("week"),
+            utc_day("event_ts").alias("event_date"),
         )
         self.seen.append(ids)
 
@@ -89,16 +82,16 @@ class LiveEventTable(LiveTable):
 class LiveSessions(LiveEventTable):
     """Every session so far, open ones included. A late event may extend a session or join two.
 
-    The table is split by the week in which sessions end. A batch can only touch sessions that end
-    after its earliest event less the gap, so all earlier weeks are neither read nor rewritten.
+    The table is split by the first and last day of its sessions. A batch reads and rewrites only the partitions
+    that come within the gap of one of its own days, and sorts only its own users' sessions in them.
     """
 
     SCHEMA = """
         user_id bigint, session_start timestamp, session_end timestamp, event_count bigint,
-        page_views bigint, converted boolean, week date"""
+        page_views bigint, converted boolean, days string"""
 
     def open_table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/sessions", self.SCHEMA, "week")
+        return PartitionedTable(self.spark, f"{self.root}/sessions", self.SCHEMA, "days")
 
     def relevant(self, events: DataFrame) -> DataFrame:
         named = events.filter("user_id IS NOT NULL AND event_name != ''")
@@ -114,22 +107,25 @@ class LiveSessions(LiveEventTable):
             F.expr("count_if(event_name = 'page_view') AS page_views"),
             F.bool_or(F.col("event_name") == rules.conversion_event).alias("converted"),
         )
-        weeks = self._weeks_in_reach(batch)
-        spans = spans.drop("slot").unionByName(self.table.read(weeks).drop("week"))
-        sessions = _join_spans(spans, rules.gap_seconds).withColumn("week", utc_week("session_end"))
-        self.table.replace(weeks, sessions.hint("rebalance", "week"), label)
+        reached = self._partitions_in_reach(batch)
+        stored, users = self.table.read(reached).drop("days"), batch.select("user_id").distinct()
+        spans = spans.drop("slot").unionByName(stored.join(users, "user_id", "left_semi"))
+        sessions = _join_spans(spans, rules.gap_seconds).unionByName(stored.join(users, "user_id", "left_anti"))
+        days = F.concat_ws("_", utc_day("session_start"), utc_day("session_end"))
+        self.table.replace(reached, sessions.withColumn("days", days).hint("rebalance", "days"), label)
 
     def read(self) -> DataFrame:
         sessions = self.table.read().withColumn("engaged", is_engaged(self.settings.sessions))
-        return sessions.drop("converted", "week")
+        return sessions.drop("converted", "days")
 
-    def _weeks_in_reach(self, batch: DataFrame) -> list[str]:
-        stored = self.table.partitions()
+    def _partitions_in_reach(self, batch: DataFrame) -> list[str]:
+        stored = {name: name.split("_") for name in self.table.partitions()}
         if not stored:
             return []
-        reach = F.expr(f"min(event_ts) - INTERVAL {self.settings.sessions.gap_seconds:d} SECONDS")
-        first_week = batch.agg(reach.alias("reach")).select(utc_week("reach")).first()[0]
-        return [week for week in stored if first_week and week >= first_week.isoformat()]
+        gap = f"INTERVAL {self.settings.sessions.gap_seconds:d} SECONDS"
+        near = F.explode(F.sequence(utc_day(f"event_ts - {gap}"), utc_day(f"event_ts + {gap}")))
+        days = [row[0].isoformat() for row in batch.select(near).distinct().collect()]
+        return [name for name, (first, last) in stored.items() if any(first <= day <= last for day in days)]
 
 
 def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

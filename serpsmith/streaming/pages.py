@@ -14,17 +14,18 @@ from serpsmith.streaming.live_table import LiveTable
 class LivePageIssues(LiveTable):
     """One row per URL with the issues of its latest fetch; null if that fetch served no page.
 
-    A fetch is reduced to its issue codes as it is read. URLs are hashed into ``BUCKETS`` partitions,
-    and a batch rewrites those that it has URLs in.
+    A fetch is reduced to its issue codes as it is read. A batch is stored as a new layer, and layers are
+    resolved on reading. The new layer takes in the smaller ones before it, so each is at most half the size
+    of the last: there are few of them, and a large one is rewritten only after about as many new rows.
     """
 
-    BUCKETS = 32
+    # A layer is named "<batch>-<the most rows that it can hold>".
     SCHEMA = """
         url string, fetch_count bigint, fetched_at timestamp, fetch_id bigint, http_status int,
-        issue string, bucket bigint"""
+        issue string, layer string"""
 
     def open_table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/pages", self.SCHEMA, "bucket")
+        return PartitionedTable(self.spark, f"{self.root}/pages", self.SCHEMA, "layer")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fetched_metadata(stream).select(
@@ -34,22 +35,21 @@ class LivePageIssues(LiveTable):
             "fetch_id",
             "http_status",
             F.when(F.col("served"), measured_issues(self.settings.shop)).alias("issue"),
-            F.pmod(F.xxhash64("url"), self.BUCKETS).alias("bucket"),
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        buckets = self.table.partitions_of(batch)
-        pages = (
-            self.table.read(buckets)
-            .unionByName(batch)
-            .groupBy("url", "bucket")
-            .agg(
-                F.expr("sum(fetch_count) AS fetch_count"),
-                F.expr("max(struct(fetched_at, fetch_id, http_status, issue)) AS latest"),
-            )
-            .select("url", "fetch_count", "latest.*", "bucket")
-        )
-        self.table.replace(buckets, pages.hint("rebalance", "bucket"), label)
+        rows, taken_in = batch.count(), []
+        for size, layer in sorted((int(layer.split("-")[1]), layer) for layer in self.table.partitions()):
+            if size <= 2 * rows:
+                rows, taken_in = rows + size, [*taken_in, layer]
+        pages = _latest_per_url(self.table.read(taken_in).drop("layer").unionByName(batch))
+        self.table.replace(taken_in, pages.withColumn("layer", F.lit(f"{label}-{rows}")), label)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fetched_at", "bucket")
+        return _latest_per_url(self.table.read()).drop("fetched_at")
+
+
+def _latest_per_url(fetches: DataFrame) -> DataFrame:
+    latest = F.expr("max(struct(fetched_at, fetch_id, http_status, issue)) AS latest")
+    pages = fetches.groupBy("url").agg(F.expr("sum(fetch_count) AS fetch_count"), latest)
+    return pages.select("url", "fetch_count", "latest.*")

@@ -15,6 +15,7 @@ from serpsmith.sources.event_store import EventStore
 from serpsmith.sources.search_store import SearchStore
 from serpsmith.sources.tables import stream_table
 from serpsmith.streaming.events import LiveFunnel, LiveSessions
+from serpsmith.streaming.pages import LivePageIssues
 from tests.helpers import (
     SITE,
     assert_matches_sql,
@@ -138,3 +139,39 @@ def test_search_exports_load_in_any_order_and_twice(spark, tmp_path):
     assert_matches_sql(facts, search_sql.SEARCH_FACT_LOAD_SQL, write_tables(tmp_path, search_daily=rows))
     assert_rows(facts.select("row_id"), [(1,), (5,), (6,)])
     assert_rows(store.quarantine.read().select("row_id"), [(7,), (8,), (9,), (10,)])
+
+
+def test_a_country_spelled_like_an_absent_one_is_unusual(spark, tmp_path):
+    robot = {"traffic_source": "(direct)", "device": "desktop", "browser": "Chrome"}
+    visits = [event(n, at(n), "first_visit", country="(not set)" if n else None, **robot) for n in range(6)]
+    assert_rows(streams.stream_bot_alerts(spark, write_tables(tmp_path, web_events=visits)), [(at(), 6, 5, 5 / 6)])
+
+
+def test_a_small_batch_of_fetches_writes_few_rows(spark, tmp_path):
+    table, written = LivePageIssues(spark, str(tmp_path), DEFAULTS), []
+    for batch_id, size in enumerate([5_000, 150, 150]):
+        fetches = frame(spark, "site_pages", [fetch(10_000 * batch_id + n, f"/{n}") for n in range(size)])
+        table.apply_batch(table.prepare(fetches), batch_id)
+        written.append(spark.read.parquet(table.table.path()).count())
+    assert written == [5_000, 150, 150] and len(table.table.partitions()) == 2
+    assert_rows(table.read().groupBy("fetch_count").count(), [(1, 4_850), (3, 150)])
+
+
+def test_a_batch_of_one_day_touches_no_other_day(spark, tmp_path):
+    sessions, store = LiveSessions(spark, str(tmp_path), DEFAULTS), SearchStore(spark, str(tmp_path), Shop())
+    noons = [at(43_200, day) for day in ("2026-05-12", "2026-05-13", "2026-05-14")]
+    sessions.apply_batch(frame(spark, "web_events", [event(n, noon) for n, noon in enumerate(noons)]), 0)
+    invalid = [search_row(n, search_date=noon.date(), impressions=None) for n, noon in enumerate(noons)]
+    store.load(frame(spark, "search_daily", invalid))
+
+    # The other days' files are spoiled for the test, so that reading any of them would fail.
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*=2026-05-1[24]*/*.parquet")}
+    assert len(others) == 6
+    for file in others:
+        file.write_bytes(b"spoiled")
+    sessions.apply_batch(frame(spark, "web_events", [event(1, noons[1]), event(9, noons[1])]), 1)
+    store.load(frame(spark, "search_daily", invalid[1:2]))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_rows(sessions.read().select("session_start", "event_count"), zip(noons, [1, 2, 1]))
+    assert store.quarantine.read().count() == 3
