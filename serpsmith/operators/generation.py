@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serpsmith.operators.ordering import last_per_key
 from serpsmith.operators.prompts import pair_requests, title_requests
 from serpsmith.operators.replies import PAIR_TASK, TITLE_TASK
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
 from serpsmith.sources.appended import AppendedTable
-from serpsmith.workspace import materialize, materialize_measured
+from serpsmith.workspace import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,16 @@ class LanguageModel:
 
     ``complete(prompt, max_tokens, request_key)`` returns the reply or raises. Spark repeats a task
     whose executor is lost, so pass ``request_key`` on as the service's idempotency key; without one,
-    a loss costs at most the calls since the last save.
+    a loss costs at most the calls since the last save. Replies are saved in portions of as many calls as
+    the rate allows in ``seconds_per_save``. With ``retry_failed``, calls that failed in an earlier run, as in
+    an outage, are made again. A call that was answered never is.
     """
 
     complete: Callable[[str, int, str], str]
     calls_per_second: float = 10.0
     concurrent_calls: int = 4
-    calls_per_save: int = 300
+    seconds_per_save: float = 300.0
+    retry_failed: bool = False
 
 
 def generate_replies(
@@ -76,21 +80,24 @@ def generate_replies(
             "requests",
         )
         _ask_and_store(requests.select("request_key", "prompt", "max_tokens"), model, paid_for)
+        best_stored = last_per_key(paid_for.read(), ["request_key"], ["reply_text", "error_text"])
         answered, numbered = materialize_measured(
-            join_lookup(requests, paid_for.read(), ["request_key"], "inner", spread_by=["url"])
+            join_lookup(requests, best_stored, ["request_key"], "inner", spread_by=["url"])
             .withColumn("reply_id", F.monotonically_increasing_id() + last_id + 1)
             .select(*known.columns),
             "replies",
             last_id=F.max("reply_id"),
         )
+        release(requests)
         received, last_id = received.union(answered), numbered["last_id"] or last_id
     return received
 
 
 def _ask_and_store(requests: DataFrame, model: LanguageModel, store: AppendedTable) -> None:
-    unasked = requests.distinct().join(store.read(), "request_key", "left_anti")
+    settled = store.read().filter("error_text IS NULL") if model.retry_failed else store.read()
+    unasked = requests.distinct().join(settled, "request_key", "left_anti")
     unasked, counted = materialize_measured(unasked.orderBy("request_key"), "calls", calls=F.count("*"))
-    saves = math.ceil(counted["calls"] / model.calls_per_save)
+    saves = math.ceil(counted["calls"] / max(1, model.calls_per_second * model.seconds_per_save))
     log.info("Asking the model %d times, saving %d times", counted["calls"], saves)
     # Digests are even, so equal ranges hold about equally many. Each reads only its part of the table.
     borders = (f"{number * 16**8 // saves:08x}" for number in range(saves))
@@ -98,6 +105,7 @@ def _ask_and_store(requests: DataFrame, model: LanguageModel, store: AppendedTab
         portion = unasked.filter((F.col("request_key") >= first) & (F.col("request_key") < beyond))
         callers = portion.repartition(model.concurrent_calls, "request_key")
         store.append(callers.mapInPandas(_paced_caller(model), STORE_SCHEMA))
+    release(unasked)
 
 
 def _paced_caller(model: LanguageModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -127,7 +127,7 @@ def test_the_job_asks_once_per_prompt_and_retries_once(spark, tmp_path):
 
 def test_a_restart_pays_for_nothing_twice(spark, tmp_path, monkeypatch):
     master, nothing = untrimmable(spark, [f"book {n}" for n in range(30)]), frame(spark, "model_replies", [])
-    model = recording_model(tmp_path / "calls", calls_per_save=10)
+    model = recording_model(tmp_path / "calls", calls_per_second=1000, seconds_per_save=0.01)
     arguments = (master, nothing, ["title"], model, str(tmp_path / "store"), Shop())
 
     callers = iter([generation._paced_caller(model)])
@@ -148,3 +148,18 @@ def test_calls_keep_to_the_rate(spark, tmp_path):
     generate_replies(master, nothing, ["title"], model, str(tmp_path / "store"), Shop())
     times = sorted(float(call.read_text()) for call in (tmp_path / "calls").iterdir())
     assert max(sum(start <= each < start + 1 for each in times) for start in times) <= 20 + 4
+
+
+def test_only_failed_calls_are_made_again_after_an_outage(spark, tmp_path):
+    def during_outage(prompt: str, max_tokens: int, request_key: str) -> str:
+        if "lucky" not in prompt:
+            raise ConnectionError
+        return "o" * 30
+
+    def texts_from(model: LanguageModel) -> list:
+        master, nothing = untrimmable(spark, ["lucky", "other"]), frame(spark, "model_replies", [])
+        return column(generate_replies(master, nothing, ["title"], model, str(tmp_path), Shop()), "reply_text", "url")
+
+    healthy = LanguageModel(lambda *_: TITLE, calls_per_second=1000, retry_failed=True)
+    assert texts_from(LanguageModel(during_outage, calls_per_second=1000)) == ["o" * 30, None, None]
+    assert texts_from(healthy) == ["o" * 30, TITLE]
