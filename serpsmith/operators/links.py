@@ -6,17 +6,17 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.functions import html_tags
 from serpsmith.functions.text import strip
 from serpsmith.operators.chains import follow_chains
 from serpsmith.operators.ordering import last_per_key
-from serpsmith.operators.pages import FETCH_ORDER, SERVED
+from serpsmith.operators.pages import FETCH_ORDER, SERVED, current_pages
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
-from serpsmith.workspace import materialize, materialize_measured
+from serpsmith.workspace import materialize, materialize_measured, release
 
 _LINKS_PER_BUNDLE = 1_000
 _STEPS_PER_SAVE = 5
@@ -32,28 +32,39 @@ class LinkGraph:
 
     pages: DataFrame
     links: DataFrame
+    page_count: int
 
 
 def build_link_graph(fetches: DataFrame, shop: Shop) -> LinkGraph:
     """The graph of all pages that were ever served, and the links that any fetch of them held."""
-    address = F.substring_index(strip(html_tags.decoded("href")), "#", 1)
-    host = F.when(F.col("address").rlike(r"\A/(?!/)"), shop.base_url).otherwise("")
-    anchors = (
-        fetches.filter(SERVED)
-        .select("url", F.explode_outer(html_tags.tags("html", "a")).alias("tag"))
-        .select("url", html_tags.attribute(html_tags.attributes("tag"), "href").alias("href"))
-        .select("url", address.alias("address"))
-        .select("url", F.concat(host, "address").alias("target_url"))
-    )
+    anchors = _link_targets(fetches.filter(SERVED).select("url", _anchor_tags(F.col("html")).alias("anchors")), shop)
     anchors = materialize(anchors.distinct(), "anchors")
     pages = anchors.select("url").distinct().withColumn("page", F.monotonically_increasing_id())
-    pages = materialize(pages, "pages")
+    pages, counted = materialize_measured(pages, "pages", pages=F.count("*"))
     targets = pages.selectExpr("url AS target_url", "page AS target")
     internal = join_lookup(
         anchors.filter("url != target_url"), targets, ["target_url"], "inner", spread_by=["url"]
     )
     links = join_lookup(internal, pages, ["url"], "inner", spread_by=["target"])
-    return LinkGraph(pages, materialize(links.select("page", "target"), "links"))
+    links = materialize(links.select("page", "target"), "links")
+    release(anchors)
+    return LinkGraph(pages, links, counted["pages"])
+
+
+def _anchor_tags(document: Column) -> Column:
+    return html_tags.tags(document, "a")
+
+
+def _link_targets(pages: DataFrame, shop: Shop) -> DataFrame:
+    """The ``target_url`` of each of the pages' ``anchors``, without its fragment. A page without any gets a null."""
+    address = F.substring_index(strip(html_tags.decoded("href")), "#", 1)
+    host = F.when(F.col("address").rlike(r"\A/(?!/)"), shop.base_url).otherwise("")
+    return (
+        pages.select("url", F.explode_outer("anchors").alias("tag"))
+        .select("url", html_tags.attribute(html_tags.attributes("tag"), "href").alias("href"))
+        .select("url", address.alias("address"))
+        .select("url", F.concat(host, "address").alias("target_url"))
+    )
 
 
 def measure_click_depth(graph: LinkGraph, start_urls: Sequence[str]) -> DataFrame:
@@ -76,6 +87,7 @@ def _breadth_first(graph: LinkGraph, start_urls: Sequence[str]) -> DataFrame:
     frontier = graph.pages.filter(F.col("url").isin(*start_urls)).selectExpr("page", "0 AS click_depth")
     # Links may still lead to the recent pages, but none is left that leads to a settled one.
     settled, recent = frontier.limit(0), frontier
+    unsettled_pages, recent_pages, own_tables = graph.page_count, 0, []
     for depth in itertools.count(1):
         onward = join_lookup(links, frontier, ["page"], "left_semi", spread_by=["target"])
         shortest = (
@@ -88,13 +100,16 @@ def _breadth_first(graph: LinkGraph, start_urls: Sequence[str]) -> DataFrame:
         )
         if not counted["pages"]:
             return settled.union(recent)
-        recent = recent.union(frontier)
-        if depth % _LEVELS_PER_COMPACTION == 0:
-            # What is left by now are long thin chains, such as pagination. Dropping all links into
-            # reached pages lets the remaining levels read those chains instead of the whole graph.
+        recent, recent_pages = recent.union(frontier), recent_pages + counted["pages"]
+        if 2 * recent_pages > unsettled_pages or depth % _LEVELS_PER_COMPACTION == 0:
+            # What is left once most pages are reached are long thin chains, such as pagination. Dropping all
+            # links into reached pages lets the remaining levels read those chains instead of the whole graph.
             reached = recent.selectExpr("page AS target")
             links = materialize(join_lookup(links, reached, ["target"], "left_anti", spread_by=["page"]), "links")
-            settled, recent = materialize(settled.union(recent), "depths"), recent.limit(0)
+            settled, recent = materialize(settled.union(recent), "depths"), frontier.limit(0)
+            release(*own_tables)
+            unsettled_pages, recent_pages, own_tables = unsettled_pages - recent_pages, 0, [links, settled]
+        own_tables.append(frontier)
 
 
 def rank_pages(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -149,6 +164,7 @@ def rank_pages(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.01)
                     F.expr("sum(rank) AS rank"),
                 )
             )
+        superseded = state
         state, measured = materialize_measured(
             ranks,
             "ranks",
@@ -156,6 +172,7 @@ def rank_pages(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.01)
             summed_change=F.expr("sum(abs(rank - before))"),
             **sums,
         )
+        release(superseded)
         if _rank_error(measured, floor, damping**_STEPS_PER_SAVE) <= tolerance:
             link_rank = F.greatest(F.col("rank") * (measured["pages"] / measured["total"]), F.lit(1 - damping))
             return graph.pages.join(state, "page").select("url", link_rank.alias("link_rank"))
@@ -178,8 +195,36 @@ def _rank_error(measured: dict[str, float], floor: float, decay: float) -> float
 
 def resolve_redirects(fetches: DataFrame) -> DataFrame:
     """For each URL whose latest fetch redirects: where the chain ends, after how many hops, and how."""
+    return _follow_redirects(_latest_answers(fetches))
+
+
+def find_broken_links(fetches: DataFrame, shop: Shop) -> DataFrame:
+    """The current pages' links within the shop whose target's latest answer is not 200, and what is wrong."""
+    answers = _latest_answers(fetches)
+    targets = answers.join(_follow_redirects(answers), "url", "left").selectExpr(
+        "url AS target_url",
+        "CASE WHEN outcome = 'ok' THEN 'redirected' WHEN outcome != 'ok' THEN 'bad_redirect' ELSE 'error' END AS fault",
+        "http_status",
+        "if(outcome = 'ok', final_url, NULL) AS replacement_url",
+    )
+    links = (
+        _link_targets(current_pages(fetches, anchors=_anchor_tags), shop)
+        .filter(F.col("target_url").startswith(f"{shop.base_url}/"))
+        .groupBy("url", "target_url")
+        .agg(F.count("*").alias("link_count"))
+    )
+    judged = join_lookup(materialize(links, "links"), targets, ["target_url"], "left", spread_by=["url"])
+    return judged.filter("http_status IS DISTINCT FROM 200").selectExpr(
+        "url", "target_url", "link_count", "coalesce(fault, 'not_crawled') AS problem", "http_status", "replacement_url"
+    )
+
+
+def _latest_answers(fetches: DataFrame) -> DataFrame:
     answers = fetches.select("url", *FETCH_ORDER, "http_status", "redirect_url")
-    answers = materialize(last_per_key(answers, ["url"], FETCH_ORDER), "answers")
+    return materialize(last_per_key(answers, ["url"], FETCH_ORDER), "answers")
+
+
+def _follow_redirects(answers: DataFrame) -> DataFrame:
     redirects = answers.filter("http_status BETWEEN 300 AND 399 AND redirect_url IS NOT NULL")
     chains = follow_chains(redirects.selectExpr("url AS node", "redirect_url AS target"))
     targets = answers.selectExpr("url AS target", "if(http_status = 200, 'ok', 'error') AS answer")

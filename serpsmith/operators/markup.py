@@ -20,8 +20,12 @@ from serpsmith.functions.structured_data import (
     reaches,
 )
 from serpsmith.functions.text import non_empty, recode
+from serpsmith.operators.catalog import flatten_catalog
 from serpsmith.operators.pages import current_pages
+from serpsmith.operators.pruning import only_wanted
+from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
+from serpsmith.workspace import materialize
 
 PRODUCT_TYPES = ("Product", "Book")
 ORGANISATION_TYPES = ("Organization", "LocalBusiness", "BookStore")
@@ -260,7 +264,7 @@ def audit_markup(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalise_offers(pages: DataFrame, shop: Shop) -> DataFrame:
+def normalise_offers(pages: DataFrame, shop: Shop, *of_entity: Column) -> DataFrame:
     """Each marked-up product's offer with a numeric price, a currency code and secure addresses.
 
     Where the markup is silent, an item is used and in stock.
@@ -292,10 +296,39 @@ def normalise_offers(pages: DataFrame, shop: Shop) -> DataFrame:
             term("offers.availability", "InStock").alias("availability"),
             term("offers.itemCondition", "UsedCondition").alias("item_condition"),
             urls.to_https(non_empty(first_value("image"))).alias("image_url"),
+            *of_entity,
         )
     )
 
 
+def check_offers(pages: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
+    """Whether each marked-up offer has the catalog's price and stock. ``catalog_state`` says why it cannot be told."""
+    path = urls.url_path(_product_url())
+    product_id = F.when(urls.url_type(path, shop) == "product", urls.resource_id(path, F.lit("product")))
+    in_stock = non_empty(first_value("offers.availability")).endswith("InStock")
+    offers = normalise_offers(pages, shop, product_id.alias("resource_id"), in_stock.alias("in_stock"))
+    offers = materialize(offers, "offers")
+    listed = resources.filter("resource_type = 'product' AND get_status IS DISTINCT FROM 404")
+    products = (
+        flatten_catalog(only_wanted(listed, offers.select("resource_id").distinct()), shop)
+        .filter(F.col("lang") == shop.default_language.code)
+        .selectExpr("resource_id", "read_state", "price AS catalog_price", "quantity")
+    )
+    same_price = (F.col("price") == F.col("catalog_price")) & (F.col("currency") == shop.currency)
+    return join_lookup(offers, products, ["resource_id"], "left", spread_by=["url", "entity_no"]).select(
+        "url",
+        "markup_format",
+        "entity_no",
+        "resource_id",
+        F.expr("""CASE WHEN resource_id IS NULL THEN 'no_id' WHEN read_state IS NULL THEN 'deleted'
+                       WHEN read_state != 'ok' THEN 'unreadable' ELSE 'ok' END AS catalog_state"""),
+        F.col("price").alias("marked_price"),
+        "catalog_price",
+        F.when(F.expr("price IS NOT NULL AND catalog_price IS NOT NULL"), same_price).alias("price_matches"),
+        F.expr("in_stock = (quantity > 0) AS stock_matches"),
+    )
+
+
 def _entity_rows(pages: DataFrame) -> DataFrame:
     """One row per entity, and one with nulls for a page that has none."""
     return pages.select("url", "page_type", F.inline_outer("entities"))

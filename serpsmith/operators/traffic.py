@@ -11,8 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.operators.periods import trailing_windows
-from serpsmith.operators.sessions import SESSION_KEY, over_session
+from serpsmith.operators.periods import compare_periods, trailing_windows
+from serpsmith.operators.sessions import (
+    SESSION_KEY,
+    events_around,
+    over_session,
+    session_spans,
+    sessionize,
+    without_blog,
+)
+from serpsmith.settings import Settings
 from serpsmith.sources.schemas import ALL
 
 ENGAGEMENT_RATIOS = ("engagement_rate", "bounce_rate", "events_per_session", "mean_duration_s")
@@ -53,6 +61,38 @@ def commerce_kpis(activity: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def compare_audience(events: DataFrame, settings: Settings) -> DataFrame:
+    """The shop's :func:`session_kpis` in the current period and in the one before, a row per metric."""
+
+    def measure(sessions: DataFrame, key: str) -> DataFrame:
+        return session_kpis(sessions, key).withColumnRenamed("session_count", "sessions")
+
+    period = settings.calendar.current
+    events = events_around(events, period.with_previous(), settings.sessions, first_visits=True)
+    return compare_periods(
+        without_blog(sessionize(events, settings, attributes=())),
+        "session_date",
+        period,
+        measure,
+        totals=("total_users", "new_users", "sessions", "engaged_sessions"),
+        ratios=("sessions_per_user", *ENGAGEMENT_RATIOS),
+    )
+
+
+def compare_sales(events: DataFrame, settings: Settings) -> DataFrame:
+    """The shop's :func:`commerce_kpis` in the current period and in the one before, a row per metric."""
+    period = settings.calendar.current
+    events = events_around(events, period.with_previous(), settings.sessions)
+    return compare_periods(
+        without_blog(session_spans(events, settings, attributes=())),
+        "event_date",
+        period,
+        commerce_kpis,
+        totals=("revenue", "units_purchased", "item_views", "cart_additions"),
+        ratios=("cart_per_view", "purchase_per_cart", "purchase_per_view"),
+    )
+
+
 def with_total(rows: DataFrame, column: str) -> DataFrame:
     """Each row under its own value of the column, and once more under ``(all)``."""
     return rows.withColumn(column, F.explode(F.array(column, F.lit(ALL))))

@@ -53,5 +53,10 @@ def redirect_resolution(spark: SparkSession, data_dir: str, settings: Settings =
     return links.resolve_redirects(read_table(spark, data_dir, "site_pages"))
 
 
+def broken_link_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The internal links that lead to an error, a redirect or an address never fetched, by the page to mend."""
+    return links.find_broken_links(read_fetches(spark, data_dir), settings.shop)
+
+
 def _link_graph(spark: SparkSession, data_dir: str, settings: Settings) -> links.LinkGraph:
     return links.build_link_graph(read_fetches(spark, data_dir, all_fetches=True), settings.shop)

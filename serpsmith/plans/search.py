@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serpsmith.operators import models, search
+from serpsmith.operators import keywords, models, pages, search
 from serpsmith.operators.master import issue_rows
 from serpsmith.operators.periods import select_period
 from serpsmith.operators.sessions import NOT_SET, events_around, sessionize, without_blog
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.search_store import SearchStore
-from serpsmith.sources.tables import read_table
+from serpsmith.sources.tables import read_fetches, read_table
 from serpsmith.workspace import new_folder
 
 
@@ -106,6 +106,12 @@ def expected_ctr_model(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def keyword_gap_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of what people search each page by is in its title and description, and the word to add."""
+    metadata = pages.extract_metadata(read_fetches(spark, data_dir), settings.shop)
+    return keywords.find_gaps(metadata, _facts(spark, data_dir, settings))
+
+
 def _facts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return search.shop_facts(read_table(spark, data_dir, "search_daily"), settings.shop)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serpsmith.operators import anomalies, funnel, models, traffic
-from serpsmith.operators.periods import compare_periods, select_period
+from serpsmith.operators.periods import select_period
 from serpsmith.operators.sessions import (
     LANDING_ATTRIBUTES,
     SESSION_KEY,
@@ -53,35 +53,12 @@ def web_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def overview_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Audience and engagement in the current period against the one before."""
-
-    def measure(sessions: DataFrame, key: str) -> DataFrame:
-        return traffic.session_kpis(sessions, key).withColumnRenamed("session_count", "sessions")
-
-    period = settings.calendar.current
-    events = read_table(spark, data_dir, "web_events")
-    events = events_around(events, period.with_previous(), settings.sessions, first_visits=True)
-    return compare_periods(
-        without_blog(sessionize(events, settings, attributes=())),
-        "session_date",
-        period,
-        measure,
-        totals=("total_users", "new_users", "sessions", "engaged_sessions"),
-        ratios=("sessions_per_user", *traffic.ENGAGEMENT_RATIOS),
-    )
+    return traffic.compare_audience(read_table(spark, data_dir, "web_events"), settings)
 
 
 def conversion_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, units and conversion ratios in the current period against the one before."""
-    period = settings.calendar.current
-    events = events_around(read_table(spark, data_dir, "web_events"), period.with_previous(), settings.sessions)
-    return compare_periods(
-        without_blog(session_spans(events, settings, attributes=())),
-        "event_date",
-        period,
-        traffic.commerce_kpis,
-        totals=("revenue", "units_purchased", "item_views", "cart_additions"),
-        ratios=("cart_per_view", "purchase_per_cart", "purchase_per_view"),
-    )
+    return traffic.compare_sales(read_table(spark, data_dir, "web_events"), settings)
 
 
 def funnel_steps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
