@@ -7,22 +7,31 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serpsmith.plans import catalog, markup, metadata, pages, search, speed, streams, traffic
-from serpsmith.plans.metadata_job import LIVE_STAGES, STAGES, JobInputs, MetadataJob
+from serpsmith.plans import catalog, markup, metadata, monitoring, pages, search, speed, streams, traffic
+from serpsmith.plans.metadata_job import LIVE_STAGES, REVIEW_ROWS, STAGES, JobInputs, MetadataJob
 from serpsmith.session import session_builder
 from serpsmith.settings import DEFAULTS, load_settings
-from serpsmith.sources.csv_files import read_master_csv
 from serpsmith.sources.tables import has_table
+from serpsmith.workspace import use_local_folder
+
+_FLAGS = {
+    "live": "publish; without it no job does",
+    "dry_run": "show the result and write nothing",
+    "pilot": "handle only the first few rows",
+    "in_arrival_order": "event files come in order, so old ids may be forgotten",
+}
+_JOB_OPTIONS = ("work_dir", "pattern", "sample_size", "report_dates", *_FLAGS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: function
-        for module in (metadata, catalog, pages, markup, speed, traffic, search, streams)
+        for module in (metadata, catalog, pages, markup, speed, traffic, search, streams, monitoring)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -35,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("serpsmith").setLevel(logging.INFO)
+    if scratch := getattr(options, "scratch", None):
+        use_local_folder(scratch)
     return options.command(options)
 
 
@@ -46,9 +57,10 @@ def _list_jobs(options: argparse.Namespace) -> int:
 
 def _run_job(options: argparse.Namespace) -> int:
     job = jobs()[options.job]
-    keeps_state = "work_dir" in inspect.signature(job).parameters
-    extra = {"work_dir": options.work} if keeps_state else {}
-    result = job(session_builder().getOrCreate(), options.data, options.settings, **extra)
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"The job {options.job} has no option {', '.join(unknown)}")
+    result = job(session_builder().getOrCreate(), options.data, options.settings, **given)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -60,10 +72,15 @@ def _run_metadata(options: argparse.Namespace) -> int:
     if options.stage in LIVE_STAGES and not options.live:
         raise SystemExit(f"The stage {options.stage} changes the shop and needs --live")
     spark, shop = session_builder().getOrCreate(), options.settings.shop
-    job = MetadataJob(spark, options.work, _metadata_inputs(spark, options), shop)
-    if options.stage == "validation":
+    job = MetadataJob(spark, options.work, _metadata_inputs(spark, options), shop, options.sample_size)
+    if options.master_csv:
+        job.import_master(options.master_csv)
+    if options.export:
+        print(job.export_master())
+    elif options.stage == "validation":
         return 0 if job.validate().ok else 1
-    job.run(options.stage, options.live)
+    else:
+        job.run(options.stage, options.live)
     return 0
 
 
@@ -72,14 +89,13 @@ def _metadata_inputs(spark: SparkSession, options: argparse.Namespace) -> JobInp
     names = [name for name, table in metadata.INPUT_TABLES.items() if has_table(spark, options.data, table)]
     files = {"menus_dir": options.menus, "exports_dir": options.exports}
     inputs = metadata.read_inputs(spark, options.data, *names, **files)
-    if options.master_csv:
-        return replace(inputs, saved_master=read_master_csv(spark, options.master_csv))
     return inputs if options.resume else replace(inputs, saved_master=None)
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables")
+    common.add_argument("--scratch", help="on one machine, a folder to use in place of spark.checkpoint.dir")
     common.add_argument("--settings", type=load_settings, default=DEFAULTS, help="TOML file of settings")
 
     parser = argparse.ArgumentParser(prog="serpsmith", description=__doc__)
@@ -88,7 +104,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--work", help="folder for the tables that the job maintains")
+    run.add_argument("--work", dest="work_dir", help="folder for the tables that the job maintains")
+    run.add_argument("--pattern", help="the text whose URLs are purged")
+    run.add_argument("--sample-size", type=int, help="rows in the sample for editors")
+    run.add_argument("--report-date", dest="report_dates", type=date.fromisoformat, action="append", help="repeatable")
+    for flag, purpose in _FLAGS.items():
+        run.add_argument(f"--{flag.replace('_', '-')}", action="store_true", default=None, help=purpose)
     run.add_argument("--out", help="new folder for the result; without it, the first rows are shown")
     run.set_defaults(command=_run_job)
 
@@ -98,8 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--live", action="store_true", help="publish instead of ending after the dry run")
     staged.add_argument("--exports", help="folder with the crawler's CSV exports, instead of crawl_issues")
     staged.add_argument("--menus", help="folder with menu_<lang>.html files, instead of nav_menus")
+    staged.add_argument("--sample-size", type=int, default=REVIEW_ROWS, help="rows in the sample for editors")
+    staged.add_argument("--export", action="store_true", help="only write the master as CSV, and print where")
     start = staged.add_mutually_exclusive_group()
     start.add_argument("--resume", action="store_true", help="start a work folder from master_urls")
-    start.add_argument("--master-csv", help="start a work folder from an edited CSV export of the master")
+    start.add_argument("--master-csv", help="first take in this edited CSV export as the master")
     staged.set_defaults(command=_run_metadata)
     return parser

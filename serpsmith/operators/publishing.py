@@ -6,14 +6,18 @@ gives a read and an update, and a change set goes out for a loader. Nothing goes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.functions import urls
-from serpsmith.functions.resource_xml import with_translations
+from serpsmith.functions.resource_xml import translation, with_translations
 from serpsmith.functions.text import recode
 from serpsmith.operators.catalog import language_id, readable_fields
 from serpsmith.operators.master import has_proposal, replace_rows
+from serpsmith.operators.pruning import only_wanted
 from serpsmith.operators.skew import join_lookup
 from serpsmith.operators.validation import validation_notes
 from serpsmith.settings import Shop
@@ -42,14 +46,14 @@ def needs_publishing(shop: Shop) -> Column:
     return pending & (validation_notes(shop) == "") if shop.publish_valid_only else pending
 
 
-def route_proposals(master: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
-    """The pending proposals with the ``lang_id`` and ``resource_id`` that they address.
+def route(rows: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
+    """Rows of the master with the ``lang_id`` and ``resource_id`` that they address.
 
     A content page whose URL has no id goes to the oldest page with its slug.
     """
     path = urls.url_path("url")
-    routed = master.filter(needs_publishing(shop)).select(
-        *MASTER_COLUMNS,
+    routed = rows.select(
+        "*",
         language_id("lang", shop).alias("lang_id"),
         urls.resource_id(path, F.col("url_type")).alias("resource_id"),
     )
@@ -71,8 +75,10 @@ def plan_publication(master: DataFrame, resources: DataFrame, shop: Shop) -> Dat
 
     A category passes even if it lacks a field; the value for that field is then dropped.
     """
-    routed = route_proposals(master, resources, shop).withColumn("resource_type", F.col("url_type"))
-    writable = resources.withColumn("fields", readable_fields(_FIELDS)).selectExpr(
+    pending = master.filter(needs_publishing(shop)).select(*MASTER_COLUMNS)
+    routed = route(pending, resources, shop).withColumn("resource_type", F.col("url_type"))
+    addressed = only_wanted(resources, routed.select(*_RESOURCE))
+    writable = addressed.withColumn("fields", readable_fields(_FIELDS)).selectExpr(
         *_RESOURCE,
         "put_status",
         "fields IS NOT NULL AS readable",
@@ -140,16 +146,16 @@ def collapse_changes(plan: DataFrame) -> DataFrame:
     return (
         plan.filter("outcome = 'ok'")
         .groupBy(F.col("url_type").alias("resource_type"), "resource_id", "lang_id")
-        .agg(
-            *(
-                F.expr(f"coalesce(max_by({draft}, if({draft} != '', seq, NULL)), '') AS {draft}")
-                for draft in ("new_title", "new_meta")
-            ),
-            F.count("*").alias("url_count"),
-        )
+        .agg(*_last_drafts(), F.count("*").alias("url_count"))
     )
 
 
+def combine_changes(change_sets: Sequence[DataFrame]) -> DataFrame:
+    """One change set that does what the given ones would do one after the other."""
+    numbered = (changes.withColumn("seq", F.lit(number)) for number, changes in enumerate(change_sets))
+    return reduce(DataFrame.unionByName, numbered).groupBy(*_RESOURCE, "lang_id").agg(*_last_drafts())
+
+
 def apply_changes(resources: DataFrame, changes: DataFrame) -> DataFrame:
     """The whole catalog, with the changes patched into the bodies of resources that accept them."""
     # A resource has at most two updates per language of the shop.
@@ -205,3 +211,20 @@ def compare_catalogs(before: DataFrame, after: DataFrame) -> DataFrame:
                     ELSE 'kept' END AS change_kind""",
         )
     )
+
+
+def with_catalog_texts(routed: DataFrame, resources: DataFrame) -> DataFrame:
+    """Add what the catalog holds for each routed row's resource and language: ``catalog_title``, ``catalog_meta``."""
+    routed = routed.withColumn("resource_type", F.col("url_type"))
+    addressed = only_wanted(resources, routed.select(*_RESOURCE))
+    parsed = addressed.select(*_RESOURCE, readable_fields(_FIELDS).alias("fields"))
+    texts = [translation(f"fields.{field}", F.col("lang_id")) for field in _FIELDS]
+    joined = join_lookup(routed, parsed, _RESOURCE, "left", spread_by=["url"])
+    return joined.withColumns(dict(zip(("catalog_title", "catalog_meta"), texts))).drop("fields", "resource_type")
+
+
+def _last_drafts() -> list[Column]:
+    return [
+        F.expr(f"coalesce(max_by({draft}, if({draft} != '', seq, NULL)), '') AS {draft}")
+        for draft in ("new_title", "new_meta")
+    ]

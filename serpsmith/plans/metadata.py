@@ -130,21 +130,19 @@ def url_pattern_purge(
     pattern: str | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Write copies of the exports and the master without the URLs that hold a pattern.
+    """Take the URLs that hold a pattern out of the master, and write a copy of the exports without them.
 
-    The pattern defaults to the blog's. Returns what went per file; a dry run writes no copies.
+    The purged master is the one that later stages in ``work_dir`` read. The pattern defaults to the blog's.
+    Returns what went per file; a dry run writes nothing.
     """
     pattern = settings.shop.blog_marker if pattern is None else pattern
-    exports = read_table(spark, data_dir, "crawl_issues")
-    saved = read_table(spark, data_dir, "master_urls")
+    job = _job(spark, data_dir, settings, work_dir, "saved_master")
+    copies = VersionedTable(spark, f"{job.work_dir}/purged_crawl_issues", TABLES["crawl_issues"])
+    exports = copies.read() if copies.latest() else read_table(spark, data_dir, "crawl_issues")
+    saved = job.current_master()
     if not dry_run:
-        work_dir = work_dir or new_folder(spark, "purge")
-        copies = {
-            "crawl_issues": purge.purge_urls(exports, "address", pattern),
-            "master_urls": purge.purge_urls(saved, "url", pattern),
-        }
-        for name, rows in copies.items():
-            VersionedTable(spark, f"{work_dir}/purged_{name}", TABLES[name]).write(rows, pattern)
+        copies.write(purge.purge_urls(exports, "address", pattern), pattern)
+        job.purge(pattern)
 
     per_export = purge.count_purged(exports, "address", pattern, "export_name")
     report = (
@@ -236,10 +234,14 @@ def generated_category_metadata(
 
 
 def metadata_validation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    sample_size: int = REVIEW_ROWS,
 ) -> DataFrame:
     """Check every proposal, and write the sample and the summaries that editors review."""
-    result = _job(spark, data_dir, settings, work_dir, "saved_master").validate()
+    result = _job(spark, data_dir, settings, work_dir, "saved_master", sample_size=sample_size).validate()
     return result.rows.select("url", "url_type", "validation_ok", "validation_notes")
 
 
@@ -249,10 +251,12 @@ def validation_summary(spark: SparkSession, data_dir: str, settings: Settings =
     return validation.count_actions(validation.validate(saved, settings.shop))
 
 
-def review_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def review_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, sample_size: int = REVIEW_ROWS
+) -> DataFrame:
     """The first proposals with their check results: the sample that editors read before publishing."""
     proposals = read_table(spark, data_dir, "master_urls").filter(master.has_proposal())
-    return validation.first_rows(validation.validate(proposals, settings.shop), REVIEW_ROWS)
+    return validation.first_rows(validation.validate(proposals, settings.shop), sample_size)
 
 
 def duplicate_proposals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -272,11 +276,18 @@ def publish_dry_run(
 
 
 def publish_live(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Publish the pending proposals, and record the content system's answers in the master."""
+    """Publish the pending proposals, and record the content system's answers in the master.
+
+    Without ``live`` this is a dry run, which lists only the pending proposals and changes no status.
+    """
     job = _job(spark, data_dir, settings, work_dir, "saved_master", "resources")
-    return job.publish(live=True).select("url", "status", "outcome")
+    return job.publish(live).select("url", "status", "outcome")
 
 
 def publish_logs(
@@ -312,33 +323,45 @@ def catalog_upsert(
 
 
 def metadata_full_run(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """The whole job, live: build the master from a crawl, repair, generate, validate and publish.
+    """The whole job: build the master from a crawl, repair, generate, validate and, if ``live``, publish.
 
     Called again with the same ``work_dir``, it goes on after the last finished stage. ``MetadataJob.run``
-    also runs single stages, and stops after the dry run unless it is asked to publish.
+    also runs single stages.
     """
     job = _job(spark, data_dir, settings, work_dir, "menus", "issue_rows", "resources", "replies")
-    job.run(live=True)
+    job.run(live=live)
     return _final_rows(job)
 
 
 def metadata_resume_run(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Finish a stopped, hand-edited batch, live. Handled fields and published rows are left alone."""
+    """Finish a stopped, hand-edited batch, and publish if ``live``. Work already done is left alone."""
     job = _job(spark, data_dir, settings, work_dir, "saved_master", "resources", "replies")
-    job.run(live=True)
+    job.run(live=live)
     return _final_rows(job)
 
 
 def stage_outcome_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """The report of a resumed batch: rows per stage and outcome. Unfinished stages are run first."""
     job = _job(spark, data_dir, settings, work_dir, "saved_master", "resources", "replies")
-    job.run(live=True)
+    job.run(live=live)
     return job.outcome_counts()
 
 
@@ -359,10 +382,11 @@ def _job(
     settings: Settings,
     work_dir: str | None,
     *names: str,
+    sample_size: int = REVIEW_ROWS,
     **files: str | None,
 ) -> MetadataJob:
     work_dir = work_dir or new_folder(spark, "metadata")
-    return MetadataJob(spark, work_dir, read_inputs(spark, data_dir, *names, **files), settings.shop)
+    return MetadataJob(spark, work_dir, read_inputs(spark, data_dir, *names, **files), settings.shop, sample_size)
 
 
 def _final_rows(job: MetadataJob) -> DataFrame:

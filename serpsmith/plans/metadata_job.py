@@ -21,6 +21,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from serpsmith.functions.issues import has_issue
 from serpsmith.operators import catalog, master, menus, publishing, repair, replies, validation
 from serpsmith.operators.generation import LanguageModel, generate_replies
+from serpsmith.operators.ordering import last_per_key
+from serpsmith.operators.purge import purge_urls
 from serpsmith.settings import Shop
 from serpsmith.sources.change_sets import read_change_set, write_change_set
-from serpsmith.sources.csv_files import write_csv, write_master_csv
+from serpsmith.sources.csv_files import read_master_csv, write_csv, write_master_csv
 from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, TABLES
 from serpsmith.sources.tables import empty_table
 from serpsmith.sources.versioned import PartitionedTable, Version, VersionedFolder, VersionedTable
@@ -55,6 +58,9 @@ PILOT_ROWS = 10
 REVIEW_ROWS = 50
 FAILURES_SHOWN = 20
 
+# A purged master is labelled with this and the pattern.
+_PURGE = "purge "
+
 
 @dataclass(frozen=True)
 class JobInputs:
@@ -92,8 +98,11 @@ class MetadataJob:
     figures in ``counts`` under its name.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str, inputs: JobInputs, shop: Shop):
+    def __init__(
+        self, spark: SparkSession, work_dir: str, inputs: JobInputs, shop: Shop, sample_size: int = REVIEW_ROWS
+    ):
         self.spark, self.work_dir, self.inputs, self.shop = spark, work_dir, inputs, shop
+        self.sample_size = sample_size
         with_outcome = f"{TABLES['master_urls']}, outcome string"
         with_checks = f"{TABLES['master_urls']}, validation_notes string, validation_ok boolean"
         self.lookup = PartitionedTable(spark, f"{work_dir}/lookup", menus.LOOKUP_SCHEMA, "lang")
@@ -119,23 +128,24 @@ class MetadataJob:
             self._stage_method(name)()
 
     def remaining_stages(self, live: bool = False) -> list[str]:
-        """The stages still to run. A new crawl reopens the repairs, and any repair all that follows them."""
+        """The stages still to run. One is finished only if it ran after every stage before it.
+
+        So a new crawl reopens the repairs, and a repair all that follows it. A purge or an import of editors'
+        work reopens the checks and publishing, but no repair.
+        """
         versions = self._versions_since_crawl()
-        edits = [version for version in versions if version.label != "publish"]
-        skipped = {version.label for version in edits + versions[-1:]}
-        last_edit = edits[-1].number if edits else 0
+        ran_at = {version.label: version.number for version in versions}
+        last_edit = max((version.number for version in versions if version.label != "publish"), default=0)
+        earlier = dict(zip(REPAIR_STAGES[1:], REPAIR_STAGES))
+        finished = {stage: ran_at.get(stage, 0) > ran_at.get(earlier.get(stage), 0) for stage in REPAIR_STAGES}
+        finished["master_build"] = bool(versions) or self.inputs.saved_master is not None
+        finished["lookup_build"] = finished["master_build"] or bool(self.lookup.latest())
         # These outputs are labelled with the number of the master that they were made from.
-        outputs = {"validation": self.reviews, "dry_run": self.logs, "catalog_update": self.catalogs}
-        for stage, output in outputs.items():
-            if (made := output.latest()) and int(made.label) >= last_edit:
-                skipped.add(stage)
-        if self.lookup.latest():
-            skipped.add("lookup_build")
-        if versions or self.inputs.saved_master is not None:
-            skipped.update(BUILD_STAGES)
-        if not live:
-            skipped.update(LIVE_STAGES)
-        return [stage for stage in STAGES if stage not in skipped]
+        for stage, output in (("validation", self.reviews), ("dry_run", self.logs)):
+            finished[stage] = bool(made := output.latest()) and int(made.label) >= last_edit
+        finished["publish"] = ran_at.get("publish", 0) > last_edit
+        finished["catalog_update"] = not self._unapplied_change_sets()
+        return [stage for stage in dropwhile(finished.get, STAGES) if live or stage not in LIVE_STAGES]
 
     def current_master(self) -> DataFrame:
         """The master as the last stage left it."""
@@ -173,7 +183,7 @@ class MetadataJob:
 
     def build_master(self) -> DataFrame:
         """Write a new master, and report its URLs by type and by issue."""
-        rows = master.build_master(self._input("issue_rows"), self.lookup.read(), self.shop)
+        rows = master.build_master(self._without_purged(self._input("issue_rows")), self.lookup.read(), self.shop)
         by_type = _counts_of("url_type", ("product", "category", "geo", "cms"))
         by_issue = {code: F.count_if(has_issue(code)) for code in EXPORT_ISSUES.values()}
         built = self._save_master("master_build", rows, by_type | by_issue)
@@ -188,11 +198,21 @@ class MetadataJob:
             write_master_csv(self.current_master(), self.master_exports.path(version))
         return self.master_exports.path(version)
 
+    def import_master(self, path: str) -> DataFrame:
+        """Take an edited CSV export in as the new master. A row set back to ``pending`` is published again."""
+        rows = self._without_purged(read_master_csv(self.spark, path))
+        return self._save_master("import", rows, {"rows": F.count("*")})
+
+    def purge(self, pattern: str) -> DataFrame:
+        """Save the master without the URLs that hold the pattern. No later crawl or import brings them back."""
+        rows = purge_urls(self.current_master(), "url", pattern)
+        return self._save_master(_PURGE + pattern, rows, {"kept": F.count("*")})
+
     def merge_recrawl(self, pages: DataFrame) -> DataFrame:
         """Upsert a later crawl's page metadata into the master. Returns every row's ``change_kind``."""
         compared = master.compare_with_recrawl(self.current_master(), pages, self.shop)
         compared = materialize(compared, "recrawl")
-        self.masters.write(master.merge_recrawl(compared), "recrawl")
+        self.masters.write(self._without_purged(master.merge_recrawl(compared)), "recrawl")
         return compared
 
     def backfill_titles(self, pilot: bool = False) -> DataFrame:
@@ -248,7 +268,7 @@ class MetadataJob:
             failed=F.expr("count_if(NOT validation_ok)"),
         )
         handouts = {
-            "sample": validation.first_rows(rows, REVIEW_ROWS),
+            "sample": validation.first_rows(rows, self.sample_size),
             "first_failures": validation.first_rows(rows.filter("NOT validation_ok"), FAILURES_SHOWN),
             "action_counts": validation.count_actions(rows),
         }
@@ -285,7 +305,9 @@ class MetadataJob:
             return plan
 
         results = publishing.with_answers(plan)
-        write_together(self.spark, lambda: self.export_changes(plan), lambda: self._write_logs(results, live))
+        write_together(
+            self.spark, lambda: self.export_changes(plan, published=True), lambda: self._write_logs(results, live)
+        )
         counts = {
             "successes": F.expr("count_if(outcome = 'ok')"),
             "errors": F.expr("count_if(outcome != 'ok')"),
@@ -293,33 +315,64 @@ class MetadataJob:
         rows = publishing.reconcile_status(self.current_master(), results, self.shop)
         return self._save_master("publish", rows, counts)
 
-    def export_changes(self, plan: DataFrame, dry_run: bool = False) -> DataFrame:
-        """Write the plan's change set in the place of the last one, and return it as read back."""
+    def export_changes(self, plan: DataFrame, dry_run: bool = False, published: bool = False) -> DataFrame:
+        """Write the plan's change set as the current one, and return it as read back.
+
+        A ``published`` set lasts, since its rows are never sent again. Any other is superseded by the next.
+        """
         changes = publishing.collapse_changes(plan)
         if dry_run:
             return changes
-        with self.change_sets.next_version() as version:
+        with self.change_sets.next_version(lasting=published) as version:
             write_change_set(changes, self.change_sets.path(version))
         return read_change_set(self.spark, self.change_sets.path(version))
 
     def update_catalog(self, changes: DataFrame | None = None) -> DataFrame:
-        """Write the whole catalog with the changes applied; by default those last exported."""
-        if changes is None:
-            changes = read_change_set(self.spark, self.change_sets.path())
-        updated = publishing.apply_changes(self.current_catalog(), changes)
-        return self.catalogs.write(updated, str(self.masters.version_count()))
+        """Write the whole catalog with every published change set that it lacks, in order, and then ``changes``."""
+        sets = [read_change_set(self.spark, self.change_sets.path(each)) for each in self._unapplied_change_sets()]
+        sets += [] if changes is None else [changes]
+        if not sets:
+            return self.current_catalog()
+        combined = publishing.combine_changes(sets) if len(sets) > 1 else sets[0]
+        # A catalog is labelled with the number of the last change set that it has seen.
+        label = str(self.change_sets.version_count())
+        return self.catalogs.write(publishing.apply_changes(self.current_catalog(), combined), label)
+
+    def published_texts(self) -> DataFrame:
+        """Per ``url`` that this job wrote: the last live run to do so (``publication_no``), and the catalog's texts."""
+        runs = [version for version in self._versions_since_crawl() if version.label == "publish"]
+        written = reduce(
+            DataFrame.union,
+            (self.masters.read(run).withColumn("publication_no", F.lit(number)) for number, run in enumerate(runs, 1)),
+            self.masters.read().limit(0).withColumn("publication_no", F.lit(0)),
+        ).filter("outcome = 'ok'")
+        as_sent = last_per_key(written, ["url"], ["publication_no", "seq"])
+        routed = publishing.route(as_sent, self._input("resources"), self.shop)
+        texts = publishing.with_catalog_texts(materialize(routed, "published"), self.current_catalog())
+        return texts.select("url", "publication_no", "catalog_title", "catalog_meta")
 
     def outcome_counts(self) -> DataFrame:
-        """The run report, from the saved versions: how many rows each stage gave each outcome."""
-        verdicts = self.validated.read().selectExpr(
-            "'validation' AS stage", "if(validation_ok, 'pass', 'fail') AS outcome"
-        )
-        stages = [
-            self.masters.read(version).select(F.lit(version.label), "outcome")
-            for version in self._versions_since_crawl()
-        ]
+        """The run report, from the saved versions: how many rows each stage gave each outcome.
+
+        A stage that ran more than once counts each row once, by the last outcome that it gave it.
+        """
+        outcomes = [self.validated.read().selectExpr("'validation' AS stage", "if(validation_ok, 'pass', 'fail')")]
+        versions = self._versions_since_crawl()
+        # Importing edits numbers the rows anew, so a row is known by its URL and its place among that URL's rows.
+        place = F.expr("row_number() OVER (PARTITION BY url ORDER BY seq) AS place")
+        for stage in (*REPAIR_STAGES, "publish"):
+            runs = [
+                self.masters.read(version).select("url", place, "outcome", F.lit(version.number).alias("run"))
+                for version in versions
+                if version.label in (stage, f"{stage}_pilot")
+            ]
+            if len(runs) > 1:
+                handled = reduce(DataFrame.union, runs).filter("outcome IS NOT NULL")
+                runs = [last_per_key(handled, ["url", "place"], ["run"])]
+            outcomes += [run.select(F.lit(stage), "outcome") for run in runs]
         return (
-            reduce(DataFrame.union, stages, verdicts)
+            reduce(DataFrame.union, outcomes)
+            .toDF("stage", "outcome")
             .filter("outcome IS NOT NULL")
             .groupBy("stage", "outcome")
             .agg(F.count("*").alias("row_count"))
@@ -347,6 +400,16 @@ class MetadataJob:
         crawls = [version.number for version in history if version.label in ("master_build", "recrawl")]
         return history[max(crawls, default=1) - 1 :]
 
+    def _unapplied_change_sets(self) -> list[Version]:
+        applied = int(catalog_version.label) if (catalog_version := self.catalogs.latest()) else 0
+        return [version for version in self.change_sets.history()[applied:] if version.lasting]
+
+    def _without_purged(self, rows: DataFrame) -> DataFrame:
+        for version in self.masters.history():
+            if version.label.startswith(_PURGE):
+                rows = purge_urls(rows, "url", version.label.removeprefix(_PURGE))
+        return rows
+
     def _input(self, name: str) -> DataFrame:
         table = getattr(self.inputs, name)
         if table is None:

@@ -26,12 +26,16 @@ from serpsmith.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class Version:
-    """A commit record. ``partitions`` says which version's folder holds each partition."""
+    """A commit record. ``partitions`` says which version's folder holds each partition.
+
+    A ``lasting`` version is an entry in a log, which later ones do not supersede.
+    """
 
     number: int
     label: str
     folder: str
     partitions: dict[str, str] = field(default_factory=dict)
+    lasting: bool = False
 
 
 class VersionedFolder:
@@ -75,16 +79,17 @@ class VersionedFolder:
         current = self.latest()
         if current is None:
             return []
-        needed = {current.folder, *current.partitions.values()}
+        lasting = [version.folder for version in self.history() if version.lasting]
+        needed = {current.folder, *current.partitions.values(), *lasting}
         names = filesystem.child_names(self.spark, self.root)
         earlier = [name for name in names if "version=" < name < f"version={current.number + 1:09d}"]
         return [f"{self.root}/{name}" for name in sorted(earlier) if name not in needed]
 
     @contextmanager
-    def next_version(self, label: str = "") -> Iterator[Version]:
+    def next_version(self, label: str = "", lasting: bool = False) -> Iterator[Version]:
         """Yield a version to write to, and commit it if the block ends without an error."""
         number = self.version_count() + 1
-        version = Version(number, label, f"version={number:09d}-{uuid.uuid4().hex[:8]}")
+        version = Version(number, label, f"version={number:09d}-{uuid.uuid4().hex[:8]}", lasting=lasting)
         yield version
         filesystem.create_text(self.spark, self._record(number), json.dumps(asdict(version)))
         self._latest = version

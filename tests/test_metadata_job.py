@@ -41,20 +41,20 @@ def test_new_master_matches_brute_force(spark, data_dir, tmp_path):
 
 def test_full_run_matches_brute_force(spark, data_dir):
     expected, _ = shop.whole_run(shop.new_master(data_dir), data_dir)
-    assert_rows(metadata.metadata_full_run(spark, data_dir), expected)
+    assert_rows(metadata.metadata_full_run(spark, data_dir, live=True), expected)
 
 
 def test_resumed_run_and_its_report_match_brute_force(spark, data_dir, tmp_path):
     expected, counts = shop.whole_run(load(data_dir, "master_urls"), data_dir)
     report = [(*key, count) for key, count in counts.items()]
-    assert_rows(metadata.metadata_resume_run(spark, data_dir, work_dir=str(tmp_path)), expected)
+    assert_rows(metadata.metadata_resume_run(spark, data_dir, work_dir=str(tmp_path), live=True), expected)
     assert_rows(written_outputs(spark, str(tmp_path))["report"], report)
-    assert_rows(metadata.stage_outcome_counts(spark, data_dir), report)
+    assert_rows(metadata.stage_outcome_counts(spark, data_dir, live=True), report)
 
 
 def test_a_run_stopped_at_every_write_ends_like_an_unbroken_one(spark, data_root, tmp_path, monkeypatch):
     data, smooth, broken = str(data_root / "sf0.001"), str(tmp_path / "smooth"), str(tmp_path / "broken")
-    expected = records(metadata.metadata_full_run(spark, data, work_dir=smooth))
+    expected = records(metadata.metadata_full_run(spark, data, work_dir=smooth, live=True))
 
     commit, stopped_at = filesystem.create_text, set()
 
@@ -69,7 +69,7 @@ def test_a_run_stopped_at_every_write_ends_like_an_unbroken_one(spark, data_root
     result = None
     while result is None:
         try:
-            result = metadata.metadata_full_run(spark, data, work_dir=broken)
+            result = metadata.metadata_full_run(spark, data, work_dir=broken, live=True)
         except InterruptedError:
             continue
     assert len(stopped_at) > 12
@@ -112,7 +112,7 @@ def test_a_finished_master_publishes_nothing_more(spark, data_root, tmp_path):
 def test_a_later_crawl_reopens_a_finished_job(spark, data_root, tmp_path):
     data, work = str(data_root / "sf0.001"), str(tmp_path)
     job = MetadataJob(spark, work, JobInputs(), Shop())
-    metadata.metadata_resume_run(spark, data, work_dir=work)
+    metadata.metadata_resume_run(spark, data, work_dir=work, live=True)
     assert job.remaining_stages(live=True) == []
     metadata.recrawl_master_merge(spark, data, work_dir=work)
     assert job.remaining_stages(live=True) == [*REPAIR_STAGES, *CHECK_STAGES, *LIVE_STAGES]
