@@ -1,6 +1,6 @@
 """Groups near-duplicate vectors with a pivot-permutation index (Amato and Savino, 2008; Tellez and others, 2011).
 
-Close vectors see the same reference points, the pivots, in nearly the same order. A vector is described by its
+Close vectors see the same landmarks, the pivots, in nearly the same order. A vector is described by its
 nearest pivots in order, and is listed under the first few. Two vectors on one list become candidates if enough
 of their pivots are shared, and candidates are verified by their cosine. Links are counted where they are found,
 so only one row per vector and list leaves a task, however many pairs there are.
