@@ -112,10 +112,21 @@ def decoded(column: str) -> Column:
     return F.coalesce(map_values(unescape, pa.string(), F.when(text.contains("&"), text)), text)
 
 
+def decoded_rows(column: str) -> Column:
+    """Like :func:`decoded` for an array of arrays of texts, so that a whole page takes at most one call."""
+    rows = F.col(column)
+    with_entities = F.when(F.array_join(F.flatten(rows), "").contains("&"), rows)
+    return F.coalesce(map_values(_unescape_rows, pa.list_(pa.list_(pa.string())), with_entities), rows)
+
+
 def unescape(text: str) -> str:
     """Decode complete entities, leaving query strings like ``?a=1&copy=2`` alone."""
     return _ENTITY.sub(_decode_entity, text) if "&" in text else text
 
 
+def _unescape_rows(rows: list[list[str | None]]) -> list[list[str | None]]:
+    return [[text and unescape(text) for text in row] for row in rows]
+
+
 def _decode_entity(found: re.Match[str]) -> str:
     return html.unescape(found[0]) if found[1] is None or found[1] in html5 else found[0]

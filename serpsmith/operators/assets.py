@@ -21,10 +21,8 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
 
     With ``keep_bare_pages``, a page without any gets one row of nulls, so that it shows in totals.
     """
-    pages = current_pages(
-        fetches, tags=lambda document: html_tags.tags(document, *_ASSET_TAGS, *_SECTION_TAGS)
-    )
-    tag, name = F.col("tag"), F.col("tag_name")
+    pages = current_pages(fetches, tags=_read_tags).withColumn("written", F.col("tags.written"))
+    name = F.col("tag_name")
     is_asset = name.isin(*_ASSET_TAGS)
     # A partition is one document, and the pages already lie by URL.
     so_far = Window.partitionBy("url").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
@@ -33,8 +31,9 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
     first_part = F.first(F.when(name.isin("head", "body"), name), ignorenulls=True).over(whole_page)
     # Each page gets a leading null, which is the row that stands for a bare page.
     numbered = (
-        pages.selectExpr("url", "posexplode(array_prepend(tags, NULL)) AS (position, tag)")
-        .withColumn("tag_name", html_tags.tag_name(tag))
+        pages.withColumn("plain", html_tags.decoded_rows("written"))
+        .selectExpr("url", "posexplode(array_prepend(arrays_zip(tags, plain), NULL)) AS (position, tag)")
+        .select("url", "position", "tag.tags.tag_name", "tag.tags.names", "tag.plain")
         .withColumns(
             {
                 "asset_no": F.count_if(is_asset).over(so_far).cast("int"),
@@ -42,26 +41,21 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
                 "first_part": first_part,
             }
         )
-        .filter(is_asset | tag.isNull() if keep_bare_pages else is_asset)
-        .withColumn("attributes", html_tags.attributes(tag))
+        .filter(is_asset | name.isNull() if keep_bare_pages else is_asset)
     )
 
-    has = partial(html_tags.has_attribute, F.col("attributes"))
-    value = partial(html_tags.attribute, F.col("attributes"))
-    written = {each: value(each) for each in ("rel", "media", "type", "style")}
-    written["address"] = F.when(name == "link", value("href")).otherwise(value("src"))
-    css_urls = F.regexp_extract_all(
-        html_tags.decoded("style"), F.lit(r"""(?i)url\((\s*"[^"]*"\s*|\s*'[^']*'\s*|[^)]*)\)"""), 1
-    )
-    return numbered.withColumns(written).select(
+    has = partial(F.array_contains, "names")
+    address, rel, media, type_attr, style = (F.col("plain")[position] for position in range(5))
+    css_urls = F.regexp_extract_all(style, F.lit(r"""(?i)url\((\s*"[^"]*"\s*|\s*'[^']*'\s*|[^)]*)\)"""), 1)
+    return numbered.select(
         "url",
         "asset_no",
         "tag_name",
         F.expr("coalesce(section = 'head', first_part IS DISTINCT FROM 'head') AS in_head"),
-        strip(html_tags.decoded("address")).alias("asset_url"),
-        F.lower(strip(html_tags.decoded("rel"))).alias("rel"),
-        F.lower(strip(html_tags.decoded("media"))).alias("media"),
-        F.lower(strip(html_tags.decoded("type"))).alias("type_attr"),
+        strip(address).alias("asset_url"),
+        F.lower(strip(rel)).alias("rel"),
+        F.lower(strip(media)).alias("media"),
+        F.lower(strip(type_attr)).alias("type_attr"),
         (has("async") | has("defer")).alias("is_deferred"),
         (has("width") & has("height")).alias("has_dimensions"),
         has("srcset").alias("has_srcset"),
@@ -130,6 +124,21 @@ def count_slowdowns(assets: DataFrame) -> DataFrame:
     )
 
 
+def _read_tags(document: Column) -> Column:
+    """Per tag that matters: its name, its attributes' names, and its address, rel, media, type and style."""
+
+    def split(tag: Column) -> Column:
+        return html_tags.attributes(tag).withField("tag_name", html_tags.tag_name(tag))
+
+    def pick(tag: Column) -> Column:
+        value = partial(html_tags.attribute, tag)
+        address = F.when(tag["tag_name"] == "link", value("href")).otherwise(value("src"))
+        written = F.array(address, *map(value, ("rel", "media", "type", "style")))
+        return tag.withField("written", written).dropFields("values")
+
+    return F.transform(F.transform(html_tags.tags(document, *_ASSET_TAGS, *_SECTION_TAGS), split), pick)
+
+
 def _is_link(relation: str) -> Column:
     word = rf"(?:\A|{SPACE_PATTERN}){relation}(?:{SPACE_PATTERN}|\z)"
     return (F.col("tag_name") == "link") & F.col("rel").rlike(word)
