@@ -71,7 +71,7 @@ def train(labelled: DataFrame, rows_per_language: int = 500, bytes_per_language:
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from its whole ``text`` alone.
 
-    The score is the share of bits that the winner saves over the runner-up, from 0 to 1; a lone language is
+    The score is the share of phrases that the winner saves over the best other, from 0 to 1; a lone language is
     set against spelling the text out. A tie goes to the first language in sorted order. A text that is null or
     has no letter is ``und`` with score 0, and so is every text under an empty model. Repeated rows stay
     repeated. Input columns with the two new names are replaced.
@@ -156,10 +156,12 @@ def _best_languages(texts: pa.Array, model: LanguageModel) -> pa.Array:
     plain = [normalise(text or "") for text in texts.to_pylist()]
     sizes = np.array([len(text) for text in plain])
     costs = np.array([cost for _, _, cost in model.values()])
-    bits = count_phrases(plain, list(model.values())) * costs
-    best, runner_up = np.sort(np.column_stack([bits, sizes * costs.max()]), axis=1)[:, :2].T
-    names = np.where(sizes > 0, np.array(list(model), object)[bits.argmin(axis=1)], UNDETERMINED)
-    scores = (runner_up - best) / np.maximum(runner_up, 1)
+    phrases = count_phrases(plain, list(model.values()))
+    winner = (phrases * costs).argmin(axis=1)
+    # Scored by phrases and not by bits, a text that fits no language gains nothing from a small sample's low cost.
+    runner_up = np.where(np.arange(len(costs)) == winner[:, None], sizes[:, None], phrases).min(axis=1)
+    scores = np.maximum(runner_up - phrases[np.arange(len(sizes)), winner], 0) / np.maximum(runner_up, 1)
+    names = np.where(sizes > 0, np.array(list(model), object)[winner], UNDETERMINED)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
 
