@@ -24,6 +24,7 @@ FIXED_ROWS = {
     "funnel_steps": 5,
     "url_pattern_purge": 1,
     "crawl_issue_summary": 1,
+    "dashboard_refresh": 3 * (9 + 7),
 }
 
 
