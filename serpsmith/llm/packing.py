@@ -25,7 +25,7 @@ from serpsmith.workspace import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 

@@ -16,7 +16,7 @@ from serpsmith.llm.batches import binary_array, byte_lengths, flat_bytes, offset
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # When its words and their ids pass this size, an encoder forgets the half that it met last, which is the rarer.
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 _CALL_BYTES = 4 << 10
 
 # All ids of a batch of texts, and the offsets of each text's ids in them.

@@ -43,6 +43,12 @@ def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, encode_by_word, te
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_an_encoder_that_forgets_words_gives_the_same_ids(tokenizer, encode_by_word, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 500)
+    for text in (prose(random.Random(seed), 200) for seed in range(20)):
+        assert encode_by_word(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
 def test_other_tokenizers_get_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     (piece,) = records(cut_into_pieces(table(spark, [(1, "Two  WORDS")]), path, end_id=7))
