@@ -7,7 +7,8 @@ A chat is rows of ``conv_id``, ``turn``, ``role`` and ``text``. Two roles hold J
 - ``tool_result``: ``{"id": …, "content": …}``.
 
 Logs hold these in order of arrival. For training, every call must follow the calls whose results it uses, and
-every result its call. That order is worked out on ids alone, and texts are only joined to it at the end.
+every result its call. That order is worked out on ids alone, and texts are shuffled once, by chat, to meet it.
+Only chats too long for one part travel twice, by message and then by part, so that no task holds one whole.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serpsmith.llm.json_schema import schema_depth, violations
 from serpsmith.operators.ordering import top_per_group, with_running_totals
+from serpsmith.operators.skew import hot_keys, split_hot
 from serpsmith.workspace import dropping_shuffle_files, materialize, materialize_measured, release
 
 CALL, RESULT = "tool_call", "tool_result"
@@ -50,26 +52,22 @@ def format_chats(
     # A message's place is its turn and then a hash. Places strung together make the keys that chats are sorted by.
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))
     place = F.array(turn, F.xxhash64("role", F.isnull("role"), "text"))
-    payload = F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json("text"))
-    messages = turns.select(
-        F.struct("conv_id").alias("chat"), place.alias("place"), "role", "text", payload.alias("payload")
-    ).withColumn("call_id", _field("id"))
+    messages = turns.select(F.struct("conv_id").alias("chat"), place.alias("place"), "role", "text")
 
     with dropping_shuffle_files(turns.sparkSession):
         needs = F.array_distinct(F.array_compact(_field("depends_on", "array<string>"))).alias("needs")
-        outline = materialize(messages.select(*_MESSAGE, "role", "call_id", needs).distinct(), "outline")
-        keyed = outline.select(*_MESSAGE).join(_link(outline), _MESSAGE, "left")
-        keyed = keyed.withColumn("sort_key", F.coalesce("sort_key", "place"))
-        ordered = with_running_totals(keyed, ["sort_key"], ["chat"], position=F.lit(1))
+        outline = materialize(_parsed(messages).select(*_MESSAGE, "role", "call_id", needs), "outline")
+        long_chats = materialize(hot_keys(outline, ["chat"], messages_per_part), "long-chats")
+        short_links, long_links = split_hot(_link(outline), ["chat"], long_chats)
+        _, long_outline = split_hot(outline, ["chat"], long_chats)
+        long_positions = _number_in_ranges(long_outline, long_links)
     release(outline)
 
-    placed = messages.join(ordered.select(*_MESSAGE, "position", "link_faults"), _MESSAGE)
-    arguments = F.try_parse_json(F.coalesce(_field("arguments"), F.lit("{}")))
+    short, long = split_hot(messages, ["chat"], long_chats)
     message = F.struct("position", "role", _message_json().alias("json"), _problems(tools).alias("problems"))
-    rendered = placed.withColumn("arguments", F.when(F.col("role") == CALL, arguments)).select(
-        "chat", F.expr(f"(position - 1) DIV {messages_per_part:d} AS part"), message.alias("message")
+    parts = _gather_parts(_number_by_chat(short, short_links), message, messages_per_part).union(
+        _gather_parts(long.join(long_positions, _MESSAGE), message, messages_per_part)
     )
-    parts = rendered.groupBy("chat", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
     problems = F.flatten("messages.problems")
     return parts.select(
         "chat.conv_id",
@@ -82,6 +80,35 @@ def format_chats(
     )
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    payload = F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json("text"))
+    arguments = F.when(F.col("role") == CALL, F.try_parse_json(F.coalesce(_field("arguments"), F.lit("{}"))))
+    return messages.withColumn("payload", payload).withColumns({"call_id": _field("id"), "arguments": arguments})
+
+
+def _number_by_chat(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct message with its ``position`` and ``link_faults``. Chats stay together for the next steps."""
+    # A join would shuffle by chat and place, and the texts would have to travel again to form parts.
+    both = messages.unionByName(links, allowMissingColumns=True).repartition("chat")
+    known = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in _MESSAGE)
+    in_order = Window.partitionBy("chat").orderBy(F.coalesce("sort_key", "place"))
+    return both.groupBy(*_MESSAGE).agg(*known).withColumn("position", F.row_number().over(in_order).cast("bigint"))
+
+
+def _number_in_ranges(outline: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``position`` and ``link_faults`` of each distinct message, with every chat spread over many tasks."""
+    keyed = outline.select(*_MESSAGE).distinct().join(links, _MESSAGE, "left")
+    keyed = keyed.withColumn("sort_key", F.coalesce("sort_key", "place"))
+    numbered = with_running_totals(keyed, ["sort_key"], ["chat"], position=F.lit(1))
+    return numbered.select(*_MESSAGE, "position", "link_faults")
+
+
+def _gather_parts(numbered: DataFrame, message: Column, messages_per_part: int) -> DataFrame:
+    part = F.expr(f"(position - 1) DIV {messages_per_part:d} AS part")
+    rendered = _parsed(numbered).select("chat", part, message.alias("message"))
+    return rendered.groupBy("chat", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+
+
 def _link(outline: DataFrame) -> DataFrame:
     """The ``sort_key`` and ``link_faults`` of the first call with each id, and of that call's first result."""
     firsts = top_per_group(outline.filter("call_id IS NOT NULL"), [*_CALL, "role"], ["place"], 1)

@@ -101,6 +101,23 @@ def test_shuffled_calls_end_up_after_what_they_need(spark, no_broadcast):
         assert all(ids.index(needed) < ids.index(own) for own in needs for needed in needs[own])
 
 
+def test_a_chat_reads_the_same_in_one_part_and_in_many(spark):
+    messages = [result("b"), call("b", "a"), ("user", None), call("a"), call("a", name="odd"), (CALL, "{"), result("z")]
+    turns = table(spark, 2 * chat(None, *messages) + chat(1, *messages) + chat(2, result("a"), call("a")), TURNS)
+
+    def rejoined(messages_per_part: int) -> dict:
+        chats = {}
+        for part in records(format_chats(turns, TOOLS, messages_per_part).orderBy("part")):
+            said, problems = chats.setdefault(part["conv_id"], ([], []))
+            said += json.loads(part["chat_json"])["messages"]
+            problems += part["problems"]
+        return chats
+
+    whole = rejoined(100)
+    assert {conv_id: len(said) for conv_id, (said, _) in whole.items()} == {None: 7, 1: 7, 2: 2}
+    assert rejoined(2) == whole
+
+
 def test_schemas_are_checked_at_every_depth(spark):
     stop = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}}, "required": ["city"]}
     schema = {
