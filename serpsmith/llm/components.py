@@ -20,32 +20,32 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     A root is one of the component's nodes, and has no row itself.
 
-    The nodes are put in a random order, and every link points to its earlier end. Links are dealt into
-    parts by their later end, and each part is replaced by stars. When no node points to two others any
-    more, the graph is a forest, whose chains are then followed. The root of a huge component is only
-    ever pointed to, so its links stay spread over all parts.
+    The nodes are put in a random order, and every link points to its earlier end. Each pass deals the links into
+    parts, at least one per shuffle partition, and replaces each part by stars. The first pass deals them evenly,
+    which leaves even a hub pointing to at most one node per part. The others deal them by their later end, until
+    no node points to two others. The graph is then a forest, whose chains are followed. The root of a huge
+    component is only ever pointed to, so its links stay spread over all parts.
     """
     # The hash of a 64-bit integer is one-to-one, so it serves as the node's place in the order.
     ranks = F.xxhash64("node").alias("rank"), F.xxhash64("target").alias("target_rank")
+    least_parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links, seen = materialize_measured(
         links.select("node", "target").filter("node != target"), "links", links=F.count("*")
     )
-    while seen["links"]:
-        parts = math.ceil(seen["links"] / links_per_task)
+    first_pass, is_forest = True, not seen["links"]
+    while not is_forest:
+        parts = max(least_parts, math.ceil(seen["links"] / links_per_task))
+        lot = F.xxhash64("node", "target") if first_pass else F.greatest("rank", "target_rank")
         stars = (
             links.select("node", "target", *ranks)
-            .groupBy(F.pmod(F.greatest("rank", "target_rank"), F.lit(parts)))
+            .groupBy(F.pmod(lot, F.lit(parts)))
             .applyInArrow(_to_stars, "node bigint, target bigint, forked boolean")
         )
         superseded = links
         links, seen = materialize_measured(stars, "links", links=F.count("*"), forked=F.bool_or("forked"))
         release(superseded)
-        if parts == 1:
-            break
-        if not seen["forked"]:
-            links = follow_chains(links.select("node", "target"))
-            break
-    return links.select("node", F.col("target").alias("root"))
+        first_pass, is_forest = False, not (first_pass or seen["forked"])
+    return follow_chains(links.select("node", "target")).select("node", F.col("target").alias("root"))
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
