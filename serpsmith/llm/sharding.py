@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from serpsmith.llm.documents import document_key, one_row_per_document
-from serpsmith.operators.ordering import with_running_totals
+from serpsmith.llm.documents import document_key
+from serpsmith.operators.ordering import top_per_group, with_running_totals
+from serpsmith.operators.skew import join_lookup
 from serpsmith.workspace import dropping_shuffle_files, materialize_measured, release
 
 # As shares of one shard's bytes: how closely a cut is sought, and how far it may move to keep copies together.
@@ -104,14 +105,27 @@ def write_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
 ) -> None:
-    """Write the rows as Parquet under ``shard=<n>`` with their ``slot``, as :func:`assign_shards` places them."""
-    places = assign_shards(documents, dimensions, shards=shards, target_bytes=target_bytes, carry=[document_key()])
+    """Write the rows as Parquet under ``shard=<n>`` with their ``slot``, as :func:`assign_shards` places them.
+
+    Every row keeps its own values, also where id and text are repeated. Columns with the two new names are replaced.
+    """
+    digest = _row_digest(documents).alias("digest")
+    places = assign_shards(documents, dimensions, shards=shards, target_bytes=target_bytes, carry=[digest])
+    distinct = top_per_group(documents.select(digest, F.struct("*").alias("row")), ["digest"], ["digest"], 1)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    placed = one_row_per_document(documents).join(places, "doc").select(row.alias("row")).select("row.*")
+    joined = join_lookup(places, distinct, ["digest"], "inner", spread_by=["shard", "slot"])
+    placed = joined.select(row.alias("row")).select("row.*")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _row_digest(documents: DataFrame) -> Column:
+    """Equal for rows that are equal in every column. Values are hashed as text, since maps have no hash."""
+    values = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns]
+    spelled = [part for value in values for part in (value.isNull(), value.cast("string"))]
+    return F.struct(document_key(), F.xxhash64(*spelled).alias("values"))
+
+
 def _axes(documents: DataFrame, dimensions: Sequence[Column | str]) -> list[Column]:
     def as_number(dimension: Column | str) -> Column:
         value = F.nanvl(F.coalesce(dimension).cast("double"), F.lit(None))

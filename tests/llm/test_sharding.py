@@ -64,6 +64,15 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert_rows(written.drop("shard", "slot"), [(*row, "doc", "size") for row in rows])
 
 
+def test_rows_equal_in_id_and_text_keep_their_other_values(spark, no_broadcast, tmp_path):
+    rows = [(1, "same", "web", None), (1, "same", None, "web"), (1, "same", "books", "")]
+    rows += [(2, "copy", "web", None)] * 5_000
+    documents = table(spark, rows, "doc_id bigint, text string, source string, `meta.note` string")
+    write_shards(documents.selectExpr("*", "map('from', source) AS tags"), str(tmp_path / "out"), shards=2)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_rows(written.filter("tags['from'] <=> source").drop("shard", "slot", "tags"), rows)
+
+
 def test_the_job_balances_bytes(spark, data_dir):
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in load(data_dir, "documents")}
     placed = records(jobs.document_shards(spark, data_dir))
