@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from serpsmith.llm.documents import document_key, keyed_rows, words
 from serpsmith.operators.pruning import mark_possible_matches, possible_matches
+from serpsmith.operators.skew import join_lookup
 from serpsmith.workspace import dropping_shuffle_files, materialize, materialize_measured, release
 
 WINDOW_WORDS = 10
@@ -52,7 +53,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows in which :func:`find_overlaps` finds no hit, with all their columns."""
-    _, overlaps = _overlaps(documents, benchmark, window, gram)
+    # Without their ids, all items that share a window are matched as one.
+    _, overlaps = _overlaps(documents, benchmark.select(F.lit(0).alias("item_id"), "text"), window, gram)
     return keyed_rows(documents).join(overlaps.select("doc"), "doc", "left_anti").select("row.*")
 
 
@@ -71,11 +73,14 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int
         marked = mark_possible_matches(fingerprints, sought, ["fingerprint"], "possible")
         screened = materialize(marked.filter("possible OR is_first"), "screened")
 
-        hits = screened.filter("possible").join(sought, "fingerprint")
+        # A passage may stand in a large share of all documents, so both joins split their hot keys.
+        hits = join_lookup(screened.filter("possible"), sought, ["fingerprint"], "inner", spread_by=["doc", "first"])
         starts = hits.select("doc", "length", F.explode(F.sequence("first", "last")).alias("start"))
         places = materialize(starts.groupBy("doc").agg(F.expr("collect_set(struct(start, length)) AS places")), "hits")
-        overlaps = materialize(_summarise(_extend(documents, places).join(windows, ["passage", "length"])), "overlaps")
-    release(windows, sought, places)
+        passages = materialize(possible_matches(_extend(documents, places), windows, ["passage"]), "passages")
+        occurrences = join_lookup(passages, windows, ["passage", "length"], "inner", spread_by=["doc", "start"])
+        overlaps = materialize(_summarise(occurrences), "overlaps")
+    release(windows, sought, places, passages)
     return screened.filter("is_first").select("doc", "doc_id", "n_words"), overlaps
 
 

@@ -76,6 +76,13 @@ def test_every_shared_window_is_found(spark, no_broadcast, item_lengths):
         assert row["n_hit"] == len(covered)
 
 
+def test_a_passage_in_a_third_of_the_documents(spark, no_broadcast):
+    rows = [(number, f"page {number} {TWELVE if number % 3 == 0 else 'is clean'}") for number in range(7_500)]
+    given = table(spark, rows), table(spark, [(1, TWELVE), (2, TWELVE)], ITEMS)
+    found = find_overlaps(*given).select("doc_id", "n_hit", "item_ids")
+    assert_rows(found, [(number, 0, []) if number % 3 else (number, 12, [1, 2]) for number, _ in rows])
+
+
 def test_empty_tables(spark):
     assert_rows(find_overlaps(table(spark, [(1, TWELVE)]), table(spark, [], ITEMS)), [(1, 12, 0, [], [])])
     assert_rows(find_overlaps(table(spark, []), table(spark, [(1, TWELVE)], ITEMS)), [])
