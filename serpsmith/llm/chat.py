@@ -47,7 +47,7 @@ def format_chats(
 
     Rows equal in all four columns are one message. Null ids form one chat, null turns come last, and equal turns
     are ordered by a hash. A null role or text is left out of its message, and an empty text is kept. Texts of
-    any length are kept whole. Other columns are ignored.
+    any length are kept whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     # A message's place is its turn and then a hash. Places strung together make the keys that chats are sorted by.
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))

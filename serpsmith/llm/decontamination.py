@@ -38,6 +38,7 @@ def find_overlaps(
     A null or empty text has no words and no hits, in either table. Null and repeated document ids stay as they
     are, and every row is judged by its own text. Items with a null id hit words but are not listed, and an id
     is listed once however often it is repeated. Texts of any length are read whole. Other columns are ignored.
+    No documents give no rows, and an empty benchmark gives no hits.
     """
     sizes, overlaps = _overlaps(documents, benchmark, window, gram)
     return sizes.join(overlaps, "doc", "left").select(

@@ -51,7 +51,7 @@ def group_similar_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other. A null id
-    is never the smallest, unless the component has no other. Other columns are ignored.
+    is never the smallest, unless the component has no other. Other columns are ignored. An empty table gives no rows.
     """
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)

@@ -74,7 +74,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the share of phrases that the winner saves over the best other, from 0 to 1; a lone language is
     set against spelling the text out. A tie goes to the first language in sorted order. A text that is null or
     has no letter is ``und`` with score 0, and so is every text under an empty model. Repeated rows stay
-    repeated. Input columns with the two new names are replaced.
+    repeated. Input columns with the two new names are replaced. An empty table gives no rows.
     """
     guess = _guess(documents.sparkSession, model)
     return documents.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})

@@ -64,7 +64,8 @@ def dedupe_lines(
 
     Lines without words always stay, and so do all rows and all other columns. A null text stays null and has no
     lines; a text that loses every line becomes empty. Null ids come last. Different texts under one id are
-    ordered by their hash, and rows equal in id and text are one document, so each gets the same result.
+    ordered by their hash, and rows equal in id and text are one document, so each gets the same result. An empty
+    text stays empty, texts and lines of any length are compared whole, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")

@@ -48,7 +48,7 @@ def cut_into_pieces(
     Returns ``doc_id``, the piece's ``start`` in its document, its ``length``, the document's ``doc_tokens``, and
     the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is the one token ``end_id``.
     Every row is a document, whatever its id: null ids stay null, and repeated rows give repeated pieces.
-    Other columns are ignored.
+    A long text gives as many pieces as it needs, and an empty table gives none. Other columns are ignored.
     """
     vocabulary = read_vocabulary(tokenizer_path)
     by_word = splits_at_spaces(vocabulary)

@@ -72,7 +72,8 @@ def assign_shards(
     Ties are ordered by text and then by id, so equal texts lie side by side. A cut goes through such a group only
     where avoiding it would cost over 1% of a shard and over half the largest row; even rows equal in every column
     can be parted. A row is never cut, so one larger than a shard leaves other shards small or empty, as do fewer
-    rows than shards. Null and repeated ids are rows like any other. Columns not named are ignored.
+    rows than shards. Null and repeated ids are rows like any other. Columns not named are ignored. An empty table
+    gives no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either shards or target_bytes, as a positive number")

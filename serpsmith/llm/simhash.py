@@ -39,6 +39,7 @@ def group_near_duplicates(
     Fingerprints link when at most ``max_distance`` bits differ. ``segments`` affects only the cost. Null, empty
     and blank texts have fingerprint 0 and link like any other. Every row gets a result by its own text, also
     when it is repeated or its id is null; a component with only null ids has a null id. Other columns are ignored.
+    Texts of any length are hashed whole, a bit on which the shingles tie is 0, and an empty table gives no rows.
     """
     rows, classes = _classify(documents, shingle_words, max_distance, segments)
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fits, ``rule`` is null and the verdict is ``default``, as for a null or malformed URL.
 
     A rule's null path is empty; one without a host or verdict is ignored. Repeated rows stay repeated, and input
-    columns with the four new names are replaced. All columns are sorted along, so leave wide ones out.
+    columns with the four new names are replaced. All columns are sorted along, so leave wide ones out. A URL of
+    any length is judged whole. No pages give no rows, and without rules every verdict is ``default``.
     """
     # The draw lets the URLs of one host span many ranges. No host holds a slash, so they stay in its interval.
     draw = F.xxhash64(*(F.col(f"`{name}`") for name, kind in pages.dtypes if "map<" not in kind))
