@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Digits belong to a word that they follow, as in `col2`. A number by itself, as in `post-17`, varies by page.
 _NAME_WORD = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+(?![a-z]))[0-9]*")
+# Python refuses numbers of thousands of digits. Eight without leading zeros are past the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
@@ -56,7 +58,7 @@ def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
     tags = zip([*parts[2::5], "/"], [*parts[3::5], "hr"], [*parts[4::5], ""])
     for text, (closing, tag, attributes) in zip(parts[::5], tags):
         if text:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if in_link:
                 linked.append(pieces[-1])
         tag = (tag or "").lower()

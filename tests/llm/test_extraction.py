@@ -130,6 +130,15 @@ def test_stored_wrappers_serve_later_pages(spark):
     assert_rows(texts, [(0, "news"), (1, "news\n\nThanks for reading")])
 
 
+@pytest.mark.parametrize(
+    ("digits", "decoded"),
+    [("9" * 5_000, "\ufffd"), ("0" * 5_000 + "233", "é"), ("0" * 5_000, "\ufffd"), ("000128512", "😀")],
+    ids=["huge", "padded", "zero", "nine digits"],
+)
+def test_character_references_of_any_length(digits, decoded):
+    assert main_text(f"<p>a &#{digits}; b</p>") == f"a {decoded} b"
+
+
 def test_an_empty_table(spark):
     assert not records(extract_main_text(table(spark, [], PAGES)))
 
