@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serpsmith.llm.json_schema import schema_depth, violations
+from serpsmith.llm.json_schema import schema_depth, schema_keywords, violations
 from serpsmith.operators.ordering import top_per_group, with_running_totals
 from serpsmith.operators.skew import hot_keys, split_hot
 from serpsmith.workspace import dropping_shuffle_files, materialize, materialize_measured, release
@@ -43,7 +43,7 @@ def format_chats(
 
     No message is dropped for a fault; it is listed in ``problems`` as ``<call id>: <fault>``. The faults are
     malformed JSON, a repeated id, a missing result or call, an unknown tool, an unknown or circular dependency,
-    and arguments that break the schema.
+    arguments that break the schema, and arguments under a keyword that is not checked, such as ``anyOf``.
 
     Rows equal in all four columns are one message. Null ids form one chat, null turns come last, and equal turns
     are ordered by a hash. A null role or text is left out of its message, and an empty text is kept. Texts of
@@ -191,11 +191,12 @@ def _problems(tools: Mapping[str, dict]) -> Column:
     catalog = F.from_json(F.lit(json.dumps(dict(tools))), "map<string, variant>")
     schema = F.try_element_at(catalog, _field("name"))
     depth = max(map(schema_depth, tools.values()), default=0)
+    keywords = set().union(*map(schema_keywords, tools.values()))
     of_call = (
         F.when(F.col("role") != CALL, F.array())
         .when(schema.isNull(), F.array(F.lit("unknown tool")))
         .when(F.col("arguments").isNull(), F.array(F.lit("malformed arguments")))
-        .otherwise(violations(F.col("arguments"), schema, depth))
+        .otherwise(violations(F.col("arguments"), schema, depth, keywords))
     )
     unlinked = F.when(F.col("role") == CALL, "repeated id").otherwise("no call for this result")
     faults = F.concat(F.coalesce("link_faults", F.array(unlinked)), of_call)

@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The keywords that are checked, beside `type`, `enum`, `required`, `properties`, `additionalProperties` and
-# `items`: the lower and upper limit for each kind of value. Any other keyword is taken as a remark.
-_LIMITS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
+# Each limit's keyword, the kind of value that it applies to, and the comparison with it that breaks it.
+_LIMITS = {
+    "minimum": ("number", operator.lt),
+    "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
+    "minLength": ("string", operator.lt),
+    "maxLength": ("string", operator.gt),
+    "minItems": ("array", operator.lt),
+    "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
+}
+KEYWORDS = frozenset(
+    [*"type enum const pattern uniqueItems required properties additionalProperties items".split(), *_LIMITS]
+)
+# The standard's other keywords that constrain a value. Those in neither set are remarks, such as `description`.
+_UNCHECKED = frozenset(
+    "$ref $dynamicRef allOf anyOf oneOf not if multipleOf prefixItems contains patternProperties propertyNames "
+    "dependencies dependentRequired dependentSchemas unevaluatedItems unevaluatedProperties".split()
+)
 _PLACES = "array<struct<path: string, value: variant, schema: variant>>"
 
 
-def violations(value: Column, schema: Column, depth: Column | int) -> Column:
+def violations(value: Column, schema: Column, depth: Column | int, keywords: Collection[str] = KEYWORDS) -> Column:
     """The sorted ways in which a variant breaks a schema, each as ``<path>: <keyword>``.
 
     The value is walked level by level, down to ``depth`` levels below the top: at least the schema's own depth.
+    Naming the ``keywords`` that the schemas use saves looking for the others at every value. A ``pattern`` is
+    read as a Java regular expression. A value that meets a constraint outside :data:`KEYWORDS`, if that is among
+    ``keywords``, is not passed in silence but listed as ``<path>: <keyword> not checked``.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["places"], _broken_here)))
-        return _state(F.flatten(F.transform(state["places"], _places_inside)), found)
+        broken = F.flatten(F.transform(state["places"], lambda place: _broken_here(place, keywords)))
+        return _state(F.flatten(F.transform(state["places"], _places_inside)), F.concat(state["found"], broken))
 
     top = _state(F.array(_place(F.lit("$"), value, schema)), F.array())
     return F.sort_array(F.aggregate(F.sequence(F.lit(0), F.lit(depth)), top, descend)["found"])
@@ -27,10 +51,20 @@ def violations(value: Column, schema: Column, depth: Column | int) -> Column:
 
 def schema_depth(schema: object) -> int:
     """How many levels of objects and arrays a schema describes."""
+    return max((1 + schema_depth(part) for part in _inner_schemas(schema)), default=0)
+
+
+def schema_keywords(schema: object) -> set[str]:
+    """The keywords that a schema uses at any level."""
+    own = set(schema) if isinstance(schema, dict) else set()
+    return own.union(*map(schema_keywords, _inner_schemas(schema)))
+
+
+def _inner_schemas(schema: object) -> list[object]:
     if not isinstance(schema, dict):
-        return 0
+        return []
     inner = [*schema.get("properties", {}).values(), schema.get("items"), schema.get("additionalProperties")]
-    return max((1 + schema_depth(part) for part in inner if part is not None), default=0)
+    return [part for part in inner if part is not None]
 
 
 def _state(places: Column, found: Column) -> Column:
@@ -67,30 +101,37 @@ def _places_inside(place: Column) -> Column:
     return F.filter(F.coalesce(fields, items, F.array()), lambda inside: inside["schema"].isNotNull())
 
 
-def _broken_here(place: Column) -> Column:
+def _broken_here(place: Column, keywords: Collection[str]) -> Column:
     def check(kind: Column) -> Column:
         value, schema = place["value"], place["schema"]
+        number, text = _get(value, "$", "double"), _get(value, "$", "string")
+        items, present = _get(value, "$", "array<variant>"), F.map_keys(_get(value, "$", "map<string, variant>"))
         types = F.coalesce(_get(schema, "$.type", "array<string>"), F.split(_get(schema, "$.type", "string"), " "))
-        is_integer = F.when(kind == "number", _get(value, "$", "double") % 1 == 0).otherwise(False)
-        choices = F.transform(_get(schema, "$.enum", "array<variant>"), lambda choice: F.to_json(choice))
-        broken = {
+        is_integer = F.when(kind == "number", number % 1 == 0).otherwise(False)
+        has_repeats = F.array_size(F.array_distinct(_as_json(items))) < F.array_size(items)
+        tests = {
             "type": ~(F.array_contains(types, kind) | F.array_contains(types, "integer") & is_integer),
-            "enum": ~F.array_contains(choices, F.to_json(value)),
-            "not allowed": ~_get(schema, "$", "boolean"),
-        }
-        measures = {
-            "number": _get(value, "$", "double"),
-            "string": F.length(_get(value, "$", "string")),
-            "array": F.array_size(_get(value, "$", "array<variant>")),
+            "enum": ~F.array_contains(_as_json(_get(schema, "$.enum", "array<variant>")), F.to_json(value)),
+            "const": F.to_json(_get(schema, "$.const")) != F.to_json(value),
+            "pattern": (kind == "string") & ~F.regexp_like(text, _get(schema, "$.pattern", "string")),
+            "uniqueItems": (kind == "array") & _get(schema, "$.uniqueItems", "boolean") & has_repeats,
         }
-        for limited, (lower, upper) in _LIMITS.items():
-            broken[lower] = (kind == limited) & (_get(schema, f"$.{lower}", "double") > measures[limited])
-            broken[upper] = (kind == limited) & (_get(schema, f"$.{upper}", "double") < measures[limited])
+        sizes = {"number": number, "string": F.length(text), "array": F.size(items), "object": F.size(present)}
+        for name, (limited, breaks) in _LIMITS.items():
+            tests[name] = (kind == limited) & breaks(sizes[limited], _get(schema, f"$.{name}", "double"))
+
+        broken = {name: test for name, test in tests.items() if name in keywords}
+        broken["not allowed"] = ~_get(schema, "$", "boolean")
+        for name in sorted(_UNCHECKED.intersection(keywords)):
+            broken[f"{name} not checked"] = _get(schema, f"$['{name}']").isNotNull()
         own = F.array(*(F.when(test, F.concat(place["path"], F.lit(f": {name}"))) for name, test in broken.items()))
-        present = F.map_keys(_get(value, "$", "map<string, variant>"))
         absent = F.array_except(_get(schema, "$.required", "array<string>"), present)
         required = F.transform(absent, lambda name: F.format_string("%s.%s: required", place["path"], name))
         return F.array_compact(F.concat(own, F.coalesce(required, F.array())))
 
     # Passing the kind through a one-element array computes it once.
     return F.transform(F.array(_kind(place["value"])), check)[0]
+
+
+def _as_json(variants: Column) -> Column:
+    return F.transform(variants, lambda variant: F.to_json(variant))

@@ -148,5 +148,35 @@ def test_schemas_are_checked_at_every_depth(spark):
     assert_rows(values.select("doc_id", found.alias("found")), [(n, broken) for n, (_, broken) in enumerate(cases)])
 
 
+def test_every_constraint_of_a_tool_is_checked_or_reported(spark):
+    fields = {
+        "kind": {"const": {"b": 1, "a": None}},
+        "none": {"const": None},
+        "code": {"pattern": "^[A-Z]{2}[0-9]", "description": "a remark"},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1},
+        "tags": {"uniqueItems": True, "items": {"minProperties": 1, "maxProperties": 2}},
+        "either": {"anyOf": [{"type": "string"}, {"type": "null"}]},
+        "linked": {"$ref": "#/properties/code"},
+        "not": {"uniqueItems": False},
+    }
+    cases = [
+        ({"kind": {"a": None, "b": 1.0}, "none": None, "code": "AB1x", "share": 0.5, "tags": [1, "1"]}, []),
+        ({"code": 7, "share": "0", "tags": "aa", "not": [1, 1]}, []),
+        ({"kind": {"b": 1}, "none": 0, "code": "xAB1"}, ["$.code: pattern", "$.kind: const", "$.none: const"]),
+        ({"share": 0, "tags": [{}]}, ["$.share: exclusiveMinimum", "$.tags[0]: minProperties"]),
+        ({"share": 1, "tags": [dict.fromkeys("abc")]}, ["$.share: exclusiveMaximum", "$.tags[0]: maxProperties"]),
+        ({"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1}]}, ["$.tags: uniqueItems"]),
+        ({"either": 3, "linked": "x"}, ["$.either: anyOf not checked", "$.linked: $ref not checked"]),
+    ]
+    turns = [
+        turn
+        for number, (arguments, _) in enumerate(cases)
+        for turn in chat(number, call("c", name="strict", arguments=arguments), result("c"))
+    ]
+    formatted = format_chats(table(spark, turns, TURNS), TOOLS | {"strict": {"properties": fields}})
+    expected = [(number, [f"c: {fault}" for fault in faults], not faults) for number, (_, faults) in enumerate(cases)]
+    assert_rows(formatted.select("conv_id", "problems", "valid"), expected)
+
+
 def test_an_empty_table_and_no_tools(spark):
     assert not records(format_chats(table(spark, [], TURNS), {}))
