@@ -9,18 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from string import digits
 
+from serpsmith.llm.element_names import marks_furniture
 from serpsmith.llm.html_stream import PROSE_TAGS
 from serpsmith.llm.wrappers import SLOT, TEXTS_REMEMBERED, Term, dumps, generalise, loads, parse
 
-# Tags, and words in ids, classes and roles, by which templates mark what is not the article.
-FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead topbar footer "
-    "contentinfo sidebar aside complementary widget related recommended share sharing social ad ads advert adverts "
-    "advertisement advertising banner sponsor sponsored promo notice cookie cookies consent alert popup modal dialog "
-    "newsletter subscribe signup login comment comments reply replies discussion hidden".split()
-)
-
 # A box is taken for the article's if it has this share of the prose around it; with the headline, the lower share.
 _MAIN_SHARE, _HEADLINE_SHARE = 2 / 3, 1 / 5
 _LINK_SHARE = 0.8
@@ -30,12 +22,12 @@ _PAGES_FOR_A_CONSTANT = 3
 class Layout:
     """What a wrapper's term is for, judged by the text that it has matched on all pages."""
 
-    def __init__(self, term: Term, in_article: bool = False, page_length: int | None = None) -> None:
+    def __init__(self, term: Term, in_article: bool = False, page: Layout | None = None) -> None:
         self.term, self.tag = term, term.tag
-        length = _total_length(term)
-        page_length = page_length or length
+        page = page or self
+        self.length_per_page = _total_length(term) / min(term.seen, page.term.seen)
         in_article = in_article or self.tag == "article"
-        self.parts = {child.key: Layout(child, in_article, page_length) for child in term.children}
+        self.parts = {child.key: Layout(child, in_article, page) for child in term.children}
         inner = self.parts.values()
 
         variety = len(term.checksums)
@@ -43,9 +35,8 @@ class Layout:
         self.is_constant = variety == 1 and term.seen >= _PAGES_FOR_A_CONSTANT
         self.has_title = self.tag in ("h1", "main") or any(part.has_title for part in inner)
         # A header inside an article is the article's own, and a box around title and most text is no sidebar.
-        is_frame = self.has_title and (in_article or 2 * length > page_length)
-        marked = self.tag in FURNITURE_TAGS or any(name.rstrip(digits) in FURNITURE_WORDS for name in term.names)
-        self.is_furniture = marked and not is_frame
+        is_frame = self.has_title and (in_article or 2 * self.length_per_page > page.length_per_page)
+        self.is_furniture = marks_furniture(self.tag, term.names) and not is_frame
 
         content = [part for part in inner if not part.is_furniture]
         self.variety = max([variety, *(part.variety for part in content)])
@@ -66,7 +57,7 @@ class Layout:
 
 def main_text(markup: str, layout: Layout | None = None) -> str:
     """The article's blocks, joined by blank lines. Without its host's layout, a page is judged by itself."""
-    page = parse(markup)
+    page = parse(markup, layout.term.vocabulary if layout else None)
     parts = _article_parts(page, layout or Layout(Term(page.key)))
     # On a host with too few different articles, the article itself would look like part of the template.
     varied = max(part.variety for _, part in parts) >= _PAGES_FOR_A_CONSTANT

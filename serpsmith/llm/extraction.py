@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.llm.articles import Layout, main_text
+from serpsmith.llm.element_names import Vocabulary, vocabulary_entries
+from serpsmith.llm.html_stream import OPEN, block_stream
 from serpsmith.llm.url_rules import url_host
 from serpsmith.llm.wrappers import Term, align, dumps, generalise, limit_size, loads, parse, to_pattern
 from serpsmith.operators.skew import join_lookup
@@ -17,6 +23,11 @@ from serpsmith.workspace import materialize
 # Bounds the size of a wrapper. What lies below the cut is judged on each page by itself.
 MAX_TERMS = 2_000
 
+# A name recurs if this many of a host's pages have it, and this share. Other elements are aligned by tag and order.
+_RECURRING_PAGES, _RECURRING_SHARE = 3, 1 / 100
+# Every page is counted under this name.
+_ANY_PAGE = ""
+
 _MERGE_SHARES = 32
 _PAGES_PER_FLUSH = 2_000
 _WRAPPERS_CACHED = 100
@@ -25,18 +36,22 @@ _WRAPPERS_CACHED = 100
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """Per ``host`` of the pages' ``url``, the stored ``wrapper`` of all their ``html`` and its readable ``pattern``.
 
-    Each task aligns the pages that it reads, so no HTML is shuffled. The tasks' wrappers are aligned in turn,
-    first within shares and then per host, so a host with any number of pages is no burden on one task.
+    Names that vary by page are left out of the keys, so elements that differ only in those become one term.
+    Each task aligns the pages that it reads, and no HTML is shuffled while the hosts' vocabularies can be
+    broadcast. The tasks' wrappers are aligned in turn, first within shares and then per host, so a host with any
+    number of pages is no burden on one task.
     """
 
-    def aligner(read: Callable[[str], Term]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def aligner(read: Callable[..., Term]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         return lambda batches: _align_by_host(batches, read, max_terms, sorted_by_host=read is loads)
 
     def pattern(stored: pa.Array) -> pa.Array:
         return pa.array([to_pattern(loads(wrapper)) for wrapper in stored.to_pylist()], pa.string())
 
     schema = "host string, wrapper string"
-    wrappers = pages.select(url_host("url"), "html").mapInArrow(aligner(lambda html: generalise(parse(html))), schema)
+    rows = pages.select(url_host("url").alias("host"), "html", F.xxhash64("url", "html").alias("draw"))
+    rows = join_lookup(rows, _vocabularies(rows), ["host"], "left", spread_by=["draw"])
+    wrappers = rows.select("host", "html", "vocabulary").mapInArrow(aligner(_read_page), schema)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SHARES))], ["host"]):
         wrappers = wrappers.repartition(*key).sortWithinPartitions("host", "wrapper").mapInArrow(aligner(loads), schema)
     return wrappers.withColumn("pattern", F.arrow_udf(pattern, "string")("wrapper"))
@@ -69,8 +84,47 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return wrapped.select(page.alias("page")).select("page.*")
 
 
+def _vocabularies(pages: DataFrame) -> DataFrame:
+    """The ``vocabulary`` of each ``host`` that has enough pages for a name to recur, as JSON."""
+    counted = pages.select("host", "html").mapInArrow(_count_names, "host string, name string, pages bigint")
+    counts = counted.groupBy("host", "name").agg(F.sum("pages").alias("pages"))
+    counts = materialize(counts.filter(F.col("pages") >= _RECURRING_PAGES), "names")
+    totals = counts.filter(F.col("name") == _ANY_PAGE).select("host", F.col("pages").alias("total"))
+    share = F.col("pages") / F.col("total")
+    recurring = join_lookup(counts, totals, ["host"], "left", spread_by=["name"]).filter(share >= _RECURRING_SHARE)
+    vocabulary = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("name", share)))))
+    return materialize(recurring.groupBy("host").agg(vocabulary.alias("vocabulary")), "vocabularies")
+
+
+def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For some pages at a time, how many of each host have each name."""
+    rows = _rows(batches)
+    while True:
+        counts = Counter()
+        for host, markup in islice(rows, _PAGES_PER_FLUSH):
+            lists = {names for kind, _, names in block_stream(markup or "") if kind == OPEN}
+            counts.update((host, name) for name in {_ANY_PAGE}.union(*map(vocabulary_entries, lists)))
+        if not counts:
+            return
+        keys = [pa.array(values, pa.string()) for values in zip(*counts)]
+        yield pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], ["host", "name", "pages"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _read_page(markup: str | None, vocabulary: str | None) -> Term:
+    return generalise(parse(markup or "", _read_vocabulary(vocabulary)))
+
+
+@lru_cache(_WRAPPERS_CACHED)
+def _read_vocabulary(stored: str | None) -> Vocabulary | None:
+    return json.loads(stored) if stored else None
+
+
 def _align_by_host(
-    batches: Iterator[pa.RecordBatch], read: Callable[[str], Term], max_terms: int, sorted_by_host: bool
+    batches: Iterator[pa.RecordBatch], read: Callable[..., Term], max_terms: int, sorted_by_host: bool
 ) -> Iterator[pa.RecordBatch]:
     """Align rows of (host, something to ``read``). Sorted rows give one wrapper per host, others one now and then."""
     wrappers: dict[str, Term] = {}
@@ -81,11 +135,10 @@ def _align_by_host(
         wrappers.clear()
         return pa.record_batch(columns, ["host", "wrapper"])
 
-    rows = ((host.as_py(), value.as_py()) for batch in batches for host, value in zip(*batch.columns))
-    for count, (host, value) in enumerate(rows):
+    for count, (host, *values) in enumerate(_rows(batches)):
         if wrappers and (host not in wrappers if sorted_by_host else count % _PAGES_PER_FLUSH == 0):
             yield flush()
-        term = read(value or "")
+        term = read(*values)
         wrappers[host] = align(wrappers[host], term) if host in wrappers else term
         if sorted_by_host:
             limit_size(wrappers[host], max_terms)

@@ -40,8 +40,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A hash is one word, so that no word such as `ad` is read into `3ad5f`.
+_HASH = r"(?<![A-Za-z0-9])(?:[a-f]*+[0-9]++[a-f][0-9a-f]*+|(?:[a-z]*+[0-9]++){2}[a-z][a-z0-9]*+)(?![A-Za-z0-9])"
 # Digits belong to a word that they follow, as in `col2`. A number by itself, as in `post-17`, varies by page.
-_NAME_WORD = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+(?![a-z]))[0-9]*")
+_NAME_WORD = re.compile(rf"{_HASH}|(?:[A-Z]?[a-z]+|[A-Z]+(?![a-z]))[0-9]*")
 # Python refuses numbers of thousands of digits. Eight without leading zeros are past the last code point already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -49,7 +51,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
     """Yield (OPEN, tag, names), (TEXT, text, its length inside links) and (CLOSE, tag, None), properly nested.
 
-    ``names`` are the words of the element's id, class and role. A text is one block: decoded,
+    ``names`` are the element's id, classes and roles, each as its words. A text is one block: decoded,
     trimmed, and with one space for any white space or line break. Omitted end tags are supplied and stray ones
     are ignored, so every string is accepted.
     """
@@ -94,7 +96,7 @@ def _names(attributes: str) -> tuple[str, ...]:
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name in ("id", "class", "role"):
-            names += map(str.lower, _NAME_WORD.findall(value))
+            names += (" ".join(_NAME_WORD.findall(one)).lower() for one in value.split())
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             names.append("hidden")
-    return tuple(dict.fromkeys(names))
+    return tuple(dict.fromkeys(filter(None, names)))

@@ -12,6 +12,7 @@ import json
 import zlib
 from difflib import SequenceMatcher
 
+from serpsmith.llm.element_names import Vocabulary, template_names
 from serpsmith.llm.html_stream import CLOSE, LAYOUT_TAGS, OPEN, block_stream
 
 SLOT = "#text"
@@ -25,8 +26,11 @@ class Term:
     ``key`` tells it from its siblings. ``group`` is 0 for a term that occurs at most once, 1 if it starts a
     repeated group, and 2 if it continues one. It has matched ``seen`` times, with ``length`` characters of which
     ``linked`` were inside links. A term that is ``cut`` matches any content, and sums it up as a slot does.
+    The term of a whole page has the ``vocabulary`` by which its keys were made.
     """
 
+    vocabulary: Vocabulary | None = None
+
     def __init__(self, key: str, text: str = "", linked: int = 0) -> None:
         self.key, self.text, self.children = key, text, []
         self.optional, self.group, self.cut = False, 0, False
@@ -42,12 +46,14 @@ class Term:
         return self.key.split(" ")[1:]
 
 
-def parse(markup: str) -> Term:
-    """The page as an expression without any optional or repeated part."""
+def parse(markup: str, vocabulary: Vocabulary | None = None) -> Term:
+    """The page as an expression without any optional or repeated part, keyed by the names of its template."""
     stack = [Term("page")]
+    stack[0].vocabulary = vocabulary
     for kind, value, detail in block_stream(markup):
         if kind == OPEN:
-            stack.append(Term(" ".join((value, *detail))))
+            words = dict.fromkeys(" ".join(template_names(detail, vocabulary)).split()) if detail else ()
+            stack.append(Term(" ".join((value, *words))))
         elif kind != CLOSE:
             stack[-1].children.append(Term(SLOT, value, detail))
         elif (element := stack.pop()).children:
@@ -116,7 +122,7 @@ def dumps(wrapper: Term) -> str:
         numbers = term.optional, term.group, term.cut, term.seen, term.length, term.linked
         return [term.key, *map(int, numbers), term.checksums, list(map(plain, term.children))]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    return json.dumps({"terms": plain(wrapper), "vocabulary": wrapper.vocabulary}, separators=(",", ":"))
 
 
 def loads(stored: str) -> Term:
@@ -126,7 +132,13 @@ def loads(stored: str) -> Term:
         term.children = list(map(build, fields[-1]))
         return term
 
-    return build(json.loads(stored))
+    plain = json.loads(stored)
+    # A wrapper that was stored as its bare terms is keyed by all names.
+    if isinstance(plain, list):
+        return build(plain)
+    wrapper = build(plain["terms"])
+    wrapper.vocabulary = plain["vocabulary"]
+    return wrapper
 
 
 def _with_numbered_boxes(element: Term) -> Term:

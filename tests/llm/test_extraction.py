@@ -63,6 +63,14 @@ def wrapper_of(*pages: str) -> Term:
     return reduce(align, (generalise(parse(page)) for page in pages))
 
 
+def with_own_names(chance: random.Random, page: str) -> str:
+    """The page with a numbered id on every box, a hashed class on every paragraph, and tag slugs on its post."""
+    slugs = " ".join(f"tag-{letter}" for letter in chance.sample("abcdefghijklmnopqrstuvwxyz", 3))
+    page = page.replace('class="post post-', f'class="post {slugs} post')
+    page = re.sub("<(div|article|TD)", lambda tag: f"{tag[0]} id=c{chance.randrange(10**5, 10**6)}", page)
+    return re.sub("<p>", lambda _: f"<p class=css-{chance.getrandbits(48):x}>", page)
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of("<h1>a</h1><dl><dt>b<dd>c<dt>d<dd>e</dl>", "<h1>f</h1><p class=note>g<dl><dt>h<dd>i</dl>")
     assert to_pattern(loads(dumps(wrapper))) == (
@@ -120,6 +128,23 @@ def test_hosts_learn_from_pages_in_all_partitions(spark, no_broadcast):
     assert_rows(extract_main_text(pages), [(None, url, "host", "wrapper", text) for url, _, text in made])
 
 
+def test_names_that_vary_by_page_neither_grow_a_wrapper_nor_cost_an_article(spark):
+    chance = random.Random(4)
+    made = [(f"http://{n}.example", *made_page(chance, one)) for n, one in [*enumerate(TEMPLATES.values())] * 300]
+    pages = table(spark, [(n, url, with_own_names(chance, page)) for n, (url, page, _) in enumerate(made)], PAGES)
+    wrappers = infer_wrappers(pages)
+    assert_rows(extract_main_text(pages, wrappers), [(n, url, text) for n, (url, _, text) in enumerate(made)])
+    assert all(row["pattern"].count("</") < 100 and ".*" not in row["pattern"] for row in records(wrappers))
+
+
+def test_a_frame_that_is_named_after_its_section_is_no_furniture():
+    chance = random.Random(5)
+    templates = [TEMPLATES["named boxes"].replace("has-sidebar", f"has-sidebar in-{name}") for name in "abc"]
+    pages = dict(made_page(chance, template) for template in templates * 10)
+    layout = Layout(wrapper_of(*pages))
+    assert [main_text(page, layout) for page in pages] == list(pages.values())
+
+
 def test_stored_wrappers_serve_later_pages(spark):
     earlier = [(n, "http://a.example", f"<p>story {n}</p><p class=x>Thanks for reading</p>") for n in range(4)]
     wrappers = infer_wrappers(table(spark, earlier, PAGES))
