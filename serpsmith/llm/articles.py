@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from string import digits
 
-from serpsmith.llm.element_names import marks_furniture
+from serpsmith.llm.element_names import TITLE_TAGS, marks_furniture
 from serpsmith.llm.html_stream import PROSE_TAGS
 from serpsmith.llm.wrappers import SLOT, TEXTS_REMEMBERED, Term, dumps, generalise, loads, parse
 
@@ -33,7 +33,7 @@ class Layout:
         variety = len(term.checksums)
         self.is_links = not inner and term.linked >= _LINK_SHARE * term.length
         self.is_constant = variety == 1 and term.seen >= _PAGES_FOR_A_CONSTANT
-        self.has_title = self.tag in ("h1", "main") or any(part.has_title for part in inner)
+        self.has_title = self.tag in TITLE_TAGS or any(part.has_title for part in inner)
         # A header inside an article is the article's own, and a box around title and most text is no sidebar.
         is_frame = self.has_title and (in_article or 2 * self.length_per_page > page.length_per_page)
         self.is_furniture = marks_furniture(self.tag, term.names) and not is_frame

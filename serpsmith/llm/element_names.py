@@ -19,6 +19,8 @@ FURNITURE_WORDS = frozenset(
     "advertisement advertising banner sponsor sponsored promo notice cookie cookies consent alert popup modal dialog "
     "newsletter subscribe signup login comment comments reply replies discussion hidden".split()
 )
+# Tags by which a marked box may turn out to be the frame around the article.
+TITLE_TAGS = frozenset({"h1", "main"})
 
 
 def marks_furniture(tag: str, names: Iterable[str]) -> bool:

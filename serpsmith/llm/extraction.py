@@ -20,9 +20,6 @@ from serpsmith.llm.wrappers import Term, align, dumps, generalise, limit_size, l
 from serpsmith.operators.skew import join_lookup
 from serpsmith.workspace import materialize
 
-# Bounds the size of a wrapper. What lies below the cut is judged on each page by itself.
-MAX_TERMS = 2_000
-
 # A name recurs if this many of a host's pages have it, and this share. Other elements are aligned by tag and order.
 _RECURRING_PAGES, _RECURRING_SHARE = 3, 1 / 100
 # Every page is counted under this name.
@@ -33,17 +30,20 @@ _PAGES_PER_FLUSH = 2_000
 _WRAPPERS_CACHED = 100
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_terms: int | None = None) -> DataFrame:
     """Per ``host`` of the pages' ``url``, the stored ``wrapper`` of all their ``html`` and its readable ``pattern``.
 
     Names that vary by page are left out of the keys, so elements that differ only in those become one term.
     Each task aligns the pages that it reads, and no HTML is shuffled while the hosts' vocabularies can be
     broadcast. The tasks' wrappers are aligned in turn, first within shares and then per host, so a host with any
-    number of pages is no burden on one task.
+    number of pages is no burden on one task. Wrappers are whole, unless ``max_terms`` asks for abridged ones.
     """
 
     def aligner(read: Callable[..., Term]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        return lambda batches: _align_by_host(batches, read, max_terms, sorted_by_host=read is loads)
+        return lambda batches: _align_by_host(batches, read, sorted_by_host=read is loads)
+
+    def abridge(stored: pa.Array) -> pa.Array:
+        return pa.array([dumps(limit_size(loads(wrapper), max_terms)) for wrapper in stored.to_pylist()], pa.string())
 
     def pattern(stored: pa.Array) -> pa.Array:
         return pa.array([to_pattern(loads(wrapper)) for wrapper in stored.to_pylist()], pa.string())
@@ -54,6 +54,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     wrappers = rows.select("host", "html", "vocabulary").mapInArrow(aligner(_read_page), schema)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SHARES))], ["host"]):
         wrappers = wrappers.repartition(*key).sortWithinPartitions("host", "wrapper").mapInArrow(aligner(loads), schema)
+    if max_terms is not None:
+        wrappers = wrappers.withColumn("wrapper", F.arrow_udf(abridge, "string")("wrapper"))
     return wrappers.withColumn("pattern", F.arrow_udf(pattern, "string")("wrapper"))
 
 
@@ -124,13 +126,13 @@ def _read_vocabulary(stored: str | None) -> Vocabulary | None:
 
 
 def _align_by_host(
-    batches: Iterator[pa.RecordBatch], read: Callable[..., Term], max_terms: int, sorted_by_host: bool
+    batches: Iterator[pa.RecordBatch], read: Callable[..., Term], sorted_by_host: bool
 ) -> Iterator[pa.RecordBatch]:
     """Align rows of (host, something to ``read``). Sorted rows give one wrapper per host, others one now and then."""
     wrappers: dict[str, Term] = {}
 
     def flush() -> pa.RecordBatch:
-        stored = [dumps(limit_size(wrapper, max_terms)) for wrapper in wrappers.values()]
+        stored = [dumps(wrapper) for wrapper in wrappers.values()]
         columns = [pa.array(values, pa.string()) for values in (list(wrappers), stored)]
         wrappers.clear()
         return pa.record_batch(columns, ["host", "wrapper"])
@@ -140,7 +142,5 @@ def _align_by_host(
             yield flush()
         term = read(*values)
         wrappers[host] = align(wrappers[host], term) if host in wrappers else term
-        if sorted_by_host:
-            limit_size(wrappers[host], max_terms)
     if wrappers:
         yield flush()

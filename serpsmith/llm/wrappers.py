@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-from serpsmith.llm.element_names import Vocabulary, template_names
+from serpsmith.llm.element_names import TITLE_TAGS, Vocabulary, template_names
 from serpsmith.llm.html_stream import CLOSE, LAYOUT_TAGS, OPEN, block_stream
 
 SLOT = "#text"
@@ -94,15 +95,12 @@ def align(wrapper: Term, other: Term) -> Term:
 
 
 def limit_size(wrapper: Term, most_terms: int) -> Term:
-    """Cut the wrapper at the deepest level that leaves it at most ``most_terms`` terms."""
-    level, size = [wrapper], 1
-    while below := [child for term in level for child in term.children]:
-        size += len(below)
-        if size > most_terms or any(term.cut for term in level):
-            for term in level:
-                _cut(term)
-            break
-        level = below
+    """Cut the largest branches until at most ``most_terms`` terms are left, or no branch without a title is."""
+    excess = _size(wrapper) - most_terms
+    for branch in sorted(_untitled_branches(wrapper), key=_size, reverse=True):
+        if excess > 0 and branch.children:
+            excess -= _size(branch) - 1
+            _cut(branch)
     return wrapper
 
 
@@ -194,6 +192,19 @@ def _add_up(total: Term, part: Term) -> None:
         total.checksums = sorted({*total.checksums, *part.checksums})[:TEXTS_REMEMBERED]
 
 
+def _size(term: Term) -> int:
+    return 1 + sum(map(_size, term.children))
+
+
+def _has_title(term: Term) -> bool:
+    return term.tag in TITLE_TAGS or any(map(_has_title, term.children))
+
+
+def _untitled_branches(term: Term) -> Iterator[Term]:
+    for child in term.children:
+        yield from _untitled_branches(child) if _has_title(child) else [child]
+
+
 def _cut(term: Term) -> Term:
     for child in term.children:
         _add_up(term, _cut(child))

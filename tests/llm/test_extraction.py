@@ -145,6 +145,34 @@ def test_a_frame_that_is_named_after_its_section_is_no_furniture():
     assert [main_text(page, layout) for page in pages] == list(pages.values())
 
 
+def with_numbered_comments(chance: random.Random) -> tuple[str, str]:
+    page, text = made_page(chance, TEMPLATES["meaningless names"])
+    return re.sub("<div>", lambda _: f"<div id=c{chance.randrange(10**5, 10**6)}>", page), text
+
+
+def test_a_text_depends_neither_on_the_size_of_its_host_nor_on_that_of_its_template(spark):
+    chance = random.Random(6)
+    pages = [with_numbered_comments(chance) for _ in range(5_000)]
+    menu = "<div class=c7>" + "".join(f"<p id=m{n}><a href=/>shelf</a></p>" for n in range(1_500)) + "</div>"
+    hosts = {"small": pages[:25], "large": pages, "wide": [(page + menu, text) for page, text in pages[:25]]}
+    made = [(n, f"http://{host}.example", *page) for host, own in hosts.items() for n, page in enumerate(own)]
+    texts = extract_main_text(table(spark, [row[:3] for row in made], PAGES))
+    assert_rows(texts, [(n, url, text) for n, url, _, text in made])
+
+
+def test_only_the_branch_that_overflows_is_cut():
+    chance = random.Random(7)
+    pages = {f"<form>{page}</form>": text for page, text in (with_numbered_comments(chance) for _ in range(25))}
+    wrapper = limit_size(wrapper_of(*pages), 100)
+    assert to_pattern(wrapper).count(".*") == 1
+    assert [main_text(page, Layout(wrapper)) for page in pages] == list(pages.values())
+
+
+def test_wrappers_are_abridged_on_request(spark):
+    pages = table(spark, [(0, "http://a.example", "<h1>a</h1><ul><li>b</ul>")], PAGES)
+    assert_rows(infer_wrappers(pages, max_terms=4).select("pattern"), [("<page><h1>#text</h1><ul>.*</ul></page>",)])
+
+
 def test_stored_wrappers_serve_later_pages(spark):
     earlier = [(n, "http://a.example", f"<p>story {n}</p><p class=x>Thanks for reading</p>") for n in range(4)]
     wrappers = infer_wrappers(table(spark, earlier, PAGES))
