@@ -6,6 +6,8 @@ import html
 import re
 from collections.abc import Iterator
 
+from serpsmith.llm.element_names import TITLE_TAGS, marks_furniture
+
 OPEN, TEXT, CLOSE = range(3)
 
 # Elements that hold running text, and those that lay a page out. All other tags are part of the text around them.
@@ -26,8 +28,10 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Deeper elements still separate blocks of text, but get no place of their own in a template.
-_MAX_DEPTH = 60
+# Templates are walked by recursion. From the first depth on only furniture and the article's landmarks nest, while
+# other elements just separate blocks of text. From the second on, furniture stands beside the box that it is in.
+_PLAIN_DEPTH, _MAX_DEPTH = 60, 120
+_LANDMARKS = TITLE_TAGS | {"article"}
 
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS
 _ENDED_BY_ANY = HEADINGS | {"p"}
@@ -55,8 +59,35 @@ def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
     trimmed, and with one space for any white space or line break. Omitted end tags are supplied and stray ones
     are ignored, so every string is accepted.
     """
+    shown, is_shown = [], []
+    for event in _balanced_stream(markup):
+        kind, tag, names = event
+        if kind == TEXT:
+            yield event
+        elif kind == OPEN:
+            has_room = len(shown) < (_MAX_DEPTH if tag in _LANDMARKS else _PLAIN_DEPTH)
+            is_shown.append(has_room or marks_furniture(tag, names))
+            if is_shown[-1]:
+                if len(shown) >= _MAX_DEPTH:
+                    yield CLOSE, shown[-1][1], None
+                shown.append(event)
+                yield event
+        elif is_shown.pop():
+            shown.pop()
+            yield event
+            if len(shown) >= _MAX_DEPTH:
+                yield shown[-1]
+
+
+def _balanced_stream(markup: str) -> Iterator[tuple[int, str, object]]:
+    """The stream with every block element, however deep."""
     parts = _MARKUP.split(markup)
-    stack, pieces, linked, in_link, too_deep = [], [], [], False, 0
+    stack, pieces, linked, in_link, open_count = [], [], [], False, dict.fromkeys(_BLOCK_TAGS, 0)
+
+    def close() -> tuple[int, str, None]:
+        open_count[stack[-1]] -= 1
+        return CLOSE, stack.pop(), None
+
     tags = zip([*parts[2::5], "/"], [*parts[3::5], "hr"], [*parts[4::5], ""])
     for text, (closing, tag, attributes) in zip(parts[::5], tags):
         if text:
@@ -75,20 +106,17 @@ def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
             if tag == "hr":
                 continue
             if closing:
-                ended = 0 if too_deep or tag not in stack else stack[::-1].index(tag) + 1
-                too_deep = max(0, too_deep - (tag in LAYOUT_TAGS))
-                for _ in range(ended):
-                    yield CLOSE, stack.pop(), None
+                were_open = open_count[tag]
+                while were_open and open_count[tag] == were_open:
+                    yield close()
                 continue
             while stack and (stack[-1] in _ENDED_BY_ANY or stack[-1] in _ENDED_BY.get(tag, ())):
-                yield CLOSE, stack.pop(), None
-            if len(stack) < _MAX_DEPTH:
-                stack.append(tag)
-                yield OPEN, tag, _names(attributes) if attributes else ()
-            else:
-                too_deep += tag in LAYOUT_TAGS
+                yield close()
+            stack.append(tag)
+            open_count[tag] += 1
+            yield OPEN, tag, _names(attributes) if attributes else ()
     while stack:
-        yield CLOSE, stack.pop(), None
+        yield close()
 
 
 def _names(attributes: str) -> tuple[str, ...]:

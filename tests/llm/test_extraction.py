@@ -109,6 +109,21 @@ def test_a_lone_page(markup, text):
     assert main_text(markup) == main_text(markup, Layout(wrapper_of(markup))) == text
 
 
+@pytest.mark.parametrize("depth", [3, 59, 60, 61, 130, 5_000])
+@pytest.mark.parametrize("frame", ["", "<form><div class='page has-sidebar'>"])
+def test_furniture_is_left_out_at_any_depth(depth, frame):
+    story = prose(random.Random(8), 60)
+    furniture = "<aside><div>a</div>b</aside><div class=comments><div><p>c</div>d</div><p hidden>e<footer>f</footer>"
+    markup = "<div>" * depth + f"{frame}<h1>title</h1><p>{story}{furniture}<p>end"
+    assert main_text(markup) == main_text(markup, Layout(wrapper_of(markup))) == f"title\n\n{story}\n\nend"
+
+
+def test_furniture_may_nest_to_any_depth():
+    markup = "<div>" * 70 + "<p>start" + "<div class=reply>a" * 5_000 + "b</div>" * 5_000 + "<p>end"
+    wrapper = loads(dumps(wrapper_of(markup, markup)))
+    assert to_pattern(wrapper) and main_text(markup) == main_text(markup, Layout(wrapper)) == "start\n\nend"
+
+
 def test_a_wrapper_that_was_cut_loses_no_text():
     chance = random.Random(2)
     pages = dict(made_page(chance, TEMPLATES["semantic"]) for _ in range(10))
