@@ -33,6 +33,7 @@ from serpsmith.llm.line_sets import (
     postings,
     prefix_tokens,
     rarity_levels,
+    short_hashes,
     sign_lines,
     word_set,
 )
@@ -83,7 +84,7 @@ def dedupe_lines(
 
 
 def _first_of_each_set(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    counts = _count_slots(texts, lambda batches: (token for *_, token in hashed_lines(batches)))
+    counts = _count_slots(texts, lambda batches: (short_hashes(hashes) for *_, hashes in hashed_lines(batches)))
     rarity = texts.sparkSession.sparkContext.broadcast(rarity_levels(counts))
 
     def sign(batches: _Batches) -> _Batches:

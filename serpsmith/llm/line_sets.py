@@ -30,7 +30,7 @@ SIGNATURE = "number bigint, place bigint, digest bigint, size int, bitmap binary
 # Tables about tokens have this many slots, which bounds what is collected and broadcast. Tokens may share one.
 TOKEN_SLOTS = 1 << 22
 
-# One sort of 64-bit keys orders a batch's tokens by line (16 bits), rarity (8 bits) and hash (40 bits).
+# One sort of 64-bit keys orders a batch's tokens by line (16 bits), rarity (8 bits) and short hash (40 bits).
 _HASH_BITS, _LINE_SHIFT = 40, 48
 _BATCH_BYTES = 1 << 20
 _LINE_OVERHEAD = _BATCH_BYTES >> (64 - _LINE_SHIFT)
@@ -45,7 +45,7 @@ def word_set(line: bytes) -> set[bytes]:
 
 
 def hashed_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some lines at a time: their ``number`` and ``place``, and each word's line and 40-bit hash."""
+    """For some lines at a time: their ``number`` and ``place``, and each word's line and 64-bit hash."""
     for batch in by_text_size(batches, _BATCH_BYTES * 3 // 4):
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
         counts, lines = split.value_lengths().to_numpy(), split.flatten()
@@ -55,27 +55,32 @@ def hashed_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
             yield number[span], place[span], *_hash_words(lines[span])
 
 
+def short_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The 40 bits by which words are counted, ordered and filtered. They are too few to tell words apart."""
+    return hashes >> (64 - _HASH_BITS)
+
+
 def rarity_levels(counts: np.ndarray) -> np.ndarray:
     """Token counts on a log scale that fits a byte."""
     return np.minimum(np.log2(counts + 1, dtype=np.float32) * 5, 255).astype(np.uint8)
 
 
 def sign_lines(
-    number: np.ndarray, place: np.ndarray, line: np.ndarray, token: np.ndarray, rarity: np.ndarray, threshold: Fraction
+    number: np.ndarray, place: np.ndarray, line: np.ndarray, hashes: np.ndarray, rarity: np.ndarray, threshold: Fraction
 ) -> pa.RecordBatch:
     """A :data:`SIGNATURE` for each line that has words.
 
     ``digest`` and ``size`` describe its set of tokens. ``prefix`` holds the rarest ones, as many as it takes for
     any similar set's prefix to share one. ``bitmap`` has a bit flipped for every token, so two bitmaps differ in
-    no more bits than their sets do in tokens.
+    no more bits than their sets do in tokens. All but the prefix come from the words' whole ``hashes``.
     """
+    token = short_hashes(hashes)
     keys = line.astype(np.uint64) << _LINE_SHIFT | token
     keys |= rarity[token.astype(np.int32) & (TOKEN_SLOTS - 1)].astype(np.uint64) << _HASH_BITS
-    keys.sort()
-    keys = keys[_starts_of_runs(keys)]
+    keys, hashes = _distinct_in_order(keys, hashes)
     starts = _starts_of_runs(keys >> _LINE_SHIFT)
     present, size = keys[starts] >> _LINE_SHIFT, np.diff(starts, append=len(keys))
-    mixed = scramble(keys & ((1 << _HASH_BITS) - 1))
+    mixed = scramble(hashes)
 
     bits = _bitmap_width(size) * 64
     bit_offsets = offsets_of(bits)
@@ -187,7 +192,19 @@ def _hash_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rest &= masks[np.minimum(np.repeat(lengths[long], more) - skip, 8)]
     values[long] += np.add.reduceat(scramble(rest ^ scramble(skip)), offsets_of(more)[:-1])
     line = np.repeat(np.arange(len(lines)), np.diff(np.searchsorted(starts, offsets, "right")))
-    return line, scramble(values) >> (64 - _HASH_BITS)
+    return line, scramble(values)
+
+
+def _distinct_in_order(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of key and hash, sorted. The slower sort by both is needed only if words share a key."""
+    order = np.argsort(keys)
+    keys, hashes = keys[order], hashes[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    if np.any(~is_new[1:] & (hashes[1:] != hashes[:-1])):
+        hashes = hashes[np.lexsort((hashes, keys))]
+        is_new[1:] |= hashes[1:] != hashes[:-1]
+    return keys[is_new], hashes[is_new]
 
 
 def _smallest_partner(size: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -106,6 +106,16 @@ def test_groups_of_near_copies_match_brute_force(spark, no_broadcast, postings_p
     assert_rows(result, brute_force(rows))
 
 
+def test_words_with_one_short_hash_are_different_words(spark):
+    # These order numbers are made up for the test: their hashes agree in the first 40 bits.
+    one, other = "101731176", "100552894"
+    lines = [one, other, f"Order {one}", f"Order {other}", f"{one} {other} {one}", f"{other} {one}", f"order {other}"]
+    rows = list(enumerate(lines))
+    assert_rows(dedupe_lines(table(spark, rows)), [*rows[:5], (5, ""), (6, "")])
+    ((*_, hashes),) = line_sets.hashed_lines([pa.record_batch({"number": [0], "variant": [0], "text": [lines[5]]})])
+    assert len(set(hashes)) == 2 and len(set(line_sets.short_hashes(hashes))) == 1
+
+
 def test_tables_without_lines(spark):
     assert_rows(dedupe_lines(table(spark, [])), [])
     assert_rows(dedupe_lines(table(spark, [(1, None), (2, "\n")])), [(1, None), (2, "\n")])
