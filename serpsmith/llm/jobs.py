@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serpsmith.llm import decontamination, embeddings, extraction, language, line_dedup, packing, sharding, simhash
+from serpsmith.llm.token_counts import count_tokens
 from serpsmith.llm.url_rules import judge_urls
 
 SHARDS = 16
+CONTEXT_TOKENS = 2048
 # The crawl policy as (verdict, host, path).
 URL_RULES = (
     ("block", "net", "/"),
@@ -87,3 +89,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL judged by :data:`URL_RULES`. What no rule fits is allowed."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    return count_tokens(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
