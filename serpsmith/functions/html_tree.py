@@ -36,13 +36,48 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(rf"({ATTRIBUTE_NAME})(?:\s*=\s*({VALUE}))?", re.ASCII)
 _SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
+# HTML's optional end tags: the elements, the start tags that end one, and the elements inside it that shield it.
+_CELLS = "applet caption marquee object table td template th"
+_BLOCKS = """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul"""
+_OPTIONAL_ENDS = (
+    ("head", "body", ""),
+    ("li", "li", f"menu ol ul {_CELLS}"),
+    ("dd dt", "dd dt", f"dl {_CELLS}"),
+    ("p", _BLOCKS, f"button {_CELLS}"),
+    ("rp rt", "rp rt", "ruby"),
+    ("option", "optgroup option", "datalist select"),
+    ("optgroup", "optgroup", "select"),
+    ("caption colgroup td th", "colgroup tbody td tfoot th thead tr", "table template"),
+    ("tr", "tbody tfoot thead tr", "table template"),
+    ("tbody tfoot thead", "tbody tfoot thead", "table template"),
+)
+_ENDED_BY = {
+    tag: [(ended.split(), shields.split()) for ended, starts, shields in _OPTIONAL_ENDS if tag in starts.split()]
+    for _, tags, _ in _OPTIONAL_ENDS
+    for tag in tags.split()
+}
+
 _LINK = pa.struct([("text", pa.string()), ("url", pa.string())])
 _TRAILS = pa.list_(pa.list_(_LINK))
 
 
 def parse(document: str) -> Element:
-    """The document's element tree. An end tag closes all that was left open inside its element."""
-    builder, open_names, open_counts, position = TreeBuilder(), [], defaultdict(int), 0
+    """The document's element tree.
+
+    An end tag closes all that was left open inside its element. An element whose end tag is optional, such as a
+    paragraph, list item or table cell, also ends where a browser would end it.
+    """
+    builder, open_names, open_at, position = TreeBuilder(), [], defaultdict(list), 0
+
+    def innermost(names: list[str]) -> int:
+        return max([open_at[name][-1] for name in names if open_at[name]], default=-1)
+
+    def close_from(depth: int) -> None:
+        while len(open_names) > depth:
+            open_at[open_names[-1]].pop()
+            builder.end(open_names.pop())
+
     root = builder.start("", {})
     for token in _MARKUP.finditer(document):
         builder.data(document[position : token.start()])
@@ -50,19 +85,20 @@ def parse(document: str) -> Element:
         text_name, text_source, text, closes, name, source = token.groups()
         # A comment becomes an empty element, which keeps the texts around it apart.
         name, source = (name or text_name or "").lower(), source or text_source or ""
-        if not closes:
-            builder.start(name, {"source": source})
-            if name in _EMPTY or source.endswith("/") and _SELF_CLOSED.search(source):
-                builder.end(name)
-            else:
-                builder.data(text or "")
-                open_names.append(name)
-                open_counts[name] += 1
-        while closes and open_counts[name]:
-            innermost = open_names.pop()
-            builder.end(innermost)
-            open_counts[innermost] -= 1
-            closes = innermost != name
+        if closes:
+            if open_at[name]:
+                close_from(open_at[name][-1])
+            continue
+        for ended, shields in _ENDED_BY.get(name, ()):
+            if (depth := innermost(ended)) >= 0 and depth > innermost(shields):
+                close_from(depth)
+        builder.start(name, {"source": source})
+        if name in _EMPTY or source.endswith("/") and _SELF_CLOSED.search(source):
+            builder.end(name)
+        else:
+            builder.data(text or "")
+            open_at[name].append(len(open_names))
+            open_names.append(name)
     builder.data(document[position:])
     builder.end("")
     return root
