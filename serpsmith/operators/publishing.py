@@ -22,6 +22,7 @@ from serpsmith.operators.skew import join_lookup
 from serpsmith.operators.validation import validation_notes
 from serpsmith.settings import Shop
 from serpsmith.sources.schemas import MASTER_COLUMNS
+from serpsmith.workspace import materialize
 
 PREVIEW_LENGTH = 40
 
@@ -73,10 +74,11 @@ def route(rows: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
 def plan_publication(master: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
     """The dry run: each routed proposal with an ``outcome``, and previews where that is ``ok``.
 
-    A category passes even if it lacks a field; the value for that field is then dropped.
+    A category passes even if it lacks a field; the value for that field is then dropped. The proposals are routed
+    once and stored, and only the resources that they address are parsed.
     """
     pending = master.filter(needs_publishing(shop)).select(*MASTER_COLUMNS)
-    routed = route(pending, resources, shop).withColumn("resource_type", F.col("url_type"))
+    routed = materialize(route(pending, resources, shop), "routed").withColumn("resource_type", F.col("url_type"))
     addressed = only_wanted(resources, routed.select(*_RESOURCE))
     writable = addressed.withColumn("fields", readable_fields(_FIELDS)).selectExpr(
         *_RESOURCE,

@@ -1,9 +1,10 @@
-"""Groups analytics events into sessions, in one shuffle by user that no user can overload.
+"""Groups analytics events into sessions, in one wide scan and one shuffle that no user can overload.
 
 The unit of work is a *span*: events of one user and one name that are sure to lie in one session. For
-nearly all users each event is its own span. The events of very busy users, such as a terminal in the
-shop or a robot, are first condensed into a span per name and slot of time, by aggregations that spread
-over the whole cluster. The calendar bounds what is left of them: at most 48 half hours a day.
+nearly all users each event is its own span, and the shuffle brings them together. The events of very
+busy users, such as a terminal in the shop or a robot, are spread over all tasks by the same shuffle,
+and condensed there into a span per name and slot of time. The calendar bounds what is left of them to
+bring together: at most 48 half hours a day.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from serpsmith.functions.dates import DAY_SECONDS, instant_in, seconds_between, time_slot, utc_day
 from serpsmith.functions.urls import ECOMMERCE, content_segment
-from serpsmith.operators.skew import hot_keys, join_lookup, split_hot
+from serpsmith.operators.skew import hot_keys, join_lookup, shuffle_apart
 from serpsmith.settings import Period, SessionRules, Settings
 from serpsmith.workspace import materialize_measured, release
 
@@ -91,28 +92,20 @@ def session_spans(
     ``FUNNEL_MARKS``, so comparing spans with these is as exact as comparing events.
     """
     landing, rules = ["segment", *attributes], settings.sessions
-    singles = (
+    usable = (
         events.filter("user_id IS NOT NULL AND event_name != ''")
         .withColumn("segment", content_segment("page_url", settings.shop))
         .withColumnRenamed("page_url", "landing_page")
-        .selectExpr(
-            "user_id",
-            "event_name",
-            "event_ts",
-            "event_id",
-            "event_ts AS last_ts",
-            "event_id AS last_id",
-            "1L AS event_count",
-            "quantity",
-            "revenue",
-            *landing,
-        )
+        .select("user_id", "event_name", "event_ts", "event_id", "quantity", "revenue", *landing)
     )
-    # Counting reads two narrow columns. The others are read once, and once more only for any busy users.
-    spans, busy_users = singles, hot_keys(singles, ["user_id"], BUSY_USER_EVENTS)
-    if listed := busy_users.toArrow():
-        ordinary, busy = split_hot(singles, ["user_id"], events.sparkSession.createDataFrame(listed))
-        spans = ordinary.unionByName(_condense(busy, landing, rules, funnel_order))
+    # Counting reads two narrow columns.
+    if busy_users := hot_keys(usable, ["user_id"], BUSY_USER_EVENTS).toArrow():
+        ordinary, busy = shuffle_apart(usable, "user_id", events.sparkSession.createDataFrame(busy_users), "event_id")
+        # Parts that are partitioned alike stay so in their union, and the windows below move nothing again.
+        condensed = _condense(_as_spans(busy), landing, rules, funnel_order).repartition("user_id")
+        spans = _as_spans(ordinary).unionByName(condensed)
+    else:
+        spans = _as_spans(usable.repartition("user_id"))
 
     timeline = "PARTITION BY user_id ORDER BY event_ts, event_id"
     before = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -185,13 +178,17 @@ def without_blog(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("segment") == ECOMMERCE)
 
 
+def _as_spans(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", "event_ts AS last_ts", "event_id AS last_id", "1L AS event_count")
+
+
 def _condense(
     singles: DataFrame, landing: Sequence[str], rules: SessionRules, funnel_order: bool
 ) -> DataFrame:
     # A slot is no longer than the gap, so it cannot hold a pause, and it lies within one date.
     slot = time_slot("event_ts", math.gcd(rules.gap_seconds, DAY_SECONDS))
-    # The id alone decides. With the texts in the key as well, Spark hashes the rows instead of sorting them.
-    events = singles.dropDuplicates(["event_id", "event_name", *landing]).withColumn("slot", slot)
+    # The id alone decides. The share saves a shuffle, and with the texts Spark hashes the rows instead of sorting them.
+    events = singles.dropDuplicates(["share", "event_id", "event_name", *landing]).withColumn("slot", slot)
     slot_key, sides = ["user_id", "slot"], []
     if funnel_order:
         # A session's mark is also that of its slot, so it is enough to split spans at each slot's marks.

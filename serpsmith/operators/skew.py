@@ -21,6 +21,26 @@ def split_hot(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> tuple[Data
     return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
 
+def shuffle_apart(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`split_hot` for a bigint key without nulls, but both parts come from one scan and one shuffle.
+
+    The rows of ordinary keys are partitioned by the key. Those of hot keys are partitioned by a further column
+    ``share``, a hash of ``spread_by``. Spark runs the shuffle once as long as both parts need the same columns.
+    """
+    is_listed = F.col("_key_hash").isNotNull()
+    dealt = (
+        rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_key_hash"), "left")
+        .withColumn("_hot_key", F.when(is_listed, F.col(key)))
+        .withColumn(key, F.when(is_listed, F.xxhash64(spread_by)).otherwise(F.col(key)))
+        .select(*rows.columns, "_hot_key")
+        .repartition(key)
+    )
+    # A test that asks for the partition stays above the shuffle. Pushed below it, each would get a scan of its own.
+    is_hot = F.col("_hot_key").isNotNull() == (F.spark_partition_id() >= 0)
+    spread = dealt.filter(is_hot).withColumns({"share": F.col(key), key: F.col("_hot_key")})
+    return dealt.filter(~is_hot).drop("_hot_key"), spread.drop("_hot_key")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -42,6 +42,12 @@ def plan_of(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The plan as it ran, in which a shuffle that several steps read is listed once."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @pytest.fixture(scope="module")
 def small(data_root) -> str:
     return str(data_root / "sf0.001")
@@ -88,10 +94,35 @@ def test_documents_are_pruned_before_they_are_parsed(spark, small, capsys, name)
     assert above and "LeftSemi" in below.split("FileScan")[0]
 
 
-def test_sessions_scan_the_events_once_unless_a_user_is_busy(spark, small, capsys, monkeypatch):
-    assert plan_of(traffic.web_sessions(spark, small), capsys).count("FileScan") == 1
+@pytest.mark.parametrize("busy_from", [10**9, 10], ids=["no user is busy", "some users are busy"])
+@pytest.mark.parametrize(
+    "job", [traffic.web_sessions, traffic.ecommerce_kpis, traffic.traffic_breakdown], ids=lambda job: job.__name__
+)
+def test_sessions_scan_the_events_once(spark, small, monkeypatch, job, busy_from):
+    monkeypatch.setattr(sessions, "BUSY_USER_EVENTS", busy_from)
+    assert executed_plan(job(spark, small)).count("FileScan") == 1
+
+
+def test_only_condensed_spans_are_shuffled_a_second_time(spark, small, monkeypatch):
     monkeypatch.setattr(sessions, "BUSY_USER_EVENTS", 10)
-    assert re.search(r"Exchange hashpartitioning\(.*event_id", plan_of(traffic.web_sessions(spark, small), capsys))
+    above, below = executed_plan(traffic.web_sessions(spark, small)).split("Union")
+    assert "Exchange" not in above and below.count("ReusedExchange") == 1
+
+
+def test_a_busy_users_events_are_spread_over_all_tasks(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id + 10) AS user_id")
+    with session_settings(spark, UNMERGED):
+        ordinary, busy = skew.shuffle_apart(rows, "user_id", skew.hot_keys(rows, ["user_id"], 100), "id")
+        loads = busy.groupBy(F.spark_partition_id(), "user_id").count().collect()
+    assert ordinary.count() == 60_000 and {row["user_id"] for row in loads} == {7}
+    assert sum(row["count"] for row in loads) == 30_000 and max(row["count"] for row in loads) < 30_000 / 7
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_proposals_are_routed_once(spark, small, capsys):
+    master, resources = read_table(spark, small, "master_urls"), tables.read_resources(spark, small)
+    plan = plan_of(publishing.plan_publication(master, resources, Shop()), capsys)
+    assert "routed-" in plan and "master_urls" not in plan and "regexp_extract" not in plan
 
 
 def test_running_totals_cross_range_borders(spark):
