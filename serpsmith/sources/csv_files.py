@@ -1,16 +1,21 @@
 """CSV for the edges of the metadata job: the crawler's exports in, editors' files out and back.
 
-Cells are text and survive unchanged: quotes, commas, backslashes, line breaks, outer white space and
-words like ``NA``. Because a cell may span lines, each file is read by one task; a large export should
-therefore be a folder of part files.
+Cells are text and survive unchanged: quotes, commas, backslashes, line breaks, outer white space and words like
+``NA``. A file whose cells could not survive, because it is not UTF-8 or has more cells than headers, fails the job
+that reads it. Because a cell may span lines, each file is read by one task; a large export should therefore be a
+folder of part files.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
 import logging
-import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +28,52 @@ from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT
 log = logging.getLogger(__name__)
 
 _HEADER_BYTES = 1 << 16
-_CRLF_HEADER = re.compile(rb"[^\r\n]*\r\n")
+# Latin-1 hands over the bytes, which are then checked as UTF-8. Spark's own decoding would replace bad ones.
+_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "ISO-8859-1"}
+_PLACE = ("_file", "_line")
+
+
+class CsvTable:
+    """A CSV file, or a folder of part files, each with its own header, line ends and order of columns.
+
+    ``headers`` lists the columns in the order in which the parts first name them; a name may be empty or repeated.
+    ``records`` has a text column for each, called as :meth:`column` says. Empty and absent cells are null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.files = sorted(map(unquote, spark.read.text(filesystem.literal(path)).inputFiles()))
+        by_layout = defaultdict(list)
+        with ThreadPoolExecutor() as pool:
+            for file, (header, line_end) in zip(self.files, pool.map(partial(_layout, spark), self.files)):
+                if header:
+                    by_layout[header, line_end].append(file)
+        if not by_layout:
+            raise ValueError(f"{path} holds no CSV header")
+
+        # A repeated name is told apart by how often it came before.
+        names: dict[tuple[str, int], str] = {}
+        parts = []
+        for (header, line_end), files in by_layout.items():
+            keys = [(name, header[:place].count(name)) for place, name in enumerate(header)]
+            cells = [names.setdefault(key, f"cell_{len(names)}") for key in keys]
+            parts.append(_records(spark, files, cells, line_end))
+        self.headers, self.cells = [name for name, _ in names], list(names.values())
+        self.records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def column(self, header: str) -> str | None:
+        """The first column of ``records`` under this header, if there is one."""
+        return self.cells[self.headers.index(header)] if header in self.headers else None
+
+    def numbered(self, name: str) -> DataFrame:
+        """The records with their number from 1, in the order of file names and lines."""
+        if len(self.files) == 1:
+            return self.records.withColumn(name, F.col("_line") + 1)
+        return with_rank(self.records, _PLACE, name)
+
+    def headed(self, records: DataFrame, in_order: bool = False) -> DataFrame:
+        """Some of the records under their headers, if wanted in the order of the files."""
+        ordered = records.orderBy(*_PLACE) if in_order and len(self.files) > 1 else records
+        return ordered.select(*self.cells).toDF(*self.headers)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -39,20 +89,9 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them with one header, as text columns. Empty cells are null."""
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    lines = spark.read.csv(path, **options)
-    if not lines.columns or not _CRLF_HEADER.match(filesystem.read_start(spark, lines.inputFiles()[0], _HEADER_BYTES)):
-        return lines
-
-    # Spark would turn this file's CRLF into LF inside cells too. Ending records at LF leaves cells as they are,
-    # but for a CR after an unquoted last cell, or alone on a blank line.
-    lines = spark.read.csv(path, lineSep="\n", **options)
-    names = [name.removesuffix("\r") for name in lines.columns]
-    lines = lines.toDF(*(f"cell_{position}" for position in range(len(names))))
-    is_blank = F.concat_ws("", *lines.columns).eqNullSafe("\r") & F.col("cell_0").isNotNull()
-    last = F.nullif(F.regexp_replace(lines.columns[-1], r"\r\z", ""), F.lit(""))
-    return lines.filter(~is_blank).withColumn(lines.columns[-1], last).toDF(*names)
+    """Read a CSV file, or a folder of them, as text columns that are matched by header. Empty cells are null."""
+    table = CsvTable(spark, path)
+    return table.headed(table.records)
 
 
 def write_master_csv(master: DataFrame, path: str) -> None:
@@ -62,8 +101,11 @@ def write_master_csv(master: DataFrame, path: str) -> None:
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported, perhaps edited, master. ``seq`` is the position in the files."""
-    lines = _numbered(read_csv(spark, path), "seq")
-    return lines.select(*MASTER_COLUMNS).fillna("")
+    table = CsvTable(spark, path)
+    if lacking := [name for name in MASTER_TEXT_COLUMNS if name not in table.headers]:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    cells = {name: or_empty(table.column(name)) for name in MASTER_TEXT_COLUMNS}
+    return table.numbered("seq").withColumns(cells).select(*MASTER_COLUMNS)
 
 
 def read_issue_exports(
@@ -78,7 +120,7 @@ def read_issue_exports(
     for rank, (name, issue) in enumerate(EXPORT_ISSUES.items(), 1):
         path = f"{folder}/{name}.csv"
         if filesystem.exists(spark, path):
-            exports.append(_issue_rows(read_csv(spark, path), path, issue, rank, missing_words))
+            exports.append(_issue_rows(CsvTable(spark, path), path, issue, rank, missing_words))
         else:
             log.warning("Skipping the export %s, which is absent from %s", name, folder)
     if not exports:
@@ -86,19 +128,16 @@ def read_issue_exports(
     return reduce(DataFrame.unionByName, exports)
 
 
-def _issue_rows(
-    lines: DataFrame, path: str, issue: str, rank: int, missing_words: Sequence[str]
-) -> DataFrame:
+def _issue_rows(table: CsvTable, path: str, issue: str, rank: int, missing_words: Sequence[str]) -> DataFrame:
     def cell(header: str) -> Column:
-        return or_empty(header) if header in lines.columns else F.lit("")
+        return or_empty(table.column(header) or F.lit(""))
 
-    if "Address" not in lines.columns:
+    if "Address" not in table.headers:
         raise ValueError(f"{path} has no Address column")
-    if "line_no" not in lines.columns:
-        lines = _numbered(lines, "line_no")
-    rows = lines.select(
+    stated_number = table.column("line_no")
+    rows = (table.records if stated_number else table.numbered("line_no")).select(
         F.lit(issue).alias("issue"),
-        F.col("line_no").cast("bigint"),
+        F.col(stated_number or "line_no").cast("bigint").alias("line_no"),
         F.lit(rank).alias("export_rank"),
         cell("Address").alias("url"),
         cell("Title 1").alias("title"),
@@ -109,11 +148,28 @@ def _issue_rows(
     return rows
 
 
-def _numbered(lines: DataFrame, name: str) -> DataFrame:
-    """Number the records of a CSV scan from 1, in the order of file names and lines."""
-    # One task reads a file from top to bottom, so these ids rise with the lines within a file.
-    in_task = F.monotonically_increasing_id()
-    if len(lines.inputFiles()) == 1:
-        return lines.withColumn(name, in_task + 1)
-    placed = lines.select("*", F.col("_metadata.file_path").alias("_file"), in_task.alias("_line"))
-    return with_rank(placed, ["_file", "_line"], name).drop("_file", "_line")
+def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str]:
+    """The cells of a file's first record, none if it is empty, and the line end that its records are taken to have."""
+    lines = filesystem.read_start(spark, file, _HEADER_BYTES).splitlines(keepends=True)
+    reader = csv.reader(codecs.iterdecode(lines, "utf-8-sig"))
+    header = tuple(next(filter(None, reader), ()))
+    written = b"".join(lines[: reader.line_num])
+    if written.endswith(b"\r"):
+        raise ValueError(f"{file} ends its lines with a bare carriage return")
+    return header, "\r\n" if written.endswith(b"\r\n") else "\n"
+
+
+def _records(spark: SparkSession, files: list[str], cells: list[str], line_end: str) -> DataFrame:
+    """The records of files of one layout, each with its place. Unless told the line end, Spark rewrites it in cells."""
+    schema = ", ".join(f"{name} string" for name in (*cells, "surplus"))
+    fits = "assert_true(surplus IS NULL, _metadata.file_path || ' has more cells than headers') IS NULL"
+    return (
+        spark.read.csv(list(map(filesystem.literal, files)), schema, lineSep=line_end, **_READ_OPTIONS)
+        .filter(fits)
+        .selectExpr(
+            *(f"validate_utf8(string(encode({name}, 'ISO-8859-1'))) AS {name}" for name in cells),
+            "_metadata.file_path AS _file",
+            # One task reads a file from top to bottom, so these ids rise with the lines within a file.
+            "monotonically_increasing_id() AS _line",
+        )
+    )

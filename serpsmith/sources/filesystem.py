@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +16,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The path for Spark's readers, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -38,10 +43,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_start(spark: SparkSession, file_uri: str, most_bytes: int) -> bytes:
-    """The first bytes of one of a DataFrame's ``inputFiles()``."""
-    system, location = resolve(spark, unquote(file_uri))
-    with closing(system.open(location)) as stream:
+def read_start(spark: SparkSession, path: str, most_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    system, location = resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stored = codecs.getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
         return bytes(stream.readNBytes(most_bytes))
 
 
