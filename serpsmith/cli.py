@@ -24,7 +24,7 @@ _FLAGS = {
     "pilot": "handle only the first few rows",
     "in_arrival_order": "event files come in order, so old ids may be forgotten",
 }
-_JOB_OPTIONS = ("work_dir", "pattern", "sample_size", "report_dates", *_FLAGS)
+_JOB_OPTIONS = ("work_dir", "pattern", "sample_size", "report_dates", "stages", "issues", *_FLAGS)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -108,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--pattern", help="the text whose URLs are purged")
     run.add_argument("--sample-size", type=int, help="rows in the sample for editors")
     run.add_argument("--report-date", dest="report_dates", type=date.fromisoformat, action="append", help="repeatable")
+    run.add_argument("--stage", dest="stages", action="append", help="list only this stage's work; repeatable")
+    run.add_argument("--issue", dest="issues", action="append", help="list only rows with this issue; repeatable")
     for flag, purpose in _FLAGS.items():
         run.add_argument(f"--{flag.replace('_', '-')}", action="store_true", default=None, help=purpose)
     run.add_argument("--out", help="new folder for the result; without it, the first rows are shown")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serpsmith.functions.issues import DESCRIPTION_ISSUES, TITLE_ISSUES, has_issue
 from serpsmith.operators import catalog, publishing, repair, replies
 from serpsmith.operators.master import has_proposal
 from serpsmith.settings import Shop
 
 
-def list_open_work(master: DataFrame, shop: Shop) -> DataFrame:
-    """One row per master row and ``stage`` whose conditions it meets, by the stages' own predicates."""
+def filter_by_issue(master: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The rows that list any of the issue codes as a whole entry, however editors have padded the list."""
+    _check_known(codes, TITLE_ISSUES + DESCRIPTION_ISSUES)
+    return master.filter(has_issue(*codes) if codes else F.lit(False))
+
+
+def list_open_work(master: DataFrame, shop: Shop, stages: Sequence[str] = ()) -> DataFrame:
+    """One row per master row and ``stage`` whose conditions it meets, of the given stages or else of all."""
     conditions = {
         "backfill": catalog.needs_backfill(),
         "title_repair": repair.needs_title_repair(),
@@ -22,5 +31,12 @@ def list_open_work(master: DataFrame, shop: Shop) -> DataFrame:
         "validation": has_proposal(),
         "publish": publishing.needs_publishing(shop),
     }
-    stages = F.array_compact(F.array(*(F.when(met, stage) for stage, met in conditions.items())))
-    return master.withColumn("stage", F.explode(stages))
+    _check_known(stages, conditions)
+    met = F.array(*(F.when(conditions[stage], stage) for stage in dict.fromkeys(stages or conditions)))
+    return master.withColumn("stage", F.explode(F.array_compact(met)))
+
+
+def _check_known(names: Sequence[str], known: Collection[str]) -> None:
+    """A misspelt name would otherwise look like no work left."""
+    if unknown := [name for name in names if name not in known]:
+        raise ValueError(f"{', '.join(unknown)}: expected one of {', '.join(known)}")

@@ -7,6 +7,7 @@ The stages after the first start from the saved ``master_urls`` table, or from t
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from serpsmith.functions import urls
 from serpsmith.functions.text import or_empty
 from serpsmith.operators import master, menus, pages, prompts, publishing, purge, replies, validation
-from serpsmith.operators.worklists import list_open_work
+from serpsmith.operators.worklists import filter_by_issue, list_open_work
 from serpsmith.plans.metadata_job import REVIEW_ROWS, JobInputs, MetadataJob
 from serpsmith.settings import DEFAULTS, Settings
 from serpsmith.sources.csv_files import read_csv, read_issue_exports, read_master_csv
@@ -116,9 +117,17 @@ def master_csv_round_trip(
     return read_master_csv(spark, _job(spark, data_dir, settings, work_dir, "saved_master").export_master())
 
 
-def stage_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of the saved master that each stage would pick up if it ran now."""
-    listed = list_open_work(read_table(spark, data_dir, "master_urls"), settings.shop)
+def stage_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    work_dir: str | None = None,
+    stages: Sequence[str] = (),
+    issues: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of the master that each stage would pick up if it ran now, if wanted only for some issues."""
+    rows = _job(spark, data_dir, settings, work_dir, "saved_master").current_master()
+    listed = list_open_work(filter_by_issue(rows, issues) if issues else rows, settings.shop, stages)
     return listed.select("stage", "seq", "url", "url_type", "issue")
 
 

@@ -6,10 +6,9 @@ from collections import Counter, defaultdict
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from serpsmith.plans import metadata_sql
 from serpsmith.sources.schemas import EXPORT_ISSUES
-from tests.brute_force import addresses, dom
-from tests.helpers import load, master_row, run_sql
+from tests.brute_force import addresses, dom, rules
+from tests.helpers import load, master_row
 
 
 def menu_entries(data_dir: str) -> list[dict]:
@@ -175,33 +174,34 @@ def changes(master: list[dict], resources: dict) -> list[dict]:
     return list(merged.values())
 
 
-def whole_run(master: list[dict], data_dir: str) -> tuple[list[dict], Counter]:
-    """The final rows, and the rows per stage and outcome. The rule stages come from their SQL."""
-    resources, counts = catalog(data_dir), Counter()
+def repaired(master: list[dict], resources: dict, stored_replies: list[dict]) -> tuple[list[dict], Counter]:
+    """The rows after validation, and the rows per stage and outcome."""
+    counts, replies = Counter(), rules.attempts(stored_replies)
     master = [backfilled(row, resources) for row in master]
     counts.update(("backfill", row["outcome"]) for row in master if row["outcome"] != "untouched")
-
-    def apply(sql: str) -> list[dict]:
-        results = {row["url"]: row for row in run_sql(sql, data_dir, master_urls=master).to_pylist()}
-        return [row | results.get(row["url"], {}) for row in master]
-
-    for stage, action, sql in (
-        ("title_repair", "title_action", metadata_sql.TITLE_LENGTH_REPAIR_SQL),
-        ("description_repair", "meta_action", metadata_sql.DESCRIPTION_LENGTH_REPAIR_SQL),
-        ("title_generation", "title_action", metadata_sql.GENERATED_TITLES_SQL),
-        ("description_fill", "meta_action", metadata_sql.MISSING_DESCRIPTION_FILL_SQL),
+    for stage, action, rule in (
+        ("title_repair", "title_action", rules.repaired_title),
+        ("description_repair", "meta_action", rules.repaired_description),
+        ("title_generation", "title_action", lambda row: rules.generated_title(row, replies)),
+        ("description_fill", "meta_action", rules.filled_description),
     ):
-        before, master = master, apply(sql)
+        before, master = master, list(map(rule, master))
         counts.update((stage, new[action]) for old, new in zip(before, master) if old[action] != new[action])
-    master = apply(metadata_sql.GENERATED_CATEGORY_METADATA_SQL)
+    master = [rules.validated(rules.generated_pair(row, replies)) for row in master]
     counts.update(
         ("category_generation", row["title_action"] if row["category_label"] else "no_label")
         for row in master
         if row["url_type"] == "category"
     )
-    unchecked = {"validation_ok": None, "validation_notes": None}
-    master = [published(unchecked | row, resources) for row in apply(metadata_sql.METADATA_VALIDATION_SQL)]
     checked = [row["validation_ok"] for row in master if row["validation_ok"] is not None]
     counts.update(("validation", "pass" if ok else "fail") for ok in checked)
+    return master, counts
+
+
+def whole_run(master: list[dict], data_dir: str) -> tuple[list[dict], Counter]:
+    """The final rows, and the rows per stage and outcome."""
+    resources = catalog(data_dir)
+    master, counts = repaired(master, resources, load(data_dir, "model_replies"))
+    master = [published(row, resources) for row in master]
     counts.update(("publish", row["outcome"]) for row in master if row["outcome"])
     return master, counts
