@@ -1,20 +1,24 @@
-"""Command line: list the jobs, run one of them, or drive the metadata job stage by stage."""
+"""Command line: list the jobs, run one of them, purge CSV files, or drive the metadata job stage by stage."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from serpsmith.operators.generation import LanguageModel
 from serpsmith.plans import catalog, markup, metadata, monitoring, pages, search, speed, streams, traffic
+from serpsmith.plans.file_run import purge_exports
 from serpsmith.plans.metadata_job import LIVE_STAGES, REVIEW_ROWS, STAGES, JobInputs, MetadataJob
 from serpsmith.session import session_builder
 from serpsmith.settings import DEFAULTS, load_settings
+from serpsmith.sources.csv_purge import purge_csv_files
 from serpsmith.sources.tables import has_table
 from serpsmith.workspace import use_local_folder
 
@@ -68,7 +72,15 @@ def _run_job(options: argparse.Namespace) -> int:
     return 0
 
 
+def _purge_files(options: argparse.Namespace) -> int:
+    report = purge_csv_files(session_builder().getOrCreate(), options.paths, options.pattern, options.out)
+    report.show(report.count(), truncate=False)
+    return 0
+
+
 def _run_metadata(options: argparse.Namespace) -> int:
+    if options.pattern is not None and not options.exports:
+        raise SystemExit("--pattern purges the files of --exports; for tables, run the job url_pattern_purge")
     if options.stage in LIVE_STAGES and not options.live:
         raise SystemExit(f"The stage {options.stage} changes the shop and needs --live")
     spark, shop = session_builder().getOrCreate(), options.settings.shop
@@ -87,15 +99,29 @@ def _run_metadata(options: argparse.Namespace) -> int:
 def _metadata_inputs(spark: SparkSession, options: argparse.Namespace) -> JobInputs:
     """The tables that the data folder has, with any files named on the command line in their place."""
     names = [name for name, table in metadata.INPUT_TABLES.items() if has_table(spark, options.data, table)]
-    files = {"menus_dir": options.menus, "exports_dir": options.exports}
-    inputs = metadata.read_inputs(spark, options.data, *names, **files)
-    return inputs if options.resume else replace(inputs, saved_master=None)
+    exports = options.exports
+    if options.pattern is not None:
+        exports = purge_exports(spark, exports, options.pattern, options.work)
+    inputs = metadata.read_inputs(spark, options.data, *names, menus_dir=options.menus, exports_dir=exports)
+    return replace(inputs, model=options.model, saved_master=inputs.saved_master if options.resume else None)
+
+
+def _language_model(name: str) -> LanguageModel:
+    """The model that ``module:attribute`` names, which may be just its function that completes a prompt."""
+    try:
+        found = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+    if not (isinstance(found, LanguageModel) or callable(found)):
+        raise argparse.ArgumentTypeError(f"{name} is neither a LanguageModel nor a function")
+    return LanguageModel(found) if callable(found) else found
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    local = argparse.ArgumentParser(add_help=False)
+    local.add_argument("--scratch", help="on one machine, a folder to use in place of spark.checkpoint.dir")
+    common = argparse.ArgumentParser(add_help=False, parents=[local])
     common.add_argument("--data", required=True, help="folder with the input tables")
-    common.add_argument("--scratch", help="on one machine, a folder to use in place of spark.checkpoint.dir")
     common.add_argument("--settings", type=load_settings, default=DEFAULTS, help="TOML file of settings")
 
     parser = argparse.ArgumentParser(prog="serpsmith", description=__doc__)
@@ -115,11 +141,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="new folder for the result; without it, the first rows are shown")
     run.set_defaults(command=_run_job)
 
+    purge = commands.add_parser("purge", parents=[local], help="copy CSV files without the URLs that hold a pattern")
+    purge.add_argument("paths", nargs="+", metavar="PATH", help="an export, master or sample, or a folder of them")
+    purge.add_argument("--pattern", required=True, help="the text whose URLs are purged")
+    target = purge.add_mutually_exclusive_group(required=True)
+    target.add_argument("--out", help="new folder for the copies")
+    target.add_argument("--dry-run", action="store_true", help=_FLAGS["dry_run"])
+    purge.set_defaults(command=_purge_files)
+
     staged = commands.add_parser("metadata", parents=[common], help="run or continue the metadata job")
     staged.add_argument("--work", required=True, help="folder for the batch's saved stages and outputs")
     staged.add_argument("--stage", choices=STAGES, help="run only this stage; failed checks exit with 1")
     staged.add_argument("--live", action="store_true", help="publish instead of ending after the dry run")
     staged.add_argument("--exports", help="folder with the crawler's CSV exports, instead of crawl_issues")
+    staged.add_argument("--pattern", help="work on copies of the exports without the URLs that hold this text")
+    staged.add_argument("--model", type=_language_model, help="module:name of a LanguageModel or of its function")
     staged.add_argument("--menus", help="folder with menu_<lang>.html files, instead of nav_menus")
     staged.add_argument("--sample-size", type=int, default=REVIEW_ROWS, help="rows in the sample for editors")
     staged.add_argument("--export", action="store_true", help="only write the master as CSV, and print where")

@@ -21,9 +21,16 @@ def count_purged(table: DataFrame, url_column: str, pattern: str, *by: str) -> D
     )
 
 
-def _matches(table: DataFrame, url_column: str, pattern: str) -> Column:
+def holds_pattern(url_column: str, pattern: str) -> Column:
+    """Whether the URL contains the literal, case-sensitive pattern. A null URL does not."""
+    return F.coalesce(F.col(url_column).contains(pattern), F.lit(False))
+
+
+def check_pattern(pattern: str) -> None:
     if not pattern:
         raise ValueError("An empty pattern would purge every row")
-    if url_column not in table.columns:
-        return F.lit(False)
-    return F.coalesce(F.col(url_column).contains(pattern), F.lit(False))
+
+
+def _matches(table: DataFrame, url_column: str, pattern: str) -> Column:
+    check_pattern(pattern)
+    return holds_pattern(url_column, pattern) if url_column in table.columns else F.lit(False)

@@ -6,7 +6,8 @@ finished. A job that is stopped at any point can be started again on the same fo
     lookup/         labels by language
     master/         the master after each stage
     master_csv/     the master for editors (CSV)
-    model_replies/  every reply that a language model was paid for
+    model_replies/  every reply that a language model was paid for, by prompt
+    received/       the same by page and attempt, as the generation stages last used them
     validated/      proposals with their check results
     review/         a sample, the first failures and counts per action, for editors (CSV)
     plan/           what publishing is going to do
@@ -110,6 +111,7 @@ class MetadataJob:
         self.validated = VersionedTable(spark, f"{work_dir}/validated", with_checks)
         self.plans = VersionedTable(spark, f"{work_dir}/plan", with_outcome)
         self.catalogs = VersionedTable(spark, f"{work_dir}/catalog", TABLES["cms_resources"])
+        self.received = PartitionedTable(spark, f"{work_dir}/received", TABLES["model_replies"], "task")
         self.master_exports = VersionedFolder(spark, f"{work_dir}/master_csv")
         self.reviews = VersionedFolder(spark, f"{work_dir}/review")
         self.logs = VersionedFolder(spark, f"{work_dir}/logs")
@@ -427,6 +429,7 @@ class MetadataJob:
             return known
         store = f"{self.work_dir}/model_replies"
         received = generate_replies(self.current_master(), known, [task], model, store, self.shop)
+        self.received.replace([task], received)
         return known.union(received)
 
     def _save_master(self, stage: str, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:

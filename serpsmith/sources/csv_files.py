@@ -31,6 +31,7 @@ _HEADER_BYTES = 1 << 16
 # Latin-1 hands over the bytes, which are then checked as UTF-8. Spark's own decoding would replace bad ones.
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "ISO-8859-1"}
 _PLACE = ("_file", "_line")
+_SURPLUS = "has more cells than headers"
 
 
 class CsvTable:
@@ -76,6 +77,12 @@ class CsvTable:
         return ordered.select(*self.cells).toDF(*self.headers)
 
 
+def is_fault_of_file(error: Exception) -> bool:
+    """Whether an error in reading a :class:`CsvTable` lies with its files, and not with the cluster."""
+    signs = _SURPLUS, "INVALID_UTF8_STRING", "FAILED_READ_FILE", "Permission denied", "FileNotFoundException"
+    return isinstance(error, ValueError | csv.Error) or any(sign in str(error) for sign in signs)
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers."""
     table.write.csv(
@@ -162,7 +169,7 @@ def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str]:
 def _records(spark: SparkSession, files: list[str], cells: list[str], line_end: str) -> DataFrame:
     """The records of files of one layout, each with its place. Unless told the line end, Spark rewrites it in cells."""
     schema = ", ".join(f"{name} string" for name in (*cells, "surplus"))
-    fits = "assert_true(surplus IS NULL, _metadata.file_path || ' has more cells than headers') IS NULL"
+    fits = f"assert_true(surplus IS NULL, _metadata.file_path || ' {_SURPLUS}') IS NULL"
     return (
         spark.read.csv(list(map(filesystem.literal, files)), schema, lineSep=line_end, **_READ_OPTIONS)
         .filter(fits)
