@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from serpsmith.functions import html_tags
 from serpsmith.functions.text import SPACE_PATTERN, WHITE_SPACE, any_of, strip
-from serpsmith.functions.urls import url_host
+from serpsmith.functions.urls import url_host, url_key
 from serpsmith.operators.pages import current_pages
+from serpsmith.operators.skew import join_lookup
+from serpsmith.settings import Shop
+from serpsmith.workspace import materialize
 
 _ASSET_TAGS = ("script", "link", "img")
 _SECTION_TAGS = ("head", "/head", "body")
@@ -21,7 +24,12 @@ def extract_assets(fetches: DataFrame, keep_bare_pages: bool = False) -> DataFra
 
     With ``keep_bare_pages``, a page without any gets one row of nulls, so that it shows in totals.
     """
-    pages = current_pages(fetches, tags=_read_tags).withColumn("written", F.col("tags.written"))
+    return list_assets(current_pages(fetches, tags=asset_tags), keep_bare_pages)
+
+
+def list_assets(pages: DataFrame, keep_bare_pages: bool = False) -> DataFrame:
+    """:func:`extract_assets` for current pages that have their :func:`asset_tags` as ``tags``."""
+    pages = pages.withColumn("written", F.col("tags.written"))
     name = F.col("tag_name")
     is_asset = name.isin(*_ASSET_TAGS)
     # A partition is one document, and the pages already lie by URL.
@@ -104,9 +112,7 @@ def audit_assets(assets: DataFrame) -> DataFrame:
 
 def count_blocking(assets: DataFrame, *other_totals: Column) -> DataFrame:
     """Per page, the stylesheets and scripts that must load before anything is painted."""
-    loads_first = F.expr("in_head AND asset_url != '' AND NOT is_deferred")
-    style = loads_first & _is_link("stylesheet") & F.expr("media IS DISTINCT FROM 'print'")
-    script = loads_first & F.expr("tag_name = 'script' AND type_attr IS DISTINCT FROM 'module'")
+    style, script = _blocking_style_and_script()
     return assets.groupBy("url").agg(
         F.count_if(style).alias("blocking_styles"),
         F.count_if(script).alias("blocking_scripts"),
@@ -124,7 +130,33 @@ def count_slowdowns(assets: DataFrame) -> DataFrame:
     )
 
 
-def _read_tags(document: Column) -> Column:
+def measure_reach(assets: DataFrame, page_views: DataFrame, shop: Shop) -> DataFrame:
+    """Per absolute address of a stylesheet, script or image: the pages that use it, that it blocks, and their views.
+
+    ``page_views`` has a ``page_url`` per view. Variants of a page share their views, which count once per address.
+    A file that every page uses is summed within each task, so only one row of it per task is shuffled.
+    """
+    written, (style, script) = F.col("real_url"), _blocking_style_and_script()
+    scheme = shop.base_url.partition("//")[0]
+    start = F.when(written.startswith("//"), scheme).when(written.startswith("/"), shop.base_url).otherwise("")
+    uses = materialize(
+        with_findings(assets)
+        .filter((written != "") & ((F.col("tag_name") != "link") | _is_link("stylesheet")))
+        .groupBy("url", F.concat(start, written).alias("asset_url"))
+        .agg(F.bool_or(style | script).alias("blocks"))
+        .groupBy(url_key("url", shop).alias("url_key"), "asset_url")
+        .agg(F.count("*").alias("page_count"), F.count_if("blocks").alias("blocking_pages")),
+        "asset-uses",
+    )
+    views = page_views.groupBy(url_key("page_url", shop).alias("url_key")).agg(F.count("*").alias("page_views"))
+    return (
+        join_lookup(uses, views, ["url_key"], "left", spread_by=["asset_url"])
+        .groupBy("asset_url")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("page_count", "blocking_pages", "page_views")))
+    )
+
+
+def asset_tags(document: Column) -> Column:
     """Per tag that matters: its name, its attributes' names, and its address, rel, media, type and style."""
 
     def split(tag: Column) -> Column:
@@ -139,6 +171,12 @@ def _read_tags(document: Column) -> Column:
     return F.transform(F.transform(html_tags.tags(document, *_ASSET_TAGS, *_SECTION_TAGS), split), pick)
 
 
+def _blocking_style_and_script() -> tuple[Column, Column]:
+    loads_first = F.expr("in_head AND asset_url != '' AND NOT is_deferred")
+    style = loads_first & _is_link("stylesheet") & F.expr("media IS DISTINCT FROM 'print'")
+    return style, loads_first & F.expr("tag_name = 'script' AND type_attr IS DISTINCT FROM 'module'")
+
+
 def _is_link(relation: str) -> Column:
     word = rf"(?:\A|{SPACE_PATTERN}){relation}(?:{SPACE_PATTERN}|\z)"
     return (F.col("tag_name") == "link") & F.col("rel").rlike(word)

@@ -19,8 +19,11 @@ from serpsmith.workspace import materialize
 FETCH_ORDER = ("fetched_at", "fetch_id")
 SERVED = "coalesce(http_status = 200 AND html IS NOT NULL, false)"
 
+# What a job takes from a page's HTML.
+Extract = Callable[[Column], Column]
 
-def current_pages(fetches: DataFrame, **extracts: Callable[[Column], Column]) -> DataFrame:
+
+def current_pages(fetches: DataFrame, **extracts: Extract) -> DataFrame:
     """Each URL's latest fetch, if that served a page, with the named extracts of its HTML.
 
     An older good fetch does not stand in for a bad one. Extracts are taken where the HTML is read, so
@@ -29,8 +32,8 @@ def current_pages(fetches: DataFrame, **extracts: Callable[[Column], Column]) ->
     return last_per_key(_extracted(fetches, extracts), ["url"], FETCH_ORDER).filter("served")
 
 
-def fetched_metadata(fetches: DataFrame) -> DataFrame:
-    """Every fetch with its ``title`` and ``meta_description`` as a browser reads them.
+def fetched_metadata(fetches: DataFrame, **extracts: Extract) -> DataFrame:
+    """Every fetch with its ``title`` and ``meta_description`` as a browser reads them, and any further extracts.
 
     An absent text is ''. Both are null unless the fetch ``served`` a page. Works on streams too.
     """
@@ -42,22 +45,25 @@ def fetched_metadata(fetches: DataFrame) -> DataFrame:
         )
         return F.get(F.transform(candidates, lambda meta: html_tags.attribute(meta, "content")), 0)
 
-    extracts = {"title": html_tags.title_text, "meta_description": description}
-    return _extracted(fetches.withColumn("html", html_tags.head("html")), extracts).withColumns(
-        {text: F.when(F.col("served"), squeeze(or_empty(html_tags.decoded(text)))) for text in extracts}
+    texts = {"title": html_tags.title_text("head"), "meta_description": description(F.col("head"))}
+    return (
+        _extracted(fetches, extracts | {"head": html_tags.head})
+        .withColumns(texts)
+        .withColumns({text: F.when(F.col("served"), squeeze(or_empty(html_tags.decoded(text)))) for text in texts})
+        .drop("head")
     )
 
 
-def latest_metadata(fetches: DataFrame) -> DataFrame:
+def latest_metadata(fetches: DataFrame, **extracts: Extract) -> DataFrame:
     """:func:`fetched_metadata` of each URL's latest fetch, good or bad."""
-    return last_per_key(fetched_metadata(fetches), ["url"], FETCH_ORDER)
+    return last_per_key(fetched_metadata(fetches, **extracts), ["url"], FETCH_ORDER)
 
 
-def extract_metadata(fetches: DataFrame, shop: Shop) -> DataFrame:
-    """One row per current page, with its type, language, title and description."""
+def extract_metadata(fetches: DataFrame, shop: Shop, **extracts: Extract) -> DataFrame:
+    """One row per current page, with its type, language, title and description, and any further extracts."""
     path = urls.url_path("url")
     return (
-        latest_metadata(fetches)
+        latest_metadata(fetches, **extracts)
         .filter("served")
         .select(
             "url",
@@ -66,6 +72,7 @@ def extract_metadata(fetches: DataFrame, shop: Shop) -> DataFrame:
             urls.language(path, shop).alias("lang"),
             "title",
             "meta_description",
+            *extracts,
         )
     )
 
@@ -94,21 +101,27 @@ def find_duplicates(metadata: DataFrame) -> DataFrame:
     )
 
 
-def audit_alternates(fetches: DataFrame, shop: Shop) -> DataFrame:
-    """Check each ``hreflang`` link: its target must exist, be in that language and link back."""
+def alternate_links(document: Column) -> Column:
+    """The attributes of the links to the document's versions in other languages."""
 
     def is_alternate(link: Column) -> Column:
         complete = html_tags.has_attribute(link, "hreflang") & html_tags.has_attribute(link, "href")
         return complete & html_tags.attribute(link, "rel").rlike(r"(?i)\A\s*alternate\s*\z")
 
-    def alternate_links(document: Column) -> Column:
-        candidates = F.filter(html_tags.tags(document, "link"), lambda tag: tag.rlike("(?i)hreflang"))
-        return F.filter(F.transform(candidates, html_tags.attributes), is_alternate)
+    candidates = F.filter(html_tags.tags(document, "link"), lambda tag: tag.rlike("(?i)hreflang"))
+    return F.filter(F.transform(candidates, html_tags.attributes), is_alternate)
+
+
+def audit_alternates(fetches: DataFrame, shop: Shop) -> DataFrame:
+    """Check each ``hreflang`` link: its target must exist, be in that language and link back."""
+    return check_alternates(current_pages(fetches, links=alternate_links), shop)
+
 
+def check_alternates(pages: DataFrame, shop: Shop) -> DataFrame:
+    """:func:`audit_alternates` for current pages that have their :func:`alternate_links` as ``links``."""
     # A page without alternates keeps one row with nulls, since it may be some other page's target.
     links = (
-        current_pages(fetches, links=alternate_links)
-        .select("url", F.explode_outer("links").alias("link"))
+        pages.select("url", F.explode_outer("links").alias("link"))
         .withColumns({name: html_tags.attribute(F.col("link"), name) for name in ("hreflang", "href")})
         .select(
             "url",
@@ -160,7 +173,7 @@ def verify_published(master: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def _extracted(fetches: DataFrame, extracts: dict[str, Callable[[Column], Column]]) -> DataFrame:
+def _extracted(fetches: DataFrame, extracts: dict[str, Extract]) -> DataFrame:
     served_html = F.expr("if(http_status = 200, html, NULL)")
     return fetches.select(
         "url",

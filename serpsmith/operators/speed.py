@@ -129,15 +129,6 @@ def weigh_pages(runs: DataFrame) -> DataFrame:
     Each run's transfers are summed in place, so the lists are never shuffled.
     """
 
-    def has_directive(transfer: Column, pattern: str) -> Column:
-        padding = f"{SPACE_PATTERN}*"
-        found = transfer["cache_control"].rlike(rf"(?i)(?:\A|,){padding}(?:{pattern}){padding}(?:,|\z)")
-        return F.coalesce(found, F.lit(False))
-
-    def is_uncached(transfer: Column) -> Column:
-        expires_later = has_directive(transfer, "max-age=0*+[1-9][0-9]*+")
-        return ~expires_later | has_directive(transfer, "no-store|no-cache")
-
     def is_legacy_image(transfer: Column) -> Column:
         return transfer["mime"].rlike(r"(?i)\Aimage/(?!webp)")
 
@@ -149,7 +140,7 @@ def weigh_pages(runs: DataFrame) -> DataFrame:
     weights = {
         "request_count": F.expr("coalesce(array_size(array_compact(transfers)), 0L)"),
         "total_bytes": size_of(F.col("transfers")),
-        "uncached_bytes": size_of(F.filter("transfers", is_uncached)),
+        "uncached_bytes": size_of(F.filter("transfers", _is_uncached)),
         "non_webp_image_bytes": size_of(F.filter("transfers", is_legacy_image)),
     }
     desktop, mobile = (
@@ -160,6 +151,21 @@ def weigh_pages(runs: DataFrame) -> DataFrame:
     return weighed.withColumn("same_payload", desktop == mobile)
 
 
+def measure_transfers(runs: DataFrame) -> DataFrame:
+    """Per ``asset_url`` in the latest runs: its greatest size and blocking time, and whether it ever came uncached."""
+    transfer = F.col("transfer")
+    return (
+        latest_runs(runs)
+        .select(F.explode("transfers").alias("transfer"))
+        .groupBy("transfer.asset_url")
+        .agg(
+            F.max(transfer["size_bytes"]).alias("max_size_bytes"),
+            F.max(transfer["blocking_ms"]).alias("max_blocking_ms"),
+            F.bool_or(_is_uncached(transfer)).alias("uncached"),
+        )
+    )
+
+
 def rank_offenders(runs: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` heaviest and the ``k`` most blocking assets in each page's latest run per device."""
     amounts = (
@@ -275,3 +281,12 @@ def relate_bounces_to_speed(
 def _p75(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     names = {"value_count": "sample_count", "percentile": "p75"}
     return exact_percentile(samples, by, "reading", 0.75).withColumnsRenamed(names)
+
+
+def _is_uncached(transfer: Column) -> Column:
+    def has_directive(pattern: str) -> Column:
+        padding = f"{SPACE_PATTERN}*"
+        found = transfer["cache_control"].rlike(rf"(?i)(?:\A|,){padding}(?:{pattern}){padding}(?:,|\z)")
+        return F.coalesce(found, F.lit(False))
+
+    return ~has_directive("max-age=0*+[1-9][0-9]*+") | has_directive("no-store|no-cache")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
@@ -10,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serpsmith.functions.structured_data import entities
 from serpsmith.operators import assets, markup, pages, search, traffic
 from serpsmith.operators.periods import select_period
 from serpsmith.plans.speed import field_vitals_p75
@@ -37,28 +39,36 @@ class Dashboard:
     def refresh(
         self, report_date: date, events: DataFrame, exports: DataFrame, watchlist: DataFrame, backdated: bool = False
     ) -> None:
-        """Load what has arrived since the last report's date, and write this date's report unless it exists.
+        """Load what has arrived since the last load, and write this date's report unless it exists.
 
-        A ``backdated`` report leaves out what arrived after its date. Loads can be repeated, and the report is
-        written last, so a refresh that was stopped is simply started again.
+        A report records the latest arrival that it has seen of each source, and the next load starts at that very
+        instant, since more rows may share it. A ``backdated`` report loads nothing that arrived after its date. Loads
+        can be repeated, and the report is written last, so a refresh that was stopped is simply started again.
         """
         reported = sorted(map(date.fromisoformat, self.reports.partitions()))
         if report_date in reported:
             return
         if reported and report_date < reported[-1]:
             raise ValueError(f"What arrived up to {reported[-1]} is already loaded")
-
-        def arrivals(rows: DataFrame, arrived: str) -> DataFrame:
-            rows = rows.filter(F.col(arrived) > _end_of(reported[-1])) if reported else rows
-            return rows.filter(F.col(arrived) <= _end_of(report_date)) if backdated else rows
+        # In microseconds, by the column that says when a row arrived.
+        loaded_to = json.loads(reported and self.reports.latest().label or "{}")
+
+        def load(store: EventStore | SearchStore, rows: DataFrame, arrived: str) -> None:
+            if arrived in loaded_to:
+                rows = rows.filter(F.col(arrived) >= F.timestamp_micros(F.lit(loaded_to[arrived])))
+            if backdated:
+                rows = rows.filter(F.col(arrived) <= _end_of(report_date))
+            if (latest := rows.agg(F.unix_micros(F.max(arrived))).first()[0]) is not None:
+                store.load(rows)
+                loaded_to[arrived] = latest
 
         write_together(
             self.spark,
-            lambda: self.event_store.load(arrivals(events, "received_at")),
-            lambda: self.search_store.load(arrivals(exports, "exported_at")),
+            partial(load, self.event_store, events, "received_at"),
+            partial(load, self.search_store, exports, "exported_at"),
         )
         report = self._report(report_date, watchlist).withColumn("report_date", F.lit(report_date))
-        self.reports.replace([report_date], report)
+        self.reports.replace([report_date], report, json.dumps(loaded_to))
 
     def _report(self, report_date: date, watchlist: DataFrame) -> DataFrame:
         calendar = replace(self.settings.calendar, report_date=report_date)
@@ -109,18 +119,18 @@ def site_audit_scorecard(
     """Each shop page's metadata, markup and speed defects beside its exposure in search.
 
     A page is ``held_back`` if it is shown in search and its largest paint on phones is not good. The scorecard is
-    written as one version with the findings behind its counts.
+    written as one version with the findings behind its counts. The HTML is read once, for all audits.
     """
-    shop, fetches = settings.shop, read_fetches(spark, data_dir)
-    metadata = materialize(pages.extract_metadata(fetches, shop), "metadata")
-    listed = materialize(assets.extract_assets(fetches, keep_bare_pages=True), "assets")
+    shop, extracts = settings.shop, {"links": pages.alternate_links, "entities": entities, "tags": assets.asset_tags}
+    crawled = materialize(pages.extract_metadata(read_fetches(spark, data_dir), shop, **extracts), "crawl")
+    listed = materialize(assets.list_assets(crawled.repartition("url"), keep_bare_pages=True), "assets")
     # Each table of findings, and the figures per page that are taken from it.
     audits = {
-        "metadata": (pages.detect_issues(metadata, shop), ["count(*) AS metadata_issues"]),
-        "duplicates": (pages.find_duplicates(metadata), ["count(*) AS duplicate_fields"]),
-        "alternates": (pages.audit_alternates(fetches, shop), ["count_if(verdict != 'ok') AS hreflang_errors"]),
+        "metadata": (pages.detect_issues(crawled, shop), ["count(*) AS metadata_issues"]),
+        "duplicates": (pages.find_duplicates(crawled), ["count(*) AS duplicate_fields"]),
+        "alternates": (pages.check_alternates(crawled, shop), ["count_if(verdict != 'ok') AS hreflang_errors"]),
         "markup": (
-            markup.audit_markup(markup.extract_markup(fetches, shop)),
+            markup.audit_markup(crawled.select("url", "page_type", "entities").repartition("url")),
             ["count(*) AS markup_findings", "count_if(severity = 'high') AS high_markup_findings"],
         ),
         "assets": (assets.audit_assets(listed), ["count(*) AS asset_issues"]),
@@ -135,7 +145,7 @@ def site_audit_scorecard(
     with output.next_version() as version:
         folder = output.path(version)
         write_together(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, (rows, _) in audits.items()))
-        card = metadata.filter(~F.col("url").contains(shop.blog_marker)).select("url", "page_type")
+        card = crawled.filter(~F.col("url").contains(shop.blog_marker)).select("url", "page_type")
         for name, (rows, figures) in audits.items():
             findings = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
             card = card.join(findings.groupBy("url").agg(*map(F.expr, figures)), "url", "left")
@@ -147,7 +157,7 @@ def site_audit_scorecard(
             .withColumn("held_back", ((F.col("impressions") > 0) & (F.col("mobile_lcp") >= good_lcp)).eqNullSafe(True))
         )
         card.write.parquet(f"{folder}/scorecard")
-    release(metadata, listed)
+    release(crawled, listed)
     return spark.read.schema(card.schema).parquet(f"{folder}/scorecard")
 
 

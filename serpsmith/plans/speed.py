@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from serpsmith.functions.dates import instant_in
 from serpsmith.operators import assets, speed
 from serpsmith.operators.periods import select_period
 from serpsmith.operators.pruning import only_wanted
@@ -94,6 +95,14 @@ def speed_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
+def shared_asset_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many pages and recent page views each stylesheet, script and image burdens, and what it costs in the lab."""
+    events = read_table(spark, data_dir, "web_events").filter(instant_in("event_ts", settings.calendar.current))
+    views = events.filter("event_name = 'page_view' AND user_id IS NOT NULL").select("event_id", "page_url").distinct()
+    reach = assets.measure_reach(page_assets(spark, data_dir, settings), views, settings.shop)
+    return reach.join(speed.measure_transfers(read_table(spark, data_dir, "lab_runs")), "asset_url", "left")
+
+
 def bounce_by_speed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether sessions that land on pages with a slow largest paint bounce more and buy less."""
     period = settings.calendar.field_vitals

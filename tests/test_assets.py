@@ -1,13 +1,14 @@
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from urllib.parse import urlsplit
 
 import pytest
 
 from serpsmith.plans import speed, speed_sql
-from tests.brute_force import crawl
-from tests.helpers import SITE, assert_rows, fetch, load, run_sql, write_tables
+from tests.brute_force import addresses, crawl
+from tests.helpers import SITE, assert_rows, at, event, fetch, load, run_sql, write_tables
 
 
 def findings(page: crawl.Page) -> list[tuple]:
@@ -36,6 +37,12 @@ def findings(page: crawl.Page) -> list[tuple]:
     return found
 
 
+def is_cacheable(cache_control: str | None) -> bool:
+    directives = {each.strip() for each in (cache_control or "").lower().split(",")}
+    ages = [int(found[1]) for each in directives if (found := re.fullmatch("max-age=([0-9]+)", each))]
+    return any(ages) and not directives & {"no-store", "no-cache"}
+
+
 def blocking(page: crawl.Page) -> tuple[int, int, int]:
     first = [each for each in page.assets() if each["in_head"] and each["asset_url"] and not each["is_deferred"]]
     sheets = [each for each in first if each["tag_name"] == "link" and "stylesheet" in (each["rel"] or "").split()]
@@ -110,3 +117,61 @@ def test_a_page_without_a_head_tag_still_has_a_head(spark, tmp_path):
     pages += [fetch(2, "/early", html=f"{files}<head>")]
     counts = speed.render_blocking_counts(spark, write_tables(tmp_path, site_pages=pages))
     assert_rows(counts, [(f"{SITE}/minified", 1, 1, 2), (f"{SITE}/early", 0, 0, 0)])
+
+
+def test_shared_assets_match_brute_force(spark, any_dir, current):
+    users, blocked, sent = defaultdict(set), defaultdict(set), defaultdict(list)
+    for page in current.values():
+        behind = {number: real for _, number, name, real in findings(page) if name == "placeholder_background"}
+        for asset in page.assets():
+            address = re.sub("^/(?!/)", f"{SITE}/", behind.get(asset["asset_no"], asset["asset_url"]) or "")
+            address, is_sheet = re.sub("^//", "https://", address), "stylesheet" in (asset["rel"] or "").split()
+            if address and (asset["tag_name"] != "link" or is_sheet):
+                users[address].add(page.url)
+                holds_up = {"link": asset["media"] != "print", "script": asset["type_attr"] != "module"}
+                if asset["in_head"] and not asset["is_deferred"] and holds_up.get(asset["tag_name"]):
+                    blocked[address].add(page.url)
+    viewed = {
+        row["event_id"]: addresses.key(row["page_url"])
+        for row in load(any_dir, "web_events")
+        if row["event_name"] == "page_view" and None not in (row["user_id"], row["page_url"])
+        if "2026-05-04" <= row["event_ts"].date().isoformat() <= "2026-05-31"
+    }
+    views, latest = Counter(viewed.values()), run_sql(speed_sql.PAGE_WEIGHT_SQL, any_dir)["run_id"].to_pylist()
+    for run in (run for run in load(any_dir, "lab_runs") if run["run_id"] in latest):
+        for transfer in filter(None, run["transfers"] or []):
+            sent[transfer["asset_url"]].append(transfer | {"uncached": not is_cacheable(transfer["cache_control"])})
+
+    def worst(address: str, name: str) -> object:
+        return max((each[name] for each in sent[address] if each[name] is not None), default=None)
+
+    expected = [
+        (address, len(urls), len(blocked[address]), sum(views[key] for key in set(map(addresses.key, urls))))
+        + tuple(worst(address, name) for name in ("size_bytes", "blocking_ms", "uncached"))
+        for address, urls in users.items()
+    ]
+    assert_rows(speed.shared_asset_impact(spark, any_dir), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_view_counts_once_per_asset_however_many_variants_use_it(spark, tmp_path):
+    sheet = '<link rel="stylesheet" href="/a.css">'
+    hidden = '<img src="/blank.gif" style="background: url(//cdn.example/b.jpg)"><img src="">'
+    fetches = [fetch(1, "/es/", sheet * 2 + '<link rel="icon" href="/i.png">'), fetch(2, "/es/?p=2", "", sheet + hidden)]
+    fetches += [fetch(3, "/ca/", f'<link rel="stylesheet" href="{SITE}/a.css"><script src="c.js" defer></script>')]
+    events = [event(1, at()), event(1, at()), event(2, at(), page_url="/es"), event(3, at(), user_id=None)]
+    events += [event(4, at(0, "2026-05-03")), event(5, at(), "scroll")]
+    transfers = [(900, "no-store"), (10, "max-age=60")]
+    runs = [
+        {"run_id": number, "run_at": at(number), "url": "/x", "device": "mobile", "timings": {}}
+        | {"transfers": [None, {"asset_url": f"{SITE}/a.css", "size_bytes": size, "cache_control": caching}]}
+        for number, (size, caching) in enumerate(transfers)
+    ]
+    assert_rows(
+        speed.shared_asset_impact(spark, write_tables(tmp_path, site_pages=fetches, web_events=events, lab_runs=runs)),
+        [
+            (f"{SITE}/a.css", 3, 2, 2, 10, None, False),
+            ("https://cdn.example/b.jpg", 1, 0, 2, None, None, None),
+            ("c.js", 1, 0, 0, None, None, None),
+        ],
+    )
