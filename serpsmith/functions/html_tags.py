@@ -71,6 +71,17 @@ def head(document: Column | str) -> Column:
     return F.regexp_extract(document, pattern, 1)
 
 
+def head_end(document: Column | str) -> Column:
+    """After how many characters an element can be added to the head.
+
+    That is before the head's end tag or the body. A document with neither may break off inside a comment or script,
+    so there it is right after the tags that open the document.
+    """
+    closed = rf"{_up_to('/head|body')}(?=<)"
+    opening = rf"(?:[\s\uFEFF]*+(?:<!--.*?-->|<(?:!doctype|\?xml|html|head){NAME_END}{INSIDE_TAG}>))*+"
+    return F.length(F.regexp_extract(document, rf"(?is)\A(?:{closed}|{opening})", 0))
+
+
 def title_text(document: Column | str) -> Column:
     """The undecoded text of the first ``title`` element, or '' if there is none."""
     pattern = rf"(?is)\A{_up_to('title')}<title{INSIDE_TAG}(?<!/)>({_text_of('title')})"

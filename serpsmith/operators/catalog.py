@@ -5,7 +5,7 @@ Bodies are parsed where they are read, and only the fields asked for travel on.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def flatten_catalog(resources: DataFrame, shop: Shop) -> DataFrame:
             strip("fields.image").alias("image_url"),
             _parent_id(),
             strip("fields.price").try_cast("decimal(18,2)").alias("price"),
-            strip("fields.quantity").try_cast("bigint").alias("quantity"),
+            _quantity(),
         )
     )
 
@@ -131,12 +131,28 @@ def resolve_category_tree(resources: DataFrame) -> DataFrame:
     ``tree_state`` is ``rooted``, ``broken`` (a parent is missing) or ``loop``. A rooted category gets
     its depth, its path of ids from the root, and the number of products in it or below it.
     """
-    parsed = resources.withColumn("fields", readable_fields((), list(_PARENT_FIELDS.values())))
-    members = materialize(
-        parsed.select("resource_type", "resource_id", _parent_id(), F.expr("fields IS NOT NULL AS readable")),
-        "parents",
-    ).filter("readable")
-    categories = members.filter("resource_type = 'category'")
+    members = tree_members(resources)
+    tree = place_categories(members.filter("resource_type = 'category'"))
+    products = members.filter("resource_type = 'product'").groupBy(F.col("parent_id").alias("resource_id")).count()
+    return tree.join(sum_up_tree(products, tree), "resource_id", "left").selectExpr(
+        "resource_id",
+        "tree_state",
+        "array_size(lineage) - 1 AS tree_depth",
+        "array_join(CAST(lineage AS array<string>), '/') AS id_path",
+        "if(tree_state = 'rooted', coalesce(count, 0), NULL) AS product_count",
+    )
+
+
+def tree_members(resources: DataFrame) -> DataFrame:
+    """A stored table of the readable resources with their ``parent_id`` and ``quantity``."""
+    parsed = resources.withColumn("fields", readable_fields((), ["quantity", *_PARENT_FIELDS.values()]))
+    readable = F.expr("fields IS NOT NULL AS readable")
+    members = parsed.select("resource_type", "resource_id", _parent_id(), _quantity(), readable)
+    return materialize(members, "parents").filter("readable")
+
+
+def place_categories(categories: DataFrame) -> DataFrame:
+    """Each stored category's ``tree_state`` and, if that is ``rooted``, its ``lineage`` of ids from the root down."""
     roots = categories.filter("parent_id = 0")
     pointers = categories.filter("parent_id IS DISTINCT FROM 0").selectExpr(
         "resource_id AS node", "parent_id AS target"
@@ -152,24 +168,22 @@ def resolve_category_tree(resources: DataFrame) -> DataFrame:
         "CASE WHEN at_root THEN 'rooted' WHEN ends THEN 'broken' ELSE 'loop' END AS tree_state",
         "if(at_root, reverse(array_append(path, target)), NULL) AS lineage",
     )
-    tree = below_roots.union(roots.selectExpr("resource_id", "'rooted'", "array(resource_id)"))
-
-    products_below = (
-        members.filter("resource_type = 'product'")
-        .groupBy(F.col("parent_id").alias("resource_id"))
-        .count()
-        .join(tree, "resource_id")
-        .select(F.explode("lineage").alias("resource_id"), "count")
-        .groupBy("resource_id")
-        .agg(F.sum("count").alias("products"))
-    )
-    return tree.join(products_below, "resource_id", "left").selectExpr(
-        "resource_id",
-        "tree_state",
-        "array_size(lineage) - 1 AS tree_depth",
-        "array_join(CAST(lineage AS array<string>), '/') AS id_path",
-        "if(tree_state = 'rooted', coalesce(products, 0), NULL) AS product_count",
-    )
+    return below_roots.union(roots.selectExpr("resource_id", "'rooted'", "array(resource_id)"))
+
+
+def sum_up_tree(amounts: DataFrame, tree: DataFrame, own_only: Collection[str] = ()) -> DataFrame:
+    """Add each rooted category's one row of amounts to all above it, but for the columns that are its ``own_only``."""
+    is_own = F.col("resource_id") == F.col("ancestor")
+    sums = [
+        F.zeroifnull(F.sum(F.when(is_own, F.col(name)) if name in own_only else name)).alias(name)
+        for name in amounts.drop("resource_id").columns
+    ]
+    climbed = amounts.join(tree, "resource_id").withColumn("ancestor", F.explode("lineage"))
+    return climbed.groupBy("ancestor").agg(*sums).withColumnRenamed("ancestor", "resource_id")
+
+
+def _quantity() -> Column:
+    return strip("fields.quantity").try_cast("bigint").alias("quantity")
 
 
 def _parent_id() -> Column:

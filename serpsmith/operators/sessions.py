@@ -20,7 +20,7 @@ from serpsmith.functions.dates import DAY_SECONDS, instant_in, seconds_between,
 from serpsmith.functions.urls import ECOMMERCE, content_segment
 from serpsmith.operators.skew import hot_keys, join_lookup, shuffle_apart
 from serpsmith.settings import Period, SessionRules, Settings
-from serpsmith.workspace import materialize_measured, release
+from serpsmith.workspace import materialize, materialize_measured, release
 
 NOT_SET = "(not set)"
 SESSION_KEY = ("user_id", "session_start")
@@ -39,6 +39,7 @@ FUNNEL_MARKS = {
 # A user with more events than this is condensed before the shuffle.
 BUSY_USER_EVENTS = 20_000
 _SLOTS_PER_MARGIN = 48
+_USABLE = "user_id IS NOT NULL AND event_name != ''"
 
 # What each span adds to its session. The optimizer drops those that a job does not use.
 _AMOUNTS = {
@@ -93,7 +94,7 @@ def session_spans(
     """
     landing, rules = ["segment", *attributes], settings.sessions
     usable = (
-        events.filter("user_id IS NOT NULL AND event_name != ''")
+        events.filter(_USABLE)
         .withColumn("segment", content_segment("page_url", settings.shop))
         .withColumnRenamed("page_url", "landing_page")
         .select("user_id", "event_name", "event_ts", "event_id", "quantity", "revenue", *landing)
@@ -178,6 +179,24 @@ def without_blog(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("segment") == ECOMMERCE)
 
 
+def events_without_blog(events: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
+    """The ``event_name`` and ``page_url`` of the wanted events whose session lands in the shop proper, each once.
+
+    A slot no longer than the gap lies within one session, so events find their session by user and slot. Unlike a
+    join on the session's time range, that stays balanced however many sessions one user has.
+    """
+    key, slot = ["user_id", "slot"], time_slot("event_ts", _slot_seconds(settings.sessions)).alias("slot")
+    spans = session_spans(events, settings, attributes=())
+    in_blog = materialize(spans.filter(F.col("segment") != ECOMMERCE).select("user_id", slot).distinct(), "blog-slots")
+    chosen = events.filter(wanted & F.expr(_USABLE)).select("user_id", slot, "event_id", "event_name", "page_url")
+    return join_lookup(chosen, in_blog, key, "left_anti", spread_by=["event_id"]).drop(*key).distinct()
+
+
+def _slot_seconds(rules: SessionRules) -> int:
+    """A slot is no longer than the gap, so it cannot hold a pause, and it lies within one date."""
+    return math.gcd(rules.gap_seconds, DAY_SECONDS)
+
+
 def _as_spans(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "event_ts AS last_ts", "event_id AS last_id", "1L AS event_count")
 
@@ -185,8 +204,7 @@ def _as_spans(events: DataFrame) -> DataFrame:
 def _condense(
     singles: DataFrame, landing: Sequence[str], rules: SessionRules, funnel_order: bool
 ) -> DataFrame:
-    # A slot is no longer than the gap, so it cannot hold a pause, and it lies within one date.
-    slot = time_slot("event_ts", math.gcd(rules.gap_seconds, DAY_SECONDS))
+    slot = time_slot("event_ts", _slot_seconds(rules))
     # The id alone decides. The share saves a shuffle, and with the texts Spark hashes the rows instead of sorting them.
     events = singles.dropDuplicates(["share", "event_id", "event_name", *landing]).withColumn("slot", slot)
     slot_key, sides = ["user_id", "slot"], []

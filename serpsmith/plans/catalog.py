@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from serpsmith.operators import catalog, repair
+from serpsmith.functions.dates import day_in, instant_in
+from serpsmith.operators import branches, catalog, repair, search, sessions
 from serpsmith.settings import DEFAULTS, Settings
-from serpsmith.sources.tables import read_resources
+from serpsmith.sources.tables import read_resources, read_table
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,3 +28,13 @@ def catalog_text_proposals(
 def category_ancestry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's path from the root and the products below it, or why it has no such path."""
     return catalog.resolve_category_tree(read_resources(spark, data_dir))
+
+
+def category_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Search exposure, product views and cart additions per branch, and the stock that search never shows."""
+    period, shop = settings.calendar.current_search, settings.shop
+    facts = search.shop_facts(read_table(spark, data_dir, "search_daily"), shop).filter(day_in("search_date", period))
+    events = sessions.events_around(read_table(spark, data_dir, "web_events"), period, settings.sessions)
+    shows_interest = F.col("event_name").isin(*branches.INTEREST.values()) & instant_in("event_ts", period)
+    interest = sessions.events_without_blog(events, shows_interest, settings)
+    return branches.measure_branches(catalog.tree_members(read_resources(spark, data_dir)), facts, interest, shop)

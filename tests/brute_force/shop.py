@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -104,6 +105,25 @@ def language_id(row: dict) -> int:
     return 2 if row["lang"] == "ca" else 1
 
 
+def name_of(resource: dict | None, wanted_id: int) -> str:
+    names = ((resource or {}).get("fields") or {}).get("name", [])
+    return next((name.strip() for lang_id, name in names if lang_id == wanted_id), "")
+
+
+def whole_number(text: object) -> int | None:
+    return int(text) if re.fullmatch(r"\s*-?[0-9]+\s*", str(text)) else None
+
+
+def lineage(resources: dict, category: object) -> list[int]:
+    """The ids from the root down to a category, or none if it leads to no root."""
+    path, number = [], whole_number(category)
+    while number not in path and (fields := resources.get(("category", number), {}).get("fields")):
+        path.insert(0, number)
+        if (number := whole_number(fields.get("id_parent"))) == 0:
+            return path
+    return []
+
+
 def backfilled(row: dict, resources: dict) -> dict:
     if (row["title"], row["url_type"], row["status"]) != ("", "product", "pending"):
         return row | {"outcome": "untouched"}
