@@ -8,28 +8,27 @@ times that cost estimates the cross-entropy. The language that needs the fewest
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serpsmith.llm.batches import byte_lengths, offsets_of, spans
 from serpsmith.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
-# A text in none of the languages parses about equally badly in all, and scores near 0. Prose scores about 0.5.
-MIN_SCORE = 0.02
+# Random letters and unknown scripts take more bits as phrases than as bytes, and score 0. Prose scores about 0.6.
+MIN_SCORE = 0.1
 # Bounds on what is collected and broadcast. A model that would pass them is refused, not cut.
 MAX_LANGUAGES = 400
 MAX_MODEL_BYTES = 1 << 30
 
-# Every text is parsed in lanes of this many bytes, side by side. A phrase ends where its lane ends.
-LANE_BYTES = 256
+# Texts are parsed in lanes of this many bytes, side by side, each after a run-up. Neither changes any count.
+LANE_BYTES = 512
+_RUN_UP_BYTES = 64
 _BATCH_BYTES = 4 << 20
-_EXCERPT_LENGTH = 512
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
 # Per language: each byte's symbol, the next state by state and symbol, and the bits that a phrase costs.
@@ -37,32 +36,34 @@ Automaton = tuple[np.ndarray, np.ndarray, float]
 LanguageModel = dict[str, Automaton]
 
 
-def train(labelled: DataFrame, rows_per_language: int = 500, bytes_per_language: int = 32_000) -> LanguageModel:
+def train(labelled: DataFrame, rows_per_language: int = 200, bytes_per_language: int = 32_000) -> LanguageModel:
     """One automaton per value of ``lang``, learned from a bounded sample of ``text``.
 
-    The sample is the middle of up to ``rows_per_language`` rows that a hash picks from the whole table, and holds
-    at most ``bytes_per_language``. Rows without a language, with ``und`` or without a letter teach nothing, and
-    copies count once. An empty table gives an empty model.
+    A hash picks up to ``rows_per_language`` rows from the whole table. They are learned whole, the shortest first so
+    that many are, until the sample ends at ``bytes_per_language``. Rows without a language, with ``und`` or without a
+    letter teach nothing, and copies count once. An empty table gives an empty model.
     """
-    middle = F.greatest(F.lit(1), (F.length("text") - _EXCERPT_LENGTH) / 2).cast("int")
     usable = labelled.filter((F.col("lang") != UNDETERMINED) & _has_letter()).select(
-        "lang",
-        F.xxhash64("doc_id", "text").alias("draw"),
-        F.substring("text", middle, _EXCERPT_LENGTH).alias("excerpt"),
+        "lang", F.xxhash64("text").alias("draw"), F.left("text", F.lit(bytes_per_language)).alias("text")
     )
     # One row wins each lot, so even the commonest language is spread over many groups.
     lots = usable.withColumn("lot", F.pmod("draw", F.lit(rows_per_language)))
-    sample = top_per_group(lots, ["lang", "lot"], ["draw"], 1)
-    excerpts = defaultdict(dict)
-    for lang, _, excerpt, *_ in sorted(sample.limit(MAX_LANGUAGES * rows_per_language + 1).collect()):
-        excerpts[lang][normalise(excerpt)] = None
-    if len(excerpts) > MAX_LANGUAGES:
+    shorter = Window.partitionBy("lang").orderBy(F.length("text"), "draw").rowsBetween(Window.unboundedPreceding, -1)
+    sample = (
+        top_per_group(lots, ["lang", "lot"], ["draw"], 1)
+        .select("lang", F.zeroifnull(F.sum(F.octet_length("text")).over(shorter)).alias("offset"), "text")
+        .filter(F.col("offset") < bytes_per_language)
+        .groupBy("lang")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(offset, text))).text, ' ')"))
+        .limit(MAX_LANGUAGES + 1)
+        .collect()
+    )
+    if len(sample) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
     model = {}
-    for lang, texts in excerpts.items():
-        share = math.ceil(bytes_per_language / len(texts))
-        model[lang] = build_automaton(b" ".join(text[:share] for text in texts)[:bytes_per_language])
+    for lang, text in sorted(sample):
+        model[lang] = build_automaton(normalise(text)[:bytes_per_language])
         if sum(steps.nbytes for _, steps, _ in model.values()) > MAX_MODEL_BYTES:
             raise ValueError("The model is too large to broadcast: lower bytes_per_language")
     return model
@@ -71,10 +72,10 @@ def train(labelled: DataFrame, rows_per_language: int = 500, bytes_per_language:
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from its whole ``text`` alone.
 
-    The score is the share of phrases that the winner saves over the best other, from 0 to 1; a lone language is
-    set against spelling the text out. A tie goes to the first language in sorted order. A text that is null or
-    has no letter is ``und`` with score 0, and so is every text under an empty model. Repeated rows stay
-    repeated. Input columns with the two new names are replaced. An empty table gives no rows.
+    The score is the share of the text's bits that the winner's phrases save, from 0 to 1, so it is no lower where two
+    languages are alike. A tie goes to the first language in sorted order. A text that is null or has no letter is
+    ``und`` with score 0, and so is every text under an empty model. Texts of any length are parsed whole. Repeated
+    rows stay repeated. Input columns with the two new names are replaced. An empty table gives no rows.
     """
     guess = _guess(documents.sparkSession, model)
     return documents.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
@@ -118,24 +119,47 @@ def build_automaton(sample: bytes) -> Automaton:
 
 
 def count_phrases(texts: Sequence[bytes], automata: Sequence[Automaton]) -> np.ndarray:
-    """The number of longest-match phrases of each normalised text (rows) under each automaton (columns)."""
-    padding = np.array([-len(text) % LANE_BYTES for text in texts])
-    lane_offsets = offsets_of(np.array([math.ceil(len(text) / LANE_BYTES) for text in texts]))
+    """The number of longest-match phrases of each normalised text (rows) under each automaton (columns).
+
+    Two parses of the same bytes soon end a phrase at the same place, and agree from there on. So a run-up through the
+    end of the lane before nearly always finds the state in which a lane starts. The few other lanes are parsed again.
+    """
+    # No sample holds a zero byte. Each one of the padding counts as a phrase, and leads back to state 0.
+    padding = np.array([LANE_BYTES - len(text) % LANE_BYTES for text in texts])
+    lane_offsets = offsets_of(np.array([len(text) // LANE_BYTES + 1 for text in texts]))
     padded = b"".join(text + bytes(missing) for text, missing in zip(texts, padding.tolist()))
-    columns = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T)
-    counts = []
+    lanes = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES)
+    columns, counts = np.ascontiguousarray(lanes.T), []
     for symbols, steps, _ in automata:
-        width = steps.shape[1]
-        states = np.zeros(columns.shape[1], steps.dtype)
-        phrases = np.zeros(columns.shape[1], np.int16)
-        for column in columns:
-            states = steps.take(states * np.intp(width) + symbols.take(column))
-            phrases += states < width
-        # Each byte of padding has counted as a phrase.
+        guessed, _ = _parse_lanes(columns[-_RUN_UP_BYTES:], np.zeros(len(lanes), steps.dtype), symbols, steps)
+        exits, phrases = _parse_lanes(columns, np.roll(guessed, 1), symbols, steps)
+        for lane in np.flatnonzero(exits != guessed).tolist():
+            while exits[lane] != guessed[lane]:
+                guessed[lane], state, lane = exits[lane], int(exits[lane]), lane + 1
+                exits[lane], phrases[lane] = _parse_lane(symbols[lanes[lane]].tobytes(), state, steps)
         counts.append(np.diff(offsets_of(phrases)[lane_offsets]) - padding)
     return np.stack(counts, axis=1)
 
 
+def _parse_lanes(
+    columns: np.ndarray, states: np.ndarray, symbols: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The state in which each lane ends, and the phrases that begin in it."""
+    width, phrases = steps.shape[1], np.zeros(len(states), np.int16)
+    for column in columns:
+        states = steps.take(states * np.intp(width) + symbols.take(column))
+        phrases += states < width
+    return states, phrases
+
+
+def _parse_lane(lane: bytes, state: int, steps: np.ndarray) -> tuple[int, int]:
+    width, table, phrases = steps.shape[1], memoryview(steps.ravel()), 0
+    for symbol in lane:
+        state = table[state * width + symbol]
+        phrases += state < width
+    return state, phrases
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
@@ -156,11 +180,9 @@ def _best_languages(texts: pa.Array, model: LanguageModel) -> pa.Array:
     plain = [normalise(text or "") for text in texts.to_pylist()]
     sizes = np.array([len(text) for text in plain])
     costs = np.array([cost for _, _, cost in model.values()])
-    phrases = count_phrases(plain, list(model.values()))
-    winner = (phrases * costs).argmin(axis=1)
-    # Scored by phrases and not by bits, a text that fits no language gains nothing from a small sample's low cost.
-    runner_up = np.where(np.arange(len(costs)) == winner[:, None], sizes[:, None], phrases).min(axis=1)
-    scores = np.maximum(runner_up - phrases[np.arange(len(sizes)), winner], 0) / np.maximum(runner_up, 1)
+    bits = count_phrases(plain, list(model.values())) * costs
+    winner = bits.argmin(axis=1)
+    scores = np.maximum(8 * sizes - bits.min(axis=1), 0) / np.maximum(8 * sizes, 1)
     names = np.where(sizes > 0, np.array(list(model), object)[winner], UNDETERMINED)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 import zlib
 
 import pytest
@@ -19,22 +20,23 @@ def model(spark) -> language.LanguageModel:
     chance = random.Random(1)
     rows = [(number, prose(chance, 80, lang), lang) for number, lang in enumerate(list(SYLLABLES) * 20)]
     useless = [(100, None, "dd"), (101, "123", "ee"), (102, "unlabelled", None), (103, "text", "und")]
-    return language.train(table(spark, rows + rows[:1] * 50 + useless, LABELLED, extra="draw excerpt"))
+    return language.train(table(spark, rows + rows[:1] * 50 + useless, LABELLED, extra="draw offset"))
 
 
 def greedy_phrases(text: bytes, sample: bytes) -> int:
-    count = 0
-    for lane in (text[start : start + language.LANE_BYTES] for start in range(0, len(text), language.LANE_BYTES)):
-        while lane:
-            length = next((length for length in range(1, len(lane)) if lane[: length + 1] not in sample), len(lane))
-            lane, count = lane[length:], count + 1
+    count = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        start, count = end, count + 1
     return count
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.text("abc ", min_size=1, max_size=200), st.lists(st.text("abcdé ", max_size=60), min_size=1, max_size=5))
 def test_the_automaton_parses_like_substring_search(sample, texts):
-    texts = [text.encode() * times for text in texts for times in (1, 9)]
+    texts = [text.encode() * times for text in texts for times in (1, 32)]
     counts = language.count_phrases(texts, [language.build_automaton(sample.encode())])
     assert counts[:, 0].tolist() == [greedy_phrases(text, sample.encode()) for text in texts]
 
@@ -64,7 +66,27 @@ def test_odd_rows_and_whole_texts(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = table(spark, [(1, "same words", "zz"), (2, "same words", "yy")], LABELLED)
-    assert_rows(language.identify(twins, language.train(twins)).select("lang_pred", "score"), [("yy", 0.0)] * 2)
+    assert_rows(language.identify(twins, language.train(twins)).select("lang_pred"), [("yy",)] * 2)
+
+
+def test_a_phrase_may_span_any_number_of_lanes():
+    sample = prose(random.Random(4), 1500).encode()
+    texts = [sample[7 : 7 + length] for length in (language.LANE_BYTES, language.LANE_BYTES + 1, 5000)] + [sample * 3]
+    assert language.count_phrases(texts, [language.build_automaton(sample)])[:, 0].tolist() == [1, 1, 1, 3]
+
+
+def test_sampled_rows_are_learned_whole(spark):
+    texts = [prose(random.Random(number), 700) for number in range(4)]
+    model = language.train(table(spark, [(number, text, "aa") for number, text in enumerate(texts)], LABELLED))
+    assert language.count_phrases(list(map(str.encode, texts)), [model["aa"]])[:, 0].tolist() == [1] * 4
+
+
+def test_twin_labels_cost_no_prose_and_junk_still_goes(spark):
+    chance = random.Random(5)
+    rows = [(number, prose(chance, chance.randint(3, 60)), ("aa", "aa-x")[number % 2]) for number in range(1200)]
+    junk = ["".join(chance.choices(string.ascii_lowercase + " ", k=300)), prose(chance, 50, "cc")]
+    documents = table(spark, rows + [(None, text, None) for text in junk], LABELLED)
+    assert_rows(language.drop_unidentified(documents, language.train(documents)), rows)
 
 
 def test_empty_tables(spark, model):
