@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +46,29 @@ SIMILARITY = 0.8
 POSTINGS_PER_CELL = 100_000
 
 _FIRST_PARTNERS, _PARTNER_GROWTH = 3, 100
-_COUNT_BLOCKS = 64
+_FEWEST_COUNT_BLOCKS = 64
+# Bounds what is broadcast to 12 MB. Any further token has under a millionth of the postings, and stays in one cell.
+_MAX_SPLIT_TOKENS = 1 << 20
 _LINE, _PARTNER = ["number", "place"], ["partner_number", "partner_place"]
 _Batches = Iterator[pa.RecordBatch]
 
 
+class _Postings(NamedTuple):
+    """How many postings some lines have per slot, and exactly for the sorted tokens that overflow a cell."""
+
+    by_slot: np.ndarray
+    hot_tokens: np.ndarray
+    shares: np.ndarray
+
+    def shares_of(self, tokens: np.ndarray) -> np.ndarray:
+        """Into how many shares each token's postings are dealt: none if its slot is empty, and one unless it is hot."""
+        shares = (self.by_slot[tokens & (TOKEN_SLOTS - 1)] > 0).astype(np.int64)
+        places = np.searchsorted(self.hot_tokens, tokens)
+        is_hot = np.searchsorted(self.hot_tokens, tokens, "right") > places
+        shares[is_hot] = self.shares[places[is_hot]]
+        return shares
+
+
 def dedupe_lines(
     documents: DataFrame,
     similarity: float = SIMILARITY,
@@ -95,7 +114,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verify_until_settled(texts: DataFrame, lines: DataFrame, threshold: Fraction, cell_size: int) -> list[DataFrame]:
     """Tables that between them mark as ``matched`` every line with an earlier match."""
-    listed = _count_prefixes(lines)
+    listed = _count_postings(lines, cell_size)
     verdicts, asking, most = [], None, _FIRST_PARTNERS
     while True:
         found = _candidates(lines, asking, listed, threshold, most, cell_size)
@@ -113,7 +132,7 @@ def _verify_until_settled(texts: DataFrame, lines: DataFrame, threshold: Fractio
 
 
 def _candidates(
-    lines: DataFrame, asking: DataFrame | None, listed: np.ndarray, threshold: Fraction, most: int, cell_size: int
+    lines: DataFrame, asking: DataFrame | None, listed: _Postings, threshold: Fraction, most: int, cell_size: int
 ) -> DataFrame:
     """Pairs of an ``asking`` line (at first any) and an earlier line, and whether it left partners ``unseen``.
 
@@ -121,16 +140,17 @@ def _candidates(
     line meets only its own share, which settles near copies; later the lines still asking meet every share.
     """
     spark, first_pass = lines.sparkSession, asking is None
-    asked = listed if first_pass else _count_prefixes(asking)
+    asked = listed if first_pass else _count_postings(asking, cell_size)
     least_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(least_buckets, math.ceil(listed[asked > 0].sum() / cell_size))
-    grid = np.stack([_shares(listed, cell_size), asked > 0 if first_pass else _shares(asked, cell_size)])
-    shared_grid = spark.sparkContext.broadcast(grid)
+    buckets = max(least_buckets, math.ceil(listed.by_slot[asked.by_slot > 0].sum() / cell_size))
+    # Plain tuples are broadcast, since a class would have to be installed on the executors.
+    shared_grid = spark.sparkContext.broadcast([(by_slot > 0, *hot) for by_slot, *hot in (listed, asked)])
 
     def deal(batches: _Batches) -> _Batches:
+        grid = [_Postings(*side) for side in shared_grid.value]
         for batch in batches:
             for width, entries in postings(batch, threshold):
-                yield _pack_cells(entries, width, shared_grid.value, buckets, first_pass)
+                yield _pack_cells(entries, width, grid, buckets, first_pass)
 
     def pair_up(cell: pa.Table) -> pa.Table:
         entries = flat_bytes(cell["postings"].combine_chunks())[0].view(posting_type(cell["width"][0].as_py()))
@@ -152,37 +172,53 @@ def _candidates(
     )
 
 
-def _shares(counts: np.ndarray, cell_size: int) -> np.ndarray:
-    shares = np.ceil(counts / cell_size)
-    return shares.astype(np.min_scalar_type(int(shares.max())))
-
-
-def _pack_cells(entries: np.ndarray, width: int, grid: np.ndarray, buckets: int, first_pass: bool) -> pa.RecordBatch:
+def _pack_cells(
+    entries: np.ndarray, width: int, grid: list[_Postings], buckets: int, first_pass: bool
+) -> pa.RecordBatch:
     """One row per cell. Tokens that fit share the cells from 0 on, and a split token has negative ones.
 
     A split token's cells form a grid, with a column per share of its lines and a row per share of those asking.
     """
-    columns, rows = grid[:, entries["token"] & (TOKEN_SLOTS - 1)].astype(np.int64)
+    listed, asked = grid
+    columns = listed.shares_of(entries["token"])
+    rows = np.ones_like(columns) if first_pass else asked.shares_of(entries["token"])
     in_every_column = entries["probes"] & (not first_pass)
     copies = np.where(in_every_column, columns, rows)
     source, copy = np.repeat(np.arange(len(entries)), copies), ranges(0, copies)
     columns, rows, token = columns[source], rows[source], entries["token"][source].astype(np.int64)
     draw = (scramble(entries["number"] + entries["place"]) >> 1).view(np.int64)[source]
     square = np.where(in_every_column[source], draw % rows * columns + copy, copy * columns + draw % columns)
-    cell = np.where(columns * rows > 1, ~(square * TOKEN_SLOTS + token % TOKEN_SLOTS), token % buckets)
+    cell = np.where(columns * rows > 1, ~(square << 32 | token), token % buckets)
     order = np.argsort(cell)
     cells, starts = np.unique(cell[order], return_index=True)
     packed = binary_array(entries.take(source[order]), np.append(starts, len(order)))
     return pa.record_batch({"cell": cells, "width": np.full(len(cells), width, np.int32), "postings": packed})
 
 
-def _count_prefixes(lines: DataFrame) -> np.ndarray:
-    return _count_slots(lines.select("prefix"), lambda batches: (prefix_tokens(batch)[0] for batch in batches))
+def _count_postings(lines: DataFrame, cell_size: int) -> _Postings:
+    """Only tokens in crowded slots can be hot, so only those are counted one by one."""
+    prefixes = lines.select("prefix")
+    by_slot = _count_slots(prefixes, lambda batches: (prefix_tokens(batch)[0] for batch in batches))
+    if by_slot.max() <= cell_size:
+        return _Postings(by_slot, np.zeros(0, np.uint32), np.zeros(0, np.int64))
+    crowded = lines.sparkSession.sparkContext.broadcast(by_slot > cell_size)
+
+    def count(batches: _Batches) -> _Batches:
+        for tokens, _ in map(prefix_tokens, batches):
+            tokens, counts = np.unique(tokens[crowded.value[tokens & (TOKEN_SLOTS - 1)]], return_counts=True)
+            yield pa.record_batch({"token": tokens.astype(np.int64), "postings": counts})
+
+    counted = prefixes.mapInArrow(count, "token bigint, postings bigint")
+    totals = counted.groupBy("token").agg(F.ceil(F.sum("postings") / cell_size).alias("shares"))
+    hot = totals.filter("shares > 1").orderBy(F.desc("shares")).limit(_MAX_SPLIT_TOKENS).toArrow().sort_by("token")
+    return _Postings(by_slot, hot["token"].to_numpy().astype(np.uint32), hot["shares"].to_numpy())
 
 
 def _count_slots(rows: DataFrame, tokens: Callable[[_Batches], Iterator[np.ndarray]]) -> np.ndarray:
     """How many of all rows' tokens fall into each slot. Tasks send their totals, split into blocks of slots."""
-    block_size = TOKEN_SLOTS // _COUNT_BLOCKS
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(TOKEN_SLOTS, 1 << (max(partitions, _FEWEST_COUNT_BLOCKS) - 1).bit_length())
+    block_size = TOKEN_SLOTS // blocks
 
     def sparse(block: int, counts: np.ndarray) -> dict[str, list]:
         slots = np.flatnonzero(counts)
@@ -203,7 +239,7 @@ def _count_slots(rows: DataFrame, tokens: Callable[[_Batches], Iterator[np.ndarr
         yield pa.record_batch(sparse(part["block"][0].as_py(), total))
 
     # The counts only order tokens and size cells, for which seven digits are plenty.
-    schema, table = "block bigint, counts binary", np.zeros((_COUNT_BLOCKS, block_size), np.float32)
+    schema, table = "block bigint, counts binary", np.zeros((blocks, block_size), np.float32)
     for block, packed in rows.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).collect():
         slots, counts = np.frombuffer(packed, np.int64).reshape(2, -1)
         table[block, slots] = counts

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from serpsmith.llm import jobs, line_sets
+from serpsmith.llm import jobs, line_dedup, line_sets
 from serpsmith.llm.line_dedup import dedupe_lines
 from tests.helpers import assert_rows, load, records
 from tests.llm.corpus import altered, plain_words, prose, table
@@ -106,6 +106,17 @@ def test_groups_of_near_copies_match_brute_force(spark, no_broadcast, postings_p
     assert_rows(result, brute_force(rows))
 
 
+def test_rare_words_in_crowded_slots_settle_in_one_pass(spark, monkeypatch):
+    for module in (line_dedup, line_sets):
+        monkeypatch.setattr(module, "TOKEN_SLOTS", 64)
+    passes, verify = [], line_dedup._verify
+    monkeypatch.setattr(line_dedup, "_verify", lambda *given: passes.append(given) or verify(*given))
+    lines = [" ".join(f"w{number}x{place}" for place in range(20)) for number in range(600)]
+    rows = list(enumerate(lines + [f"{line} more" for line in lines[::10]]))
+    assert_rows(dedupe_lines(table(spark, rows), with_counts=True, postings_per_cell=20), brute_force(rows))
+    assert len(passes) == 1
+
+
 def test_words_with_one_short_hash_are_different_words(spark):
     # These order numbers are made up for the test: their hashes agree in the first 40 bits.
     one, other = "101731176", "100552894"
