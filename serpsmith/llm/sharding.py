@@ -62,6 +62,7 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
     carry: Sequence[Column | str] = ("doc_id",),
+    slack_for_copies: float = SLACK_FOR_COPIES,
 ) -> DataFrame:
     """Per row the ``carry`` columns, its ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
 
@@ -70,10 +71,10 @@ def assign_shards(
     those that are no numbers are ordered by hash, and null and NaN come first.
 
     Ties are ordered by text and then by id, so equal texts lie side by side. A cut goes through such a group only
-    where avoiding it would cost over 1% of a shard and over half the largest row; even rows equal in every column
-    can be parted. A row is never cut, so one larger than a shard leaves other shards small or empty, as do fewer
-    rows than shards. Null and repeated ids are rows like any other. Columns not named are ignored. An empty table
-    gives no rows.
+    where going around it would unbalance the halves by more than ``slack_for_copies`` of a shard and half the largest
+    row. Even rows equal in every column can be parted so; with ``math.inf``, equal texts with equal dimensions never
+    are. A row is never cut, so one larger than a shard leaves other shards small or empty, as do fewer rows than
+    shards. Null and repeated ids are rows like any other. Columns not named are ignored. An empty table gives no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either shards or target_bytes, as a positive number")
@@ -90,7 +91,7 @@ def assign_shards(
         points, seen = materialize_measured(described, "points", total=F.sum("size"), largest=F.max("size"))
         total = seen["total"] or 0
         shards = shards or max(1, math.ceil(total / target_bytes))
-        slack = max(SLACK_FOR_COPIES * total / shards, (seen["largest"] or 0) / 2)
+        slack = max(slack_for_copies * total / shards, (seen["largest"] or 0) / 2)
         placed = _grow_tree(points, len(axes), shards, PRECISION * total / shards, slack)
         slotted = with_running_totals(placed.drop("point"), _TIE_BREAKS, ["shard"], slot=F.lit(1))
     release(points)
@@ -105,13 +106,15 @@ def write_shards(
     *,
     shards: int | None = None,
     target_bytes: int | None = None,
+    slack_for_copies: float = SLACK_FOR_COPIES,
 ) -> None:
     """Write the rows as Parquet under ``shard=<n>`` with their ``slot``, as :func:`assign_shards` places them.
 
     Every row keeps its own values, also where id and text are repeated. Columns with the two new names are replaced.
     """
     digest = _row_digest(documents).alias("digest")
-    places = assign_shards(documents, dimensions, shards=shards, target_bytes=target_bytes, carry=[digest])
+    sizing = {"shards": shards, "target_bytes": target_bytes, "slack_for_copies": slack_for_copies}
+    places = assign_shards(documents, dimensions, carry=[digest], **sizing)
     distinct = top_per_group(documents.select(digest, F.struct("*").alias("row")), ["digest"], ["digest"], 1)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     joined = join_lookup(places, distinct, ["digest"], "inner", spread_by=["shard", "slot"])

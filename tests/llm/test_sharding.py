@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -36,6 +37,35 @@ def test_the_median_is_weighted_by_bytes(spark):
     assert_rows(placed, [(1, 9, 0), (2, 1, 1), (3, 1, 1), (4, 3, 1), (5, 4, 1)])
 
 
+def test_the_tree_matches_a_plain_recursive_one(spark):
+    def extent(part: list[tuple], axis: int) -> float:
+        return max(row[axis] for row in part) - min(row[axis] for row in part)
+
+    def leaves(part: list[tuple], count: int) -> list[list[tuple]]:
+        if count == 1:
+            return [part]
+        axis = max((2, 3), key=lambda axis: extent(part, axis) / extent(rows, axis))
+        part = sorted(part, key=lambda row: row[axis])
+        sizes = list(accumulate((len(row[1]) + 1 for row in part), initial=0))
+        cut = min(range(len(sizes)), key=lambda cut: abs(sizes[cut] - sizes[-1] * (count // 2) / count))
+        return leaves(part[:cut], count // 2) + leaves(part[cut:], count - count // 2)
+
+    chance = random.Random(3)
+    rows = [(n, "x" * chance.randint(50, 400), chance.gauss(0, 1), chance.expovariate(0.01)) for n in range(500)]
+    points = table(spark, rows, "doc_id bigint, text string, x double, y double")
+    expected = [(row[0], shard) for shard, leaf in enumerate(leaves(rows, 7)) for row in leaf]
+    assert_rows(assign_shards(points, ["x", "y"], shards=7).select("doc_id", "shard"), expected)
+
+
+@pytest.mark.parametrize(("slack", "shards_with_copies"), [(0.09, 2), (0.11, 1)])
+def test_copies_are_parted_only_beyond_the_slack(spark, slack, shards_with_copies):
+    # The median lies in the middle of 20 copies, so going around them costs a tenth of a shard of 100 rows.
+    rows = [(n, "copy", 100) if 90 <= n < 110 else (n, f"{n:04d}", n) for n in range(200)]
+    documents = table(spark, rows, "doc_id bigint, text string, place int")
+    placed = assign_shards(documents, ["place"], shards=2, carry=["text"], slack_for_copies=slack)
+    assert len({row["shard"] for row in records(placed) if row["text"] == "copy"}) == shards_with_copies
+
+
 def test_hot_values_and_odd_metadata_are_balanced(spark, no_broadcast):
     chance = random.Random(1)
     scores = [None, math.nan, math.inf, -math.inf, 0.0, 0.5]
