@@ -9,7 +9,7 @@ so only one row per vector and list leaves a task, however many pairs there are.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +24,24 @@ from serpsmith.workspace import dropping_shuffle_files, materialize, release
 MIN_COSINE = 0.98
 
 _PAIRS_PER_STEP = 1 << 21
+_TRIAL_PAIRS = 1_000
+_FEWEST_BLOCK_ROWS = 64
+# Multiplying whole matrices takes about this many times less per pair than picking pairs out.
+_DENSE_ADVANTAGE = 50
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The defaults find over 99% of the links at a cosine of 0.98. Lower limits want more ``lists``."""
+    """The narrowest index to use. It is widened until it finds ``recall`` of trial pairs right at the cosine limit."""
 
     # A vector's nearest pivots that describe it, how many of them list it, and how many a candidate must share.
     nearest: int = 12
     lists: int = 4
     min_shared: int = 4
+    recall: float = 0.97
     # The pivots are a sample of about 4 * sqrt(rows) vectors, of at most this many numbers in all (32 MB).
     max_pivot_values: int = 1 << 23
-    # A longer list is cut into blocks of about this size, and each pair of blocks is a unit of work of its own.
+    # A longer list is cut into blocks of at most about this size, and each pair of blocks is a unit of work.
     block_rows: int = 1_000
 
 
@@ -64,7 +69,7 @@ def group_similar_vectors(
         distinct = valid.groupBy("digest", "label", "embedding").agg(
             F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
         )
-        nearest = _nearest_pivots(valid, min_cosine, index)
+        nearest, index = _fit(valid, min_cosine, index)
         nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "pivots": nearest}), "index")
         stars = materialize(_link_on_lists(nodes, min_cosine, index), "stars")
         linked = (
@@ -88,32 +93,63 @@ def group_similar_vectors(
     )
 
 
-def _nearest_pivots(vectors: DataFrame, min_cosine: float, index: PivotIndex) -> Column:
-    """Choose the pivots, and return the numbers of a vector's nearest ones, the nearest first."""
+def _fit(vectors: DataFrame, min_cosine: float, index: PivotIndex) -> tuple[Column, PivotIndex]:
+    """Choose the pivots. Returns the numbers of a vector's nearest ones in order, and the index that suits them."""
     rows, longest = vectors.select(F.count("*"), F.max(F.size("embedding"))).first()
     longest = longest or 1
     wanted = max(1, min(max(64, 4 * math.isqrt(rows)), index.max_pivot_values // longest))
     drawn = vectors.filter(F.pmod("digest.low", F.lit(max(1, rows // wanted))) == 0)
     sample = drawn.select("digest", "embedding").distinct().orderBy("digest").limit(wanted).toArrow()
     candidates = _unit_rows(sample["embedding"].combine_chunks(), longest) if len(sample) else np.eye(1, longest)
-    pivots = vectors.sparkSession.sparkContext.broadcast(_well_apart(candidates.astype(np.float32), min_cosine))
+    chosen = _well_apart(candidates.astype(np.float32), min_cosine)
+    index, pivots = _widened(index, chosen, min_cosine), vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def describe(embeddings: pa.Array) -> pa.Array:
         points = pivots.value
-        count, step, orders = min(index.nearest, len(points)), max(1, _PAIRS_PER_STEP // max(points.shape)), []
-        for start in range(0, len(embeddings), step):
-            distance = -_unit_rows(embeddings[start : start + step], longest).astype(np.float32) @ points.T
-            near = np.argpartition(distance, count - 1)[:, :count]
-            orders.append(np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(), 1))
-        flat = np.concatenate(orders).astype(np.int32).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, count, dtype=np.int32), flat)
+        step = max(1, _PAIRS_PER_STEP // max(points.shape))
+        parts = (_unit_rows(embeddings[start : start + step], longest) for start in range(0, len(embeddings), step))
+        orders = np.concatenate([_nearest(part.astype(np.float32) @ points.T, index.nearest) for part in parts])
+        offsets = np.arange(0, orders.size + 1, orders.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, orders.astype(np.int32).ravel())
 
-    return F.arrow_udf(describe, "array<int>")("embedding")
+    return F.arrow_udf(describe, "array<int>")("embedding"), index
+
+
+def _nearest(cosines: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's greatest values, the greatest first."""
+    near = np.argpartition(-cosines, min(count, cosines.shape[1]) - 1)[:, :count]
+    return np.take_along_axis(near, np.argsort(-np.take_along_axis(cosines, near, 1)), 1)
+
+
+def _widened(index: PivotIndex, pivots: np.ndarray, min_cosine: float) -> PivotIndex:
+    """More lists and fewer shared pivots, as closely packed vectors and low limits need.
+
+    A trial pair is a pivot, which then does not count as one, and a copy turned away from it by the limit's angle.
+    """
+    ones = pivots[: min(_TRIAL_PAIRS, 8 * _PAIRS_PER_STEP // len(pivots))]
+    aside = np.roll(ones, 1, axis=0) - np.roll(ones, 2, axis=0)
+    aside -= ones * (aside * ones).sum(axis=1, keepdims=True)
+    aside *= math.sqrt(1 - min_cosine**2) / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
+    orders = []
+    for side in (ones, min_cosine * ones + aside):
+        cosines = side @ pivots.T
+        np.fill_diagonal(cosines, -2)
+        orders.append(_nearest(cosines, index.nearest))
+    same = orders[0][:, :, None] == orders[1][:, None, :]
+
+    # Half of the allowed misses may be for too few shared pivots.
+    shared = int(np.quantile(same.sum(axis=(1, 2)), (1 - index.recall) / 2))
+    index = replace(index, min_shared=min(index.min_shared, max(1, shared)))
+    enough = same.sum(axis=(1, 2)) >= index.min_shared
+    for lists in range(index.lists, index.nearest):
+        if np.mean(enough & same[:, :lists, :lists].any(axis=(1, 2))) >= index.recall:
+            return replace(index, lists=lists)
+    return replace(index, lists=index.nearest)
 
 
 def _well_apart(candidates: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Drop pivots close to an earlier one. Near copies would see such pivots in an order that only noise decides."""
-    limit = math.cos(min(max(3 * math.acos(min_cosine), 0.1), math.pi / 3))
+    """Drop near copies of an earlier pivot. Their group would see such pivots in an order that only noise decides."""
+    limit = math.cos(min(max(1.25 * math.acos(min_cosine), 0.1), math.pi / 3))
     apart, step = np.ones(len(candidates), bool), max(1, _PAIRS_PER_STEP // len(candidates))
     for start in range(0, len(candidates), step):
         for position, cosines in enumerate(candidates[start : start + step] @ candidates.T, start):
@@ -166,13 +202,15 @@ def _link_blocks(members: pa.Table, min_cosine: float, index: PivotIndex) -> pa.
         shared = describes[local[ones]].sum(axis=1, dtype=np.int16)
         candidate = shared >= min(index.min_shared, pivots.shape[1])
         candidate &= ~lists_earlier[local[ones, : index.lists]].any(axis=1) & ((low != high) | (ones[:, None] < right))
-        rows, columns = candidate.any(axis=1), candidate.any(axis=0)
-        ones, others = ones[rows], right[columns]
-        linked = candidate[rows][:, columns] & (points[ones] @ points[others].T >= min_cosine)
-        links[ones] += linked @ copies[others]
-        links[others] += copies[ones] @ linked
-        one, other = np.nonzero(linked)
-        root = smallest_reachable(len(node), root[ones[one]], root[others[other]])[root]
+        one, other = np.nonzero(candidate)
+        if _DENSE_ADVANTAGE * len(one) > candidate.size:
+            cosines = (points[ones] @ points[right].T)[one, other]
+        else:
+            cosines = np.einsum("ij,ij->i", points[ones[one]], points[right[other]])
+        one, other = ones[one[cosines >= min_cosine]], right[other[cosines >= min_cosine]]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        root = smallest_reachable(len(node), root[one], root[other])[root]
     return pa.table({"node": node[links > 0], "target": node[root[links > 0]], "links": links[links > 0]})
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from serpsmith.llm import jobs
+from serpsmith.llm import embeddings, jobs
 from serpsmith.llm.embeddings import PivotIndex, group_similar_vectors
 from tests.helpers import assert_rows, records
 from tests.llm.corpus import component_members, save, table
@@ -51,6 +51,24 @@ def test_recall_just_above_the_limit(spark):
     assert len(dropped) > 0.99 * 2000
 
 
+def test_closely_packed_vectors_keep_short_lists_and_their_recall(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    centres = at_cosine(chance, np.tile(unit(chance.normal(size=64)), (4000, 1)), math.sqrt(0.9))
+    points = np.concatenate([centres, at_cosine(chance, centres[:1000], 0.9801)]).astype(np.float32)
+    longest, link = [], embeddings._link_on_lists
+
+    def measuring(nodes, min_cosine, index):
+        lists = nodes.selectExpr(f"explode(slice(pivots, 1, {index.lists})) AS pivot").groupBy("pivot").count()
+        longest.append(max(row["count"] for row in records(lists)))
+        return link(nodes, min_cosine, index)
+
+    monkeypatch.setattr(embeddings, "_link_on_lists", measuring)
+    found = records(group_similar_vectors(table(spark, [(*row, 0) for row in enumerate(points.tolist())], VECTORS)))
+    links = (unit(points.astype(float)) @ unit(points.astype(float)).T >= 0.98).sum(axis=1) - 1
+    assert all(row["n_links"] <= links[row["vec_id"]] for row in found)
+    assert sum(row["n_links"] for row in found) > 0.93 * links.sum() and longest[0] < len(points) / 10
+
+
 @pytest.mark.parametrize("block_rows", [1_000, 70])
 def test_a_huge_group_matches_brute_force(spark, no_broadcast, block_rows):
     chance = np.random.default_rng(2)
