@@ -8,51 +8,125 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from string import digits
+from typing import NamedTuple
 
-from serpsmith.llm.element_names import TITLE_TAGS, marks_furniture
-from serpsmith.llm.html_stream import PROSE_TAGS
-from serpsmith.llm.wrappers import SLOT, TEXTS_REMEMBERED, Term, dumps, generalise, loads, parse
+from serpsmith.llm.element_names import ADVERT_WORDS, COMMENT_WORDS, FURNITURE_TAGS, UNSEEN, furniture_words
+from serpsmith.llm.html_stream import HEADINGS, LAYOUT_TAGS, PROSE_TAGS
+from serpsmith.llm.wrappers import SLOT, TEXTS_REMEMBERED, TITLE_TAGS, Term, dumps, generalise, loads, parse
 
 # A box is taken for the article's if it has this share of the prose around it; with the headline, the lower share.
 _MAIN_SHARE, _HEADLINE_SHARE = 2 / 3, 1 / 5
 _LINK_SHARE = 0.8
 _PAGES_FOR_A_CONSTANT = 3
+# A longer heading says something by itself, even if nothing under it is kept.
+_LABEL_LENGTH = 40
 
 
-class Layout:
+class _Block(NamedTuple):
+    """A text, its ``rank`` if it is a heading, and whether that heading might be the template's."""
+
+    text: str
+    rank: int = 0
+    in_doubt: bool = False
+
+
+class Box:
     """What a wrapper's term is for, judged by the text that it has matched on all pages."""
 
-    def __init__(self, term: Term, in_article: bool = False, page: Layout | None = None) -> None:
-        self.term, self.tag = term, term.tag
-        page = page or self
-        self.length_per_page = _total_length(term) / min(term.seen, page.term.seen)
-        in_article = in_article or self.tag == "article"
-        self.parts = {child.key: Layout(child, in_article, page) for child in term.children}
-        inner = self.parts.values()
-
-        variety = len(term.checksums)
-        self.is_links = not inner and term.linked >= _LINK_SHARE * term.length
-        self.is_constant = variety == 1 and term.seen >= _PAGES_FOR_A_CONSTANT
-        self.has_title = self.tag in TITLE_TAGS or any(part.has_title for part in inner)
-        # A header inside an article is the article's own, and a box around title and most text is no sidebar.
-        is_frame = self.has_title and (in_article or 2 * self.length_per_page > page.length_per_page)
-        self.is_furniture = marks_furniture(self.tag, term.names) and not is_frame
+    def __init__(self, term: Term, parent: Box | None) -> None:
+        self.term, self.tag, self.parts = term, term.tag, {}
+        self.words = set(furniture_words(term.names))
+        self.in_article = self.tag == "article" or bool(parent and parent.in_article)
+        self.in_margin = self.tag in FURNITURE_TAGS - {"form"} or bool(parent and parent.in_margin)
+        self.is_links = not term.children and term.linked >= _LINK_SHARE * term.length
+        self.is_constant = len(term.checksums) == 1 and term.seen >= _PAGES_FOR_A_CONSTANT
+        self.is_furniture = self.leads = False
+
+    def of_children(self, element: Term) -> list[tuple[Term, Box]]:
+        """The children of a page's element, each with its box."""
+        known = self
+        if not all(child.key in self.parts for child in element.children):
+            known = Layout(generalise(loads(dumps(element))))
+        return [(child, known.parts[child.key]) for child in element.children]
 
+    def add_up(self) -> None:
+        """Sum up the parts, as far as they are not known to be furniture."""
+        term, inner = self.term, self.parts.values()
         content = [part for part in inner if not part.is_furniture]
-        self.variety = max([variety, *(part.variety for part in content)])
+        self.length = term.length + sum(part.length for part in inner)
+        self.leads = self.leads or any(part.leads for part in inner)
+        self.has_title = self.tag in TITLE_TAGS or any(part.has_title for part in inner)
+        self.variety = max([len(term.checksums), *(part.variety for part in content)])
         is_headline = self.tag == "h1" and not all(part.is_constant for part in inner)
         self.has_headline = is_headline or any(part.has_headline for part in content)
+        # Running text repeats in a box, unless that holds just a headline and its teaser.
+        self.has_body = any(part.term.group or part.has_body for part in content)
+
         # Text that is the same on many pages counts once.
-        new_share = 1 if variety == TEXTS_REMEMBERED else min(1, variety / term.seen)
+        new_share = 1 if len(term.checksums) == TEXTS_REMEMBERED else min(1, len(term.checksums) / term.seen)
         self.prose = (term.length - term.linked) * new_share + sum(part.prose for part in content)
-
-    def of_children(self, element: Term) -> list[tuple[Term, Layout]]:
-        """The children of a page's element that are no furniture, each with its layout."""
-        known = self
-        if not all(child.key in self.parts for child in element.children):
-            known = Layout(generalise(loads(dumps(element))))
-        paired = [(child, known.parts[child.key]) for child in element.children]
-        return [(child, part) for child, part in paired if not part.is_furniture]
+        self.unlinked = term.length - term.linked + sum(part.unlinked for part in content)
+        is_heading, is_paragraph = self.tag in HEADINGS, self.tag in PROSE_TAGS - HEADINGS
+        self.in_headings = self.length if is_heading else sum(part.in_headings for part in inner)
+        self.in_paragraphs = self.unlinked if is_paragraph else sum(part.in_paragraphs for part in content)
+        self.in_repeated_boxes = sum(
+            part.length if part.term.group and part.tag in LAYOUT_TAGS - {"section"} else part.in_repeated_boxes
+            for part in inner
+        )
+
+
+class Layout(Box):
+    """The box of a whole page, in which it is settled what is furniture.
+
+    Tags such as ``nav`` say so themselves. Adverts and readers' comments are ever different prose like the article, so
+    their names have to. Any other name is a hint, which the wrapper must bear out. The frame around the article is
+    never furniture, whatever it is called.
+    """
+
+    def __init__(self, term: Term) -> None:
+        super().__init__(term, None)
+        boxes: list[Box] = [self]
+        waiting: list[tuple[Box, Term]] = [(self, child) for child in reversed(term.children)]
+        while waiting:
+            parent, child = waiting.pop()
+            boxes.append(parent.parts.setdefault(child.key, Box(child, parent)))
+            waiting += [(boxes[-1], inner) for inner in reversed(child.children)]
+        # Any heading may be some page's first, up to one that all pages have.
+        for heading in (box for box in boxes if box.tag in HEADINGS and not box.in_margin):
+            heading.leads = True
+            if heading.term.seen >= term.seen:
+                break
+
+        for is_furniture in (lambda box: False), self._is_marked, self._is_borne_out:
+            for box in reversed(boxes):
+                box.add_up()
+                box.is_furniture = box.is_furniture or is_furniture(box)
+
+    def _is_marked(self, box: Box) -> bool:
+        is_thread = 2 * box.in_repeated_boxes > box.length or sum(" :" in key for key in box.parts) > 1
+        is_comments = bool(box.words & COMMENT_WORDS) or is_thread and "discussion" in box.words
+        is_named = box.tag not in HEADINGS and (is_comments or bool(box.words & ADVERT_WORDS))
+        is_frame = self._is_frame(box, by_any_heading=not (is_comments and (is_thread or box.tag == "article")))
+        return UNSEEN in box.words or (box.tag in FURNITURE_TAGS or is_named) and not is_frame
+
+    def _is_borne_out(self, box: Box) -> bool:
+        """Whether a box with a hint neither holds most of the prose nor is a section with paragraphs of its own."""
+        if not box.words or box.tag in HEADINGS or self._is_frame(box) or self._holds_most(box, "prose"):
+            return False
+        is_fixed = box.variety == 1 and min(box.term.seen, self.variety) >= _PAGES_FOR_A_CONSTANT
+        is_section = box.tag == "section" or box.in_headings > 0
+        return is_fixed or not is_section or 2 * box.in_paragraphs <= box.length - box.in_headings
+
+    def _is_frame(self, box: Box, by_any_heading: bool = True) -> bool:
+        """A header inside an article is the article's own, and a box around title and most text is no sidebar."""
+        holds_most = self._holds_most(box, "length")
+        if box.has_title and (box.in_article or holds_most):
+            return True
+        return by_any_heading and (box.leads and holds_most or box.tag == "article" and box.in_headings > 0)
+
+    def _holds_most(self, box: Box, measure: str) -> bool:
+        pages = self.term.seen
+        return 2 * getattr(box, measure) / min(box.term.seen, pages) > getattr(self, measure) / pages
 
 
 def main_text(markup: str, layout: Layout | None = None) -> str:
@@ -61,61 +135,87 @@ def main_text(markup: str, layout: Layout | None = None) -> str:
     parts = _article_parts(page, layout or Layout(Term(page.key)))
     # On a host with too few different articles, the article itself would look like part of the template.
     varied = max(part.variety for _, part in parts) >= _PAGES_FOR_A_CONSTANT
-    pages = layout.term.seen if layout and varied else None
-    return "\n\n".join(block for element, part in parts for block in _blocks(element, part, pages))
-
-
-def _article_parts(element: Term, layout: Layout) -> list[tuple[Term, Layout]]:
-    """Go down while one box holds most of the prose. All from a headline up to that box is taken along."""
-    children = layout.of_children(element)
-    weights = [part.prose / part.term.seen for _, part in children]
+    return "\n\n".join(_without_stray_headings(list(_blocks(parts, layout.term.seen if layout and varied else None))))
+
+
+def _article_parts(element: Term, box: Box) -> list[tuple[Term, Box]]:
+    """Go down while one box holds most of the prose. All between a headline and that box is taken along."""
+    before, after = [], []
+    while box.tag != "article":
+        children = [(child, part) for child, part in box.of_children(element) if not part.is_furniture]
+        parts = [part for _, part in children]
+        titled = [at for at, part in enumerate(parts) if part.has_headline]
+        titled += [at for at, part in enumerate(parts) if part.leads and part.tag in HEADINGS]
+        main = _main_part(parts, titled[0] if titled else None)
+        if main is None:
+            break
+        if titled:
+            before += children[titled[0] : main]
+            after = children[main + 1 : titled[0] + 1] + after if parts[main].words else after
+        element, box = children[main]
+    return [*before, (element, box), *after]
+
+
+def _main_part(parts: list[Box], headline: int | None) -> int | None:
+    """The place of the box that holds the article, or none if the article is spread over these parts."""
+    weights = [part.prose / part.term.seen for part in parts]
     total = sum(weights)
-    if layout.tag == "article" or not total:
-        return [(element, layout)]
-
-    headline = next((at for at, (_, part) in enumerate(children) if part.has_headline), None)
-    boxes = [at for at, (_, part) in enumerate(children) if part.tag != SLOT and part.tag not in PROSE_TAGS]
-    named = [at for at in boxes if children[at][1].tag in ("article", "main") and weights[at]]
+    boxes = [at for at, part in enumerate(parts) if part.tag != SLOT and part.tag not in PROSE_TAGS and weights[at]]
+    named = [at for at in boxes if parts[at].tag in ("article", "main")]
     if headline in named:
-        main = headline
-    elif named and weights[heaviest := max(named, key=weights.__getitem__)] >= _HEADLINE_SHARE * total:
-        main = heaviest
-    elif headline in boxes and weights[headline] >= _HEADLINE_SHARE * total and _has_body(children[headline][1]):
+        return headline
+    if named and weights[heaviest := max(named, key=weights.__getitem__)] >= _HEADLINE_SHARE * total:
+        return heaviest
+    if headline in boxes and weights[headline] >= _HEADLINE_SHARE * total and parts[headline].has_body:
         main = headline
     else:
         main = next((at for at in boxes if weights[at] >= _MAIN_SHARE * total), None)
-
-    siblings = [part for at, (_, part) in enumerate(children) if at != main]
-    if main is None or main not in named and any(_continues(children[main][1], part) for part in siblings):
-        return [(element, layout)]
-    return children[main if headline is None else headline : main] + _article_parts(*children[main])
+    is_spread = main is None or any(_continues(parts[main], part) for at, part in enumerate(parts) if at != main)
+    return None if is_spread else main
 
 
-def _has_body(layout: Layout) -> bool:
-    """Whether running text repeats in the box, which a box around just a headline and its teaser lacks."""
-    return any(not part.is_furniture and (part.term.group or _has_body(part)) for part in layout.parts.values())
-
-
-def _continues(main: Layout, sibling: Layout) -> bool:
+def _continues(main: Box, sibling: Box) -> bool:
     """Whether the sibling is more of the same, or a bare paragraph, so that the box is just a part of the article."""
     if sibling.term.key == "p":
         return not all(part.is_constant for part in sibling.parts.values())
+    if sibling.tag == main.tag == "section" and not main.has_headline:
+        return sibling.in_paragraphs > 0
     # It takes a few pages or a headline to tell boxes apart that differ only in their number.
     in_doubt = main.term.seen < _PAGES_FOR_A_CONSTANT and not main.has_headline
     return sibling is main or in_doubt and sibling.term.key.rstrip(digits) == main.term.key.rstrip(digits)
 
 
-def _blocks(element: Term, layout: Layout, pages: int | None, named: bool = False) -> Iterator[str]:
-    """The texts in an element, without link bars and, if the host's ``pages`` are given, the template's own words."""
-    if element.key == SLOT:
-        if not (pages and layout.is_constant and (named or 2 * layout.term.seen > pages)) and not layout.is_links:
-            yield element.text
-    elif layout.tag == "h1":
-        yield from (child.text for child in element.children if child.text)
-    else:
-        for child, part in layout.of_children(element):
-            yield from _blocks(child, part, pages, named or bool(child.names))
-
-
-def _total_length(term: Term) -> int:
-    return term.length + sum(map(_total_length, term.children))
+def _blocks(parts: list[tuple[Term, Box]], pages: int | None) -> Iterator[_Block]:
+    """Each text in the parts. An empty one stands for furniture, a link bar or the template's own words.
+
+    Those words are known only if the host's number of ``pages`` is given.
+    """
+    waiting = [(element, box, box, False) for element, box in reversed(parts)]
+    while waiting:
+        element, box, parent, named = waiting.pop()
+        if box.is_furniture:
+            yield _Block("")
+        elif element.key == SLOT:
+            is_foreign = box.is_links or bool(pages and box.is_constant and (named or 2 * box.term.seen > pages))
+            if parent.tag in HEADINGS:
+                yield _Block(element.text, int(parent.tag[1]), is_foreign or bool(parent.words))
+            else:
+                yield _Block("" if is_foreign else element.text)
+        else:
+            children = reversed(box.of_children(element))
+            waiting += [(child, part, box, named or bool(child.names)) for child, part in children]
+
+
+def _without_stray_headings(blocks: list[_Block]) -> list[str]:
+    """The texts without the labels of what was left out. A heading in doubt must have text right after it."""
+    kept, next_is_kept = [], False
+    # What lies under a heading of each rank at this place: kept blocks, dropped ones, both or nothing.
+    under: dict[int, set[bool]] = {rank: set() for rank in range(1, 7)}
+    for place, (text, rank, in_doubt) in reversed(list(enumerate(blocks))):
+        labels_nothing = rank and under[rank] == {False} and len(text) <= _LABEL_LENGTH
+        is_stray = rank > 1 and (not next_is_kept if in_doubt else labels_nothing)
+        if next_is_kept := bool(text) and not (is_stray and (place > 0 or in_doubt and not kept)):
+            kept.append(text)
+        for level, found in under.items():
+            under[level] = set() if 0 < rank <= level else found | {next_is_kept}
+    return kept[::-1]

@@ -11,20 +11,22 @@ from string import digits
 
 Vocabulary = dict[str, float]
 
-# Tags, and words in ids, classes and roles, by which templates mark what is not the article.
+# Tags by which templates mark what is not the article, and the name given to any element that no reader sees.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-FURNITURE_WORDS = frozenset(
+UNSEEN = "!unseen"
+# Words in ids, classes and roles that mark adverts, that mark readers' comments, and that hint at other furniture.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
+_HINTS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead topbar footer "
-    "contentinfo sidebar aside complementary widget related recommended share sharing social ad ads advert adverts "
-    "advertisement advertising banner sponsor sponsored promo notice cookie cookies consent alert popup modal dialog "
-    "newsletter subscribe signup login comment comments reply replies discussion hidden".split()
+    "contentinfo sidebar aside complementary widget related recommended share sharing social banner notice cookie "
+    "cookies consent alert popup modal dialog newsletter subscribe signup login discussion hidden".split()
 )
-# Tags by which a marked box may turn out to be the frame around the article.
-TITLE_TAGS = frozenset({"h1", "main"})
+_FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | _HINTS | {UNSEEN}
 
 
-def marks_furniture(tag: str, names: Iterable[str]) -> bool:
-    return tag in FURNITURE_TAGS or bool(_furniture_words(names))
+def furniture_words(names: Iterable[str]) -> list[str]:
+    return [stem for name in names for word in name.split() if (stem := word.rstrip(digits)) in _FURNITURE_WORDS]
 
 
 def vocabulary_entries(names: tuple[str, ...]) -> tuple[str, ...]:
@@ -44,8 +46,4 @@ def template_names(names: tuple[str, ...], vocabulary: Vocabulary | None) -> tup
     kept = [name for name in recurring if 2 * vocabulary[name] > 1]
     if recurring and not kept:
         kept = [max(recurring, key=vocabulary.get)]
-    return tuple(kept if _furniture_words(kept) else kept + _furniture_words(names)[:1])
-
-
-def _furniture_words(names: Iterable[str]) -> list[str]:
-    return [stem for name in names for word in name.split() if (stem := word.rstrip(digits)) in FURNITURE_WORDS]
+    return tuple(kept if furniture_words(kept) else kept + furniture_words(names)[:1])

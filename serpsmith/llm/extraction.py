@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``wrappers`` default to those inferred from these pages. A page, or part of one, that no wrapper knows is
     judged by itself. Null HTML, and HTML without an article, give an empty text; broken HTML is read as far as it
-    goes, and no page is too long. URLs that are null or have no host count as one host. Repeated rows stay
+    goes, and no page is too long or too deep. URLs that are null or have no host count as one host. Repeated rows stay
     repeated, and a host with nothing but copies still gets its article. A ``text`` column is replaced, and all
     others stay. An empty table gives no rows.
     """

@@ -6,7 +6,7 @@ import html
 import re
 from collections.abc import Iterator
 
-from serpsmith.llm.element_names import TITLE_TAGS, marks_furniture
+from serpsmith.llm.element_names import ADVERT_WORDS, UNSEEN, furniture_words
 
 OPEN, TEXT, CLOSE = range(3)
 
@@ -28,10 +28,10 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Templates are walked by recursion. From the first depth on only furniture and the article's landmarks nest, while
-# other elements just separate blocks of text. From the second on, furniture stands beside the box that it is in.
-_PLAIN_DEPTH, _MAX_DEPTH = 60, 120
-_LANDMARKS = TITLE_TAGS | {"article"}
+# Elements that cannot hold an advert within a text: those without content, and those around the whole page.
+_NEVER_MUTED = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
+_MUTING_WORDS = ADVERT_WORDS | {UNSEEN}
+_MAY_MUTE = re.compile("id|class|role|style", re.IGNORECASE)
 
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS
 _ENDED_BY_ANY = HEADINGS | {"p"}
@@ -57,32 +57,12 @@ def block_stream(markup: str) -> Iterator[tuple[int, str, object]]:
 
     ``names`` are the element's id, classes and roles, each as its words. A text is one block: decoded,
     trimmed, and with one space for any white space or line break. Omitted end tags are supplied and stray ones
-    are ignored, so every string is accepted.
+    are ignored, so every string is accepted. An advert or hidden element within a text is left out of it.
     """
-    shown, is_shown = [], []
-    for event in _balanced_stream(markup):
-        kind, tag, names = event
-        if kind == TEXT:
-            yield event
-        elif kind == OPEN:
-            has_room = len(shown) < (_MAX_DEPTH if tag in _LANDMARKS else _PLAIN_DEPTH)
-            is_shown.append(has_room or marks_furniture(tag, names))
-            if is_shown[-1]:
-                if len(shown) >= _MAX_DEPTH:
-                    yield CLOSE, shown[-1][1], None
-                shown.append(event)
-                yield event
-        elif is_shown.pop():
-            shown.pop()
-            yield event
-            if len(shown) >= _MAX_DEPTH:
-                yield shown[-1]
-
-
-def _balanced_stream(markup: str) -> Iterator[tuple[int, str, object]]:
-    """The stream with every block element, however deep."""
     parts = _MARKUP.split(markup)
     stack, pieces, linked, in_link, open_count = [], [], [], False, dict.fromkeys(_BLOCK_TAGS, 0)
+    # The tag of the element that is being left out, how many of that tag are open, and the blocks around it.
+    muted_tag, muted, muted_depth = "", 0, 0
 
     def close() -> tuple[int, str, None]:
         open_count[stack[-1]] -= 1
@@ -90,11 +70,16 @@ def _balanced_stream(markup: str) -> Iterator[tuple[int, str, object]]:
 
     tags = zip([*parts[2::5], "/"], [*parts[3::5], "hr"], [*parts[4::5], ""])
     for text, (closing, tag, attributes) in zip(parts[::5], tags):
-        if text:
+        muted = muted if len(stack) >= muted_depth else 0
+        if text and not muted:
             pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if in_link:
                 linked.append(pieces[-1])
         tag = (tag or "").lower()
+        if muted:
+            muted += (tag == muted_tag) * (-1 if closing else 1)
+        elif attributes and tag not in _BLOCK_TAGS and not closing and _is_muted(tag, attributes):
+            muted_tag, muted, muted_depth = tag, 1, len(stack)
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
@@ -112,6 +97,7 @@ def _balanced_stream(markup: str) -> Iterator[tuple[int, str, object]]:
                 continue
             while stack and (stack[-1] in _ENDED_BY_ANY or stack[-1] in _ENDED_BY.get(tag, ())):
                 yield close()
+            muted = muted if len(stack) >= muted_depth else 0
             stack.append(tag)
             open_count[tag] += 1
             yield OPEN, tag, _names(attributes) if attributes else ()
@@ -119,6 +105,12 @@ def _balanced_stream(markup: str) -> Iterator[tuple[int, str, object]]:
         yield close()
 
 
+def _is_muted(tag: str, attributes: str) -> bool:
+    if tag in _NEVER_MUTED or attributes.endswith("/") or not _MAY_MUTE.search(attributes):
+        return False
+    return not _MUTING_WORDS.isdisjoint(furniture_words(_names(attributes)))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     names = []
     for name, *quoted in _ATTRIBUTE.findall(attributes):
@@ -126,5 +118,5 @@ def _names(attributes: str) -> tuple[str, ...]:
         if name in ("id", "class", "role"):
             names += (" ".join(_NAME_WORD.findall(one)).lower() for one in value.split())
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
-            names.append("hidden")
+            names.insert(0, UNSEEN)
     return tuple(dict.fromkeys(filter(None, names)))

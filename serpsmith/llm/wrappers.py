@@ -3,20 +3,24 @@
 A page is the expression that matches only itself. Aligning two expressions gives one that matches what either
 did: differing texts become a variable slot, a part that only one has becomes optional, and a part that recurs
 becomes a repeated group. As tags are balanced, an expression is kept as a tree. Every term also sums up the text
-that it has matched, and those sums do not depend on the order in which pages are aligned.
+that it has matched, and those sums do not depend on the order in which pages are aligned. No walk recurses, so a
+page may nest to any depth.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-from serpsmith.llm.element_names import TITLE_TAGS, Vocabulary, template_names
+from serpsmith.llm.element_names import Vocabulary, template_names
 from serpsmith.llm.html_stream import CLOSE, LAYOUT_TAGS, OPEN, block_stream
 
 SLOT = "#text"
+# Tags by which a box may turn out to be the frame around the article.
+TITLE_TAGS = frozenset({"h1", "main"})
 # A slot remembers this many different texts, by their smallest checksums.
 TEXTS_REMEMBERED = 4
 
@@ -47,6 +51,9 @@ class Term:
         return self.key.split(" ")[1:]
 
 
+_Pairs = deque[tuple[Term, Term]]
+
+
 def parse(markup: str, vocabulary: Vocabulary | None = None) -> Term:
     """The page as an expression without any optional or repeated part, keyed by the names of its template."""
     stack = [Term("page")]
@@ -64,79 +71,106 @@ def parse(markup: str, vocabulary: Vocabulary | None = None) -> Term:
 
 def generalise(term: Term) -> Term:
     """Turn what recurs within one page into repeated groups, in place."""
-    if term.children:
-        term.children = _fold_repeats([generalise(child) for child in term.children])
+    waiting: _Pairs = deque()
+    for each in reversed(_all_terms(term)):
+        if len(each.children) > 1:
+            each.children = _fold_repeats(each.children, waiting)
+            _align_waiting(waiting)
     return term
 
 
 def align(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` to match ``other`` too, which has the same key. Parts of ``other`` move into it."""
-    if wrapper.cut or other.cut:
-        wrapper, other = _cut(wrapper), _cut(other)
-    _add_up(wrapper, other)
-    wrapper.seen += other.seen
-    ours, theirs = wrapper.children, other.children
-    our_keys, their_keys = [term.key for term in ours], [term.key for term in theirs]
-    if our_keys == their_keys:
-        for one, another in zip(ours, theirs):
-            _align_siblings(one, another)
-        return wrapper
-
-    merged, matcher = [], SequenceMatcher(None, our_keys, their_keys, autojunk=False)
-    for verdict, start, stop, their_start, their_stop in matcher.get_opcodes():
-        if verdict == "equal":
-            merged += map(_align_siblings, ours[start:stop], theirs[their_start:their_stop])
-        else:
-            for term in ours[start:stop] + theirs[their_start:their_stop]:
-                term.optional = True
-                merged.append(term)
-    wrapper.children = _fold_repeats(_close_groups(merged))
+    _align_waiting(deque([(wrapper, other)]))
     return wrapper
 
 
 def limit_size(wrapper: Term, most_terms: int) -> Term:
     """Cut the largest branches until at most ``most_terms`` terms are left, or no branch without a title is."""
-    excess = _size(wrapper) - most_terms
-    for branch in sorted(_untitled_branches(wrapper), key=_size, reverse=True):
+    terms, titled, sizes = _all_terms(wrapper), {wrapper}, {}
+    for term in reversed(terms):
+        sizes[term] = 1 + sum(map(sizes.get, term.children))
+        if term.tag in TITLE_TAGS or not titled.isdisjoint(term.children):
+            titled.add(term)
+    excess = len(terms) - most_terms
+    branches = [child for term in terms if term in titled for child in term.children if child not in titled]
+    for branch in sorted(branches, key=sizes.get, reverse=True):
         if excess > 0 and branch.children:
-            excess -= _size(branch) - 1
+            excess -= sizes[branch] - 1
             _cut(branch)
     return wrapper
 
 
-def to_pattern(term: Term) -> str:
+def to_pattern(wrapper: Term) -> str:
     """The expression in the usual notation, with ``#text`` for a slot and ``.*`` where it was cut."""
-    if term.key == SLOT:
-        return SLOT
-    inner = ".*" if term.cut else ""
-    for child, following in zip(term.children, [*term.children[1:], None]):
-        inner += "(" * (child.group == 1) + (f"({to_pattern(child)})?" if child.optional else to_pattern(child))
-        inner += ")+" * (child.group > 0 and (following is None or following.group < 2))
-    return f"<{term.key}>{inner}</{term.tag}>"
+    written, waiting = [], [wrapper]
+    while waiting:
+        term = waiting.pop()
+        if isinstance(term, str) or term.key == SLOT:
+            written.append(term if isinstance(term, str) else SLOT)
+            continue
+        pieces = [f"<{term.key}>" + ".*" * term.cut]
+        for child, following in zip(term.children, [*term.children[1:], None]):
+            ends_group = child.group > 0 and (following is None or following.group < 2)
+            pieces += ["(" * ((child.group == 1) + child.optional), child, ")?" * child.optional + ")+" * ends_group]
+        waiting += [f"</{term.tag}>", *reversed(pieces)]
+    return "".join(written)
 
 
 def dumps(wrapper: Term) -> str:
+    """JSON that lists the terms level by level, each with the number of its children."""
+
     def plain(term: Term) -> list:
         numbers = term.optional, term.group, term.cut, term.seen, term.length, term.linked
-        return [term.key, *map(int, numbers), term.checksums, list(map(plain, term.children))]
+        return [term.key, *map(int, numbers), term.checksums, len(term.children)]
 
-    return json.dumps({"terms": plain(wrapper), "vocabulary": wrapper.vocabulary}, separators=(",", ":"))
+    terms = list(map(plain, _all_terms(wrapper)))
+    return json.dumps({"terms": terms, "vocabulary": wrapper.vocabulary}, separators=(",", ":"))
 
 
 def loads(stored: str) -> Term:
-    def build(fields: list) -> Term:
-        term = Term(fields[0])
-        term.optional, term.group, term.cut, term.seen, term.length, term.linked, term.checksums = fields[1:-1]
-        term.children = list(map(build, fields[-1]))
-        return term
-
-    plain = json.loads(stored)
-    # A wrapper that was stored as its bare terms is keyed by all names.
-    if isinstance(plain, list):
-        return build(plain)
-    wrapper = build(plain["terms"])
-    wrapper.vocabulary = plain["vocabulary"]
-    return wrapper
+    plain, first_child = json.loads(stored), 1
+    terms = [Term(fields[0]) for fields in plain["terms"]]
+    for term, (_, *numbers, count) in zip(terms, plain["terms"]):
+        term.optional, term.group, term.cut, term.seen, term.length, term.linked, term.checksums = numbers
+        term.children, first_child = terms[first_child : first_child + count], first_child + count
+    terms[0].vocabulary = plain["vocabulary"]
+    return terms[0]
+
+
+def _all_terms(top: Term) -> list[Term]:
+    """The term and all inside it, level by level."""
+    terms = [top]
+    for term in terms:
+        terms += term.children
+    return terms
+
+
+def _align_waiting(waiting: _Pairs) -> None:
+    """Align the pairs in turn. Those among their children wait until then, so a term is whole before it moves."""
+    while waiting:
+        wrapper, other = waiting.popleft()
+        if wrapper.cut or other.cut:
+            wrapper, other = _cut(wrapper), _cut(other)
+        _add_up(wrapper, other)
+        wrapper.seen += other.seen
+        ours, theirs = wrapper.children, other.children
+        our_keys, their_keys = [term.key for term in ours], [term.key for term in theirs]
+        if our_keys == their_keys:
+            for pair in zip(ours, theirs):
+                _align_siblings(*pair, waiting)
+            continue
+
+        merged, matcher = [], SequenceMatcher(None, our_keys, their_keys, autojunk=False)
+        for verdict, start, stop, their_start, their_stop in matcher.get_opcodes():
+            our_part, their_part = ours[start:stop], theirs[their_start:their_stop]
+            if verdict == "equal":
+                merged += [_align_siblings(*pair, waiting) for pair in zip(our_part, their_part)]
+            else:
+                for term in our_part + their_part:
+                    term.optional = True
+                    merged.append(term)
+        wrapper.children = _fold_repeats(_close_groups(merged), waiting)
 
 
 def _with_numbered_boxes(element: Term) -> Term:
@@ -150,9 +184,10 @@ def _with_numbered_boxes(element: Term) -> Term:
     return element
 
 
-def _align_siblings(one: Term, other: Term) -> Term:
+def _align_siblings(one: Term, other: Term, waiting: _Pairs) -> Term:
     one.optional, one.group = one.optional or other.optional, max(one.group, other.group)
-    return align(one, other)
+    waiting.append((one, other))
+    return one
 
 
 def _close_groups(terms: list[Term]) -> list[Term]:
@@ -165,7 +200,7 @@ def _close_groups(terms: list[Term]) -> list[Term]:
     return terms
 
 
-def _fold_repeats(terms: list[Term]) -> list[Term]:
+def _fold_repeats(terms: list[Term], waiting: _Pairs) -> list[Term]:
     """Make each stretch from a key's first to its last occurrence one repeated group that has every key once."""
     last = {term.key: position for position, term in enumerate(terms)}
     if len(last) == len(terms):
@@ -177,7 +212,7 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
             stop, reach = stop + 1, max(reach, last[terms[stop].key])
         stretch, start, members = terms[start:stop], stop, {}
         for term in stretch:
-            members[term.key] = _align_siblings(members[term.key], term) if term.key in members else term
+            members[term.key] = _align_siblings(members[term.key], term, waiting) if term.key in members else term
         if len(members) < len(stretch):
             regular = [term.key for term in stretch] == list(members) * (len(stretch) // len(members))
             for position, member in enumerate(members.values()):
@@ -192,21 +227,8 @@ def _add_up(total: Term, part: Term) -> None:
         total.checksums = sorted({*total.checksums, *part.checksums})[:TEXTS_REMEMBERED]
 
 
-def _size(term: Term) -> int:
-    return 1 + sum(map(_size, term.children))
-
-
-def _has_title(term: Term) -> bool:
-    return term.tag in TITLE_TAGS or any(map(_has_title, term.children))
-
-
-def _untitled_branches(term: Term) -> Iterator[Term]:
-    for child in term.children:
-        yield from _untitled_branches(child) if _has_title(child) else [child]
-
-
 def _cut(term: Term) -> Term:
-    for child in term.children:
-        _add_up(term, _cut(child))
+    for inner in _all_terms(term)[1:]:
+        _add_up(term, inner)
     term.children, term.cut = [], True
     return term

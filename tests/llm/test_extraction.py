@@ -39,6 +39,31 @@ TEMPLATES = {
     "table": """<FORM><TABLE><TR><TD COLSPAN=2>{links}<TR><TD>{teaser}<TD><H1>{title}</H1>{first}{rest}
         <TR><TD>{notice}</TABLE></FORM>""",
 }
+# Articles whose own parts look like furniture. Each must give its title and all three paragraphs under its headings.
+PARTS = "<p>{0}</p><h2>{1}</h2><p>{2}</p><p>{3}</p>"
+MISLEADING = {
+    "a named section": "<article><h1>{title}</h1><p>{0}<section id=discussion><h2>{1}</h2><p>{2}</section><p>{3}",
+    "no heading": "<article><h1>{title}</h1><p>{0}<h2>{1}</h2><section id=related-work><p>{2}</section><p>{3}",
+    "a heading's slug": "<article><h1>{title}</h1><p>{0}<h2 id=social-impact-of-advertising>{1}</h2><p>{2}<p>{3}",
+    "a tag's slug": f"<article class='post tag-social tag-ads'><h2>{{title}}</h2>{PARTS}</article>",
+    "a frame": f"<div class='page has-sidebar'><article><h2>{{title}}</h2>{PARTS}</article></div>",
+    "a form around the page": f"<form><h2>{{title}}</h2><div class=body>{PARTS}</div></form>",
+    "a page builder": f"<h1>{{title}}</h1><div class=builder-widget-container>{PARTS}</div>",
+    "a linked heading": "<article><h1>{title}</h1><p>{0}<h2><a href=#part>{1}</a></h2><p>{2}<p>{3}",
+    "inline adverts": """<article><h1>{title}</h1><p>{0} <ins class=advert>{other}<ins>!</ins>!</ins><h2>{1}</h2>
+        <ins class=advert><div>{other}</div></ins><p>{2}<span hidden>{other}<p><img class=ad><i class=comment>{3}""",
+    "true furniture": f"""<article><h1>{{title}}</h1>{PARTS}<h3>Further reading</h3><ul><li><a href=/>{{other}}</a></ul>
+        <div class=related><h3>More</h3><p><a href=/>{{other}}</a></div><div class=share>{{other}}</div>
+        <div id=discussion><h2>Readers say</h2><div class=post><p>{{other}}</div><div class=post><p>{{0}}</div>""",
+}
+
+
+def misleading_page(chance: random.Random, template: str, heading: str | None = None) -> tuple[str, str]:
+    title, other, *blocks = (prose(chance, count) for count in (5, 12, 60, 3, 40, 50))
+    blocks[1] = heading or blocks[1]
+    body = template.format(*blocks, title=title, other=other)
+    page = f"<header><h1>The Site</h1><nav><a href=/>Home</a></nav></header><div>{body}</div><footer>{other}</footer>"
+    return page, "\n\n".join([title, *blocks])
 
 
 def made_page(chance: random.Random, template: str) -> tuple[str, str]:
@@ -94,6 +119,32 @@ def test_articles_come_back_from_their_templates(template):
     assert [main_text(page, layout) for page in pages] == list(pages.values())
 
 
+@pytest.mark.parametrize("count", [1, 2, 30])
+@pytest.mark.parametrize("heading", [None, "Ingredients"])
+@pytest.mark.parametrize("template", MISLEADING)
+def test_a_name_alone_costs_no_part_of_the_article(template, heading, count):
+    chance = random.Random(9)
+    pages = dict(misleading_page(chance, MISLEADING[template], heading) for _ in range(count))
+    layout = Layout(wrapper_of(*pages))
+    assert [main_text(page, layout) for page in pages] == list(pages.values())
+
+
+def test_misleading_names_on_large_hosts_and_on_one_that_mixes_them(spark):
+    chance, templates = random.Random(10), list(MISLEADING.values())
+    hosts = [*enumerate(templates)] * 300 + [(0, templates[0])] * 4_700 + [("mixed", one) for one in templates] * 30
+    made = [(n, f"http://{host}.example", *misleading_page(chance, one)) for n, (host, one) in enumerate(hosts)]
+    texts = extract_main_text(table(spark, [row[:3] for row in made], PAGES))
+    assert_rows(texts, [(n, url, text) for n, url, _, text in made])
+
+
+@pytest.mark.parametrize("depth", [10, 61, 121, 3_000])
+def test_unmarked_boxes_are_told_apart_at_any_depth(depth):
+    chance = random.Random(1)
+    pages = dict(made_page(chance, "<div>" * depth + TEMPLATES["meaningless names"]) for _ in range(6))
+    layout = Layout(loads(dumps(wrapper_of(*pages))))
+    assert [main_text(page, layout) for page in pages] == list(pages.values())
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
