@@ -14,14 +14,14 @@ Only chats too long for one part travel twice, by message and then by part, so t
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serpsmith.llm.json_schema import schema_depth, schema_keywords, violations
 from serpsmith.operators.ordering import top_per_group, with_running_totals
-from serpsmith.operators.skew import hot_keys, split_hot
+from serpsmith.operators.skew import hot_keys, join_lookup, split_hot
 from serpsmith.workspace import dropping_shuffle_files, materialize, materialize_measured, release
 
 CALL, RESULT = "tool_call", "tool_result"
@@ -29,6 +29,9 @@ MESSAGES_PER_PART = 1_000
 
 _LAST, _FIRST = (1 << 63) - 1, -(1 << 63)
 _MESSAGE, _CALL = ["chat", "place"], ["chat", "call_id"]
+# A JSON string, or else a number. A variant holds one with an exponent or over 38 digits only as a double.
+_STRING_OR_NUMBER = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|([0-9][0-9.eE+-]*+)'
+_AS_DOUBLE = r"[0-9][eE]|[0-9.]{39}"
 
 
 def format_chats(
@@ -37,13 +40,15 @@ def format_chats(
     """Per ``conv_id`` and ``part``: ``chat_json``, ``n_messages``, ``n_calls``, ``problems`` and ``valid``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. A chat has one part, numbered 0, unless it
-    is longer than ``messages_per_part``. The JSON has sorted keys, no spare white space and no null fields.
+    is longer than ``messages_per_part``; a part takes one message more rather than end between a call and its result.
     Messages keep the order of their turns, except that a call moves to just after the last call that it depends
-    on, and a result to just after its call.
+    on, and a result to just after its call. The JSON has sorted keys, no spare white space, and every logged field.
 
-    No message is dropped for a fault; it is listed in ``problems`` as ``<call id>: <fault>``. The faults are
-    malformed JSON, a repeated id, a missing result or call, an unknown tool, an unknown or circular dependency,
-    arguments that break the schema, and arguments under a keyword that is not checked, such as ``anyOf``.
+    No message is dropped for a fault; it is listed in its part's ``problems`` as ``<call id>: <fault>``, and no part
+    of that chat is ``valid``. The faults are malformed JSON, a repeated id, a missing result, call or content, an
+    unknown tool, an unknown or circular dependency, arguments that break the schema, and arguments under a keyword
+    that is not checked, such as ``anyOf``. A payload with a number that would lose digits, or with a ``role`` of its
+    own, is a fault too, and is kept as the text that it was.
 
     Rows equal in all four columns are one message. Null ids form one chat, null turns come last, and equal turns
     are ordered by a hash. A null role or text is left out of its message, and an empty text is kept. Texts of
@@ -57,27 +62,20 @@ def format_chats(
     with dropping_shuffle_files(turns.sparkSession):
         needs = F.array_distinct(F.array_compact(_field("depends_on", "array<string>"))).alias("needs")
         outline = materialize(_parsed(messages).select(*_MESSAGE, "role", "call_id", needs), "outline")
-        long_chats = materialize(hot_keys(outline, ["chat"], messages_per_part), "long-chats")
-        short_links, long_links = split_hot(_link(outline), ["chat"], long_chats)
-        _, long_outline = split_hot(outline, ["chat"], long_chats)
-        long_positions = _number_in_ranges(long_outline, long_links)
+        long_chats, counted = materialize_measured(
+            hot_keys(outline, ["chat"], messages_per_part), "long-chats", chats=F.count("*")
+        )
+        short_outline, long_outline = split_hot(outline, ["chat"], long_chats)
+        short, long = split_hot(messages, ["chat"], long_chats)
+        parts = _gather_parts(_number_by_chat(short, _link(short_outline, _moves_by_chat)), tools, messages_per_part)
+        if counted["chats"]:
+            positions = _number_in_ranges(long_outline, _link(long_outline, _moves_by_joins))
+            long_parts = materialize(_gather_parts(long.join(positions, _MESSAGE), tools, messages_per_part), "parts")
+            verdicts = long_parts.groupBy("chat").agg(F.bool_and("valid").alias("valid"))
+            judged = join_lookup(long_parts.drop("valid"), verdicts, ["chat"], "inner", spread_by=["part"])
+            parts = parts.unionByName(judged)
     release(outline)
-
-    short, long = split_hot(messages, ["chat"], long_chats)
-    message = F.struct("position", "role", _message_json().alias("json"), _problems(tools).alias("problems"))
-    parts = _gather_parts(_number_by_chat(short, short_links), message, messages_per_part).union(
-        _gather_parts(long.join(long_positions, _MESSAGE), message, messages_per_part)
-    )
-    problems = F.flatten("messages.problems")
-    return parts.select(
-        "chat.conv_id",
-        "part",
-        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("chat_json"),
-        F.size("messages").cast("bigint").alias("n_messages"),
-        F.size(F.filter("messages.role", lambda role: role == CALL)).cast("bigint").alias("n_calls"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
-    )
+    return parts.select("chat.conv_id", *parts.columns[1:])
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -103,23 +101,33 @@ def _number_in_ranges(outline: DataFrame, links: DataFrame) -> DataFrame:
     return numbered.select(*_MESSAGE, "position", "link_faults")
 
 
-def _gather_parts(numbered: DataFrame, message: Column, messages_per_part: int) -> DataFrame:
-    part = F.expr(f"(position - 1) DIV {messages_per_part:d} AS part")
-    rendered = _parsed(numbered).select("chat", part, message.alias("message"))
-    return rendered.groupBy("chat", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+def _gather_parts(numbered: DataFrame, tools: Mapping[str, dict], messages_per_part: int) -> DataFrame:
+    follows_call = f"role <=> '{RESULT}' AND link_faults IS NOT NULL"
+    part = F.expr(f"(position - 1 - int({follows_call})) DIV {messages_per_part:d} AS part")
+    message = F.struct("position", "role", _message_json().alias("json"), _problems(tools).alias("problems"))
+    rendered = _parsed(numbered).withColumn("losses", _losses()).select("chat", part, message.alias("message"))
+    problems = F.flatten("messages.problems")
+    return rendered.groupBy("chat", "part").agg(F.sort_array(F.collect_set("message")).alias("messages")).select(
+        "chat",
+        "part",
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("chat_json"),
+        F.size("messages").cast("bigint").alias("n_messages"),
+        F.size(F.filter("messages.role", lambda role: role == CALL)).cast("bigint").alias("n_calls"),
+        problems.alias("problems"),
+        (F.size(problems) == 0).alias("valid"),
+    )
 
 
-def _link(outline: DataFrame) -> DataFrame:
+def _link(outline: DataFrame, find_moves: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``sort_key`` and ``link_faults`` of the first call with each id, and of that call's first result."""
     firsts = top_per_group(outline.filter("call_id IS NOT NULL"), [*_CALL, "role"], ["place"], 1)
     results = firsts.filter(F.col("role") == RESULT).select(*_CALL, F.col("place").alias("result_place"))
     calls = firsts.filter(F.col("role") == CALL).join(results.hint("shuffle_hash"), _CALL, "left")
     calls = materialize(calls.select(*_CALL, "place", "result_place", "needs"), "calls")
 
-    edges = calls.select(*_CALL, "place", F.explode("needs").alias("needed"))
-    moves = _topological_moves(calls, edges)
-    keyed = calls.join(moves, _CALL, "left").withColumn("sort_key", F.coalesce("sort_key", "place"))
-    keyed = materialize(keyed.drop("fresh"), "calls")
+    moves = find_moves(calls)
+    keyed = calls.join(moves.drop("fresh"), _CALL, "left").withColumn("sort_key", F.coalesce("sort_key", "place"))
+    keyed = materialize(keyed, "calls")
     release(calls, moves)
 
     unmet = F.when(F.col("needed_key").isNull(), "unknown dependency ").otherwise("circular dependency ")
@@ -140,13 +148,37 @@ def _link(outline: DataFrame) -> DataFrame:
     return keyed.join(faults, _CALL, "left").select("chat", F.inline(F.array(call, result))).filter("place IS NOT NULL")
 
 
-def _topological_moves(calls: DataFrame, edges: DataFrame) -> DataFrame:
-    """New sort keys for the calls that stand before something that they depend on.
+def _moves_by_chat(calls: DataFrame) -> DataFrame:
+    """New sort keys for the calls that stand before something that they depend on, in chats of bounded length.
 
     Such a call takes its dependency's key with its own place appended. That may move others in turn, so the passes
-    follow the longest chain of calls out of order; chats already in order need one. A key names the calls that
-    it came through and is never offered to those, so cycles end too.
+    follow the longest chain of calls out of order, all within one expression. A key names the calls that it came
+    through and is never offered to those, so cycles end too.
     """
+    needed = "transform(calls, own -> transform(own.needs, id -> int(array_position(calls.call_id, id)) - 1))"
+    offered = """transform(
+        filter(transform(needed[i], j -> get(known, j)),
+            other -> other.fresh AND other.key > calls[i].place AND NOT array_contains(other.key, calls[i].place[1])),
+        other -> concat(other.key, calls[i].place))"""
+    settled = f"""aggregate(
+        calls,
+        transform(calls, own -> struct(own.place AS key, true AS fresh)),
+        (known, _) -> if(array_contains(known.fresh, true),
+            zip_with(known, transform(known, (own, i) -> greatest(own.key, array_max({offered}))),
+                (own, best) -> struct(best AS key, best > own.key AS fresh)),
+            known))"""
+    return (
+        calls.groupBy("chat")
+        .agg(F.expr("collect_list(struct(call_id, place, coalesce(needs, array()) AS needs)) AS calls"))
+        # Through a generator, the ids are looked up once and not in every pass.
+        .withColumn("needed", F.explode(F.array(F.expr(needed))))
+        .selectExpr("chat", f"inline(arrays_zip(calls.call_id, {settled}.key)) AS (call_id, sort_key)")
+    )
+
+
+def _moves_by_joins(calls: DataFrame) -> DataFrame:
+    """The same keys for chats of any length, whose calls no task holds together. Here each pass is a join."""
+    edges = calls.select(*_CALL, "place", F.explode("needs").alias("needed"))
     moved, moves = calls.withColumn("sort_key", F.col("place")), None
     while True:
         offers = (
@@ -176,15 +208,32 @@ def _field(name: str, kind: str = "string") -> Column:
     return F.try_variant_get("payload", f"$.{name}", kind)
 
 
-def _message_json() -> Column:
-    """Fields are listed in sorted order, and a variant sorts the keys of its objects itself."""
-    role, call_id = F.col("role"), F.col("call_id").alias("id")
-    arguments = F.coalesce("arguments", _field("arguments", "variant")).alias("arguments")
-    return (
-        F.when(F.col("call_id").isNull(), F.to_json(F.struct(F.col("text").alias("content"), role)))
-        .when(role == CALL, F.to_json(F.struct(arguments, call_id, _field("name").alias("name"), role)))
-        .otherwise(F.to_json(F.struct(_field("content", "variant").alias("content"), call_id, role)))
+def _losses() -> Column:
+    """What a payload would lose by being written anew."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\.", ""), F.lit("0"))
+
+    def is_rounded(number: Column) -> Column:
+        return number.rlike(_AS_DOUBLE) & (digits(number) != digits(number.try_cast("double").cast("string")))
+
+    written = F.concat_ws(" ", "text", F.when(F.col("arguments").isNotNull(), _field("arguments")))
+    numbers = F.regexp_extract_all(written, F.lit(_STRING_OR_NUMBER), 1)
+    losses = F.array(
+        F.when(F.col("text").rlike(_AS_DOUBLE) & F.exists(numbers, is_rounded), "a number would lose digits"),
+        F.when(F.to_json(_field("role", "variant")) != F.format_string('"%s"', "role"), "a role of its own"),
     )
+    return F.when(F.col("call_id").isNotNull(), F.array_compact(losses))
+
+
+def _message_json() -> Column:
+    """A variant sorts the keys of its objects itself."""
+    logged, role = F.try_variant_get("payload", "$", "map<string, variant>"), F.col("role")
+    own = F.create_map(F.lit("role"), role.cast("variant"), F.lit("arguments"), F.col("arguments"))
+    fields = F.map_zip_with(own, logged, lambda _, ours, theirs: F.coalesce(ours, theirs))
+    rewritten = F.to_json(F.to_variant_object(F.map_filter(fields, lambda _, value: value.isNotNull())))
+    as_text = F.to_json(F.struct(F.col("text").alias("content"), role))
+    return F.when(F.array_size("losses") == 0, rewritten).otherwise(as_text)
 
 
 def _problems(tools: Mapping[str, dict]) -> Column:
@@ -192,14 +241,15 @@ def _problems(tools: Mapping[str, dict]) -> Column:
     schema = F.try_element_at(catalog, _field("name"))
     depth = max(map(schema_depth, tools.values()), default=0)
     keywords = set().union(*map(schema_keywords, tools.values()))
-    of_call = (
-        F.when(F.col("role") != CALL, F.array())
+    lacks_content = _field("content", "variant").isNull()
+    of_payload = (
+        F.when(F.col("role") != CALL, F.array_compact(F.array(F.when(lacks_content, "no content"))))
         .when(schema.isNull(), F.array(F.lit("unknown tool")))
         .when(F.col("arguments").isNull(), F.array(F.lit("malformed arguments")))
         .otherwise(violations(F.col("arguments"), schema, depth, keywords))
     )
     unlinked = F.when(F.col("role") == CALL, "repeated id").otherwise("no call for this result")
-    faults = F.concat(F.coalesce("link_faults", F.array(unlinked)), of_call)
+    faults = F.concat(F.coalesce("link_faults", F.array(unlinked)), of_payload, "losses")
     return (
         F.when(F.col("call_id").isNotNull(), F.transform(faults, lambda fault: F.concat_ws(": ", "call_id", fault)))
         .when(F.col("role").isin(CALL, RESULT), F.array(F.concat(F.lit("?: malformed "), "role")))

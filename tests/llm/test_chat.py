@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import random
+from functools import cache
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from serpsmith.llm.chat import CALL, RESULT, format_chats
@@ -50,8 +53,9 @@ def test_chats_worked_out_by_hand(spark):
         "conv_id": 1,
         "part": 0,
         "chat_json": '{"messages":[{"content":"Sum \\"é\\"\\n","role":"user"},'
-        '{"arguments":{},"id":"x","name":"any","role":"tool_call"},{"content":"done","id":"x","role":"tool_result"},'
-        '{"arguments":{"a":2,"b":1.5},"id":"y","name":"add","role":"tool_call"},'
+        '{"arguments":{},"depends_on":[],"id":"x","name":"any","role":"tool_call"},'
+        '{"content":"done","id":"x","role":"tool_result"},'
+        '{"arguments":{"a":2,"b":1.5},"depends_on":["x"],"id":"y","name":"add","role":"tool_call"},'
         '{"content":{"b":[true,null],"z":1},"id":"y","role":"tool_result"},{"content":"","role":"assistant"}]}',
         "n_messages": 6,
         "n_calls": 2,
@@ -118,6 +122,77 @@ def test_a_chat_reads_the_same_in_one_part_and_in_many(spark):
     assert rejoined(2) == whole
 
 
+@pytest.mark.parametrize("messages_per_part", [1_000, 7])
+def test_random_chats_match_a_plain_linker(spark, messages_per_part):
+    def serialised(messages: list[tuple]) -> list[dict]:
+        parsed = [{"role": role, **(json.loads(text) if "{" in text else {"content": text})} for role, text in messages]
+        call_at = {each["id"]: turn for turn, each in enumerate(parsed) if each["role"] == CALL}
+
+        @cache
+        def sort_key(turn: int) -> tuple:
+            if parsed[turn]["role"] == RESULT:
+                return *sort_key(call_at[parsed[turn]["id"]]), -1
+            return max([(turn,), *((*sort_key(call_at[one]), turn) for one in parsed[turn].get("depends_on", []))])
+
+        return [parsed[turn] for turn in sorted(range(len(parsed)), key=sort_key)]
+
+    chance, chats = random.Random(2), []
+    for _ in range(60):
+        ids = [f"c{number}" for number in range(chance.randint(0, 5))]
+        messages = [("user", f"turn {number}") for number in range(chance.randint(1, 3))]
+        for place, own in enumerate(ids):
+            needs = chance.sample(ids[:place], chance.randint(0, min(place, 2)))
+            messages += [call(own, *needs, arguments={"z": [place], "a": None}, cost=0.25), result(own, {"é": own})]
+        chats.append(chance.sample(messages, len(messages)))
+    turns = table(spark, [row for number, messages in enumerate(chats) for row in chat(number, *messages)], TURNS)
+    found = [[] for _ in chats]
+    for part in records(format_chats(turns, TOOLS, messages_per_part).orderBy("part")):
+        said = json.loads(part["chat_json"])
+        assert part["valid"] and said["messages"][0]["role"] != RESULT
+        assert part["chat_json"] == json.dumps(said, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        found[part["conv_id"]] += said["messages"]
+    assert found == list(map(serialised, chats))
+
+
+def test_nothing_that_was_logged_vanishes(spark):
+    numbers = ["1e400", "1" * 43, "-1e-400", "1.00000000000000000001e2", "2.50E3", "9" * 38, '"1e400"']
+    calls = [(CALL, f'{{"id": "a", "name": "any", "arguments": {{"n": {number}}}}}') for number in numbers]
+    failure = (RESULT, '{"id": "a", "output": "disk full", "is_error": true}')
+    pairs = [*((each, result("a")) for each in calls), (call("a", arguments='{"n": 1e400}'), result("a"))]
+    pairs += [(call("a", role="planner"), result("a", None)), (call("a"), failure)]
+    turns = table(spark, [row for number, pair in enumerate(pairs) for row in chat(number, *pair)], TURNS)
+    found = records(format_chats(turns, TOOLS).orderBy("conv_id"))
+
+    rounded, said = ["a: a number would lose digits"], [json.loads(row["chat_json"])["messages"] for row in found]
+    expected = [rounded] * 4 + [[]] * 3 + [rounded, ["a: a role of its own"], ["a: no content"]]
+    assert [row["problems"] for row in found] == expected
+    assert all(said[number][0]["content"] == pairs[number][0][1] for number in (0, 1, 2, 3, 7, 8))
+    assert [said[number][0]["arguments"]["n"] for number in (4, 5, 6)] == [2500, int("9" * 38), "1e400"]
+    assert said[9][1] == {"id": "a", "is_error": True, "output": "disk full", "role": RESULT}
+
+
+def test_a_fault_in_one_part_spoils_the_whole_chat(spark):
+    turns = table(spark, chat(1, ("user", "go"), call("a"), result("a"), ("user", "on"), call("b")), TURNS)
+    parts = format_chats(turns, TOOLS, messages_per_part=2).select("part", "n_messages", "problems", "valid")
+    assert_rows(parts, [(0, 3, [], False), (1, 1, [], False), (2, 1, ["b: no result"], False)])
+
+
+def test_a_long_chain_in_reverse_takes_no_more_writes_than_a_short_one(spark, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(write(*given)))
+    calls = [call("0"), *(call(str(number), str(number - 1)) for number in range(1, 200))]
+    (found,) = records(format_chats(table(spark, chat(1, *reversed(calls)), TURNS), TOOLS))
+    assert [int(message["id"]) for message in json.loads(found["chat_json"])["messages"]] == list(range(200))
+    assert len(writes) == 4
+
+
+def test_tied_turns_keep_one_order_however_they_arrive(spark):
+    tied = [(0, "user", f"turn {number}") for number in range(8)]
+    turns = table(spark, [(1, *row) for row in tied] + [(2, *row) for row in reversed(tied)], TURNS)
+    first, second = records(format_chats(turns, TOOLS))
+    assert first["chat_json"] == second["chat_json"] and first["n_messages"] == 8
+
+
 def test_schemas_are_checked_at_every_depth(spark):
     stop = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}}, "required": ["city"]}
     schema = {
