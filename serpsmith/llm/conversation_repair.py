@@ -106,12 +106,9 @@ def summarise(sections: DataFrame) -> DataFrame:
             summary = totals | {"conv_id": conv_id, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
             yield pa.RecordBatch.from_pylist([summary], schema)
 
-    split = sections.filter("NOT whole").select("conv_id", "section", *COUNTS, "audit", lines.cast("binary").alias("lines"))
-    if split.isEmpty():
-        return whole
-    return whole.unionByName(
-        split.repartition("conv_id").sortWithinPartitions("conv_id", "section").mapInArrow(add_up, whole.schema)
-    )
+    split = sections.filter("NOT whole").withColumn("lines", lines.cast("binary")).drop("turns")
+    in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    return whole.unionByName(in_order.mapInArrow(add_up, whole.schema))
 
 
 def _whole_sections(turns: DataFrame) -> DataFrame:

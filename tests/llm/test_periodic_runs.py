@@ -75,8 +75,8 @@ def test_runs_match_trying_every_period(spark, limits):
         strongest = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
         assert listed(row) == runs
         assert (row["strongest"] and tuple(row["strongest"].values())) == strongest
-        spaced_word = rf"[\x20\x09-\x0D]*{WORD}"
-        assert row["collapsed"] == re.sub(spaced_word, lambda word: word[0] * (next(places) not in dropped), row["text"])
+        kept = re.sub(rf"[\x20\x09-\x0D]*{WORD}", lambda word: word[0] * (next(places) not in dropped), row["text"])
+        assert row["collapsed"] == kept
 
 
 def test_a_loop_is_cut_to_one_cycle_and_the_layout_stays(spark):
