@@ -157,7 +157,7 @@ def test_shared_assets_match_brute_force(spark, any_dir, current):
 def test_a_view_counts_once_per_asset_however_many_variants_use_it(spark, tmp_path):
     sheet = '<link rel="stylesheet" href="/a.css">'
     hidden = '<img src="/blank.gif" style="background: url(//cdn.example/b.jpg)"><img src="">'
-    fetches = [fetch(1, "/es/", sheet * 2 + '<link rel="icon" href="/i.png">'), fetch(2, "/es/?p=2", "", sheet + hidden)]
+    fetches = [fetch(1, "/es/", sheet * 2 + "<link rel=icon href=/i.png>"), fetch(2, "/es/?p=2", "", sheet + hidden)]
     fetches += [fetch(3, "/ca/", f'<link rel="stylesheet" href="{SITE}/a.css"><script src="c.js" defer></script>')]
     events = [event(1, at()), event(1, at()), event(2, at(), page_url="/es"), event(3, at(), user_id=None)]
     events += [event(4, at(0, "2026-05-03")), event(5, at(), "scroll")]

@@ -29,11 +29,11 @@ def written_pages(spark, work) -> list[dict]:
 def rich_results(page: crawl.Page) -> int:
     trails = [each for each in page.entities() if each.kind == "BreadcrumbList"]
     conditions = [value for each in page.products() for value in each.at("offers.itemCondition")]
-    ratings = [[each.at(f"aggregateRating.{part}") for part in ("ratingValue", "reviewCount")] for each in page.products()]
+    rating = "aggregateRating.ratingValue", "aggregateRating.reviewCount"
     return (
         any(any(each.at("itemListElement.name")) for each in trails)
         + any(value.endswith("UsedCondition") for value in conditions)
-        + any(all(map(any, parts)) for parts in ratings)
+        + any(all(any(each.at(path)) for path in rating) for each in page.products())
     )
 
 
@@ -55,7 +55,8 @@ def test_the_rollout_matches_brute_force(spark, data_dir, tmp_path):
             base = f"{SITE}/{page.lang}/"
             levels = [({"es": "Inicio", "ca": "Inici"}[page.lang], base)]
             for each in (resources["category", number] for number in lineage[1:]):
-                levels += [(shop.name_of(each, language_id) or each["slug"], f"{base}{each['resource_id']}-{each['slug']}")]
+                address = f"{base}{each['resource_id']}-{each['slug']}"
+                levels += [(shop.name_of(each, language_id) or each["slug"], address)]
             levels += [(name, page.url)]
             items = [
                 {"@type": "ListItem", "position": position, "name": label, "item": address}
@@ -82,7 +83,7 @@ def test_a_worked_example_and_its_repetition(spark, tmp_path):
     }
     has_book = """<script type='application/ld+json'>{"@type": "Book"}</script>"""
     fetches = [fetch(number, f"/es/{number}-x.html", has_book * (number == 2)) for number in range(1, 6)]
-    fetches += [fetch(6, "/es/1-x.html?v=2", body="<ol itemscope itemtype=/BreadcrumbList></ol>"), fetch(7, "/es/2-arte")]
+    fetches += [fetch(6, "/es/1-x.html?v=2", body="<ol itemscope itemtype=/BreadcrumbList>"), fetch(7, "/es/2-arte")]
     first = write_tables(tmp_path / "first", site_pages=fetches, **tables)
     expected = [
         (f"{SITE}/es/1-x.html", True, "Inicio > Arte > slug-3 > Odas </script>", 0, 3),
