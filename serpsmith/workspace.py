@@ -33,12 +33,14 @@ def use_local_folder(folder: str | None) -> None:
     _local_folder = folder
 
 
+def needs_local_folder(spark: SparkSession) -> bool:
+    """Whether this is a single-machine session for which no folder has been named in any way."""
+    return _is_local(spark) and not (_named_folder(spark) or _local_folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and context.master.split("[")[0] == "local":
-        folder = _local_folder
+    folder = _named_folder(spark) or _is_local(spark) and _local_folder
     if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
@@ -103,3 +105,11 @@ def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
     with ThreadPoolExecutor() as pool:
         for running in [pool.submit(in_callers_job_group(write)) for write in writes]:
             running.result()
+
+
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
