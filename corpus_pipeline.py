@@ -5,6 +5,7 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns that they were given, whatever those are called. Every stage takes nulls in any
 column, empty and very long texts, repeated rows and empty tables, with the results that its operator states.
+Ties go to the first language in sorted order, the earliest line and the smallest id, and a null id comes last.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import atexit
 import sys
 import tempfile
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,32 +24,54 @@ from serpsmith.llm import decontamination, language, line_dedup, packing, simhas
 from serpsmith.llm.jobs import read_table
 from serpsmith.session import session_builder
 
-# For trials on one machine without spark.checkpoint.dir. A cluster never uses it.
-_LOCAL_SCRATCH = tempfile.TemporaryDirectory(prefix="corpus-pipeline-")
-atexit.register(_LOCAL_SCRATCH.cleanup)
-workspace.use_local_folder(_LOCAL_SCRATCH.name)
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a trial on one machine that names no shared folder a temporary one."""
+    if workspace.needs_local_folder(spark):
+        scratch = tempfile.TemporaryDirectory(prefix="corpus-pipeline-")
+        atexit.register(scratch.cleanup)
+        workspace.use_local_folder(scratch.name)
+
+
+def prepared(stage: Stage) -> Stage:
+    """Let a stage be run on its own."""
+
+    @wraps(stage)
+    def run_prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        prepare(spark)
+        return stage(spark, docs, sf_dir)
+
+    return run_prepared
+
+
+@prepared
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or fit no language that the labelled ones teach."""
     return language.drop_unidentified(docs, language.train(docs))
 
 
+@prepared
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that resemble an earlier one, and update ``n_chars``. Every row stays, if only as empty text."""
-    return line_dedup.dedupe_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Take out lines that resemble an earlier one, and update any ``n_chars``. Every row stays, if only empty."""
+    unique = line_dedup.dedupe_lines(docs)
+    return unique.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else unique
 
 
+@prepared
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Repeated rows are a group, as are all empty texts."""
     return simhash.drop_near_duplicates(docs)
 
 
+@prepared
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item. Null and empty texts share none."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@prepared
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row with its token ids, their checksum, and its place in a sequence."""
     return packing.pack_pieces(packing.cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))

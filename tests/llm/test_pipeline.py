@@ -51,3 +51,7 @@ def test_an_empty_corpus(spark, tmp_path):
     save(tmp_path, "benchmark", [], ITEMS)
     packed = corpus_pipeline.run(spark, save(tmp_path, "documents", [], DOCUMENTS))
     assert "sequence_id" in packed.columns and not records(packed)
+
+
+def test_line_dedup_adds_no_column(spark):
+    assert corpus_pipeline.remove_repeated_lines(spark, table(spark, [(1, "a\na")]), "").collect() == [(1, "a")]
