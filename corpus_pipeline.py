@@ -26,9 +26,13 @@ from serpsmith.session import session_builder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Executors and their Python workers keep the memory of their largest batch from one stage to the next.
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def prepare(spark: SparkSession) -> None:
-    """Give a trial on one machine that names no shared folder a temporary one."""
+    """Keep batches small, and give a trial on one machine that names no shared folder a temporary one."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     if workspace.needs_local_folder(spark):
         scratch = tempfile.TemporaryDirectory(prefix="corpus-pipeline-")
         atexit.register(scratch.cleanup)
