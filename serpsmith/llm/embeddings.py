@@ -103,6 +103,9 @@ def _fit(vectors: DataFrame, min_cosine: float, index: PivotIndex) -> tuple[Colu
     candidates = _unit_rows(sample["embedding"].combine_chunks(), longest) if len(sample) else np.eye(1, longest)
     chosen = _well_apart(candidates.astype(np.float32), min_cosine)
     index, pivots = _widened(index, chosen, min_cosine), vectors.sparkSession.sparkContext.broadcast(chosen)
+    # A unit of work holds two blocks, and should be no larger than a task's fair share.
+    fair_share = rows * index.lists // int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = replace(index, block_rows=min(index.block_rows, max(_FEWEST_BLOCK_ROWS, fair_share // 2)))
 
     def describe(embeddings: pa.Array) -> pa.Array:
         points = pivots.value
