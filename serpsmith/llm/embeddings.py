@@ -75,7 +75,7 @@ def group_similar_vectors(
         linked = (
             nodes.select("node", "digest", "copies", "first_id")
             .join(stars.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(stars), "node", "left")
+            .join(connected_components(stars.select("node", "target").distinct()), "node", "left")
             .filter("copies > 1 OR links > 0")
             .selectExpr("digest", "first_id", "copies - 1 + nvl(links, 0) AS links", "nvl(root, node) AS root")
         )
@@ -175,7 +175,8 @@ def _link_on_lists(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> Da
     unit = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
 
     def link(members: pa.Table) -> pa.Table:
-        return _link_blocks(members, min_cosine, index)
+        # In this order, all units that hold a group of near copies point it to the same few nodes.
+        return _link_blocks(members.sort_by("node"), min_cosine, index)
 
     return (
         dealt.select(*list_key, *unit, "block", "node", "copies", "pivots", "embedding")
