@@ -87,6 +87,8 @@ def _run_metadata(options: argparse.Namespace) -> int:
     job = MetadataJob(spark, options.work, _metadata_inputs(spark, options), shop, options.sample_size)
     if options.master_csv:
         job.import_master(options.master_csv)
+    if options.pattern is not None:
+        job.purge_if_present(options.pattern)
     if options.export:
         print(job.export_master())
     elif options.stage == "validation":

@@ -60,6 +60,7 @@ def run_from_files(
     purged = purge_exports(spark, exports_dir, pattern, work_dir)
     inputs = replace(read_inputs(spark, data_dir, "menus", "resources", exports_dir=purged), model=model)
     job = MetadataJob(spark, work_dir, inputs, settings.shop)
+    job.purge_if_present(pattern)
     job.run()
 
     proposals = "new_title", "new_meta", "title_action", "meta_action"

@@ -31,7 +31,7 @@ from serpsmith.functions.issues import has_issue
 from serpsmith.operators import catalog, master, menus, publishing, repair, replies, validation
 from serpsmith.operators.generation import LanguageModel, generate_replies
 from serpsmith.operators.ordering import last_per_key
-from serpsmith.operators.purge import purge_urls
+from serpsmith.operators.purge import holds_pattern, purge_urls
 from serpsmith.settings import Shop
 from serpsmith.sources.change_sets import read_change_set, write_change_set
 from serpsmith.sources.csv_files import read_master_csv, write_csv, write_master_csv
@@ -210,6 +210,11 @@ class MetadataJob:
         rows = purge_urls(self.current_master(), "url", pattern)
         return self._save_master(_PURGE + pattern, rows, {"kept": F.count("*")})
 
+    def purge_if_present(self, pattern: str) -> None:
+        """Purge a master that this folder already has, unless none of its URLs holds the pattern."""
+        if self.masters.latest() and not self.current_master().filter(holds_pattern("url", pattern)).isEmpty():
+            self.purge(pattern)
+
     def merge_recrawl(self, pages: DataFrame) -> DataFrame:
         """Upsert a later crawl's page metadata into the master. Returns every row's ``change_kind``."""
         compared = master.compare_with_recrawl(self.current_master(), pages, self.shop)

@@ -105,6 +105,10 @@ def test_from_files_to_a_preview_with_the_callers_model(spark, tmp_path, monkeyp
             ("", 1, "", "", "", "manual_review", 0, None, None),
         ],
     )
+
+    assert cli.main(["metadata", "--data", data, "--work", work, *options, "--pattern", "/2-"]) == 0
+    planned = MetadataJob(spark, work, JobInputs(), Shop()).plans.read()
+    assert column(planned, "url", "url") == ["/es/1-a.html", "/es/5-e.html"]
     assert len(list(calls.iterdir())) == 5
 
 
