@@ -2,8 +2,8 @@
 
 A sound conversation is empty, or an optional system turn followed by pairs of a user's and an assistant's turn. That
 is an automaton of four states, and the cost of repairing the rest of a conversation is a vector with an entry per
-state. Less its least entry, only a few dozen such vectors can occur. So the effect of every block of four turns on
-every vector is tabulated once, as in the method of the Four Russians, and a conversation takes one lookup per block.
+state. Less their least entry, only 16 such vectors occur at the usual costs. So the effect of every block of four
+turns on every vector is tabulated once, as in the method of the Four Russians, and then takes one lookup.
 
 A turn is written as one digit, its *symbol*, so that four turns in a row spell the number of their block.
 """
