@@ -37,8 +37,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         parts = max(least_parts, math.ceil(seen["links"] / links_per_task))
         lot = F.xxhash64("node", "target") if first_pass else F.greatest("rank", "target_rank")
         stars = (
-            links.select("node", "target", *ranks)
-            .groupBy(F.pmod(lot, F.lit(parts)))
+            links.select("node", "target", *ranks, F.pmod(lot, F.lit(parts)).cast("int").alias("part"))
+            # Hashing the parts' numbers would leave a third of the tasks idle, and give others five parts.
+            .repartitionById(parts, "part")
+            .groupBy("part")
             .applyInArrow(_to_stars, "node bigint, target bigint, forked boolean")
         )
         superseded = links
