@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.llm.articles import Layout, main_text
-from serpsmith.llm.element_names import Vocabulary, vocabulary_entries
+from serpsmith.llm.element_names import vocabulary_entries
 from serpsmith.llm.html_stream import OPEN, block_stream
 from serpsmith.llm.url_rules import url_host
 from serpsmith.llm.wrappers import Term, align, dumps, generalise, limit_size, loads, parse, to_pattern
@@ -39,9 +39,6 @@ def infer_wrappers(pages: DataFrame, max_terms: int | None = None) -> DataFrame:
     number of pages is no burden on one task. Wrappers are whole, unless ``max_terms`` asks for abridged ones.
     """
 
-    def aligner(read: Callable[..., Term]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        return lambda batches: _align_by_host(batches, read, sorted_by_host=read is loads)
-
     def abridge(stored: pa.Array) -> pa.Array:
         return pa.array([dumps(limit_size(loads(wrapper), max_terms)) for wrapper in stored.to_pylist()], pa.string())
 
@@ -51,9 +48,9 @@ def infer_wrappers(pages: DataFrame, max_terms: int | None = None) -> DataFrame:
     schema = "host string, wrapper string"
     rows = pages.select(url_host("url").alias("host"), "html", F.xxhash64("url", "html").alias("draw"))
     rows = join_lookup(rows, _vocabularies(rows), ["host"], "left", spread_by=["draw"])
-    wrappers = rows.select("host", "html", "vocabulary").mapInArrow(aligner(_read_page), schema)
+    wrappers = rows.select("host", "html", "vocabulary").mapInArrow(_align_pages, schema)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SHARES))], ["host"]):
-        wrappers = wrappers.repartition(*key).sortWithinPartitions("host", "wrapper").mapInArrow(aligner(loads), schema)
+        wrappers = wrappers.repartition(*key).sortWithinPartitions("host", "wrapper").mapInArrow(_align_stored, schema)
     if max_terms is not None:
         wrappers = wrappers.withColumn("wrapper", F.arrow_udf(abridge, "string")("wrapper"))
     return wrappers.withColumn("pattern", F.arrow_udf(pattern, "string")("wrapper"))
@@ -116,13 +113,18 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
 
-def _read_page(markup: str | None, vocabulary: str | None) -> Term:
-    return generalise(parse(markup or "", _read_vocabulary(vocabulary)))
+def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The cache is made in the task. One made on import could not travel to executors that lack this package.
+    read_vocabulary = lru_cache(_WRAPPERS_CACHED)(json.loads)
+
+    def read(markup: str | None, vocabulary: str | None) -> Term:
+        return generalise(parse(markup or "", read_vocabulary(vocabulary or "null")))
+
+    return _align_by_host(batches, read, sorted_by_host=False)
 
 
-@lru_cache(_WRAPPERS_CACHED)
-def _read_vocabulary(stored: str | None) -> Vocabulary | None:
-    return json.loads(stored) if stored else None
+def _align_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _align_by_host(batches, loads, sorted_by_host=True)
 
 
 def _align_by_host(

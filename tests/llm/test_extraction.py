@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import subprocess
+import sys
 from functools import reduce
 from html import unescape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from serpsmith.llm import jobs
+from serpsmith.llm import extraction, jobs
 from serpsmith.llm.articles import Layout, main_text
 from serpsmith.llm.extraction import extract_main_text, infer_wrappers
 from serpsmith.llm.wrappers import Term, align, dumps, generalise, limit_size, loads, parse, to_pattern
@@ -258,6 +261,12 @@ def test_character_references_of_any_length(digits, decoded):
     assert main_text(f"<p>a &#{digits}; b</p>") == f"a {decoded} b"
 
 
+def test_the_code_of_tasks_loads_without_the_package(tmp_path):
+    code = cloudpickle.dumps([extraction._count_names, extraction._align_pages, extraction._align_stored, main_text])
+    script = "import pickle, sys; sys.modules['serpsmith'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=code, cwd=tmp_path, check=True)
+
+
 def test_an_empty_table(spark):
     assert not records(extract_main_text(table(spark, [], PAGES)))
 
