@@ -106,7 +106,7 @@ def session_spans(
         condensed = _condense(_as_spans(busy), landing, rules, funnel_order).repartition("user_id")
         spans = _as_spans(ordinary).unionByName(condensed)
     else:
-        spans = _as_spans(usable.repartition("user_id"))
+        spans = _as_spans(usable)
 
     timeline = "PARTITION BY user_id ORDER BY event_ts, event_id"
     before = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
