@@ -2,8 +2,8 @@
 
 Cells are text and survive unchanged: quotes, commas, backslashes, line breaks, outer white space and words like
 ``NA``. A file whose cells could not survive, because it is not UTF-8 or has more cells than headers, fails the job
-that reads it. Because a cell may span lines, each file is read by one task; a large export should therefore be a
-folder of part files.
+that reads it. Because a cell may span lines, Spark's reader gives each file to one task. A file that is too large
+for that is first cut into its records across the cluster.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from serpsmith.functions.text import or_empty
 from serpsmith.operators.ordering import with_rank
 from serpsmith.sources import filesystem
+from serpsmith.sources.csv_records import split_records
 from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT_COLUMNS
 
 log = logging.getLogger(__name__)
 
+# The largest file that is left to one task. Cutting a file up costs a shuffle, and gives the same records.
+WHOLE_FILE_BYTES = 256 << 20
+
 _HEADER_BYTES = 1 << 16
 # Latin-1 hands over the bytes, which are then checked as UTF-8. Spark's own decoding would replace bad ones.
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "ISO-8859-1"}
@@ -45,19 +49,23 @@ class CsvTable:
         self.files = sorted(map(unquote, spark.read.text(filesystem.literal(path)).inputFiles()))
         by_layout = defaultdict(list)
         with ThreadPoolExecutor() as pool:
-            for file, (header, line_end) in zip(self.files, pool.map(partial(_layout, spark), self.files)):
+            layouts = pool.map(partial(_layout, spark), self.files)
+            sizes = pool.map(partial(filesystem.file_bytes, spark), self.files)
+            for file, (header, line_end), size in zip(self.files, layouts, sizes):
                 if header:
-                    by_layout[header, line_end].append(file)
+                    by_layout[header, line_end, size > WHOLE_FILE_BYTES].append(file)
         if not by_layout:
             raise ValueError(f"{path} holds no CSV header")
 
         # A repeated name is told apart by how often it came before.
         names: dict[tuple[str, int], str] = {}
         parts = []
-        for (header, line_end), files in by_layout.items():
+        for (header, line_end, is_large), files in by_layout.items():
             keys = [(name, header[:place].count(name)) for place, name in enumerate(header)]
             cells = [names.setdefault(key, f"cell_{len(names)}") for key in keys]
-            parts.append(_records(spark, files, cells, line_end))
+            read = _read_in_splits if is_large else _read_whole
+            parts.append(read(spark, files, cells, line_end))
+        self._in_one_task = len(self.files) == 1 and not any(is_large for *_, is_large in by_layout)
         self.headers, self.cells = [name for name, _ in names], list(names.values())
         self.records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -73,7 +81,7 @@ class CsvTable:
 
     def headed(self, records: DataFrame, in_order: bool = False) -> DataFrame:
         """Some of the records under their headers, if wanted in the order of the files."""
-        ordered = records.orderBy(*_PLACE) if in_order and len(self.files) > 1 else records
+        ordered = records.orderBy(*_PLACE) if in_order and not self._in_one_task else records
         return ordered.select(*self.cells).toDF(*self.headers)
 
 
@@ -166,13 +174,11 @@ def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str]:
     return header, "\r\n" if written.endswith(b"\r\n") else "\n"
 
 
-def _records(spark: SparkSession, files: list[str], cells: list[str], line_end: str) -> DataFrame:
+def _read_whole(spark: SparkSession, files: list[str], cells: list[str], line_end: str) -> DataFrame:
     """The records of files of one layout, each with its place. Unless told the line end, Spark rewrites it in cells."""
-    schema = ", ".join(f"{name} string" for name in (*cells, "surplus"))
-    fits = f"assert_true(surplus IS NULL, _metadata.file_path || ' {_SURPLUS}') IS NULL"
     return (
-        spark.read.csv(list(map(filesystem.literal, files)), schema, lineSep=line_end, **_READ_OPTIONS)
-        .filter(fits)
+        spark.read.csv(list(map(filesystem.literal, files)), _schema(cells), lineSep=line_end, **_READ_OPTIONS)
+        .filter(_fits("surplus", "_metadata.file_path"))
         .selectExpr(
             *(f"validate_utf8(string(encode({name}, 'ISO-8859-1'))) AS {name}" for name in cells),
             "_metadata.file_path AS _file",
@@ -180,3 +186,25 @@ def _records(spark: SparkSession, files: list[str], cells: list[str], line_end:
             "monotonically_increasing_id() AS _line",
         )
     )
+
+
+def _read_in_splits(spark: SparkSession, files: list[str], cells: list[str], line_end: str) -> DataFrame:
+    """The same records and places, with each file spread over many tasks."""
+    parsed = F.from_csv("record", F.lit(_schema(cells)), {"escape": _READ_OPTIONS["escape"]})
+    return (
+        split_records(spark, files, line_end)
+        .filter("number > 0")
+        # Through a generator, a record is parsed once and not again for the filter.
+        .select(F.inline(F.array(parsed)), F.expr("file AS _file"), F.expr("number - 1 AS _line"))
+        .filter(_fits("surplus", "_file"))
+        .drop("surplus")
+    )
+
+
+def _schema(cells: list[str]) -> str:
+    return ", ".join(f"{name} string" for name in (*cells, "surplus"))
+
+
+def _fits(surplus: str, file: str) -> str:
+    """A condition that holds for every record, or else fails the job."""
+    return f"assert_true({surplus} IS NULL, {file} || ' {_SURPLUS}') IS NULL"

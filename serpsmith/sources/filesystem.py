@@ -31,6 +31,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder."""
     system, location = resolve(spark, folder)

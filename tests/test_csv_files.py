@@ -6,15 +6,42 @@ import csv
 import gzip
 import io
 import random
+from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
+from serpsmith.sources import csv_files, csv_records
 from serpsmith.sources.csv_files import CsvTable, read_csv, read_issue_exports, read_master_csv
-from tests.helpers import assert_rows, records
+from serpsmith.sources.csv_purge import purge_csv_files
+from tests.helpers import assert_rows, records, session_settings
 
 BITS = [*'",\\\r\n \t#é📚\xa0', "\r\n", "NA", "word"]
 
 
+@pytest.fixture
+def in_splits(spark, monkeypatch) -> Iterator[None]:
+    """Treat every file as too large for one task, and let many borders fall inside cells."""
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 3)
+    small = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, small):
+        yield
+
+
+@pytest.fixture(params=["whole", "in splits"])
+def any_size(request) -> None:
+    if request.param == "in splits":
+        request.getfixturevalue("in_splits")
+
+
+def rows_in_order(table: CsvTable) -> list[list[str]]:
+    numbered = records(table.numbered("number").orderBy("number"))
+    assert [row["number"] for row in numbered] == list(range(1, len(numbered) + 1))
+    return [[row[name] or "" for name in table.cells] for row in numbered]
+
+
+@pytest.mark.usefixtures("any_size")
 def test_a_quoted_last_cell_keeps_its_carriage_return(spark, tmp_path):
     content = b'Address,Title 1\r\n/a,"x\r"\r\n/b,y\r\n/c,"\r"\r\n/d,"z\r\n"\r\n/e,"end\r"'
     (tmp_path / "page_titles_missing.csv").write_bytes(content)
@@ -42,6 +69,43 @@ def test_every_part_has_its_own_line_ends_quoting_and_order_of_columns(spark, tm
     assert records(table.headed(table.numbered("number").orderBy("number"))) == expected
 
 
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_cells_that_span_lines_or_look_like_records(spark, tmp_path, line_end):
+    def written(cell: str) -> str:
+        needs_quotes = cell.startswith('"') or set(cell) & set(",\r\n")
+        return '"' + cell.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.3 else cell
+
+    chance, bits = random.Random(2), [*BITS, '5" disk', line_end, f'{line_end}"x","y","z"{line_end}']
+    rows = [["".join(chance.choices(bits, k=chance.randint(0, 4))) for _ in range(3)] for _ in range(600)]
+    rows[300][1] = f"a cell of several splits, {line_end}" * 150
+    lines = [",".join(map(written, row)) + line_end * chance.choice([1, 1, 3]) for row in [["a", "b", "c"], *rows]]
+    (tmp_path / "file [1] 100%.csv").write_bytes("".join(lines).removesuffix(line_end).encode("utf-8-sig"))
+    assert rows_in_order(CsvTable(spark, str(tmp_path))) == rows
+
+
+@pytest.mark.usefixtures("in_splits")
+def test_a_large_file_is_spread_over_tasks_and_purged_in_order(spark, tmp_path):
+    rows = [[f"/{'shop' if number % 3 else 'blog'}/{number}", f"line\n{number}"] for number in range(600)]
+    with open(tmp_path / "pages.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([["Address", "Title\n1"], *rows])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = CsvTable(spark, file.name).records.groupBy(F.spark_partition_id()).count().collect()
+        report = purge_csv_files(spark, [file.name], "/blog/", str(tmp_path / "out"))
+    assert max(row["count"] for row in loads) < len(rows) / 4
+    assert_rows(report, [("pages.csv", "purged", 600, 200, 400)])
+    assert rows_in_order(CsvTable(spark, str(tmp_path / "out/pages.csv"))) == [row for row in rows if "shop" in row[0]]
+
+
+def test_large_and_small_parts_are_numbered_as_one_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 12)
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'a,b\n3,"x\n\ny"\n5,6\n'))
+    (tmp_path / "3.csv").write_text("a,b\n7,8\n")
+    assert rows_in_order(CsvTable(spark, str(tmp_path))) == [["1", "2"], ["3", "x\n\ny"], ["5", "6"], ["7", "8"]]
+
+
+@pytest.mark.usefixtures("any_size")
 def test_absent_unnamed_and_repeated_columns(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\n,Address,H1,H1\n0,/a,x,y\n1,/b\n")
     (tmp_path / "2.csv").write_text("Size,H1,Address\n9,z,/c\n")
@@ -51,6 +115,7 @@ def test_absent_unnamed_and_repeated_columns(spark, tmp_path):
     assert_rows(table.toDF(*"abcde"), expected)
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
