@@ -25,7 +25,7 @@ def shuffle_apart(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) ->
     """Like :func:`split_hot` for a bigint key without nulls, but both parts come from one scan and one shuffle.
 
     The rows of ordinary keys are partitioned by the key. Those of hot keys are partitioned by a further column
-    ``share``, a hash of ``spread_by``. Spark runs the shuffle once as long as both parts need the same columns.
+    ``share``, a hash of ``spread_by``. The shuffle carries every column of ``rows``, so select before calling this.
     """
     is_listed = F.col("_key_hash").isNotNull()
     dealt = (
@@ -35,8 +35,10 @@ def shuffle_apart(rows: DataFrame, key: str, hot: DataFrame, spread_by: str) ->
         .select(*rows.columns, "_hot_key")
         .repartition(key)
     )
-    # A test that asks for the partition stays above the shuffle. Pushed below it, each would get a scan of its own.
-    is_hot = F.col("_hot_key").isNotNull() == (F.spark_partition_id() >= 0)
+    # Spark shares a shuffle only among readers that want the same rows and columns of it. Asking for the partition
+    # keeps filters above it, and naming every column keeps any reader from pruning one. The hash is never computed.
+    always = (F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0)
+    is_hot = F.col("_hot_key").isNotNull() == always
     spread = dealt.filter(is_hot).withColumns({"share": F.col(key), key: F.col("_hot_key")})
     return dealt.filter(~is_hot).drop("_hot_key"), spread.drop("_hot_key")
 

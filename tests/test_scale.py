@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serpsmith.operators import catalog, markup, ordering, publishing, repair, sessions, skew
+from serpsmith.operators import catalog, funnel, markup, ordering, publishing, repair, sessions, skew
 from serpsmith.plans import metadata, pages, search, speed, traffic
-from serpsmith.settings import Shop
+from serpsmith.settings import DEFAULTS, Shop
 from serpsmith.sources import tables
 from serpsmith.sources.tables import read_table
 from tests.helpers import assert_rows, records, session_settings
@@ -103,6 +103,16 @@ def test_sessions_scan_the_events_once(spark, small, monkeypatch, job, busy_from
     assert executed_plan(job(spark, small)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"], ids=["small tables", "large tables"])
+@pytest.mark.parametrize("name", ["abandonment", "checkouts"])
+def test_keeping_the_funnels_order_takes_no_further_scan(spark, small, monkeypatch, name, broadcast_limit):
+    monkeypatch.setattr(sessions, "BUSY_USER_EVENTS", 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        spans = sessions.session_spans(read_table(spark, small, "web_events"), DEFAULTS, ["device"], funnel_order=True)
+        result = funnel.follow_funnel(spans) if name == "abandonment" else funnel.started_checkouts(spans, ["device"])
+        assert executed_plan(result).count("FileScan") == 1
+
+
 def test_only_condensed_spans_are_shuffled_a_second_time(spark, small, monkeypatch):
     monkeypatch.setattr(sessions, "BUSY_USER_EVENTS", 10)
     above, below = executed_plan(traffic.web_sessions(spark, small)).split("Union")
