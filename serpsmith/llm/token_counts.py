@@ -2,15 +2,20 @@
 
 The pre-tokens lie one after the other in one array of symbols. In each pass every one of them merges its own pair of
 lowest rank, and those without a pair left report how many symbols survive. No token ids are ever listed per text.
+A very long pre-token would take a pass for each of thousands of ranks, so it is cut wherever no later merge can reach
+across, and its pieces go on as sequences of their own.
+
 The tokenizer's own normaliser and splitter find the pre-tokens, so their Unicode tables decide, as in its library.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
 import sys
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _BATCH_BYTES = 8 << 20
 # So many symbols are merged together, which keeps the arrays in the processor's cache.
 _MERGE_SYMBOLS = 1 << 16
+# Ordinary words are finished after so many passes. If over so many symbols are left, their sequences are cut up.
+_PASSES_PER_CUT, _SYMBOLS_WORTH_CUTTING = 32, 1 << 13
 _NO_RANK = np.iinfo(np.int32).max
 
 # Steps of a tokenizer that treat a word alike whatever surrounds it, as its file states them.
@@ -56,9 +63,8 @@ def count_tokens(documents: DataFrame, vocabulary_path: str | None = None) -> Da
     vocabulary is read where the job is submitted, by default from the folder that ``TOKENIZER_DIR`` names.
 
     Rows are handled where they lie, without a shuffle, and repeated rows get equal counts. A null or empty text has 0
-    tokens. A text of any length is counted whole, though a single word takes a pass for each rank that it uses. Of
-    overlapping pairs that tie in rank the leftmost merges. Other columns pass through, nulls included, but for an
-    earlier ``n_tokens``. An empty table stays empty.
+    tokens. Texts and words of any length are counted whole. Of overlapping pairs that tie in rank the leftmost merges.
+    Other columns pass through, nulls included, but for an earlier ``n_tokens``. An empty table stays empty.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     counter = TokenCounter(read_vocabulary(path))
@@ -70,6 +76,21 @@ def count_tokens(documents: DataFrame, vocabulary_path: str | None = None) -> Da
     return documents.withColumn("n_tokens", token_counts("text"))
 
 
+class PairRanks:
+    """A rank for each of some pairs of symbols, and ``otherwise`` for all others."""
+
+    def __init__(self, lefts: np.ndarray, rights: np.ndarray, ranks: np.ndarray, otherwise: int) -> None:
+        keys = lefts << 32 | rights
+        order = np.argsort(keys)
+        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self._ranks = np.append(ranks[order], otherwise).astype(np.int32)
+
+    def __call__(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = lefts.astype(np.int64) << 32 | rights
+        places = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[places] == keys, self._ranks[places], self._ranks[-1])
+
+
 class MergeTable:
     """The ranked merges of a byte-level BPE model."""
 
@@ -81,15 +102,14 @@ class MergeTable:
         self._final = np.array([ids[spelling + word_end] for spelling in _byte_spellings()], np.int32)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64)
-        lefts, rights, self._products = merges.reshape(-1, 3).T
+        self._merges = merges.reshape(-1, 3)
+        lefts, rights, self._products = self._merges.T
 
         last_made = np.full(max(ids.values()) + 1, -1)
         np.maximum.at(last_made, self._products, np.arange(len(merges)))
         if np.any(np.maximum(last_made[lefts], last_made[rights]) >= np.arange(len(merges))):
             raise ValueError("A merge must rank after the merges that make its parts, as it does after training")
-        keys = lefts << 32 | rights
-        self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
-        self._ranks = np.append(np.argsort(keys), _NO_RANK).astype(np.int32)
+        self._rank_of = PairRanks(lefts, rights, np.arange(len(merges)), _NO_RANK)
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """How many symbols are left of each pre-token. None may be empty."""
@@ -102,10 +122,10 @@ class MergeTable:
         return counts
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        counts, active = lengths.copy(), np.arange(len(lengths))
+        counts, owners, passes = lengths.copy(), np.arange(len(lengths)), itertools.count(1)
         # The rank of each symbol's pair with the next one, and the places where that is still to be looked up.
         ranks, stale = np.empty(len(symbols), np.int32), np.arange(len(symbols))
-        while len(active):
+        while len(owners):
             offsets = offsets_of(lengths)
             ranks[stale] = self._rank_of(symbols[stale], symbols.take(stale + 1, mode="clip"))
             ranks[offsets[1:] - 1] = _NO_RANK
@@ -116,17 +136,33 @@ class MergeTable:
 
             symbols[merged] = self._products[ranks[merged]]
             kept[merged + 1] = False
-            counts[active] -= np.diff(np.searchsorted(merged, offsets))
+            saved = np.diff(np.searchsorted(merged, offsets))
+            np.subtract.at(counts, owners, saved)
             ranks[merged] = -1
-            symbols, ranks, active = symbols[kept], ranks[kept], active[goes_on]
-            lengths, merged = counts[active], np.flatnonzero(ranks < 0)
+            symbols, ranks, owners = symbols[kept], ranks[kept], owners[goes_on]
+            lengths, merged = (lengths - saved)[goes_on], np.flatnonzero(ranks < 0)
             stale = np.concatenate([merged, merged - 1])
+            if next(passes) % _PASSES_PER_CUT == 0 and len(symbols) > _SYMBOLS_WORTH_CUTTING:
+                sources, lengths = self._cut(symbols, lengths, lowest[goes_on])
+                owners = owners[sources]
         return counts
 
-    def _rank_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        keys = lefts.astype(np.int64) << 32 | rights
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._ranks[places], _NO_RANK)
+    def _cut(self, symbols: np.ndarray, lengths: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and length of each piece that no merge from the ``reached`` ranks on can join to another."""
+        offsets = offsets_of(lengths)
+        is_final = self._last_crossing(symbols[:-1], symbols[1:]) < np.repeat(reached, lengths)[:-1]
+        borders = np.union1d(offsets, np.flatnonzero(is_final) + 1)
+        return np.searchsorted(offsets, borders[:-1], "right") - 1, np.diff(borders)
+
+    @cached_property
+    def _last_crossing(self) -> PairRanks:
+        """For two neighbours, the last merge that could join them, or what they grow into on their outer sides."""
+        starts, ends, crossings = {}, {}, {}
+        for rank, (left, right, product) in enumerate(self._merges.tolist()):
+            crossings |= dict.fromkeys(itertools.product(ends.get(left, [left]), starts.get(right, [right])), rank)
+            starts.setdefault(product, {product}).update(starts.get(left, [left]))
+            ends.setdefault(product, {product}).update(ends.get(right, [right]))
+        return PairRanks(*np.array(list(crossings), np.int64).T, np.fromiter(crossings.values(), np.int32), -1)
 
 
 class TokenCounter:
