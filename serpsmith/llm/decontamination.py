@@ -65,7 +65,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int
         raise ValueError("gram must be between 1 and window")
     with dropping_shuffle_files(documents.sparkSession):
         windows, seen = materialize_measured(_item_windows(benchmark, window), "windows", all=F.collect_set("length"))
-        reach = _winnowing_reach(seen["all"] or [window], gram)
+        reach = _winnowing_reach(seen["all"] or [window], window, gram)
         sought = materialize(_window_fingerprints(windows, reach, gram), "fingerprints")
 
         texts = documents.select(document_key(), "doc_id", words("text").alias("words"))
@@ -96,13 +96,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _winnowing_reach(lengths: Collection[int], gram: int) -> dict[int, int]:
+def _winnowing_reach(lengths: Collection[int], window: int, gram: int) -> dict[int, int]:
     """For each window length, the number of leading words that its fingerprint is taken from.
 
-    Every distinct value costs one winnowing of the corpus, so all windows that hold a gram share one.
+    Every distinct value costs one winnowing of the corpus, so all short items that hold a gram share one. Full
+    windows have their own, or a single short item would make every gram of the benchmark a fingerprint.
     """
     shared = min((length for length in lengths if length >= gram), default=gram)
-    return {length: min(length, shared) for length in lengths}
+    return {length: window if length == window else min(length, shared) for length in lengths}
 
 
 def _window_fingerprints(windows: DataFrame, reach: dict[int, int], gram: int) -> DataFrame:
@@ -116,8 +117,9 @@ def _window_fingerprints(windows: DataFrame, reach: dict[int, int], gram: int) -
 def _winnow(texts: DataFrame, spans: Collection[int], gram: int) -> DataFrame:
     """Replace ``words`` by one row per ``fingerprint``, for sliding windows of each of the ``spans`` in words.
 
-    A fingerprint is the smallest hash of all windows that start from word ``first`` to word ``last``. Every
-    text has one row that ``is_first``, even if it is too short for a fingerprint.
+    A fingerprint is the smallest hash of all windows that start from word ``first`` to word ``last``, marked
+    with their span so that it meets none of another. Every text has one row that ``is_first``, even if it is too
+    short for a fingerprint.
     """
     kept = [name for name in texts.columns if name != "words"]
     runs = []
@@ -133,8 +135,8 @@ def _winnow(texts: DataFrame, spans: Collection[int], gram: int) -> DataFrame:
             .withColumn("changes", F.expr(f"filter(sequence(0, starts), i -> {_MINIMUM_CHANGES})"))
             .withColumn(
                 f"runs_{span}",
-                F.expr("""transform(slice(changes, 2, size(changes)), (next, i) ->
-                          named_struct('fingerprint', minima[next - 1], 'first', changes[i], 'last', next - 1))"""),
+                F.expr(f"""transform(slice(changes, 2, size(changes)), (next, i) ->
+                    named_struct('fingerprint', minima[next - 1] ^ {span}, 'first', changes[i], 'last', next - 1))"""),
             )
         )
         runs.append(f"runs_{span}")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from serpsmith.llm import jobs, jobs_sql
+from serpsmith.llm import decontamination, jobs, jobs_sql
 from serpsmith.llm.decontamination import drop_contaminated, find_overlaps
 from tests.helpers import assert_rows, records
 from tests.llm.corpus import plain_words, runs_python, sql_rows, table
@@ -62,7 +62,7 @@ def test_overlaps_worked_out_by_hand(spark):
     assert_rows(drop_contaminated(*given), clean)
 
 
-@pytest.mark.parametrize("item_lengths", [(10, 14, 30), (4, 7, 9, 12)])
+@pytest.mark.parametrize("item_lengths", [(10, 14, 30), (4, 7, 9, 12), (5, 11)])
 def test_every_shared_window_is_found(spark, no_broadcast, item_lengths):
     # With two words, hashes tie within most windows and shared windows are common.
     chance = random.Random(1)
@@ -76,6 +76,22 @@ def test_every_shared_window_is_found(spark, no_broadcast, item_lengths):
         assert row["n_hit"] == len(covered)
 
 
+def test_a_short_item_adds_one_fingerprint_and_leaves_the_others_alone(spark, monkeypatch):
+    sought, store = [], decontamination.materialize
+
+    def noting_fingerprints(rows, purpose):
+        if purpose == "fingerprints":
+            sought.append(set(rows.collect()))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", noting_fingerprints)
+    items = [(1, " ".join(f"word{number}" for number in range(500))), (2, "one two three four five")]
+    for count in (1, 2):
+        find_overlaps(table(spark, [(1, TWELVE)]), table(spark, items[:count], ITEMS))
+    without, with_short = sought
+    assert len(without) < 200 and len(with_short ^ without) == 1
+
+
 def test_a_passage_in_a_third_of_the_documents(spark, no_broadcast):
     rows = [(number, f"page {number} {TWELVE if number % 3 == 0 else 'is clean'}") for number in range(7_500)]
     given = table(spark, rows), table(spark, [(1, TWELVE), (2, TWELVE)], ITEMS)
