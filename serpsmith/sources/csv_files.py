@@ -28,8 +28,8 @@ from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT
 
 log = logging.getLogger(__name__)
 
-# The largest file that is left to one task. Cutting a file up costs a shuffle, and gives the same records.
-WHOLE_FILE_BYTES = 256 << 20
+# The largest file that is left to one task. Cutting a file up gives the same records for several times the work.
+WHOLE_FILE_BYTES = 4 << 30
 
 _HEADER_BYTES = 1 << 16
 # Latin-1 hands over the bytes, which are then checked as UTF-8. Spark's own decoding would replace bad ones.
