@@ -36,7 +36,8 @@ def split_records(spark: SparkSession, files: Sequence[str], line_end: str) -> D
     lines = _accumulated(materialize(_judged_lines(spark, files, line_end), "csv-lines"), in_chunk)
     ends_before = F.count_if(F.col("filled") & ~F.col("ends_inside")).over(_up_to(in_chunk, -1))
     placed = (
-        lines.join(_chunk_starts(lines), _CHUNK)
+        # The lines must stay where they are. Broadcast to the chunks' rows, they would end up in one task per file.
+        lines.join(_chunk_starts(lines).hint("shuffle_hash"), _CHUNK)
         .withColumn("ends_inside", F.expr("if(starts_inside, from_inside, from_outside)"))
         .withColumn("continues", F.coalesce(F.lag("ends_inside").over(in_chunk), "starts_inside"))
         .withColumn("number", F.col("records_before") + ends_before)
