@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serpsmith.functions import snippets
+from serpsmith.functions.arrow import prefer_small_batches
 from serpsmith.functions.html_tree import menu_trails
 from serpsmith.functions.text import squeeze
 from serpsmith.functions.urls import url_key
@@ -19,6 +20,7 @@ LOOKUP_SCHEMA = (
 
 def parse_menus(menus: DataFrame, shop: Shop) -> DataFrame:
     """The ``categories`` and ``places`` of each menu in one of the shop's languages."""
+    prefer_small_batches(menus.sparkSession)
     return (
         menus.filter(F.col("lang").isin(shop.language_codes))
         # Menus compress so well that a single split can hold all of them.
