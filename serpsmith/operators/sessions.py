dashboard_refresh: form sessions once per refresh

Symptom: Each refresh scanned the whole event store six times and shuffled and sorted the same events twice, once for the overview and once for the conversion page.
Evidence: On 2.0 million events the three refreshes read 51.9 million rows, 34 million of them from the event store; a filter on the timestamp skipped none of its day folders.
Fix: Both pages read one table of sessions per day, the margins of the period are chosen by day folder, and invalid search rows are picked out once per load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2427 -> 1836 s, shuffle 6.60 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 4.97 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7978 -> 5733 s, shuffle 41.45 -> 39.14 GB, spill 4.74 -> 5.04 GB, read 60.62 -> 30.86 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2034 -> 2496 s, shuffle 7.06 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 6.11 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serpsmith.functions.dates import DAY_SECONDS, instant_in, seconds_between, time_slot, utc_day
+from serpsmith.functions.dates import DAY_SECONDS, day_in, instant_in, seconds_between, time_slot, utc_day
 from serpsmith.functions.urls import ECOMMERCE, content_segment
 from serpsmith.operators.skew import hot_keys, join_lookup, shuffle_apart
 from serpsmith.settings import Period, SessionRules, Settings
@@ -61,11 +62,13 @@ def events_around(events: DataFrame, period: Period, rules: SessionRules, first_
     These are the period's events and a margin on either side, a filter that reaches the scan. A session
     can only cross a margin if its user is active in every slot of it, and those few users keep their
     whole history. With ``first_visits``, all of these are kept too, which ``is_new`` depends on.
+    Stored events are chosen by their ``event_date``, so that the folders of other days are skipped.
     """
+    within = partial(day_in, "event_date") if "event_date" in events.columns else partial(instant_in, "event_ts")
     margin = timedelta(days=math.ceil(_SLOTS_PER_MARGIN * rules.gap_seconds / DAY_SECONDS))
-    near = instant_in("event_ts", Period(period.first - margin, period.last + margin))
+    near = within(Period(period.first - margin, period.last + margin))
     restless, counted = materialize_measured(
-        events.filter(near & ~instant_in("event_ts", period) & F.col("user_id").isNotNull())
+        events.filter(near & ~within(period) & F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count_distinct(time_slot("event_ts", rules.gap_seconds)).alias("slots"))
         .filter(F.col("slots") >= _SLOTS_PER_MARGIN - 1),
@@ -132,24 +135,34 @@ def session_spans(
     )
 
 
+def session_days(events: DataFrame, settings: Settings) -> DataFrame:
+    """The spans added up per session and ``event_date``, without a further shuffle.
+
+    These few rows can stand in for the events in several reports, on sessions and on amounts per day alike.
+    """
+    spans = session_spans(events, settings, attributes=())
+    return _add_up(_with_conversions(spans, settings.sessions), "segment", "event_date")
+
+
+def are_session_days(rows: DataFrame) -> bool:
+    """Whether the rows come from :func:`session_days`, and are no longer events."""
+    return "session_start" in rows.columns
+
+
 def sessionize(
     events: DataFrame, settings: Settings, attributes: Sequence[str] = LANDING_ATTRIBUTES
 ) -> DataFrame:
-    """One row per session: a user's events up to a pause longer than the gap.
+    """One row per session: a user's events up to a pause longer than the gap, or their :func:`session_days`.
 
     Only the ``attributes`` asked for are read and shuffled. A session ``is_new`` if it holds the user's
     earliest ``first_visit``. Never cut ``events`` to a period other than with :func:`events_around`.
     """
     rules = settings.sessions
+    if not are_session_days(events):
+        events = _with_conversions(session_spans(events, settings, attributes), rules)
     return (
-        session_spans(events, settings, attributes)
-        .groupBy(*SESSION_KEY, "segment", *attributes)
-        .agg(
-            F.expr("max(last_ts) AS session_end"),
-            F.expr("bool_or(is_earliest_visit) AS is_new"),
-            F.bool_or(F.col("event_name") == rules.conversion_event).alias("converted"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("event_count", *_AMOUNTS)),
-        )
+        _add_up(events, "segment", *attributes)
+        .withColumnsRenamed({"last_ts": "session_end", "is_earliest_visit": "is_new"})
         .withColumns(
             {
                 "session_date": utc_day("session_start"),
@@ -197,6 +210,19 @@ def _slot_seconds(rules: SessionRules) -> int:
     return math.gcd(rules.gap_seconds, DAY_SECONDS)
 
 
+def _with_conversions(spans: DataFrame, rules: SessionRules) -> DataFrame:
+    return spans.withColumn("converted", F.col("event_name") == rules.conversion_event)
+
+
+def _add_up(parts: DataFrame, *by: str) -> DataFrame:
+    """The parts of each session, merged into one per value of the ``by`` columns."""
+    return parts.groupBy(*SESSION_KEY, *by).agg(
+        F.expr("max(last_ts) AS last_ts"),
+        *(F.expr(f"bool_or({name}) AS {name}") for name in ("is_earliest_visit", "converted")),
+        *(F.expr(f"sum({name}) AS {name}") for name in ("event_count", *_AMOUNTS)),
+    )
+
+
 def _as_spans(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "event_ts AS last_ts", "event_id AS last_id", "1L AS event_count")
 

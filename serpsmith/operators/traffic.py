@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serpsmith.functions.dates import day_in, instant_in
 from serpsmith.operators.periods import compare_periods, trailing_windows
 from serpsmith.operators.sessions import (
     SESSION_KEY,
+    are_session_days,
     events_around,
     over_session,
+    session_days,
     session_spans,
     sessionize,
     without_blog,
@@ -61,6 +64,14 @@ def commerce_kpis(activity: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def days_to_compare(events: DataFrame, settings: Settings) -> DataFrame:
+    """The session days that :func:`compare_audience` and :func:`compare_sales` both take in place of the events."""
+    both = settings.calendar.current.with_previous()
+    days = session_days(events_around(events, both, settings.sessions, first_visits=True), settings)
+    # A session counts whole on the day that it starts, and a sale on its own day.
+    return without_blog(days).filter(instant_in("session_start", both) | day_in("event_date", both))
+
+
 def compare_audience(events: DataFrame, settings: Settings) -> DataFrame:
     """The shop's :func:`session_kpis` in the current period and in the one before, a row per metric."""
 
@@ -68,7 +79,8 @@ def compare_audience(events: DataFrame, settings: Settings) -> DataFrame:
         return session_kpis(sessions, key).withColumnRenamed("session_count", "sessions")
 
     period = settings.calendar.current
-    events = events_around(events, period.with_previous(), settings.sessions, first_visits=True)
+    if not are_session_days(events):
+        events = events_around(events, period.with_previous(), settings.sessions, first_visits=True)
     return compare_periods(
         without_blog(sessionize(events, settings, attributes=())),
         "session_date",
@@ -82,9 +94,11 @@ def compare_audience(events: DataFrame, settings: Settings) -> DataFrame:
 def compare_sales(events: DataFrame, settings: Settings) -> DataFrame:
     """The shop's :func:`commerce_kpis` in the current period and in the one before, a row per metric."""
     period = settings.calendar.current
-    events = events_around(events, period.with_previous(), settings.sessions)
+    if not are_session_days(events):
+        events = events_around(events, period.with_previous(), settings.sessions)
+        events = session_spans(events, settings, attributes=())
     return compare_periods(
-        without_blog(session_spans(events, settings, attributes=())),
+        without_blog(events),
         "event_date",
         period,
         commerce_kpis,

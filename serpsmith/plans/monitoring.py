@@ -67,12 +67,14 @@ class Dashboard:
             partial(load, self.event_store, events, "received_at"),
             partial(load, self.search_store, exports, "exported_at"),
         )
-        report = self._report(report_date, watchlist).withColumn("report_date", F.lit(report_date))
+        settings = replace(self.settings, calendar=replace(self.settings.calendar, report_date=report_date))
+        session_days = materialize(traffic.days_to_compare(self.event_store.events.read(), settings), "session-days")
+        report = self._report(settings, session_days, watchlist).withColumn("report_date", F.lit(report_date))
         self.reports.replace([report_date], report, json.dumps(loaded_to))
+        release(session_days)
 
-    def _report(self, report_date: date, watchlist: DataFrame) -> DataFrame:
-        calendar = replace(self.settings.calendar, report_date=report_date)
-        settings, events = replace(self.settings, calendar=calendar), self.event_store.events.read()
+    def _report(self, settings: Settings, session_days: DataFrame, watchlist: DataFrame) -> DataFrame:
+        calendar = settings.calendar
         facts = self.search_store.facts.read().filter("segment = 'Ecommerce'")
 
         def compared(section: str, lines: DataFrame) -> DataFrame:
@@ -85,8 +87,8 @@ class Dashboard:
             return figures.select(F.lit(section), key, F.expr(f"stack({len(_TRACKED_METRICS)}, {lines})"))
 
         sections = [
-            compared("overview", traffic.compare_audience(events, settings)),
-            compared("conversion", traffic.compare_sales(events, settings)),
+            compared("overview", traffic.compare_audience(session_days, settings)),
+            compared("conversion", traffic.compare_sales(session_days, settings)),
             tracked("urls", "url", "url", calendar.url_baseline),
             tracked("queries", "query", "search_query", calendar.stable_month),
         ]

@@ -11,7 +11,7 @@ from serpsmith.settings import Shop
 from serpsmith.sources.appended import AppendedTable
 from serpsmith.sources.schemas import TABLES
 from serpsmith.sources.versioned import PartitionedTable
-from serpsmith.workspace import write_together
+from serpsmith.workspace import materialize, release, write_together
 
 
 class SearchStore:
@@ -27,7 +27,7 @@ class SearchStore:
 
     def load(self, report: DataFrame) -> list[date]:
         """Upsert a batch of report rows. Only the days that it touches, which are returned, are rewritten."""
-        invalid = report.filter(~search.is_valid_report_row())
+        invalid = materialize(report.filter(~search.is_valid_report_row()), "invalid-rows")
         rows = search.web_rows(report, self.shop)
         days = self.facts.partitions_of(rows)
         merged = search.latest_statements(self.facts.read(days).unionByName(rows))
@@ -37,4 +37,5 @@ class SearchStore:
             lambda: self.facts.replace(days, merged.hint("rebalance", "search_date")),
             lambda: self.quarantine.append(invalid.join(set_aside, "row_id", "left_anti")),
         )
+        release(invalid)
         return days
