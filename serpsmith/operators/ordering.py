@@ -61,9 +61,15 @@ def with_running_totals(
     return ranged.join(offsets, "_part").withColumns(totals).drop("_part", "_range")
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str = "rank_no") -> DataFrame:
-    """Number all rows from 1 without gaps, in an order that has no ties."""
-    return with_running_totals(rows, order, **{name: F.lit(1)}).drop(f"{name}_total")
+def with_rank(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "rank_no", stands_for: str | None = None
+) -> DataFrame:
+    """Number all rows from 1 without gaps, in an order that has no ties.
+
+    If a column says how many rows each one ``stands_for``, it gets the number of the last of those.
+    """
+    step = F.col(stands_for) if stands_for else F.lit(1)
+    return with_running_totals(rows, order, **{name: step}).drop(f"{name}_total")
 
 
 def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, share: float) -> DataFrame:

@@ -22,6 +22,7 @@ from serpsmith.operators.skew import join_lookup
 from serpsmith.operators.validation import validation_notes
 from serpsmith.settings import Shop
 from serpsmith.sources.schemas import MASTER_COLUMNS
+from serpsmith.sources.sizes import fits_broadcast
 from serpsmith.workspace import materialize
 
 PREVIEW_LENGTH = 40
@@ -47,10 +48,17 @@ def needs_publishing(shop: Shop) -> Column:
     return pending & (validation_notes(shop) == "") if shop.publish_valid_only else pending
 
 
-def route(rows: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
+def ids_by_slug(resources: DataFrame) -> DataFrame:
+    """The oldest content page of each slug. It is stored, or Spark would take it for nearly as large as the catalog."""
+    pages = resources.filter("resource_type = 'cms'")
+    return materialize(pages.groupBy("slug").agg(F.min("resource_id").alias("id_by_slug")), "slugs")
+
+
+def route(rows: DataFrame, resources: DataFrame, shop: Shop, slugs: DataFrame | None = None) -> DataFrame:
     """Rows of the master with the ``lang_id`` and ``resource_id`` that they address.
 
-    A content page whose URL has no id goes to the oldest page with its slug.
+    A content page whose URL has no id goes to the oldest page with its slug. Callers that route more than once
+    pass the resources' :func:`ids_by_slug` as ``slugs``.
     """
     path = urls.url_path("url")
     routed = rows.select(
@@ -58,27 +66,31 @@ def route(rows: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
         language_id("lang", shop).alias("lang_id"),
         urls.resource_id(path, F.col("url_type")).alias("resource_id"),
     )
-    slugs = (
-        resources.filter("resource_type = 'cms'")
-        .groupBy("slug")
-        .agg(F.min("resource_id").alias("id_by_slug"))
-    )
-    content_pages = routed.filter("url_type = 'cms'").withColumn("slug", urls.slug(path))
-    return routed.filter("url_type != 'cms'").unionByName(
-        join_lookup(content_pages, slugs, ["slug"], "left", spread_by=["seq"])
-        .withColumn("resource_id", F.coalesce("resource_id", "id_by_slug"))
-        .drop("slug", "id_by_slug")
-    )
+    slugs = ids_by_slug(resources) if slugs is None else slugs
+
+    def with_ids_by_slug(pages: DataFrame) -> DataFrame:
+        named = pages.withColumn("slug", F.when(F.col("url_type") == "cms", urls.slug(path)))
+        return (
+            join_lookup(named, slugs, ["slug"], "left", spread_by=["seq"])
+            .withColumn("resource_id", F.coalesce("resource_id", "id_by_slug"))
+            .select(*pages.columns)
+        )
+
+    if fits_broadcast(slugs):
+        return with_ids_by_slug(routed.filter("url_type IS NOT NULL"))
+    # The other pages pass by the shuffle.
+    return routed.filter("url_type != 'cms'").unionByName(with_ids_by_slug(routed.filter("url_type = 'cms'")))
 
 
-def plan_publication(master: DataFrame, resources: DataFrame, shop: Shop) -> DataFrame:
+def plan_publication(master: DataFrame, resources: DataFrame, shop: Shop, slugs: DataFrame | None = None) -> DataFrame:
     """The dry run: each routed proposal with an ``outcome``, and previews where that is ``ok``.
 
     A category passes even if it lacks a field; the value for that field is then dropped. The proposals are routed
     once and stored, and only the resources that they address are parsed.
     """
     pending = master.filter(needs_publishing(shop)).select(*MASTER_COLUMNS)
-    routed = materialize(route(pending, resources, shop), "routed").withColumn("resource_type", F.col("url_type"))
+    routed = materialize(route(pending, resources, shop, slugs), "routed")
+    routed = routed.withColumn("resource_type", F.col("url_type"))
     addressed = only_wanted(resources, routed.select(*_RESOURCE))
     writable = addressed.withColumn("fields", readable_fields(_FIELDS)).selectExpr(
         *_RESOURCE,

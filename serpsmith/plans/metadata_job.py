@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -292,7 +292,7 @@ class MetadataJob:
 
     def plan_publication(self) -> DataFrame:
         """The pending proposals, routed to their resources and checked against the catalog."""
-        return publishing.plan_publication(self.current_master(), self._input("resources"), self.shop)
+        return publishing.plan_publication(self.current_master(), self._input("resources"), self.shop, self._slugs)
 
     def publish(self, live: bool = False) -> DataFrame:
         """Check the pending proposals against the catalog, and in live mode publish them.
@@ -353,8 +353,9 @@ class MetadataJob:
             (self.masters.read(run).withColumn("publication_no", F.lit(number)) for number, run in enumerate(runs, 1)),
             self.masters.read().limit(0).withColumn("publication_no", F.lit(0)),
         ).filter("outcome = 'ok'")
-        as_sent = last_per_key(written, ["url"], ["publication_no", "seq"])
-        routed = publishing.route(as_sent, self._input("resources"), self.shop)
+        addresses = written.select("url", "lang", "url_type", "seq", "publication_no")
+        as_sent = last_per_key(addresses, ["url"], ["publication_no", "seq"])
+        routed = publishing.route(as_sent, self._input("resources"), self.shop, self._slugs)
         texts = publishing.with_catalog_texts(materialize(routed, "published"), self.current_catalog())
         return texts.select("url", "publication_no", "catalog_title", "catalog_meta")
 
@@ -385,6 +386,10 @@ class MetadataJob:
             .agg(F.count("*").alias("row_count"))
         )
 
+    @cached_property
+    def _slugs(self) -> DataFrame:
+        return publishing.ids_by_slug(self._input("resources"))
+
     def _stage_method(self, stage: str) -> Callable[[], object]:
         return {
             "lookup_build": self.build_lookup,

@@ -25,6 +25,7 @@ from serpsmith.operators.ordering import with_rank
 from serpsmith.sources import filesystem
 from serpsmith.sources.csv_records import split_records
 from serpsmith.sources.schemas import EXPORT_ISSUES, MASTER_COLUMNS, MASTER_TEXT_COLUMNS
+from serpsmith.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,12 @@ class CsvTable:
         """The records with their number from 1, in the order of file names and lines."""
         if len(self.files) == 1:
             return self.records.withColumn(name, F.col("_line") + 1)
-        return with_rank(self.records, _PLACE, name)
+        # A file's lines are already numbered without gaps, so only the files are ranked and no record is shuffled.
+        records = materialize(self.records, "records")
+        files = records.groupBy("_file").agg(F.count("*").alias("records"), F.max("_line").alias("last_line"))
+        ranked = with_rank(files, ["_file"], "last_number", stands_for="records")
+        shifts = ranked.selectExpr("_file", "last_number - last_line AS _shift")
+        return records.join(F.broadcast(shifts), "_file").withColumn(name, F.expr("_line + _shift")).drop("_shift")
 
     def headed(self, records: DataFrame, in_order: bool = False) -> DataFrame:
         """Some of the records under their headers, if wanted in the order of the files."""

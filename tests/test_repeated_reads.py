@@ -9,13 +9,26 @@ from decimal import Decimal
 
 import pytest
 
-from serpsmith.operators import sessions, traffic
+from serpsmith.operators import catalog, publishing, sessions, traffic
 from serpsmith.plans.monitoring import Dashboard
 from serpsmith.settings import DEFAULTS, Shop
+from serpsmith.sources import csv_files
 from serpsmith.sources.event_store import EventStore
 from serpsmith.sources.search_store import SearchStore
 from serpsmith.sources.tables import read_table
-from tests.helpers import SITE, assert_rows, at, event, frame, records, search_row, session_settings, write_tables
+from tests.helpers import (
+    SITE,
+    assert_rows,
+    at,
+    event,
+    frame,
+    master_row,
+    records,
+    resource,
+    search_row,
+    session_settings,
+    write_tables,
+)
 
 
 @contextmanager
@@ -90,3 +103,42 @@ def test_invalid_search_rows_are_picked_out_once(spark, tmp_path):
         assert len(scans) == 3
         assert_rows(store.facts.read().select("row_id"), [(1,), (3,)])
         assert_rows(store.quarantine.read().select("row_id"), [(2,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_routing_reads_the_pages_once_if_the_slugs_are_few(spark, tmp_path, broadcast_bytes):
+    about = master_row(1, "/es/content/about", url_type="cms")
+    rows = [about, about, master_row(2, "/es/content/other", url_type="cms"), master_row(3), master_row(4, "/es/about")]
+    rows += [master_row(5, url_type=None), master_row(6, url_type="cms", url=None)]
+    master = read_table(spark, write_tables(tmp_path, master_urls=rows), "master_urls")
+    pages = [resource(n, "", "cms", slug=slug) for n, slug in ((8, "about"), (7, "about"), (9, None))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        with scans_of(spark, tmp_path) as scans:
+            routed = publishing.route(master, frame(spark, "cms_resources", pages), Shop())
+            assert_rows(routed.select("seq", "resource_id"), [(1, 7), (1, 7), (2, None), (3, 3), (4, None), (6, None)])
+    assert len(scans) == 1 or broadcast_bytes == "-1"
+
+
+def test_the_backfill_picks_out_its_rows_once(spark, tmp_path, no_broadcast):
+    rows = [master_row(1), master_row(1), master_row(2), master_row(3, title="Kept"), master_row(4, url=None)]
+    master = read_table(spark, write_tables(tmp_path, master_urls=rows), "master_urls")
+    products = frame(spark, "cms_resources", [resource(1, '<name><language id="1">Mar</language></name>')])
+    with scans_of(spark, tmp_path) as scans:
+        assert_rows(
+            catalog.backfill_titles(master, products, Shop()).select("seq", "title", "outcome"),
+            [(1, "Mar", "fetched"), (1, "Mar", "fetched"), (2, "", "not_found"), (3, "Kept", None), (4, "", "error")],
+        )
+    assert len(scans) == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 30])
+def test_csv_parts_are_numbered_without_a_shuffle(spark, tmp_path, monkeypatch, no_broadcast, whole_file_bytes):
+    parts = ["a,b\n1,x\n1,x\n", "a,b\n", 'b,a\r\n"two\nlines",2\r\n', "a,b\n,y\n\n" + "3,z\n" * 20, "a,b\n4,\n"]
+    for number, text in enumerate(parts):
+        (tmp_path / f"part-{number}.csv").write_bytes(text.encode())
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    table = csv_files.CsvTable(spark, str(tmp_path))
+    numbered = table.numbered("seq").select("seq", table.column("a"))
+    assert_rows(numbered, enumerate(["1", "1", "2", None, *["3"] * 20, "4"], 1))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("BroadcastExchange")[0]
