@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, pairwise
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from serpsmith.operators.ordering import last_per_key
 from serpsmith.operators.prompts import pair_requests, title_requests
-from serpsmith.operators.replies import PAIR_TASK, TITLE_TASK
+from serpsmith.operators.replies import PAIR_TASK, TITLE_TASK, needs_generated_pair, needs_generated_title
 from serpsmith.operators.skew import join_lookup
 from serpsmith.settings import Shop
 from serpsmith.sources.appended import AppendedTable
@@ -68,9 +69,11 @@ def generate_replies(
     """
     paid_for = AppendedTable(master.sparkSession, store, STORE_SCHEMA)
     received, last_id = known.limit(0), known.agg(F.zeroifnull(F.max("reply_id"))).first()[0]
+    selected = {TITLE_TASK: needs_generated_title(), PAIR_TASK: needs_generated_pair(shop)}
+    pages = materialize(master.filter(reduce(or_, (selected[task] for task in tasks))), "prompted")
     for attempt in (1, 2):
         per_task = [
-            _REQUESTS[task](master, known.union(received), shop).withColumn("task", F.lit(task))
+            _REQUESTS[task](pages, known.union(received), shop).withColumn("task", F.lit(task))
             for task in tasks
         ]
         requests = materialize(
@@ -90,6 +93,7 @@ def generate_replies(
         )
         release(requests)
         received, last_id = received.union(answered), numbered["last_id"] or last_id
+    release(pages)
     return received
 
 

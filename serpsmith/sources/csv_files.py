@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # The largest file that is left to one task. Cutting a file up gives the same records for several times the work.
 WHOLE_FILE_BYTES = 4 << 30
+# The most files that are given a scan each to keep their order. This bounds the plan; a table of more is sorted.
+MAX_FILES_IN_TURN = 200
 
 _HEADER_BYTES = 1 << 16
 # Latin-1 hands over the bytes, which are then checked as UTF-8. Spark's own decoding would replace bad ones.
@@ -60,15 +62,16 @@ class CsvTable:
 
         # A repeated name is told apart by how often it came before.
         names: dict[tuple[str, int], str] = {}
-        parts = []
+        parts, self._readers = [], {}
         for (header, line_end, is_large), files in by_layout.items():
             keys = [(name, header[:place].count(name)) for place, name in enumerate(header)]
             cells = [names.setdefault(key, f"cell_{len(names)}") for key in keys]
             read = _read_in_splits if is_large else _read_whole
             parts.append(read(spark, files, cells, line_end))
-        self._in_one_task = len(self.files) == 1 and not any(is_large for *_, is_large in by_layout)
+            self._readers |= {file: partial(read, spark, [file], cells, line_end) for file in files}
+        self._in_turn = len(self.files) <= MAX_FILES_IN_TURN and not any(is_large for *_, is_large in by_layout)
         self.headers, self.cells = [name for name, _ in names], list(names.values())
-        self.records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        self.records = _stacked(parts)
 
     def column(self, header: str) -> str | None:
         """The first column of ``records`` under this header, if there is one."""
@@ -85,10 +88,16 @@ class CsvTable:
         shifts = ranked.selectExpr("_file", "last_number - last_line AS _shift")
         return records.join(F.broadcast(shifts), "_file").withColumn(name, F.expr("_line + _shift")).drop("_shift")
 
-    def headed(self, records: DataFrame, in_order: bool = False) -> DataFrame:
-        """Some of the records under their headers, if wanted in the order of the files."""
-        ordered = records.orderBy(*_PLACE) if in_order and not self._in_one_task else records
-        return ordered.select(*self.cells).toDF(*self.headers)
+    def in_order(self, wanted: Column) -> DataFrame:
+        """The wanted records in the order of file names and lines."""
+        if not self._in_turn:
+            return self.records.filter(wanted).orderBy(*_PLACE)
+        # One scan of all files would deal them out by size. A union keeps its parts in order, so nothing is sorted.
+        return _stacked([self._readers[file]() for file in sorted(self._readers)]).filter(wanted)
+
+    def headed(self, records: DataFrame) -> DataFrame:
+        """Some of the records under their headers."""
+        return records.select(*self.cells).toDF(*self.headers)
 
 
 def is_fault_of_file(error: Exception) -> bool:
@@ -207,6 +216,10 @@ def _read_in_splits(spark: SparkSession, files: list[str], cells: list[str], lin
     )
 
 
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _schema(cells: list[str]) -> str:
     return ", ".join(f"{name} string" for name in (*cells, "surplus"))
 

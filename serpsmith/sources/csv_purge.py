@@ -76,5 +76,5 @@ def _purge_table(spark: SparkSession, path: str, pattern: str, copy: str | None)
             raise
         return skipped("unreadable", error)
     if copy:
-        write_csv(table.headed(table.records.filter(~matches), in_order=True), copy)
+        write_csv(table.headed(table.in_order(~matches)), copy)
     return "purged", before, removed, before - removed

@@ -8,11 +8,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from serpsmith.operators import catalog, publishing, sessions, traffic
+from serpsmith.operators.generation import LanguageModel, generate_replies
 from serpsmith.plans.monitoring import Dashboard
 from serpsmith.settings import DEFAULTS, Shop
 from serpsmith.sources import csv_files
+from serpsmith.sources.csv_purge import purge_csv_files
 from serpsmith.sources.event_store import EventStore
 from serpsmith.sources.search_store import SearchStore
 from serpsmith.sources.tables import read_table
@@ -142,3 +145,31 @@ def test_csv_parts_are_numbered_without_a_shuffle(spark, tmp_path, monkeypatch,
     assert_rows(numbered, enumerate(["1", "1", "2", None, *["3"] * 20, "4"], 1))
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("BroadcastExchange")[0]
+
+
+@pytest.mark.parametrize("most_files", [csv_files.MAX_FILES_IN_TURN, 2])
+def test_a_purge_keeps_the_order_of_few_parts_without_a_sort(spark, tmp_path, monkeypatch, most_files):
+    parts = ["url,a\n/blog/,0\n", "url,a\n/x,1\n/x,1\n", "", "a,url\r\n2,\r\n", "url,a\n" + "/y,3\n/blog/,4\n" * 20]
+    (source := tmp_path / "pages").mkdir()
+    for number, text in enumerate(parts):
+        (source / f"part-{number}.csv").write_bytes(text.encode())
+    monkeypatch.setattr(csv_files, "MAX_FILES_IN_TURN", most_files)
+    assert_rows(purge_csv_files(spark, [str(source)], "/blog/", str(tmp_path)), [("pages.csv", "purged", 44, 21, 23)])
+    copy = csv_files.CsvTable(spark, str(tmp_path / "pages.csv"))
+    kept = [("/x", "1"), ("/x", "1"), (None, "2"), *[("/y", "3")] * 20]
+    assert_rows(copy.numbered("seq").select("seq", *copy.cells), [(n, *row) for n, row in enumerate(kept, 1)])
+    plan = csv_files.CsvTable(spark, str(source)).in_order(F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange" in plan) == (most_files < len(parts))
+
+
+def test_both_attempts_at_a_title_share_one_read_of_the_master(spark, tmp_path):
+    asked = master_row(1, title="Mar", title_action="needs_ai")
+    rows = [asked, asked, master_row(2, title=None, title_action="needs_ai"), master_row(3, title_action=None)]
+    master = read_table(spark, write_tables(tmp_path / "in", master_urls=rows), "master_urls")
+    # A made-up model whose every reply is too short.
+    model, nothing = LanguageModel(lambda *_: "No", calls_per_second=1000), frame(spark, "model_replies", [])
+    with scans_of(spark, tmp_path / "in") as scans:
+        received = generate_replies(master, nothing, ["title"], model, str(tmp_path / "store"), Shop())
+    urls = [row["url"] for row in rows[:3]]
+    assert_rows(received.select("url", "attempt"), [(url, attempt) for url in urls for attempt in (1, 2)])
+    assert len(scans) == 1
